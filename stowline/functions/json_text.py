@@ -19,7 +19,7 @@ from stowline.functions.numbers import finite
 # Values nested deeper than this are still read, but come back in Spark's own spelling.
 _VERBATIM_DEPTH = 16
 
-_STRING = r'"(?:[^"\\\x00-\x1f]+|\\.)*+"'
+_STRING = r'"(?:[^"\\\x00-\x1f]+|\\["\\/bfnrtu])*+"'
 _NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 _END = r"[ \t\r\n]*\z"
 

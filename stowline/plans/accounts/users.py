@@ -36,10 +36,11 @@ def search(
 ) -> DataFrame:
     """Users by name pattern, status and activity. The values are bound, never pasted into SQL.
 
-    A user with more than ``max_failures`` failed attempts is found only if it has been locked.
+    In ``pattern`` only ``%`` and ``_`` are special. A user with more than ``max_failures`` failed
+    attempts is found only if it has been locked.
     """
     values = {
-        "pattern": pattern,
+        "pattern": pattern.replace("\\", "\\\\"),
         "statuses": list(statuses),
         "min_sign_ins": min_sign_ins,
         "max_failures": max_failures,

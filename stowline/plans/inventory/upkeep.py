@@ -61,10 +61,14 @@ def upsert_edits(
             for size in ("capacity_bytes", "used_bytes")
         }
     )
-    unusable = checked.where("own_rule IS NOT NULL").selectExpr(*requests.columns, "own_rule AS rule")
+    unusable = (
+        warehouse.unanswered(checked.where("own_rule IS NOT NULL"), store, UNUSABLE)
+        .selectExpr(*requests.columns, "own_rule AS rule")
+        .dropDuplicates(["request_id"])
+    )
     store.commit(
         replace={INVENTORY: as_rows_of(inventory, updated).union(as_rows_of(inventory, inserted))},
-        append={UNUSABLE: unusable.dropDuplicates(["request_id"])},
+        append={UNUSABLE: unusable},
         counters=last_ids.after(count),
     )
     return updates.selectExpr("entity_id", "request_id", "'updated' AS change").union(

@@ -48,7 +48,7 @@ class Database:
     def read(self, table: str, split_by: str) -> DataFrame:
         """A table, read in parallel by ranges of an integer column. Null keys are read too."""
         extremes = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}'
-        with self._transaction() as statement:
+        with self.transaction() as statement:
             found = statement.executeQuery(extremes)
             found.next()
             low, high = found.getLong(1), found.getLong(2)
@@ -71,14 +71,14 @@ class Database:
         made: list[str] = []
         try:
             stages = self._stage(tables, made)
-            with self._transaction() as statement:
+            with self.transaction() as statement:
                 for table, rows in tables.items():
                     columns = _column_list(rows)
                     statement.executeUpdate(
                         f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {stages[table]}"
                     )
         finally:
-            with self._transaction() as statement:
+            with self.transaction() as statement:
                 for stage in made:
                     statement.executeUpdate(f"DROP TABLE {stage}")
 
@@ -90,7 +90,7 @@ class Database:
         for _ in range(_STAGING_ATTEMPTS):
             for table, (rows, _) in waiting.items():
                 stages[table] = f"stage_{uuid.uuid4().hex}"
-                with self._transaction() as statement:
+                with self.transaction() as statement:
                     statement.executeUpdate(
                         f"CREATE TABLE {stages[table]} AS "
                         f"SELECT {_column_list(rows)} FROM {table} WITH NO DATA"
@@ -105,7 +105,7 @@ class Database:
 
     def count(self, table: str) -> int:
         """The number of rows in a table, counted by the database."""
-        with self._transaction() as statement:
+        with self.transaction() as statement:
             found = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
             found.next()
             return found.getLong(1)
@@ -117,7 +117,7 @@ class Database:
         rows.write.format("jdbc").options(**self._options, dbtable=table).mode(mode).save()
 
     @contextmanager
-    def _transaction(self) -> Iterator:
+    def transaction(self) -> Iterator:
         """A JDBC statement whose work is committed if the block ends well, else rolled back."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
