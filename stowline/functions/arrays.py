@@ -2,30 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stowline.functions.binding import bind
+
 _ID = r"\s*+(?:[+-]?[0-9]++|(?i:NULL))\s*+"
 _ID_LIST = rf"\A\s*+\{{(?:{_ID}(?:,{_ID})*+|\s*+)\}}\s*+\z"
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, evaluating ``value`` once however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def parse_id_list(text: Column) -> Column:
     """Read ``{1, NULL, 3}`` as an array of 64-bit ids; null if it isn't such a list."""
-
-    def convert(items: Column) -> Column:
-        ids = items.try_cast("array<bigint>")
-        numbers = F.array_remove(items, "NULL")
-        return F.when(F.size(F.array_compact(ids)) == F.size(numbers), ids)
-
     items = F.regexp_extract_all(F.upper(text), F.lit(r"[^\s{},]+"), 0)
-    return F.when(text.rlike(_ID_LIST), bind(items, convert))
+    ids = bind(
+        items,
+        """items -> CASE WHEN forall(items, id -> id = 'NULL' OR try_cast(id AS bigint) IS NOT NULL)
+                         THEN try_cast(items AS array<bigint>) END""",
+    )
+    return F.when(text.rlike(_ID_LIST), ids)
 
 
 def length_or_null(items: Column | str) -> Column:
@@ -45,8 +39,5 @@ def append(items: Column | str, item: Column) -> Column:
 
 def repeated_values(items: Column) -> Column:
     """The non-null values that occur more than once, each once, in ascending order."""
-
-    def equal_to_previous(ordered: Column) -> Column:
-        return F.filter(ordered, lambda item, at: item == F.get(ordered, at - 1))
-
-    return F.array_distinct(bind(F.sort_array(items), equal_to_previous))
+    again = bind(F.sort_array(items), "sorted -> filter(sorted, (x, at) -> x = get(sorted, at - 1))")
+    return F.array_distinct(again)

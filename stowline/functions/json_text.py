@@ -13,59 +13,71 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stowline.functions.arrays import bind
-from stowline.functions.numbers import finite
+from stowline.functions.binding import bind, bind_sql
 
 # Values nested deeper than this are still read, but come back in Spark's own spelling.
 _VERBATIM_DEPTH = 16
 
 _STRING = r'"(?:[^"\\\x00-\x1f]+|\\["\\/bfnrtu])*+"'
-_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 _END = r"[ \t\r\n]*\z"
 
 
 def _container(depth: int) -> str:
     inner = f"|{_container(depth - 1)}" if depth > 1 else ""
-    return rf"""[\[{{](?:[^"'\[\]{{}}]+|{_STRING}{inner})*+[\]}}]"""
+    return rf"[\[{{](?:{_STRING}|[\w\s,:.+-]+{inner})*+[\]}}]"
 
 
-_VALUE = rf"({_STRING}|[-+.\w]++|{_container(_VERBATIM_DEPTH)})"
+_VALUE = rf"({_STRING}|[\w.+-]++|{_container(_VERBATIM_DEPTH)})"
 _MEMBER = rf"\G\s*[{{,]\s*{_STRING}\s*:\s*{_VALUE}\s*(?=,|\}}{_END})"
 _ELEMENT = rf"\G\s*[\[,]\s*{_VALUE}\s*(?=,|\]{_END})"
 
+# The text as a variant. Trailing text cannot close both an array and an object around it.
+_WHOLE_VARIANT = """
+    CASE WHEN try_parse_json('[' || text || ']') IS NOT NULL
+          AND try_parse_json('{"":' || text || '}') IS NOT NULL THEN try_parse_json(text) END"""
+
+_LAST_OF_EACH_KEY = bind_sql(
+    "sort_array(transform(keys, (key, at) -> named_struct('key', key, 'at', at)))",
+    """sorted -> map_from_entries(transform(
+           filter(sorted, (entry, at) -> NOT entry.key <=> get(sorted, at + 1).key),
+           entry -> (entry.key, found[entry.at])))""",
+)
+
+# A pattern finds as many values as the parser counts only if it reaches the end of the text.
+MEMBERS_LAMBDA = f"""
+    text -> zip_with(
+        array(json_object_keys(text)), array(regexp_extract_all(text, r'{_MEMBER}')),
+        (keys, found) -> CASE
+            WHEN size(keys) > 0 AND size(found) = size(keys)
+            THEN if(size(array_distinct(keys)) = size(keys),
+                    map_from_arrays(keys, found), {_LAST_OF_EACH_KEY})
+            WHEN keys IS NOT NULL
+            THEN transform_values(try_cast({_WHOLE_VARIANT} AS map<string, variant>),
+                                  (key, item) -> coalesce(to_json(item), 'null'))
+        END)[0]"""
+
+_ELEMENTS_LAMBDA = f"""
+    text -> zip_with(
+        array(json_array_length(text)), array(regexp_extract_all(text, r'{_ELEMENT}')),
+        (count, found) -> CASE
+            WHEN count > 0 AND size(found) = count THEN found
+            WHEN count IS NOT NULL
+            THEN transform(try_cast({_WHOLE_VARIANT} AS array<variant>),
+                           item -> coalesce(to_json(item), 'null'))
+        END)[0]"""
+
 
 def members(text: Column | str) -> Column:
     """Map from key to value; null unless ``text`` is exactly one JSON object.
 
     Of repeated keys the last counts.
     """
-
-    def pair_up(keys: Column, values: Column) -> Column:
-        respelled = F.transform_values(
-            _whole_variant(text).try_cast("map<string,variant>"), lambda _, item: _spell(item)
-        )
-        return F.when(_all_found(values, F.size(keys)), _last_wins(keys, values)).when(
-            F.isnotnull(keys), respelled
-        )
-
-    values = F.regexp_extract_all(text, F.lit(_MEMBER))
-    return F.get(F.zip_with(F.array(F.json_object_keys(text)), F.array(values), pair_up), 0)
+    return bind(text, MEMBERS_LAMBDA)
 
 
 def elements(text: Column | str) -> Column:
     """Array of values; null unless ``text`` is exactly one JSON array."""
-
-    def check(count: Column, values: Column) -> Column:
-        respelled = F.transform(_whole_variant(text).try_cast("array<variant>"), _spell)
-        return F.when(_all_found(values, count), values).when(F.isnotnull(count), respelled)
-
-    values = F.regexp_extract_all(text, F.lit(_ELEMENT))
-    return F.get(F.zip_with(F.array(F.json_array_length(text)), F.array(values), check), 0)
-
-
-def member_texts(text: Column | str) -> Column:
-    """Like :func:`members`, with every value passed through :func:`as_text`."""
-    return F.transform_values(members(text), lambda _, value: as_text(value))
+    return bind(text, _ELEMENTS_LAMBDA)
 
 
 def is_json(text: Column | str) -> Column:
@@ -73,50 +85,16 @@ def is_json(text: Column | str) -> Column:
     return F.array_size(elements(_enclose("[", text, "]"))).eqNullSafe(1)
 
 
-def kind(value: Column) -> Column:
+def kind(value: Column | str) -> Column:
     """The JSON type: object, array, string, number, boolean or null."""
-    first = F.substring(value, 1, 1)
-    return (
-        F.when(first == '"', "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first == "n", "null")
-        .when(first.isin("t", "f"), "boolean")
-        .when(F.isnotnull(first), "number")
-    )
-
-
-def as_string(value: Column) -> Column:
-    """The content of a JSON string; null for any other type."""
-    return F.when(value.startswith('"'), _unquote(value))
-
-
-def as_text(value: Column) -> Column:
-    """The content of a string, null for JSON null, and any other value as written."""
-    return F.when(value.startswith('"'), _unquote(value)).when(value != "null", value)
-
-
-def as_boolean(value: Column) -> Column:
-    """A JSON boolean; null for any other type."""
-    return F.when(value == "true", True).when(value == "false", False)
-
-
-def as_double(value: Column) -> Column:
-    """A JSON number within the range of a double; null for anything else."""
-    return F.when(value.rlike(_NUMBER), finite(value.try_cast("double")))
-
-
-def as_long(value: Column) -> Column:
-    """A whole JSON number within 64 bits, also when written ``5.0`` or ``5e3``; else null."""
-
-    def if_whole(number: Column) -> Column:
-        whole = (number == F.floor(number)) & (number.cast("double") == as_double(value))
-        return F.when(whole, number.try_cast("bigint"))
-
-    plain = F.substring_index(value, ".", 1).try_cast("bigint")
-    scaled = bind(value.try_cast("decimal(38,19)"), if_whole)
-    return F.when(value.rlike(r"\A-?[0-9]++(?:\.0++)?\z"), plain).when(
-        value.rlike(r"\A-?[0-9.]++[eE][+-]?0*[0-9]{1,3}\z"), scaled
+    return bind(
+        F.substring(value, 1, 1),
+        """first -> CASE WHEN first = '"' THEN 'string'
+                         WHEN first = '{' THEN 'object'
+                         WHEN first = '[' THEN 'array'
+                         WHEN first = 'n' THEN 'null'
+                         WHEN first IN ('t', 'f') THEN 'boolean'
+                         WHEN first IS NOT NULL THEN 'number' END""",
     )
 
 
@@ -152,38 +130,3 @@ def embed(values: Mapping[str, Column]) -> Column:
 
 def _enclose(opening: str, text: Column | str, closing: str) -> Column:
     return F.concat(F.lit(opening), text, F.lit(closing))
-
-
-def _unquote(value: Column) -> Column:
-    unescaped = F.try_parse_json(value).cast("string")
-    return F.when(value.contains("\\"), unescaped).otherwise(F.btrim(value, F.lit('"')))
-
-
-def _all_found(values: Column, count: Column) -> Column:
-    """Whether the pattern reached the last value, and with it the end of the text."""
-    return (count > 0) & (F.size(values) == count)
-
-
-def _whole_variant(text: Column | str) -> Column:
-    """``text`` as a variant. Trailing text cannot close both an array and an object around it."""
-    in_array = F.try_parse_json(_enclose("[", text, "]"))
-    in_object = F.try_parse_json(_enclose('{"":', text, "}"))
-    return F.when(F.isnotnull(in_array) & F.isnotnull(in_object), F.try_parse_json(text))
-
-
-def _spell(variant: Column) -> Column:
-    return F.coalesce(F.to_json(variant), F.lit("null"))
-
-
-def _last_wins(keys: Column, values: Column) -> Column:
-    def final_entries(ordered: Column) -> Column:
-        final = F.filter(
-            ordered, lambda entry, at: ~entry["key"].eqNullSafe(F.get(ordered, at + 1)["key"])
-        )
-        return F.map_from_arrays(final["key"], F.transform(final["at"], lambda at: values[at]))
-
-    numbered = F.transform(keys, lambda key, at: F.struct(key.alias("key"), at.alias("at")))
-    unique = F.size(F.array_distinct(keys)) == F.size(keys)
-    return F.when(unique, F.map_from_arrays(keys, values)).otherwise(
-        bind(F.sort_array(numbered), final_entries)
-    )

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stowline.functions.binding import bind
+
 BYTES_PER_GB = 1024**3
 
 _DECIMAL_TEXT = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -23,9 +25,10 @@ def known_size(number: Column) -> Column:
     return F.when((number >= 0) & (number < math.inf), number)
 
 
-def parse_double(text: Column) -> Column:
-    """Decimal text as a finite double. A sign, an exponent and surrounding spaces are allowed."""
-    return F.when(text.rlike(_DECIMAL_TEXT), finite(text.try_cast("double")))
+def is_decimal(text: Column | str) -> Column:
+    """Whether text spells a finite double. A sign, an exponent and padding spaces are allowed."""
+    in_range = "abs(double(text)) < double('Infinity')"
+    return bind(text, f"text -> text RLIKE r'{_DECIMAL_TEXT}' AND {in_range}")
 
 
 def parse_int(text: Column) -> Column:

@@ -11,11 +11,14 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stowline.functions.binding import bind
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
-# The first and last millisecond of the years 1 to 9999.
-_FIRST_MILLIS = -62_135_596_800_000
-_LAST_MILLIS = 253_402_300_799_999
+# The bounds are the first and last millisecond of the years 1 to 9999.
+FROM_EPOCH_MILLIS = f"""
+    millis -> CASE WHEN millis >= -62135596800000 AND millis <= 253402300799999
+                   THEN {_EPOCH} + INTERVAL '0.001' SECOND * millis END"""
 
 
 def to_epoch_millis(time: Column) -> Column:
@@ -26,8 +29,7 @@ def to_epoch_millis(time: Column) -> Column:
 
 def from_epoch_millis(millis: Column) -> Column:
     """The time ``millis`` after 1970; null outside the years 1 to 9999."""
-    time = F.expr(_EPOCH) + F.expr("INTERVAL '0.001' SECOND") * millis
-    return F.when(millis.between(_FIRST_MILLIS, _LAST_MILLIS), time)
+    return bind(millis, FROM_EPOCH_MILLIS)
 
 
 def start_of_hour(time: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
-from stowline.functions import json_text
+from stowline.functions import json_records, json_text
 from stowline.functions.times import to_epoch_millis
 from stowline.operators.columns import computed_once, stack
 from stowline.operators.groups import gather, keep_last
@@ -118,21 +118,16 @@ def latest_settings(selected: DataFrame, settings: DataFrame) -> DataFrame:
     return keep_last(own.fillna("null", "setting_group"), ["id", "setting_group"], "seq")
 
 
-def unfold_settings(entries: DataFrame, groups: Column) -> DataFrame:
-    """One row per setting group of parsed ``settings`` entries, its value as JSON text."""
-    value = F.col("_value")
-    unfolded = entries.select("*", F.explode(groups).alias("setting_group", "_group"))
+def unfold_settings(entries: DataFrame) -> DataFrame:
+    """One row per setting group of readable ``settings`` entries, its value as JSON text."""
+    kept = entries.drop("body").columns
+    groups = F.explode(json_text.members("body")).alias("setting_group", "_text")
+    shape = {"resource_type": "string", "description": "string", "settings": "json"}
     return (
-        computed_once(unfolded, _value=json_text.members("_group"))
+        computed_once(entries.select(*kept, groups), _value=json_records.record("_text", shape))
         .where("_value IS NOT NULL")
-        .withColumns(
-            {
-                "resource_type": json_text.as_string(value["resource_type"]),
-                "description": json_text.as_string(value["description"]),
-                "settings": F.coalesce(value["settings"], F.lit("null")),
-            }
-        )
-        .drop("_group", "_value")
+        .select(*kept, "setting_group", "_value.*")
+        .fillna("null", "settings")
     )
 
 

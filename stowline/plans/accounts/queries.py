@@ -61,7 +61,7 @@ def backup_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 def backup_settings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the listed users' latest settings and read them back, one row per group."""
     path = _export(spark, sf_dir, "settings", "resource_settings")
-    groups = backup.unfold_settings(keyed_json.read_entries(spark, path), json_text.members("body"))
+    groups = backup.unfold_settings(keyed_json.read_entries(spark, path))
     sources = backup.latest_settings(
         _selected(spark, sf_dir),
         read_table(spark, sf_dir, "resource_settings").drop("settings", "description"),
@@ -276,5 +276,5 @@ def _added_with_old_id(target: TableStore, table: str) -> DataFrame:
 
 
 def _setting_columns() -> list:
-    kind = json_text.kind(F.col("settings")).alias("settings_kind")
+    kind = json_text.kind("settings").alias("settings_kind")
     return ["resource_type", "description", "settings", kind]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.functions import json_text
+from stowline.functions import json_records
 from stowline.functions.numbers import parse_int
 from stowline.functions.rules import first_failure
 from stowline.operators.columns import computed_once
@@ -70,22 +70,21 @@ def dashboard_layouts(settings: DataFrame) -> DataFrame:
     gives a number of columns that doesn't convert.
     """
     dashboards = settings.where("setting_group = 'dashboard' AND settings IS NOT NULL")
-    document = F.col("document")
-    parsed = computed_once(dashboards, document=json_text.members("settings"))
+    shape = {"title": "text", "layout": {"widget": "text", "columns": "text"}}
     problem = first_failure(
         {
-            "malformed": F.isnull(document),
+            "malformed": F.isnull("document"),
             "not_an_integer": F.expr("columns_text IS NOT NULL AND column_count IS NULL"),
         }
     )
     fields = {
-        "title": json_text.as_text(document["title"]),
-        "widget": F.expr("layout['widget']"),
-        "columns_text": F.expr("layout['columns']"),
-        "column_count": parse_int(F.expr("layout['columns']")),
+        "title": F.col("document.title"),
+        "widget": F.col("document.layout.widget"),
+        "columns_text": F.col("document.layout.columns"),
+        "column_count": parse_int(F.col("document.layout.columns")),
     }
     return (
-        computed_once(parsed, layout=json_text.member_texts(document["layout"]))
+        computed_once(dashboards, document=json_records.record("settings", shape))
         .withColumns(fields)
         .select("seq", "resource_id", *fields, problem.alias("problem"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions import json_text
+from stowline.functions import json_records, json_text
 from stowline.functions.numbers import known_size
 from stowline.operators import sketches
 from stowline.operators.columns import computed_once, stack
@@ -95,35 +95,27 @@ def monthly_name_summaries(inventory: DataFrame) -> DataFrame:
     return sketches.distinct_summaries(named, ["organization_id", "month"], "identifier")
 
 
-def with_usage(inventory: DataFrame) -> DataFrame:
-    """Add ``usage``: the usage document as a map of maps of JSON values; null if unreadable."""
-    sections = F.transform_values(
-        json_text.members("usage_values"), lambda _, section: json_text.members(section)
-    )
-    return computed_once(inventory, usage=sections)
-
-
-def usage_value(section: str, leaf: str) -> Column:
-    """One leaf of the ``usage`` column, as JSON text."""
-    return F.expr(f"usage['{section}']['{leaf}']")
-
-
 def flatten_usage(inventory: DataFrame) -> DataFrame:
     """Each usage document as typed columns. Quoted numbers count; other junk gives null."""
+    shape = {
+        **dict.fromkeys(MEASURES, {"mean_value": "text", "peak_value": "text"}),
+        "access_frequency": {"acceptability": "json"},
+    }
     metrics = [
-        json_text.as_double(json_text.as_text(usage_value(measure, f"{level}_value"))).alias(
-            f"{level}_{measure}"
-        )
+        json_records.read(f"usage.{measure}.{level}_value", "double").alias(f"{level}_{measure}")
         for measure in MEASURES
         for level in ("mean", "peak")
     ]
-    frequency = usage_value("access_frequency", "acceptability")
-    text = json_text.as_string(frequency)
-    as_json = F.when(F.isnotnull(text) | (frequency == "null"), json_text.quote(text))
-    return with_usage(inventory).select(
-        "entity_id",
-        F.isnotnull("usage").alias("readable"),
-        *metrics,
-        text.alias("access_frequency"),
-        as_json.alias("access_frequency_json"),
+    frequency = F.col("usage.access_frequency.acceptability")
+    is_shown = F.isnotnull("access_frequency") | (frequency == "null")
+    return (
+        computed_once(inventory, usage=json_records.record("usage_values", shape))
+        .withColumn("access_frequency", json_records.read(frequency, "string"))
+        .select(
+            "entity_id",
+            F.isnotnull("usage").alias("readable"),
+            *metrics,
+            "access_frequency",
+            F.when(is_shown, json_text.quote("access_frequency")).alias("access_frequency_json"),
+        )
     )

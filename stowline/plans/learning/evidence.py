@@ -11,8 +11,9 @@ from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.functions import json_text
-from stowline.plans.inventory.reports import MEASURES, usage_value, with_usage
+from stowline.functions import json_records
+from stowline.operators.columns import computed_once
+from stowline.plans.inventory.reports import MEASURES
 from stowline.sources.files import SharedPath
 
 logger = logging.getLogger(__name__)
@@ -26,12 +27,13 @@ def is_held_out() -> Column:
 
 
 def with_log_metrics(inventory: DataFrame) -> DataFrame:
-    """Add ``log_<measure>``: the natural logarithm of each mean that is a positive JSON number."""
-    logarithms = {
-        f"log_{measure}": F.ln(json_text.as_double(usage_value(measure, "mean_value")))
-        for measure in MEASURES
+    """Add the parsed ``usage``, and ``log_<measure>`` for each mean that is a positive number."""
+    shape = {
+        **dict.fromkeys(MEASURES, {"mean_value": "double"}),
+        "access_frequency": {"acceptability": "string"},
     }
-    return with_usage(inventory).withColumns(logarithms)
+    parsed = computed_once(inventory, usage=json_records.record("usage_values", shape))
+    return parsed.withColumns({f"log_{m}": F.ln(f"usage.{m}.mean_value") for m in MEASURES})
 
 
 def with_features(

@@ -8,9 +8,8 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions import json_text
 from stowline.operators.joins import lookup
-from stowline.plans.inventory.reports import MEASURES, usage_value
+from stowline.plans.inventory.reports import MEASURES
 from stowline.plans.learning import evidence
 from stowline.plans.storage.payloads import DEFAULT_LABELS
 from stowline.sources.scratch import materialize
@@ -23,13 +22,13 @@ _CATEGORIES = ["storage_type", "raid_level", "used_for", "access_frequency", "io
 
 def examples(inventory: DataFrame) -> DataFrame:
     """Each storage's evidence, and its ``actual`` medium if that is a declared label."""
-    iops = json_text.as_double(usage_value("iops", "mean_value"))
+    magnitude = F.floor(F.log10("usage.iops.mean_value"))
     described = evidence.with_log_metrics(inventory).withColumns(
         {
             "held_out": evidence.is_held_out(),
             "actual": F.when(F.col("media_type").isin(MEDIA), F.col("media_type")),
-            "access_frequency": json_text.as_string(usage_value("access_frequency", "acceptability")),
-            "iops_magnitude": F.coalesce(F.floor(F.log10(iops)).cast("string"), F.lit("unknown")),
+            "access_frequency": F.col("usage.access_frequency.acceptability"),
+            "iops_magnitude": F.coalesce(magnitude.cast("string"), F.lit("unknown")),
         }
     )
     return materialize(described.select("entity_id", "held_out", "actual", *_LOGS, *_CATEGORIES))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions import arrays, json_text
+from stowline.functions import arrays, json_records, json_text
 from stowline.operators.columns import computed_once
 from stowline.operators.joins import lookup
 from stowline.operators.labels import Labels
@@ -81,28 +81,26 @@ def inherited_configuration(merge_splits: DataFrame, inventory: DataFrame) -> Da
             F.posexplode(json_text.elements("child_array")).alias("child_pos", "element"),
         )
     )
-    child = F.col("child")
-    named = child["inheriting_parent"].try_cast("bigint")
-    donor = F.when(F.expr("storage_action = 'split'"), F.get("parent_ids", 0)).when(
-        F.array_contains("parent_ids", named), named
-    )
+    named = json_text.members("element")["inheriting_parent"].try_cast("bigint")
+    donor = F.expr("""
+        CASE WHEN storage_action = 'split' THEN get(parent_ids, 0)
+             WHEN array_contains(parent_ids, named) THEN named END""")
     children = (
-        computed_once(elements, child=json_text.members("element"))
-        .where("child IS NOT NULL")
-        .select(
-            "request_id",
-            "child_pos",
-            donor.alias("entity_id"),
-            *(json_text.as_text(child[field]).alias(f"own_{field}") for field in INHERITED),
+        computed_once(
+            elements,
+            child=json_records.texts("element", INHERITED),
+            named=F.when(F.expr("storage_action = 'merge'"), named),
         )
+        .where("child IS NOT NULL")
+        .select("request_id", "child_pos", "child", donor.alias("entity_id"))
     )
     donors = inventory.selectExpr("entity_id", "entity_id AS donor_id", *INHERITED)
-    taken = (f"int(own_{field} IS NULL AND {field} IS NOT NULL)" for field in INHERITED)
+    taken = (f"int(child.{field} IS NULL AND {field} IS NOT NULL)" for field in INHERITED)
     return lookup(children, donors, "entity_id").selectExpr(
         "request_id",
         "child_pos",
         "donor_id",
-        *(f"coalesce(own_{field}, {field}) AS {field}" for field in INHERITED),
+        *(f"coalesce(child.{field}, {field}) AS {field}" for field in INHERITED),
         f"{' + '.join(taken)} AS inherited_count",
     )
 

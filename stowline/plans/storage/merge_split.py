@@ -20,13 +20,14 @@ Parents are neither looked up nor retired, and sizes needn't add up.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions import json_text
+from stowline.functions import json_records, json_text
 from stowline.functions.arrays import length_or_zero, repeated_values
 from stowline.functions.rules import first_failure, message_for
 from stowline.functions.text import sentence
@@ -60,7 +61,7 @@ class Decision(NamedTuple):
 
 def validate(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     """Dry run: judge each request alone by V1 to V7."""
-    lines = _lines(requests.dropDuplicates(["request_id"]))
+    lines = _lines(requests.dropDuplicates(["request_id"]), NAME)
     holders = holder_counts(live_names(inventory)).withColumnsRenamed(
         {"organization_id": "lead_organization_id", "holders": "lead_holders"}
     )
@@ -78,7 +79,8 @@ def decide(
 
     ``store`` is only read, for the names and ids of earlier batches.
     """
-    checked = _check_children(_lines(distinct_in_order(requests, "request_id")), labels)
+    in_order = distinct_in_order(requests, "request_id")
+    checked = _check_children(_lines(in_order, payloads.PAYLOAD_KEYS), labels)
     (lines, count), last_ids = run_together(
         requests.sparkSession,
         [lambda: number_rows(checked, "position"), lambda: warehouse.LastIds.of(inventory, store)],
@@ -229,10 +231,9 @@ def replies(outcomes: DataFrame) -> DataFrame:
     return described.select("request_id", *shown, reply.alias("reply"))
 
 
-def _lines(requests: DataFrame) -> DataFrame:
+def _lines(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per child, or one per childless request, with the request's verdict on V1 to V6."""
-    children = F.transform(json_text.elements("child_array"), json_text.member_texts)
-    identifiers = F.transform("children", lambda child: child["identifier"])
+    children = F.transform(json_text.elements("child_array"), lambda c: json_records.texts(c, keys))
     shape_rule = first_failure(
         {
             "V1": F.expr("storage_action IS NULL OR storage_action NOT IN ('merge', 'split')"),
@@ -250,7 +251,7 @@ def _lines(requests: DataFrame) -> DataFrame:
                 "parent_count": length_or_zero("parent_ids"),
                 "child_count": length_or_zero("children"),
                 "lead_organization_id": F.get("children", 0)["organization_id"],
-                "repeated": repeated_values(identifiers),
+                "repeated": repeated_values(F.col("children.identifier")),
             }
         )
         .withColumn("shape_rule", shape_rule)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions import json_text
+from stowline.functions import json_records
 from stowline.operators.columns import computed_once
 
 NAME = ["organization_id", "identifier"]
@@ -35,6 +35,5 @@ def holder_counts(names: DataFrame, among: DataFrame | None = None) -> DataFrame
 
 def with_requested_name(records: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the name that a JSON record asks for, unvalidated. Only JSON strings count."""
-    parsed = computed_once(records, _members=json_text.members(payload))
-    parts = {part: json_text.as_string(F.col("_members")[part]) for part in NAME}
-    return parsed.withColumns(parts).drop("_members")
+    name = json_records.record(payload, dict.fromkeys(NAME, "string"))
+    return computed_once(records, _name=name).select(*records.columns, "_name.*")

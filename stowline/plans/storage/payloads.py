@@ -20,8 +20,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions import json_text
-from stowline.functions.numbers import gb_to_bytes, parse_double
+from stowline.functions import json_records, json_text
+from stowline.functions.numbers import gb_to_bytes, is_decimal
 from stowline.functions.rules import first_failure
 from stowline.operators.columns import computed_once
 from stowline.operators.labels import Labels, undeclared
@@ -74,26 +74,25 @@ def decode(records: DataFrame, labels: Labels, payload: str = "payload") -> Data
     ``bad_field`` names the first field that doesn't convert, or is ``'payload'`` if the text is
     not a JSON object. All the fields of such a record are null.
     """
-    parsed = computed_once(records, _texts=json_text.member_texts(payload))
+    parsed = computed_once(records, _texts=json_records.texts(payload, PAYLOAD_KEYS))
     return decode_texts(parsed, labels, "_texts").drop("_texts")
 
 
 def decode_texts(records: DataFrame, labels: Labels, texts: str) -> DataFrame:
-    """Like :func:`decode`, for records that are already a map from key to text."""
-    given = F.col(texts)
-    checks = {"payload": F.isnull(given)}
+    """Like :func:`decode`, for records that are already a struct of the fields' texts."""
+    checks = {"payload": F.isnull(texts)}
     for key in PAYLOAD_KEYS:
         if key in labels:
-            checks[key] = undeclared(given[key], labels[key])
+            checks[key] = undeclared(F.col(f"{texts}.{key}"), labels[key])
         elif key in METRIC_KEYS:
-            checks[key] = F.isnotnull(given[key]) & F.isnull(parse_double(given[key]))
+            checks[key] = ~is_decimal(f"{texts}.{key}")
     fields = [
-        f"CAST(_sound['{key}'] AS {'double' if key in METRIC_KEYS else 'string'}) AS {key.lower()}"
+        f"CAST(_sound.{key} AS {'double' if key in METRIC_KEYS else 'string'}) AS {key.lower()}"
         for key in PAYLOAD_KEYS
     ]
     return (
         computed_once(records, bad_field=first_failure(checks))
-        .withColumn("_sound", F.when(F.isnull("bad_field"), given))
+        .withColumn("_sound", F.expr(f"if(bad_field IS NULL, {texts}, NULL)"))
         .selectExpr("* EXCEPT (_sound)", *fields)
     )
 

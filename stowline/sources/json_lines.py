@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from stowline.functions import json_text
+from stowline.functions import json_records
 from stowline.operators.columns import computed_once
 
 
@@ -22,12 +22,13 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     All fields are null if the line isn't one JSON object; a field that doesn't convert is null.
     ``spark.read.json`` would skip blank lines, unwrap arrays and ignore trailing text.
     """
+    declared = StructType.fromDDL(schema)
     texts = F.col("_texts")
     fields = [
         F.from_json(texts[field.name], field.dataType).alias(field.name)
         if isinstance(field.dataType, (ArrayType, MapType, StructType))
         else texts[field.name].try_cast(field.dataType).alias(field.name)
-        for field in StructType.fromDDL(schema)
+        for field in declared
     ]
-    parsed = computed_once(read_lines(spark, path), _texts=json_text.member_texts("line"))
+    parsed = computed_once(read_lines(spark, path), _texts=json_records.texts("line", declared.names))
     return parsed.select("file_name", "line", *fields)

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from stowline.functions import json_text
+from stowline.functions import json_records, json_text
 from tests import serial
 from tests.support import frame, records
 
@@ -77,13 +77,14 @@ def test_members_and_elements_are_strict_and_verbatim(spark):
         "text",
         json_text.members("text").alias("members"),
         json_text.elements("text").alias("elements"),
-        json_text.member_texts("text").alias("texts"),
+        json_records.texts("text", ["a", "b"]).alias("texts"),
         json_text.is_json("text").alias("valid"),
     )
     for row in parsed.collect():
         assert row.members == serial.members(row.text), row.text
         assert row.elements == serial.elements(row.text), row.text
-        assert row.texts == serial.texts(row.text), row.text
+        texts = serial.texts(row.text)
+        assert row.texts == (None if texts is None else (texts.get("a"), texts.get("b"))), row.text
         assert row.valid == (serial.load(row.text) is not serial.MALFORMED), row.text
 
 
@@ -119,15 +120,9 @@ def test_typed_reading_of_values(spark):
         ("{}", "object", None, None, None, None),
         (None, None, None, None, None, None),
     ]
-    readers = [
-        json_text.kind,
-        json_text.as_string,
-        json_text.as_long,
-        json_text.as_double,
-        json_text.as_boolean,
-    ]
+    typed = [json_records.read("value", how) for how in ("string", "bigint", "double", "boolean")]
     values = frame(spark, "value string", [row[:1] for row in expected])
-    found = values.select("value", *(reader(F.col("value")) for reader in readers))
+    found = values.select("value", json_text.kind("value"), *typed)
     assert [tuple(row) for row in found.collect()] == expected
 
 
@@ -142,3 +137,21 @@ def test_building_json(spark):
         assert row["quoted"] == json.dumps(text, ensure_ascii=False)
         assert json.loads(row["document"]) == {"text": text}
         assert json.loads(row["nested"]) == {"inner": {"text": text}}
+
+
+def test_records_are_the_same_whichever_way_they_are_parsed(spark):
+    rng = random.Random(6)
+    numbers = [f"{rng.uniform(-9, 9) * 10 ** rng.randint(-4, 8):.{rng.randint(0, 9)}f}" for _ in range(3000)]
+    others = ["true", "null", '""', '"5"', '"NaN"', '"a\\"{"', "{}", '{ "a": 1 }', "5e3", "1" * 19, "-0.0"]
+    ways = ["text", "string", "boolean", "double", "int", "bigint", "timestamp_ntz", "json"]
+    values = frame(spark, "value string", [(value,) for value in numbers + others])
+    flat, nested = F.format_string('{"a": %s}', "value"), F.format_string('{"b":{"a":%s}}', "value")
+    for how in ways:
+        found = values.select(
+            json_records.read("value", how).alias("alone"),
+            json_records.record(flat, {"a": how})["a"].alias("flat"),
+            json_records.record(nested, {"b": {"a": how}})["b"]["a"].alias("nested"),
+        )
+        for row in records(found):
+            results = [json.loads(result) if how == "json" else result for result in row.values()]
+            assert results == results[:1] * 3, how
