@@ -183,12 +183,11 @@ def _skip_neighbours(links: DataFrame, best: Best) -> DataFrame:
         .agg(F.expr("least(count_if(side = 0), count_if(side = 1)) AS width"))
         .where(F.col("width") > _NARROW)
     )
-    # A busy node leads on only to itself, so the links into it stay as they are.
-    onward = (
-        lookup(links, busy.selectExpr("node AS src"), "src", "left_anti")
-        .selectExpr("src AS dst", "dst AS beyond", "length AS further")
-        .union(busy.selectExpr("node", "node", "0L"))
-    )
+    onward = links.selectExpr("src AS dst", "dst AS beyond", "length AS further")
+    if not busy.isEmpty():
+        # A busy node leads on only to itself, so the links into it stay as they are.
+        stays = busy.selectExpr("node AS dst", "node AS beyond", "0L AS further")
+        onward = lookup(onward, stays, "dst", "left_anti").unionByName(stays)
     return (
         lookup(links, onward, "dst", "inner")
         .groupBy("src", F.col("beyond").alias("dst"))

@@ -65,12 +65,26 @@ def violations(rows: DataFrame, row_id: str, labels: Labels) -> DataFrame:
 
 def orphaned(rows: DataFrame, keep: Sequence[str], before: Labels, after: Labels) -> DataFrame:
     """``(*keep, domain, label)`` for every value that was declared ``before`` but not ``after``."""
-    removed = {
-        domain: [label for label in declared if label not in after.get(domain, ())]
+    removed = [
+        F.when(F.col(domain).isin(set(declared) - set(after.get(domain, ()))), F.col(domain))
         for domain, declared in before.items()
-    }
-    values = rows.unpivot(list(keep), list(before), "domain", "label")
-    return values.join(to_table(rows.sparkSession, removed), ["domain", "label"], "left_semi")
+    ]
+    return (
+        rows.select(*keep, *removed)
+        .toDF(*keep, *before)
+        .unpivot(list(keep), list(before), "domain", "label")
+        .where("label IS NOT NULL")
+    )
+
+
+def in_use(rows: DataFrame, keys: Sequence[str], labels: Labels) -> DataFrame:
+    """Per group, one column for each domain: the labels that occur, in declared order."""
+
+    def occurring(domain: str) -> Column:
+        seen = (F.when(F.bool_or(F.col(domain) == label), label) for label in labels[domain])
+        return F.array_compact(F.array(*seen)).alias(domain)
+
+    return rows.groupBy(*keys).agg(*map(occurring, labels))
 
 
 def usage(rows: DataFrame, labels: Labels) -> DataFrame:

@@ -28,15 +28,13 @@ def number_rows(rows: DataFrame, name: str, after: int = 0) -> Numbered:
     partition is then shifted by the sizes of those before it. Because they are stored, everything
     built from the result sees the same numbers, also after an executor is lost.
     """
-    stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _ROW_BITS)
-    sizes = dict(stored.groupBy(partition).count().collect())
-    in_order = [sizes.get(index, 0) for index in range(max(sizes, default=0))]
-    starts = F.from_json(
-        F.lit(json.dumps(list(accumulate(in_order, initial=after + 1)))), "array<bigint>"
-    )
-    number = F.get(starts, partition.cast("int")) + F.col(name).bitwiseAND(2**_ROW_BITS - 1)
-    return Numbered(stored.withColumn(name, number), sum(sizes.values()))
+    return _number_leading(rows, F.lit(True), name, after)
+
+
+def number_where(rows: DataFrame, chosen: Column, order: Sequence[str], name: str) -> Numbered:
+    """Number the ``chosen`` rows from 1 by ``order``, and count them. The other rows get null."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(chosen.desc(), *order)
+    return _number_leading(in_order, chosen, name, 0)
 
 
 def highest(rows: DataFrame, *columns: str) -> list[int]:
@@ -44,27 +42,24 @@ def highest(rows: DataFrame, *columns: str) -> list[int]:
     return [value or 0 for value in rows.agg(*(F.max(column) for column in columns)).first()]
 
 
+def store_in_stretches(rows: DataFrame, order: str) -> DataFrame:
+    """Store rows with the number of their ``stretch``: an evenly filled range of ``order``."""
+    return materialize(rows.repartitionByRange(order).withColumn("stretch", F.spark_partition_id()))
+
+
 def count_earlier(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    counted: Column,
-    name: str,
-    stretch: int = 500_000,
+    rows: DataFrame, keys: Sequence[str], order: str, counted: Column, name: str
 ) -> DataFrame:
-    """Add the number of ``counted`` rows that have the same keys and a lower ``position``.
+    """Add the number of ``counted`` rows that have the same keys and a lower ``order``.
 
-    Positions come from :func:`number_rows`. They are cut into stretches: a window counts within
-    each stretch and a second one adds up the stretches' totals, so a hot key is never sorted in
-    one task.
+    ``rows`` come from :func:`store_in_stretches`. One window counts within each stretch and a
+    second adds up the stretches' totals, so a hot key is never sorted in one task.
     """
-    marked = rows.withColumns(
-        {"_stretch": F.expr(f"{position} div {stretch}"), "_counted": counted}
-    )
-    group = [*keys, "_stretch"]
+    marked = rows.withColumn("_counted", counted)
+    group = [*keys, "stretch"]
     before = (Window.unboundedPreceding, -1)
-    earlier_stretches = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(*before)
-    earlier_rows = Window.partitionBy(*group).orderBy(position).rangeBetween(*before)
+    earlier_stretches = Window.partitionBy(*keys).orderBy("stretch").rowsBetween(*before)
+    earlier_rows = Window.partitionBy(*group).orderBy(order).rangeBetween(*before)
     carried = (
         marked.groupBy(*group)
         .agg(F.count_if("_counted").alias("_total"))
@@ -73,3 +68,15 @@ def count_earlier(
     )
     total = F.coalesce("_carried", F.lit(0)) + F.count_if("_counted").over(earlier_rows)
     return marked.join(carried, group, "left").select(*rows.columns, total.alias(name))
+
+
+def _number_leading(rows: DataFrame, chosen: Column, name: str, after: int) -> Numbered:
+    """Number the ``chosen`` rows, which must come first in each partition."""
+    stored = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    partition = F.expr(f"int(shiftright({name}, {_ROW_BITS}))")
+    sizes = dict(stored.where(chosen).groupBy(partition).count().collect())
+    in_order = [sizes.get(index, 0) for index in range(max(sizes, default=0))]
+    starts = json.dumps(list(accumulate(in_order, initial=after + 1)))
+    start = F.get(F.from_json(F.lit(starts), "array<bigint>"), partition)
+    number = F.when(chosen, start + F.expr(f"{name} % {2**_ROW_BITS}"))
+    return Numbered(stored.withColumn(name, number), sum(sizes.values()))

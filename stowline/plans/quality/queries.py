@@ -30,6 +30,12 @@ def enum_range_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return labels.usage(read_table(spark, sf_dir, "storage_inventory"), DEFAULT_LABELS)
 
 
+def enum_range_per_org(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labels that each organization's live storages use, the four domains side by side."""
+    live = read_table(spark, sf_dir, "storage_inventory").where(is_live())
+    return labels.in_use(live, ["organization_id"], DEFAULT_LABELS)
+
+
 def enum_remove_label(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Retire the label 'Tape Backup' and the domain ``capacity_type``; count the rows orphaned."""
     before = labels.add_label(DEFAULT_LABELS, "storage_type", "Tape Backup")

@@ -28,6 +28,20 @@ ENUM_RANGE_USAGE = f"""
           FROM declared LEFT JOIN stored USING (domain) GROUP BY ALL)
 """
 
+_SIDE_BY_SIDE = ", ".join(
+    f"any_value(used) FILTER (domain = '{domain}') AS {domain}"
+    for domain in ("storage_type", "media_type", "capacity_type", "raid_level")
+)
+
+ENUM_RANGE_PER_ORG = f"""
+    WITH {_VALUES}
+    SELECT organization_id, {_SIDE_BY_SIDE}
+    FROM (SELECT *, list_filter(labels, lambda label: list_contains(seen, label)) AS used
+          FROM (SELECT organization_id, domain, labels, list(value) AS seen
+                FROM stored JOIN declared USING (domain) WHERE live GROUP BY ALL))
+    GROUP BY organization_id
+"""
+
 ENUM_REMOVE_LABEL = f"""
     WITH {_VALUES}
     SELECT domain, value AS label, organization_id, count(*) AS row_count,

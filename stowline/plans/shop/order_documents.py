@@ -22,10 +22,11 @@ def to_documents(purchases: DataFrame) -> DataFrame:
 
 def larger_than(documents: DataFrame, pieces: int) -> DataFrame:
     """Customer, product and quantity of the orders for more than so many pieces."""
-    fields = computed_once(documents, document=F.try_parse_json("info")).selectExpr(
-        "try_variant_get(document, '$.customer', 'string') AS customer",
-        "to_json(try_variant_get(document, '$.customer')) AS customer_json",
-        "try_variant_get(document, '$.items.product', 'string') AS product",
-        "try_variant_get(document, '$.items.qty', 'string') AS quantity",
+    parsed = F.from_json("info", "customer variant, items struct<product string, qty string>")
+    fields = computed_once(documents, document=parsed).selectExpr(
+        "string(document.customer) AS customer",
+        "coalesce(to_json(document.customer), 'null') AS customer_json",
+        "document.items.product",
+        "document.items.qty AS quantity",
     )
     return fields.where(parse_int(F.col("quantity")) > pieces)

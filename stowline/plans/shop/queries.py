@@ -70,7 +70,7 @@ def item_update_delete(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def json_orders_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every purchase as a JSON document; report those for more than one piece."""
-    purchases = reports.purchase_details(Shop(spark, sf_dir), how="left")
+    purchases = reports.purchase_details(Shop(spark, sf_dir, spread_purchases=True), how="left")
     store = TableStore.temporary(spark, {"json_orders": order_documents.to_documents(purchases)})
     return order_documents.larger_than(store.read("json_orders"), pieces=1)
 

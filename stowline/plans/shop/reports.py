@@ -6,6 +6,8 @@ join them to anything that they needn't: a hot order, item or customer then shri
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,14 @@ from stowline.sources.tables import read_table
 class Shop:
     """The shop's four tables in a data folder, under the column names that the reports use."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
+    def __init__(self, spark: SparkSession, folder: str, spread_purchases: bool = False):
+        self._read = partial(read_table, spark, folder)
+        self._spread_purchases = spread_purchases
 
     @property
     def customers(self) -> DataFrame:
-        return self._read("customer").selectExpr("c_custkey AS customer_id", "c_name AS customer_name")
+        customer = self._read("customer")
+        return customer.selectExpr("c_custkey AS customer_id", "c_name AS customer_name")
 
     @property
     def orders(self) -> DataFrame:
@@ -38,16 +41,13 @@ class Shop:
 
     @property
     def purchases(self) -> DataFrame:
-        return self._read("lineitem").selectExpr(
+        return self._read("lineitem", self._spread_purchases).selectExpr(
             "l_orderkey AS order_id",
             "l_linenumber AS line_number",
             "l_partkey AS item_id",
             "l_quantity AS quantity",
         )
 
-    def _read(self, table: str) -> DataFrame:
-        return read_table(self._spark, self._folder, table)
-
 
 def purchase_details(shop: Shop, how: str = "inner") -> DataFrame:
     """Each purchase with its customer and item. ``how='left'`` keeps incomplete purchases too."""

@@ -33,10 +33,9 @@ from stowline.functions.rules import first_failure, message_for
 from stowline.functions.text import sentence
 from stowline.operators.claims import refused_in_turn
 from stowline.operators.columns import computed_once
-from stowline.operators.groups import distinct_in_order
 from stowline.operators.joins import lookup
 from stowline.operators.labels import Labels
-from stowline.operators.numbering import count_earlier, highest, number_rows
+from stowline.operators.numbering import count_earlier, highest, number_where, store_in_stretches
 from stowline.plans.storage import payloads, warehouse
 from stowline.plans.storage.names import NAME, holder_counts, live_names
 from stowline.plans.storage.payloads import DEFAULT_LABELS
@@ -48,6 +47,10 @@ OUTCOMES = "merge_split_outcomes"
 REJECTED = "merge_split_rejected"
 REVERTED = "merge_split_reverted"
 
+_CHILD = ["request_id", "child_pos"]
+_REQUEST = ["request_id", "storage_action", "parent_count", "child_count", "shape_rule"]
+_HOLDERS = ["inventory_holders", "earlier_holders", "lead_holders"]
+
 
 class Decision(NamedTuple):
     """The verdicts on a batch of requests."""
@@ -55,13 +58,16 @@ class Decision(NamedTuple):
     outcomes: DataFrame
     """One row per request: its status and rule, the names at fault, and its new entity ids."""
     children: DataFrame
-    """One decoded row per child, with ``child_rule``, the holders of its name and its new ids."""
+    """One row per child: its ``child_rule``, the holders of its name and its new ids."""
+    records: DataFrame
+    """One decoded row per child."""
     counters: dict[str, int]
 
 
 def validate(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     """Dry run: judge each request alone by V1 to V7."""
-    lines = _lines(requests.dropDuplicates(["request_id"]), NAME)
+    distinct = requests.dropDuplicates(["request_id"])
+    lines = _lines(distinct, NAME).withColumn("exempt", payloads.is_exempt())
     holders = holder_counts(live_names(inventory)).withColumnsRenamed(
         {"organization_id": "lead_organization_id", "holders": "lead_holders"}
     )
@@ -79,23 +85,14 @@ def decide(
 
     ``store`` is only read, for the names and ids of earlier batches.
     """
-    in_order = distinct_in_order(requests, "request_id")
-    checked = _check_children(_lines(in_order, payloads.PAYLOAD_KEYS), labels)
-    (lines, count), last_ids = run_together(
+    checked = _check_children(_lines(requests, payloads.PAYLOAD_KEYS), labels)
+    records, last_ids = run_together(
         requests.sparkSession,
-        [lambda: number_rows(checked, "position"), lambda: warehouse.LastIds.of(inventory, store)],
-    )
-    holders = _holders_in_turn(lines, warehouse.taken_names(inventory, store))
-    lines = (
-        lines.join(holders, "position", "left")
-        .fillna(0, holders.columns[1:])
-        .withColumns(
-            {
-                "child_rule": payloads.final_rule(F.expr("inventory_holders + earlier_holders > 0")),
-                **last_ids.at(F.col("position")),
-            }
-        )
+        [lambda: materialize(checked), lambda: warehouse.LastIds.of(inventory, store)],
     )
+    judged = _judge_in_turn(records, warehouse.taken_names(inventory, store))
+    numbered, accepted = number_where(judged, F.col("accepted"), _CHILD, "position")
+    lines = numbered.withColumns(last_ids.at(F.col("position")))
     entity_ids = F.sort_array(F.collect_list("entity_id")).alias("entity_ids")
     outcomes = _verdicts(lines, F.isnotnull("child_rule"), entity_ids).withColumns(
         {
@@ -104,7 +101,17 @@ def decide(
         }
     )
     children = lines.where("child_pos IS NOT NULL")
-    return Decision(materialize(outcomes), children, last_ids.after(count))
+    return Decision(outcomes, children, records.dropDuplicates(_CHILD), last_ids.after(accepted))
+
+
+def new_edges(requests: DataFrame, children: DataFrame) -> DataFrame:
+    """Each accepted child with each distinct ``parent_id`` of its request, whether or not it exists."""
+    parents = requests.select("request_id", F.array_distinct(F.array_compact("parent_ids")))
+    return (
+        children.where("accepted")
+        .join(parents.toDF("request_id", "parents").distinct(), "request_id")
+        .select(*_CHILD, "entity_id", F.explode("parents").alias("parent_id"))
+    )
 
 
 def apply(
@@ -126,19 +133,11 @@ def apply(
     if batch is not None and store.has_batch(batch):
         return None
     decision = decide(warehouse.unanswered(requests, store, OUTCOMES), inventory, labels, store)
-    succeeded = decision.outcomes.where("rule IS NULL").select("request_id", "entity_ids")
+    new_ids = decision.children.where("accepted").select(*_CHILD, "entity_id", "capture_id")
     failed = decision.outcomes.where("rule IS NOT NULL").select("request_id", "rule")
-    parents = requests.select(
-        "request_id", F.array_distinct(F.array_compact("parent_ids")).alias("parent_ids")
-    ).distinct()
-    edges = (
-        succeeded.join(parents, "request_id")
-        .select(F.explode("entity_ids").alias("entity_id"), "parent_ids")
-        .select("entity_id", F.explode("parent_ids").alias("parent_id"))
-    )
     tables = {
-        **warehouse.new_rows(decision.children.join(failed, "request_id", "left_anti"), load_time),
-        warehouse.LINEAGE: edges,
+        **warehouse.new_rows(decision.records.join(new_ids, _CHILD), load_time),
+        warehouse.LINEAGE: new_edges(requests, decision.children).drop(*_CHILD),
         OUTCOMES: decision.outcomes,
         REJECTED: lookup(requests, failed, "request_id", "inner").dropDuplicates(["request_id"]),
     }
@@ -273,54 +272,66 @@ def _check_children(lines: DataFrame, labels: Labels) -> DataFrame:
     return payloads.check(decoded.withColumns(_child_name())).drop("child")
 
 
-def _holders_in_turn(lines: DataFrame, taken: DataFrame) -> DataFrame:
-    """For each child whose identifier is in use when its request's turn comes: by how many.
+def _judge_in_turn(records: DataFrame, taken: DataFrame) -> DataFrame:
+    """Each line once, with its name's holders when its turn comes and whether it is ``accepted``.
 
     An identifier is looked up twice: in the child's own organization (``inventory_holders``, plus
     ``earlier_holders`` from this batch) and in the first child's (``lead_holders``, both together).
     """
-    organizations = F.array_distinct(F.array("organization_id", "lead_organization_id"))
-    uses = (
-        lines.withColumn("looked_up_in", F.explode(organizations))
-        .selectExpr(
-            "request_id",
-            "position",
-            "looked_up_in AS organization_id",
-            "identifier",
-            "NOT exempt AS needs",
-            "looked_up_in <=> organization_id AS claims",
-            "looked_up_in <=> lead_organization_id AS leads",
-        )
-        .dropna(subset=NAME)
-    )
-    uses = materialize(lookup(uses, holder_counts(taken, among=uses), NAME).fillna(0, "holders"))
+    uses = _name_uses(records, taken)
     hopeless = (
-        lines.where("shape_rule IS NOT NULL OR own_rule IS NOT NULL")
+        records.where("shape_rule IS NOT NULL OR own_rule IS NOT NULL")
         .select("request_id")
         .union(uses.where("needs AND holders > 0").select("request_id"))
+        .distinct()
     )
     outbid = refused_in_turn(uses.join(hopeless, "request_id", "left_anti"), "request_id", NAME)
-    failed = hopeless.union(outbid).distinct().withColumn("failed", F.lit(True))
-    granted = F.expr("claims AND failed IS NULL")
-    return materialize(
-        count_earlier(uses.join(failed, "request_id", "left"), NAME, "position", granted, "earlier")
+    failed = hopeless.union(outbid).withColumn("accepted", F.lit(False))
+    granted = F.expr("claims AND accepted IS NOT false")
+    holders = (
+        count_earlier(uses.join(failed, "request_id", "left"), NAME, "request_id", granted, "earlier")
         .where("holders + earlier > 0")
-        .groupBy("position")
+        .groupBy(*_CHILD)
         .agg(
             F.expr("max(holders) FILTER (WHERE claims) AS inventory_holders"),
             F.expr("max(earlier) FILTER (WHERE claims) AS earlier_holders"),
             F.expr("max(holders + earlier) FILTER (WHERE leads) AS lead_holders"),
         )
     )
+    child_rule = payloads.final_rule(F.expr("inventory_holders + earlier_holders > 0"))
+    return (
+        records.select(*_REQUEST, "repeated", "child_pos", *NAME, "exempt", "own_rule")
+        .distinct()
+        .join(holders, _CHILD, "left")
+        .join(failed, "request_id", "left")
+        .fillna({"accepted": True, **dict.fromkeys(_HOLDERS, 0)})
+        .withColumn("child_rule", child_rule)
+    )
+
+
+def _name_uses(records: DataFrame, taken: DataFrame) -> DataFrame:
+    """One row per child and name under which it is looked up, with that name's stored holders."""
+    organizations = F.array_distinct(F.array("organization_id", "lead_organization_id"))
+    uses = (
+        records.withColumn("looked_up_in", F.explode(organizations))
+        .selectExpr(
+            *_CHILD,
+            "looked_up_in AS organization_id",
+            "identifier",
+            "NOT exempt AS needs",
+            "looked_up_in <=> organization_id AS claims",
+            "looked_up_in <=> lead_organization_id AS leads",
+        )
+        .dropna(subset=NAME)
+    )
+    counted = lookup(uses, holder_counts(taken, among=uses), NAME).fillna(0, "holders")
+    return store_in_stretches(counted.distinct(), "request_id")
 
 
 def _verdicts(lines: DataFrame, child_failed: Column, *extras: Column) -> DataFrame:
     """Fold a request's lines into its ``rule`` and, for V6 and V7, the ``identifiers`` at fault."""
-    request = ["request_id", "storage_action", "parent_count", "child_count"]
-    clash = F.when(
-        F.expr("lead_holders > 0") & ~payloads.is_exempt(), F.struct("identifier", "lead_holders")
-    )
-    folded = lines.groupBy(*request, "shape_rule").agg(
+    clash = F.when(F.expr("lead_holders > 0 AND NOT exempt"), F.struct("identifier", "lead_holders"))
+    folded = lines.groupBy(*_REQUEST).agg(
         F.max("repeated").alias("repeated"),
         F.sort_array(F.collect_list(clash)).alias("clashes"),
         F.bool_or(child_failed).alias("child_failed"),

@@ -27,7 +27,7 @@ def storage_payload_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def storage_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first rule that each request would break if it were the only one."""
-    requests = read_table(spark, sf_dir, "storage_requests", spread=True)
+    requests = _requests(spark, sf_dir)
     judged = ingest.validate(requests, _inventory(spark, sf_dir))
     return judged.select("request_id", "status", "rule").distinct()
 
@@ -70,9 +70,8 @@ def storage_ingest_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def storage_ingest_replies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The message and JSON envelope that answer each request."""
-    requests = read_table(spark, sf_dir, "storage_requests")
-    decided, _ = ingest.decide(requests, _inventory(spark, sf_dir))
-    return ingest.replies(ingest.outcomes_of(decided))
+    decision = ingest.decide(_requests(spark, sf_dir), _inventory(spark, sf_dir))
+    return ingest.replies(decision.outcomes)
 
 
 def merge_split_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -120,7 +119,7 @@ def merge_split_reuse_name(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The children that use their request's ``excluded_name``, and who holds that name already."""
     decision = merge_split.decide(_merge_splits(spark, sf_dir), _inventory(spark, sf_dir))
     return (
-        decision.children.where("exempt AND excluded_name <> ''")
+        decision.children.where("exempt AND identifier <> ''")
         .join(decision.outcomes.select("request_id", "status", "rule"), "request_id")
         .select(
             "request_id",
@@ -147,7 +146,7 @@ def merge_split_atomic(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (
         decision.children.join(reached, "request_id", "left_semi")
         .join(first_failures, "request_id", "left")
-        .join(store.read("entity").selectExpr("entity_id", "true AS found"), "entity_id", "left")
+        .transform(lookup, store.read("entity").selectExpr("entity_id", "true AS found"), "entity_id")
         .selectExpr(
             "request_id",
             "child_pos",
@@ -158,6 +157,13 @@ def merge_split_atomic(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def lineage_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Dry run: the edges that applying all merges and splits would add to the lineage."""
+    requests = _merge_splits(spark, sf_dir)
+    decision = merge_split.decide(requests, _inventory(spark, sf_dir))
+    return merge_split.new_edges(requests, decision.children)
+
+
 def lineage_edges_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lineage table after handing in all merges and splits twice; new edges name their child."""
     store = TableStore.temporary(spark)
@@ -218,7 +224,7 @@ def enum_add_label(spark: SparkSession, sf_dir: str) -> DataFrame:
     widened = labels.add_label(DEFAULT_LABELS, "storage_type", "Tape Backup")
     store = TableStore.temporary(spark, {"labels": labels.to_table(spark, widened)})
     return inspection.verdicts_changed(
-        read_table(spark, sf_dir, "storage_requests", spread=True),
+        _requests(spark, sf_dir),
         _inventory(spark, sf_dir),
         before=DEFAULT_LABELS,
         after=labels.from_table(store.read("labels")),
@@ -231,7 +237,7 @@ def name_check_table_function(spark: SparkSession, sf_dir: str) -> DataFrame:
     Equal calls are made once and joined back, so a name that is sent over and over is no hot key.
     """
     name_check.register_name_holders(_inventory(spark, sf_dir))
-    named = with_requested_name(read_table(spark, sf_dir, "storage_requests", spread=True))
+    named = with_requested_name(_requests(spark, sf_dir))
     calls = materialize(
         named.select("request_id", F.struct(*NAME, "excluded_name").alias("call")).distinct()
     )
@@ -251,12 +257,12 @@ def approx_live_name_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Screen the requested names against a stored Bloom filter of the live ones."""
     store = TableStore.temporary(spark)
     name_check.store_summary(_inventory(spark, sf_dir), store)
-    return name_check.screen(read_table(spark, sf_dir, "storage_requests", spread=True), store)
+    return name_check.screen(_requests(spark, sf_dir), store)
 
 
 def approx_frequent_submitters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The organizations that send more than about 0.15% of all requests."""
-    named = with_requested_name(read_table(spark, sf_dir, "storage_requests", spread=True))
+    named = with_requested_name(_requests(spark, sf_dir))
     return sketches.frequent_values(named, "organization_id", share=0.0015, error=0.0005)
 
 
@@ -264,8 +270,12 @@ def _inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "storage_inventory")
 
 
+def _requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "storage_requests", spread=True)
+
+
 def _merge_splits(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "merge_split_requests")
+    return read_table(spark, sf_dir, "merge_split_requests", spread=True)
 
 
 def _distinct_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -279,8 +289,7 @@ def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _ingested(spark: SparkSession, sf_dir: str) -> TableStore:
     store = TableStore.temporary(spark)
-    requests = read_table(spark, sf_dir, "storage_requests")
-    ingest.ingest(requests, _inventory(spark, sf_dir), store, load_time=LOAD_TIME)
+    ingest.ingest(_requests(spark, sf_dir), _inventory(spark, sf_dir), store, load_time=LOAD_TIME)
     return store
 
 

@@ -58,8 +58,7 @@ def judged_requests(requests: str = "storage_requests", labels: dict = DEFAULT_L
         SELECT *, if(name_checked AND in_inventory, 'A3', own_rule) AS rule_alone,
                if(name_checked AND (in_inventory OR request_id > min(request_id)
                       FILTER (own_rule IS NULL) OVER (PARTITION BY organization_id, identifier)),
-                  'A3', own_rule) AS rule_in_turn,
-               row_number() OVER (ORDER BY request_id) AS place
+                  'A3', own_rule) AS rule_in_turn
         FROM checked"""
 
 
@@ -81,7 +80,8 @@ STORAGE_INGEST = f"""
                + (SELECT coalesce(max(entity_id), 0) FROM storage_inventory) AS entity_id,
            if(rule_in_turn IS NULL, place, NULL)
                + (SELECT coalesce(max(capture_id), 0) FROM storage_inventory) AS capture_id
-    FROM {_JUDGED}
+    FROM (SELECT *, row_number() OVER (PARTITION BY rule_in_turn ORDER BY request_id) AS place
+          FROM {_JUDGED})
 """
 
 _WIDENED = {**DEFAULT_LABELS, "storage_type": ("SAN", "NAS", "Object", "Tape Backup")}

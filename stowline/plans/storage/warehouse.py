@@ -54,7 +54,7 @@ MANUAL_UPLOAD = {
 
 
 class LastIds(NamedTuple):
-    """The highest ids in use. As with a database sequence, a rejected record leaves a gap."""
+    """The highest ids in use. Accepted records continue from them without gaps."""
 
     entity_id: int
     capture_id: int
@@ -66,11 +66,11 @@ class LastIds(NamedTuple):
         return cls(*map(max, in_inventory, given_out))
 
     def at(self, position: Column) -> dict[str, Column]:
-        """The new ids of the record at ``position`` in a batch, counted from 1."""
+        """The new ids of the accepted record at ``position`` in a batch, counted from 1."""
         return {name: position + last for name, last in self._asdict().items()}
 
     def after(self, records: int) -> dict[str, int]:
-        """The counters to commit with a batch of so many records."""
+        """The counters to commit with a batch that accepts so many records."""
         return {name: last + records for name, last in self._asdict().items()}
 
 

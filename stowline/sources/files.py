@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,7 +50,20 @@ class SharedPath:
 
     def make_temporary_child(self, prefix: str) -> str:
         """Create a uniquely named folder in this one, which goes when the application ends."""
-        child = SharedPath(self._spark, f"{self._text.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
-        self._system.mkdirs(child._path)
+        child = self._make_child(prefix)
         self._system.deleteOnExit(child._path)
         return child._text
+
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Create a uniquely named folder in this one, which goes when the ``with`` block ends."""
+        child = self._make_child(prefix)
+        try:
+            yield child._text
+        finally:
+            self._system.delete(child._path, True)
+
+    def _make_child(self, prefix: str) -> SharedPath:
+        child = SharedPath(self._spark, f"{self._text.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(child._path)
+        return child

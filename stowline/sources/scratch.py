@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,25 +19,29 @@ from pyspark.sql import functions as F
 from stowline.sources.files import SharedPath
 
 _application_folders: dict[tuple[str, str | None], str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path below ``spark.checkpoint.dir``. Its content lasts as long as the application."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    owner = (context.applicationId, shared)
-    if owner not in _application_folders:
-        if not shared and context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        parent = SharedPath(spark, shared or tempfile.gettempdir())
-        _application_folders[owner] = parent.make_temporary_child("stowline")
-    return f"{_application_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_step_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Discard the intermediate tables of a ``with`` block at its end, as a long-running job must."""
+    with SharedPath(spark, _application_folder(spark)).temporary_child("step") as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and return them as a stored table."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -52,3 +59,15 @@ def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[Any, ...]:
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """The stored table and its number of rows."""
     return materialize_measured(rows, F.count("*"))
+
+
+def _application_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    owner = (context.applicationId, shared)
+    if owner not in _application_folders:
+        if not shared and context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        parent = SharedPath(spark, shared or tempfile.gettempdir())
+        _application_folders[owner] = parent.make_temporary_child("stowline")
+    return _application_folders[owner]

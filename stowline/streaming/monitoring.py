@@ -6,6 +6,7 @@ therefore no watermark, and the stream remembers every request id; use the Rocks
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -13,39 +14,66 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stowline.functions.times import start_of_hour, to_epoch_millis
-from stowline.plans.storage import ingest
-from stowline.plans.storage.names import with_requested_name
+from stowline.operators.groups import keep_last
+from stowline.operators.labels import Labels
+from stowline.plans.storage import ingest, payloads
+from stowline.plans.storage.names import NAME, holder_counts, live_names, with_requested_name
+from stowline.sources.scratch import materialize
 from stowline.sources.store import TableStore
 from stowline.streaming import runner
-from stowline.streaming.upserts import KeyedTable
+from stowline.streaming.upserts import MergedTable
 
 SESSION_GAP = timedelta(minutes=30)
 
-# Counts only ever grow, so the row with the highest count is the newest.
-HOURLY_OUTCOMES = KeyedTable("hourly_outcomes", ["hour_start", "outcome"], version="requests")
-ACTIVITY = KeyedTable("upload_activity", ["organization_id", "slot"], version="requests")
+
+def _add_up_hours(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour_start", "outcome").agg(
+        F.sum("requests").alias("requests"),
+        F.min("first_request_id").alias("first_request_id"),
+        F.max("last_request_id").alias("last_request_id"),
+    )
+
+
+def _newest_slots(slots: DataFrame) -> DataFrame:
+    # A slot's count only ever grows, so the row with the highest count is the newest.
+    return keep_last(slots, ["organization_id", "slot"], "requests")
+
+
+HOURLY_OUTCOMES = MergedTable("hourly_outcomes", _add_up_hours)
+ACTIVITY = MergedTable("upload_activity", _newest_slots)
 
 
 def start_hourly_validation(
-    requests: DataFrame, inventory: DataFrame, store: TableStore, every: str | None = None
+    requests: DataFrame,
+    inventory: DataFrame,
+    store: TableStore,
+    *,
+    labels: Labels = payloads.DEFAULT_LABELS,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep :data:`HOURLY_OUTCOMES`: requests per hour of sending and verdict, each judged alone."""
-    counts = (
-        ingest.validate(requests.where("submitted_at IS NOT NULL"), inventory)
-        .select(
-            "request_id",
-            start_of_hour(F.col("submitted_at")).alias("hour_start"),
-            F.coalesce("rule", "status").alias("outcome"),
-        )
+    """Keep :data:`HOURLY_OUTCOMES`: requests per hour of sending and verdict, each judged alone.
+
+    Names are looked up per micro-batch rather than in a stream-static join, which could neither
+    split a hot name nor spare the inventory a shuffle on every trigger.
+    """
+    first_deliveries = (
+        payloads.check(payloads.decode(requests.where("submitted_at IS NOT NULL"), labels))
+        .withColumn("hour_start", start_of_hour(F.col("submitted_at")))
+        .select("request_id", "hour_start", *NAME, "own_rule", "exempt")
         .dropDuplicates(["request_id"])
-        .groupBy(*HOURLY_OUTCOMES.keys)
-        .agg(
-            F.count("*").alias("requests"),
-            F.min("request_id").alias("first_request_id"),
-            F.max("request_id").alias("last_request_id"),
-        )
     )
-    return _maintain(HOURLY_OUTCOMES, counts, store, every)
+
+    def count(checked: DataFrame) -> DataFrame:
+        holders = holder_counts(live_names(inventory), among=checked)
+        return ingest.judge_alone(checked, holders).selectExpr(
+            "hour_start",
+            "coalesce(rule, status) AS outcome",
+            "1L AS requests",
+            "request_id AS first_request_id",
+            "request_id AS last_request_id",
+        )
+
+    return _maintain(HOURLY_OUTCOMES, first_deliveries, store, every, count)
 
 
 def start_upload_activity(
@@ -93,9 +121,14 @@ def upload_sessions(store: TableStore) -> DataFrame:
 
 
 def _maintain(
-    table: KeyedTable, updates: DataFrame, store: TableStore, every: str | None
+    table: MergedTable,
+    updates: DataFrame,
+    store: TableStore,
+    every: str | None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     def commit(rows: DataFrame, batch: str) -> None:
-        table.upsert(rows, store, batch)
+        # Storing the rows advances the stream's state once, also for a batch that the store skips.
+        table.upsert(prepare(materialize(rows)), store, batch)
 
     return runner.start(updates, store, table.name, commit, every)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stowline.sources.scratch import short_lived_scratch
 from stowline.sources.store import TableStore
 from stowline.sources.tables import SCHEMAS
 
@@ -34,10 +35,15 @@ def start(
     micro-batch that Spark replays has the same name, which is how the store knows to skip it.
     The query stops when it has caught up, unless ``every`` gives an interval such as ``1 minute``.
     """
+
+    def handle(rows: DataFrame, number: int) -> None:
+        with short_lived_scratch(store.spark):
+            commit(rows, f"{name}/{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda rows, number: commit(rows, f"{name}/{number}"))
+        .foreachBatch(handle)
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**trigger)
         .start()

@@ -9,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from stowline.operators.groups import keep_last
 from stowline.sources.store import TableStore
 from stowline.streaming import runner
-from stowline.streaming.upserts import KeyedTable
+from stowline.streaming.upserts import MergedTable
 
-CURRENT_SETTINGS = KeyedTable(
-    "current_settings", ["resource_type", "resource_id", "setting_group"], version="seq"
-)
+SETTING = ["resource_type", "resource_id", "setting_group"]
+CURRENT_SETTINGS = MergedTable("current_settings", lambda saves: keep_last(saves, SETTING, "seq"))
 SET_ASIDE = "settings_set_aside"
 
 
@@ -25,7 +24,6 @@ def start_settings_upsert(
     def commit(rows: DataFrame, batch: str) -> None:
         addressed = F.expr("resource_type IS NOT NULL AND resource_id IS NOT NULL")
         grouped = rows.where(addressed).fillna("null", "setting_group")
-        latest = keep_last(grouped, CURRENT_SETTINGS.keys, CURRENT_SETTINGS.version)
-        CURRENT_SETTINGS.upsert(latest, store, batch, **{SET_ASIDE: rows.where(~addressed)})
+        CURRENT_SETTINGS.upsert(grouped, store, batch, **{SET_ASIDE: rows.where(~addressed)})
 
     return runner.start(saves, store, CURRENT_SETTINGS.name, commit, every)

@@ -1,43 +1,35 @@
-"""A stored table that a stream keeps up to date, by key."""
+"""A stored table that a stream keeps up to date."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from stowline.operators.groups import keep_last
 from stowline.sources.store import TableStore
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """Of the rows with the same ``keys``, the one with the highest ``version`` is current.
+class MergedTable:
+    """A table whose rows for the same key are combined by ``merge``, in any order and grouping.
 
-    A batch only appends its own rows, so its cost doesn't grow with the table; readers pick the
-    current ones. Every ``max_pieces`` batches the table is rewritten without superseded rows.
+    A batch only appends its own rows, so its cost doesn't grow with the table; readers do the
+    merging. Every ``max_pieces`` batches the table is rewritten in merged form.
     """
 
     name: str
-    keys: Sequence[str]
-    version: str
+    merge: Callable[[DataFrame], DataFrame]
     max_pieces: int = 32
 
     def read(self, store: TableStore) -> DataFrame:
         """The current row of every key."""
-        return self._current(store.read(self.name))
+        return self.merge(store.read(self.name))
 
     def upsert(self, rows: DataFrame, store: TableStore, batch: str, **others: DataFrame) -> None:
         """Commit a batch of rows, together with rows to append to other tables."""
-        if store.has_batch(batch):
-            # A replayed batch must still run, or a stateful stream would not rebuild its state.
-            rows.write.format("noop").mode("append").save()
-        elif store.piece_count(self.name) < self.max_pieces:
-            store.commit(batch, append={self.name: rows, **others})
+        if store.piece_count(self.name) < self.max_pieces:
+            store.commit(batch, append={self.name: self.merge(rows), **others})
         else:
-            merged = self._current(rows.unionByName(store.read(self.name)))
+            merged = self.merge(rows.unionByName(store.read(self.name)))
             store.commit(batch, replace={self.name: merged}, append=others)
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return keep_last(rows, self.keys, self.version)

@@ -33,7 +33,7 @@ def test_uploads_and_merges_share_one_store(run, store, tmp_path):
     run("ingest --data {}/data --store {}/store --load-time 2024-02-01")
     run("merge-split --data {}/data --store {}/store")
     run("revert --store {}/store --request-ids {}/undo.txt")
-    assert tuples(store.read("entity"), "entity_id", "entity_name") == [(1, "a"), (3, "b")]
+    assert tuples(store.read("entity"), "entity_id", "entity_name") == [(1, "a"), (2, "b")]
 
 
 def test_backup_then_restore_elsewhere(spark, run, tmp_path):

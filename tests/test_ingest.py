@@ -102,7 +102,7 @@ def test_a_stopped_batch_is_invisible_and_a_repeated_one_is_ignored(spark, inven
         (1, None, 15, 72, 5),
         (2, None, 16, 73, 5),
         (3, "A3", None, None, 0),
-        (4, None, 18, 75, 5),
+        (4, None, 17, 74, 5),
     ]
 
 

@@ -88,7 +88,7 @@ def test_restart_and_revert(spark, inventory, store):
     assert tuples(warehouse.reconcile(store)) == [("A", 1, 1, 1, 1, 1, 1, 2.0**30)]
     later = frame(spark, "merge_split_requests", [rows[0], merge(4, child("a"))])
     merge_split.apply(later, inventory, store)
-    assert tuples(store.read("entity"), "entity_id", "entity_name") == [(53, "n0"), (56, "a")]
+    assert tuples(store.read("entity"), "entity_id", "entity_name") == [(53, "n0"), (54, "a")]
 
 
 @pytest.fixture(scope="module")

@@ -65,7 +65,7 @@ def test_ingest_survives_failures_before_and_after_a_commit(spark, deliver, inve
         (1, None, 11, 5),
         (2, None, 12, 5),
         (3, "A3", None, 0),
-        (4, None, 14, 5),
+        (4, None, 13, 5),
     ]
 
 
