@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowline.sources.scratch import materialize
+from stowline.sources.scratch import materialize, materialize_counted
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -37,6 +37,11 @@ def number_where(rows: DataFrame, chosen: Column, order: Sequence[str], name: st
     return _number_leading(in_order, chosen, name, 0)
 
 
+def store_with_row_ids(rows: DataFrame) -> Numbered:
+    """Store rows with a unique ``row_id``, which tells even exact copies apart."""
+    return Numbered(*materialize_counted(rows.withColumn("row_id", F.monotonically_increasing_id())))
+
+
 def highest(rows: DataFrame, *columns: str) -> list[int]:
     """The highest value of each key column, above which new keys start; 0 if it has none."""
     return [value or 0 for value in rows.agg(*(F.max(column) for column in columns)).first()]

@@ -7,7 +7,7 @@ leave the executors except into the files.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,7 +60,7 @@ def back_up(retain_list: str | DataFrame, tables: Mapping[str, DataFrame], folde
         keyed_json.write_entries(EXPORTS[dataset](selected, tables), f"{folder}/{dataset}")
 
     run_together(spark, [partial(export, dataset) for dataset in DATASETS])
-    _mark_complete(spark, folder)
+    _mark_complete(spark, folder, DATASETS)
 
 
 def user_entries(selected: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -145,13 +145,15 @@ def read_backup(spark: SparkSession, folder: str) -> DataFrame:
 
     Each role and key of a user becomes an entry of its own, numbered by ``item``.
     """
-    if SharedPath(spark, f"{folder}/{COMPLETE_MARK}").exists():
+    mark = SharedPath(spark, f"{folder}/{COMPLETE_MARK}")
+    if mark.exists():
         entries = stack(
-            keyed_json.read_entries(spark, f"{folder}/{dataset}").withColumn("dataset", F.lit(dataset))
-            for dataset in DATASETS
+            keyed_json.read_entries(spark, f"{folder}/{name}").withColumn("dataset", F.lit(name))
+            for name in json.loads(mark.read_text())["datasets"]
         )
     elif SharedPath(spark, f"{folder}/{SINGLE_OBJECT_FILES['users']}").exists():
-        entries = _read_single_objects(spark, folder).withColumn("offset", F.lit(0))
+        entries = _read_single_objects(spark, folder, SINGLE_OBJECT_FILES)
+        entries = entries.withColumn("offset", F.lit(0))
     else:
         raise FileNotFoundError(f"{folder} holds no complete backup")
     listed = F.when(F.expr("dataset IN ('roles', 'keys')"), json_text.elements("body"))
@@ -169,14 +171,18 @@ def contents(spark: SparkSession, folder: str) -> DataFrame:
     return read_backup(spark, folder).groupBy("old_id").agg(*totals)
 
 
-def convert_to_lines(spark: SparkSession, source: str, target: str) -> DataFrame:
+def convert_to_lines(
+    spark: SparkSession, source: str, target: str, files: Mapping[str, str] = SINGLE_OBJECT_FILES
+) -> DataFrame:
     """Rewrite a single-object backup as JSON Lines, which later jobs can read in parallel.
 
+    ``files`` names the file, or folder of files, that holds each dataset.
+
     Returns ``(dataset, file_name, key, problem)`` for whatever couldn't be converted, and keeps
     that in ``<target>/problems``. The new backup is marked complete only if there is nothing.
     """
     entries, problem_count = materialize_measured(
-        _read_single_objects(spark, source), F.count("problem")
+        _read_single_objects(spark, source, files), F.count("problem")
     )
     problems = entries.where("problem IS NOT NULL").select("dataset", "file_name", "key", "problem")
 
@@ -184,28 +190,28 @@ def convert_to_lines(spark: SparkSession, source: str, target: str) -> DataFrame
         sound = entries.where(F.isnull("problem") & (F.col("dataset") == dataset))
         keyed_json.write_entries(sound, f"{target}/{dataset}")
 
-    run_together(spark, [partial(rewrite, dataset) for dataset in DATASETS])
+    run_together(spark, [partial(rewrite, dataset) for dataset in files])
     if problem_count:
         problems.write.json(f"{target}/problems")
     else:
-        _mark_complete(spark, target)
+        _mark_complete(spark, target, list(files))
     return problems
 
 
-def _read_single_objects(spark: SparkSession, folder: str) -> DataFrame:
+def _read_single_objects(spark: SparkSession, folder: str, files: Mapping[str, str]) -> DataFrame:
     """The entries of whichever files are there; older exports leave out an empty dataset."""
     present = [
-        keyed_json.read_single_objects(spark, f"{folder}/{name}").withColumn("dataset", F.lit(dataset))
-        for dataset, name in SINGLE_OBJECT_FILES.items()
-        if SharedPath(spark, f"{folder}/{name}").exists()
+        keyed_json.read_single_objects(spark, f"{folder}/{file}").withColumn("dataset", F.lit(name))
+        for name, file in files.items()
+        if SharedPath(spark, f"{folder}/{file}").exists()
     ]
     if not present:
         raise FileNotFoundError(f"{folder} holds no backup files")
     return stack(present)
 
 
-def _mark_complete(spark: SparkSession, folder: str) -> None:
-    SharedPath(spark, f"{folder}/{COMPLETE_MARK}").publish_text(json.dumps({"datasets": DATASETS}))
+def _mark_complete(spark: SparkSession, folder: str, datasets: Sequence[str]) -> None:
+    SharedPath(spark, f"{folder}/{COMPLETE_MARK}").publish_text(json.dumps({"datasets": datasets}))
 
 
 def _time_columns() -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stowline.operators import columns, sketches
 from stowline.plans.inventory import reports, upkeep
 from stowline.plans.inventory.upkeep import INVENTORY
+from stowline.plans.storage import ingest, warehouse
 from stowline.sources.store import TableStore
 from stowline.sources.tables import read_table
 
@@ -16,6 +17,13 @@ def org_capacity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.capacity_totals(read_table(spark, sf_dir, INVENTORY))
 
 
+def org_capacity_after_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ingest all storage requests, then report capacity over the old and new storages together."""
+    store, inventory = TableStore.temporary(spark), read_table(spark, sf_dir, INVENTORY)
+    ingest.ingest(read_table(spark, sf_dir, "storage_requests", spread=True), inventory, store)
+    return reports.capacity_totals(warehouse.current_inventory(inventory, store))
+
+
 def fullest_storages_per_org(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three fullest live storages of every organization."""
     return reports.fullest(read_table(spark, sf_dir, INVENTORY), count=3)

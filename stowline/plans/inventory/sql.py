@@ -1,6 +1,7 @@
 """What the inventory queries return, in DuckDB's dialect."""
 
 from stowline.plans.sql_fragments import LIVE, known_size, strict_json, string_at
+from stowline.plans.storage.sql import judged_requests
 
 _LIVE_SIZES = f"""
     sizes AS (
@@ -20,6 +21,15 @@ ORG_CAPACITY_REPORT = f"""
     FROM sizes GROUP BY ROLLUP (organization_id, storage_type)
 """
 
+ORG_CAPACITY_AFTER_INGEST = f"""
+    WITH enlarged AS (
+        FROM storage_inventory UNION ALL BY NAME
+        SELECT organization_id, storage_type, false AS deleted,
+               capacity_bytes AS disk_size_capacity_bytes, used_bytes AS disk_size_used_bytes
+        FROM ({judged_requests()}) WHERE rule_in_turn IS NULL)
+    FROM ({ORG_CAPACITY_REPORT.replace("storage_inventory", "enlarged")})
+"""
+
 FULLEST_STORAGES_PER_ORG = f"""
     WITH {_LIVE_SIZES}
     SELECT organization_id,

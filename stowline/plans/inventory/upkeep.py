@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from stowline.operators import graph
 from stowline.operators.changes import as_rows_of
-from stowline.operators.groups import keep_last
 from stowline.operators.joins import lookup
 from stowline.operators.labels import Labels
-from stowline.operators.numbering import number_rows
+from stowline.operators.numbering import number_rows, store_with_row_ids
 from stowline.plans.storage import payloads, warehouse
-from stowline.plans.storage.names import NAME, holder_counts, is_live, live_names
+from stowline.plans.storage.names import NAME, is_live, narrow_to_batch
 from stowline.plans.storage.payloads import DEFAULT_LABELS
 from stowline.session import run_together
 from stowline.sources.scratch import materialize
@@ -37,28 +36,28 @@ def upsert_edits(
     Live storages with that name take its sizes, and an unknown name becomes a new storage.
     Returns ``(entity_id, request_id, change)`` for the storages ``updated`` or ``inserted``.
     """
-    checked = materialize(payloads.check(payloads.decode(requests, labels)))
-    winners = keep_last(checked.where("own_rule IS NULL").drop("payload"), NAME, "request_id")
-    sizes = keep_last(
-        checked.where("own_rule IS NULL").select(*NAME, "request_id", "capacity_bytes", "used_bytes"),
-        NAME,
-        "request_id",
-    )
-    matched = lookup(inventory.where(is_live()).select("entity_id", *NAME), sizes, NAME, "inner")
-    unknown = winners.join(holder_counts(live_names(inventory), among=checked), NAME, "left_anti")
-    updates, (numbered, count), last_ids = run_together(
+    (checked, size), last_ids = run_together(
         store.spark,
         [
-            lambda: materialize(matched.drop(*NAME)),
-            lambda: number_rows(unknown, "position"),
+            lambda: store_with_row_ids(payloads.check(payloads.decode(requests, labels))),
             lambda: warehouse.LastIds.of(inventory, store),
         ],
     )
+    latest = ["request_id", "row_id", "capacity_bytes", "used_bytes"]
+    winners = (
+        checked.where("own_rule IS NULL")
+        .groupBy(*NAME)
+        .agg(*(F.max_by(column, "request_id").alias(column) for column in latest))
+    )
+    live = narrow_to_batch(inventory.where(is_live()).select("entity_id", *NAME), checked, size)
+    updates = materialize(lookup(live, winners, NAME, "inner").drop(*NAME, "row_id"))
+    unknown = winners.join(updates.select("request_id").distinct(), "request_id", "left_anti")
+    numbered, count = number_rows(checked.join(unknown, "row_id", "left_semi"), "position")
     inserted = warehouse.complete(numbered.withColumns(last_ids.at(F.col("position"))), load_time)
     updated = inventory.join(updates, "entity_id", "left").withColumns(
         {
-            f"disk_size_{size}": F.expr(f"if(request_id IS NULL, disk_size_{size}, {size})")
-            for size in ("capacity_bytes", "used_bytes")
+            f"disk_size_{sent}": F.expr(f"if(request_id IS NULL, disk_size_{sent}, {sent})")
+            for sent in ("capacity_bytes", "used_bytes")
         }
     )
     unusable = (

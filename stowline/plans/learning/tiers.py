@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.plans.learning import evidence
 from stowline.plans.storage.names import is_live
 from stowline.session import run_together
-from stowline.sources.scratch import materialize, materialize_counted
+from stowline.sources.scratch import materialize, materialize_measured
 from stowline.sources.store import TableStore
 from stowline.sources.tables import inline_table
 
 CENTRES = "tier_centres"
 AXES = ["log_iops", "log_throughput", "log_latency"]
 
-_CELLS_PER_DEVIATION = 20
+_REFINEMENT = 16
+_NEGLIGIBLE = 0.01
 _RESTARTS = 4
 
 
@@ -33,25 +34,20 @@ def points(inventory: DataFrame) -> DataFrame:
 def train(rows: DataFrame, store: TableStore, tiers: int = 3) -> None:
     """Learn and store the centres, numbered by ascending ``log_iops``.
 
-    The points are first pooled into grid cells that are small beside their spread. The number of
-    cells doesn't grow with the inventory, so several k-means starts cost little, and the best wins.
+    The points are first pooled into grid cells. The number of cells doesn't grow with the
+    inventory, so several k-means starts cost little, and the best wins. The grid is refined until
+    the spread that pooling hides is negligible beside the spread within the tiers.
     """
     (variance,) = rows.agg(sum(F.var_pop(axis) for axis in AXES)).first()
-    width = (variance or 1.0) ** 0.5 / _CELLS_PER_DEVIATION
-    cells, cell_count = materialize_counted(
-        rows.groupBy(F.array(*(F.floor(F.col(axis) / width) for axis in AXES)).alias("cell"))
-        .agg(*(F.avg(axis).alias(axis) for axis in AXES), F.count("*").alias("weight"))
-        .orderBy("cell")
-    )
+    width = (variance or 1.0) ** 0.5
     centres = []
-    if cell_count:
-        vectors = VectorAssembler(inputCols=AXES, outputCol="features").transform(cells)
-        learners = [
-            KMeans(k=tiers, weightCol="weight", seed=seed, tol=width / 10) for seed in range(_RESTARTS)
-        ]
-        models = run_together(store.spark, [partial(learner.fit, vectors) for learner in learners])
-        best = min(models, key=lambda model: model.summary.trainingCost)
+    while variance is not None:
+        width /= _REFINEMENT
+        cells, hidden = materialize_measured(_pool(rows, width), F.sum("spread"))
+        best = _best_fit(cells, tiers, tolerance=width / 10)
         centres = sorted(centre.tolist() for centre in best.clusterCenters())
+        if hidden <= _NEGLIGIBLE * best.summary.trainingCost:
+            break
     numbered = [(cluster, *centre) for cluster, centre in enumerate(centres)]
     schema = ", ".join(["cluster int", *(f"{axis} double" for axis in AXES)])
     store.commit(replace={CENTRES: inline_table(store.spark, numbered, schema)})
@@ -61,7 +57,7 @@ def assign(rows: DataFrame, store: TableStore) -> DataFrame:
     """Add each point's nearest stored centre as ``cluster``, and its ``distance`` from it."""
     centres = store.read(CENTRES).agg(F.collect_list(F.struct("cluster", *AXES))).scalar()
 
-    def reach(centre):
+    def reach(centre: Column) -> Column:
         squares = sum((F.col(axis) - centre[axis]) ** 2 for axis in AXES)
         return F.struct(F.sqrt(squares).alias("distance"), centre["cluster"].alias("cluster"))
 
@@ -70,3 +66,25 @@ def assign(rows: DataFrame, store: TableStore) -> DataFrame:
         .withColumn("nearest", F.array_min(F.transform("centres", reach)))
         .select(*rows.columns, "nearest.cluster", "nearest.distance")
     )
+
+
+def _pool(rows: DataFrame, width: float) -> DataFrame:
+    cell = F.array(*(F.rint(F.col(axis) / width) for axis in AXES))
+    return (
+        rows.groupBy(cell.alias("cell"))
+        .agg(
+            *(F.avg(axis).alias(axis) for axis in AXES),
+            F.count("*").alias("weight"),
+            (F.count("*") * sum(F.var_pop(axis) for axis in AXES)).alias("spread"),
+        )
+        .orderBy("cell")
+    )
+
+
+def _best_fit(cells: DataFrame, tiers: int, tolerance: float) -> KMeansModel:
+    vectors = VectorAssembler(inputCols=AXES, outputCol="features").transform(cells)
+    fits = [
+        partial(KMeans(k=tiers, weightCol="weight", seed=seed, tol=tolerance).fit, vectors)
+        for seed in range(_RESTARTS)
+    ]
+    return min(run_together(cells.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)

@@ -35,9 +35,15 @@ from stowline.operators.claims import refused_in_turn
 from stowline.operators.columns import computed_once
 from stowline.operators.joins import lookup
 from stowline.operators.labels import Labels
-from stowline.operators.numbering import count_earlier, highest, number_where, store_in_stretches
+from stowline.operators.numbering import (
+    count_earlier,
+    highest,
+    number_where,
+    store_in_stretches,
+    store_with_row_ids,
+)
 from stowline.plans.storage import payloads, warehouse
-from stowline.plans.storage.names import NAME, holder_counts, live_names
+from stowline.plans.storage.names import NAME, holder_counts, live_names, narrow_to_batch
 from stowline.plans.storage.payloads import DEFAULT_LABELS
 from stowline.session import run_together
 from stowline.sources.scratch import materialize
@@ -59,8 +65,8 @@ class Decision(NamedTuple):
     """One row per request: its status and rule, the names at fault, and its new entity ids."""
     children: DataFrame
     """One row per child: its ``child_rule``, the holders of its name and its new ids."""
-    records: DataFrame
-    """One decoded row per child."""
+    accepted: DataFrame
+    """The decoded record of each accepted child, with its new ids."""
     counters: dict[str, int]
 
 
@@ -86,11 +92,12 @@ def decide(
     ``store`` is only read, for the names and ids of earlier batches.
     """
     checked = _check_children(_lines(requests, payloads.PAYLOAD_KEYS), labels)
-    records, last_ids = run_together(
+    (records, size), last_ids = run_together(
         requests.sparkSession,
-        [lambda: materialize(checked), lambda: warehouse.LastIds.of(inventory, store)],
+        [lambda: store_with_row_ids(checked), lambda: warehouse.LastIds.of(inventory, store)],
     )
-    judged = _judge_in_turn(records, warehouse.taken_names(inventory, store))
+    uses = _name_uses(records, size, warehouse.taken_names(inventory, store))
+    judged = _judge_in_turn(records, uses)
     numbered, accepted = number_where(judged, F.col("accepted"), _CHILD, "position")
     lines = numbered.withColumns(last_ids.at(F.col("position")))
     entity_ids = F.sort_array(F.collect_list("entity_id")).alias("entity_ids")
@@ -101,7 +108,8 @@ def decide(
         }
     )
     children = lines.where("child_pos IS NOT NULL")
-    return Decision(outcomes, children, records.dropDuplicates(_CHILD), last_ids.after(accepted))
+    new_ids = children.where("accepted").select("row_id", "entity_id", "capture_id")
+    return Decision(outcomes, children, records.join(new_ids, "row_id"), last_ids.after(accepted))
 
 
 def new_edges(requests: DataFrame, children: DataFrame) -> DataFrame:
@@ -133,10 +141,9 @@ def apply(
     if batch is not None and store.has_batch(batch):
         return None
     decision = decide(warehouse.unanswered(requests, store, OUTCOMES), inventory, labels, store)
-    new_ids = decision.children.where("accepted").select(*_CHILD, "entity_id", "capture_id")
     failed = decision.outcomes.where("rule IS NOT NULL").select("request_id", "rule")
     tables = {
-        **warehouse.new_rows(decision.records.join(new_ids, _CHILD), load_time),
+        **warehouse.new_rows(decision.accepted, load_time),
         warehouse.LINEAGE: new_edges(requests, decision.children).drop(*_CHILD),
         OUTCOMES: decision.outcomes,
         REJECTED: lookup(requests, failed, "request_id", "inner").dropDuplicates(["request_id"]),
@@ -272,13 +279,12 @@ def _check_children(lines: DataFrame, labels: Labels) -> DataFrame:
     return payloads.check(decoded.withColumns(_child_name())).drop("child")
 
 
-def _judge_in_turn(records: DataFrame, taken: DataFrame) -> DataFrame:
+def _judge_in_turn(records: DataFrame, uses: DataFrame) -> DataFrame:
     """Each line once, with its name's holders when its turn comes and whether it is ``accepted``.
 
     An identifier is looked up twice: in the child's own organization (``inventory_holders``, plus
     ``earlier_holders`` from this batch) and in the first child's (``lead_holders``, both together).
     """
-    uses = _name_uses(records, taken)
     hopeless = (
         records.where("shape_rule IS NOT NULL OR own_rule IS NOT NULL")
         .select("request_id")
@@ -300,8 +306,8 @@ def _judge_in_turn(records: DataFrame, taken: DataFrame) -> DataFrame:
     )
     child_rule = payloads.final_rule(F.expr("inventory_holders + earlier_holders > 0"))
     return (
-        records.select(*_REQUEST, "repeated", "child_pos", *NAME, "exempt", "own_rule")
-        .distinct()
+        records.groupBy(*_REQUEST, "repeated", "child_pos", *NAME, "exempt", "own_rule")
+        .agg(F.min("row_id").alias("row_id"))
         .join(holders, _CHILD, "left")
         .join(failed, "request_id", "left")
         .fillna({"accepted": True, **dict.fromkeys(_HOLDERS, 0)})
@@ -309,7 +315,7 @@ def _judge_in_turn(records: DataFrame, taken: DataFrame) -> DataFrame:
     )
 
 
-def _name_uses(records: DataFrame, taken: DataFrame) -> DataFrame:
+def _name_uses(records: DataFrame, size: int, taken: DataFrame) -> DataFrame:
     """One row per child and name under which it is looked up, with that name's stored holders."""
     organizations = F.array_distinct(F.array("organization_id", "lead_organization_id"))
     uses = (
@@ -324,7 +330,8 @@ def _name_uses(records: DataFrame, taken: DataFrame) -> DataFrame:
         )
         .dropna(subset=NAME)
     )
-    counted = lookup(uses, holder_counts(taken, among=uses), NAME).fillna(0, "holders")
+    holders = holder_counts(narrow_to_batch(taken, uses, 2 * size))
+    counted = lookup(uses, holders, NAME).fillna(0, "holders")
     return store_in_stretches(counted.distinct(), "request_id")
 
 

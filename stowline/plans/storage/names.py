@@ -9,6 +9,7 @@ from stowline.functions import json_records
 from stowline.operators.columns import computed_once
 
 NAME = ["organization_id", "identifier"]
+BROADCAST_ROWS = 1_000_000
 
 
 def is_live() -> Column:
@@ -21,16 +22,21 @@ def live_names(inventory: DataFrame) -> DataFrame:
     return inventory.where(is_live()).select(*NAME).dropna()
 
 
-def holder_counts(names: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """``holders`` per distinct name, optionally only for the names that occur in ``among``.
+def holder_counts(names: DataFrame) -> DataFrame:
+    """``holders`` per distinct name."""
+    return names.groupBy(*NAME).agg(F.count("*").alias("holders"))
 
-    When ``among`` is small, as a day's requests are beside the inventory, Catalyst moves the semi
-    join below the aggregation and the inventory is filtered where it lies instead of shuffled.
+
+def narrow_to_batch(names: DataFrame, batch: DataFrame, batch_rows: int) -> DataFrame:
+    """Drop ``names`` that ``batch`` doesn't ask for, if that can be done without a shuffle.
+
+    A day's requests are few beside the inventory. Their hashes are then broadcast, eight bytes
+    each, and the inventory is filtered where it lies. A larger batch leaves ``names`` as it is.
     """
-    counts = names.groupBy(*NAME).agg(F.count("*").alias("holders"))
-    if among is None:
-        return counts
-    return counts.join(among.select(*NAME).distinct(), NAME, "left_semi")
+    if batch_rows > BROADCAST_ROWS:
+        return names
+    asked = F.broadcast(batch.select(F.xxhash64(*NAME).alias("_asked")))
+    return names.join(asked, F.xxhash64(*NAME) == F.col("_asked"), "left_semi")
 
 
 def with_requested_name(records: DataFrame, payload: str = "payload") -> DataFrame:

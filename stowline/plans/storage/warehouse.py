@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.times import load_stamp
+from stowline.operators.changes import as_rows_of
 from stowline.operators.columns import stack
 from stowline.operators.joins import lookup
 from stowline.operators.numbering import highest
@@ -108,6 +109,11 @@ def read_storages(store: TableStore) -> DataFrame:
     )
 
 
+def current_inventory(inventory: DataFrame, store: TableStore) -> DataFrame:
+    """The inventory together with the storages added since, for reports and lineage jobs to read."""
+    return inventory.unionByName(as_rows_of(inventory, read_storages(store)))
+
+
 def reconcile(store: TableStore) -> DataFrame:
     """Each organization's rows in the five tables, which agree unless rows were lost or doubled."""
     tables = store.read_all(SCHEMAS)

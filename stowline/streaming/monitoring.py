@@ -17,7 +17,13 @@ from stowline.functions.times import start_of_hour, to_epoch_millis
 from stowline.operators.groups import keep_last
 from stowline.operators.labels import Labels
 from stowline.plans.storage import ingest, payloads
-from stowline.plans.storage.names import NAME, holder_counts, live_names, with_requested_name
+from stowline.plans.storage.names import (
+    NAME,
+    holder_counts,
+    live_names,
+    narrow_to_batch,
+    with_requested_name,
+)
 from stowline.sources.scratch import materialize
 from stowline.sources.store import TableStore
 from stowline.streaming import runner
@@ -64,7 +70,7 @@ def start_hourly_validation(
     )
 
     def count(checked: DataFrame) -> DataFrame:
-        holders = holder_counts(live_names(inventory), among=checked)
+        holders = holder_counts(narrow_to_batch(live_names(inventory), checked, checked.count()))
         return ingest.judge_alone(checked, holders).selectExpr(
             "hour_start",
             "coalesce(rule, status) AS outcome",

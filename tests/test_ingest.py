@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from stowline.plans.storage import ingest, payloads, queries, warehouse
+from stowline.plans.storage import ingest, names, payloads, queries, warehouse
 from tests import serial
 from tests.support import Interrupted, assert_same, by_key, frame, interrupted_at, records, tuples
 
@@ -63,7 +63,9 @@ CASES = [
 ]
 
 
-def test_each_rule_alone_and_in_turn(spark, inventory, store):
+@pytest.mark.parametrize("broadcast_rows", [names.BROADCAST_ROWS, 0])
+def test_each_rule_alone_and_in_turn(spark, inventory, store, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(names, "BROADCAST_ROWS", broadcast_rows)
     rows = [(number, *case[:2]) for number, case in enumerate(CASES)]
     requests = requests_of(spark, rows[::-1] + rows[-6:])
     alone = ingest.validate(requests, inventory).select("request_id", "rule").distinct()

@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stowline.plans.learning import duplicates, media_type, queries, used_share
+from stowline.plans.learning import duplicates, media_type, queries, tiers, used_share
 from stowline.sources.tables import read_table
 from tests import serial
-from tests.support import by_key, records
+from tests.support import by_key, frame, records
 
 
 def split(predictions):
@@ -92,6 +92,16 @@ def test_tiers_are_as_tight_as_many_restarts_of_plain_k_means(spark, data_dir, s
     assert speeds == sorted(speeds)
 
 
+def test_an_outlier_does_not_blur_close_tiers(spark, store):
+    rng = random.Random(7)
+    close = [(n, n % 2 / 10 + rng.gauss(0, 0.001), 0.0, 0.0) for n in range(200)]
+    schema = "entity_id bigint, log_iops double, log_throughput double, log_latency double"
+    points = frame(spark, schema, [*close, (200, 700.0, 0.0, 0.0)])
+    tiers.train(points, store)
+    expected = {n: n % 2 for n in range(200)} | {200: 2}
+    assert by_key(tiers.assign(points, store), "entity_id", "cluster") == expected
+
+
 def test_hidden_duplicate_marks_are_found_again(spark, data_dir, sample, tmp_path):
     inventory = read_table(spark, data_dir, "storage_inventory")
     kept = F.when(F.col("entity_id") % 5 != 0, F.col("is_duplicate_of"))

@@ -173,6 +173,16 @@ def test_one_bad_child_cancels_its_request(spark, data_dir, one_at_a_time):
     assert tuples(queries.merge_split_atomic(spark, data_dir)) == expected
 
 
+def test_planned_edges_pair_every_child_with_every_parent(spark, data_dir, one_at_a_time):
+    assert tuples(queries.lineage_edges(spark, data_dir).drop("entity_id")) == [
+        (key, at, parent)
+        for key, outcome in one_at_a_time.items()
+        if not outcome["rule"]
+        for at in range(len(outcome["children"]))
+        for parent in outcome["parents"]
+    ]
+
+
 def test_edges_are_added_once(spark, data_dir, sample, one_at_a_time):
     edges = records(queries.lineage_edges_upsert(spark, data_dir))
     old = [row for row in edges if row["request_id"] is None]
