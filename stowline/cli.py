@@ -166,7 +166,10 @@ def _parser() -> argparse.ArgumentParser:
         "backup": {"help": "folder of a backup"},
         "name": {"help": "name under which the restore resumes; by default the backup's folder"},
         "labels": {"help": "Parquet table of (domain, label, ordinal), instead of the defaults"},
-        "load-time": {"help": "ISO time for new rows; by default now", "type": datetime.fromisoformat},
+        "load-time": {
+            "help": "ISO time for new rows; by default now",
+            "type": datetime.fromisoformat,
+        },
         "every": {"help": "keep running, with a batch per interval such as '1 minute'"},
     }
     parser = argparse.ArgumentParser(prog="stowline")

@@ -39,5 +39,7 @@ def append(items: Column | str, item: Column) -> Column:
 
 def repeated_values(items: Column) -> Column:
     """The non-null values that occur more than once, each once, in ascending order."""
-    again = bind(F.sort_array(items), "sorted -> filter(sorted, (x, at) -> x = get(sorted, at - 1))")
+    again = bind(
+        F.sort_array(items), "sorted -> filter(sorted, (x, at) -> x = get(sorted, at - 1))"
+    )
     return F.array_distinct(again)

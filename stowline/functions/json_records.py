@@ -31,7 +31,8 @@ class _Reading(NamedTuple):
 
 _IF_STRING = r"""
     WHEN startswith(value, '"')
-    THEN if(contains(value, '\\'), string(try_parse_json(value)), substr(value, 2, len(value) - 2))"""
+    THEN if(contains(value, '\\'), string(try_parse_json(value)),
+            substr(value, 2, len(value) - 2))"""
 
 _DOUBLE = r"""
     CASE WHEN value RLIKE r'\A-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][+-]?[0-9]++)?\z'
@@ -52,7 +53,9 @@ _WHOLE_VARIANT = "try_cast(to_json({0}) AS bigint)"
 _READINGS = {
     "text": _Reading(f"CASE {_IF_STRING} WHEN value <> 'null' THEN value END", "string"),
     "string": _Reading(
-        f"CASE {_IF_STRING} END", "variant", "if(schema_of_variant({0}) = 'STRING', string({0}), NULL)"
+        f"CASE {_IF_STRING} END",
+        "variant",
+        "if(schema_of_variant({0}) = 'STRING', string({0}), NULL)",
     ),
     "boolean": _Reading("CASE value WHEN 'true' THEN true WHEN 'false' THEN false END", "boolean"),
     "double": _Reading(_DOUBLE, "double"),

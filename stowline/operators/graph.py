@@ -24,9 +24,6 @@ Best = Callable[[Column | str], Column]
 # Skipping a node that is busy on both sides would pair all of its neighbours.
 _NARROW = 4
 
-# Walks along a cycle double in length on every pass. No path without a cycle is this long.
-_ENDLESS = 2**60
-
 
 def nodes_of(edges: DataFrame) -> DataFrame:
     """Each ``node`` that is on an edge."""
@@ -79,9 +76,9 @@ def cycle_members(edges: DataFrame) -> DataFrame:
         rank = F.xxhash64(F.lit(attempt), "node") if attempt else F.col("node")
         ranks = _lowest_ranks_around(edges, rank)
         at_src = lookup(edges, ranks.withColumnRenamed("node", "src"), "src")
+        at_dst = ranks.withColumnRenamed("node", "dst")
         agreeing, undecided = materialize_measured(
-            lookup(at_src, ranks.withColumnRenamed("node", "dst"), ["dst", "ahead", "behind"], "semi"),
-            F.expr("count_if(ahead <> behind)"),
+            lookup(at_src, at_dst, at_dst.columns, "left_semi"), F.expr("count_if(ahead <> behind)")
         )
         members.append(nodes_of(agreeing.where("ahead = behind")))
         edges = agreeing.where("ahead <> behind").select("src", "dst")
@@ -149,7 +146,8 @@ def _advance(
     """One pass: the new distances and how many of them improved, the new links and their number.
 
     A node's final distances are always the best of its present ones and the final ones behind its
-    links. It takes over what its neighbours know now, and can then link past them.
+    links. It takes over what its neighbours know now, and can then link past them. Only walks
+    that go on circling a cycle can overflow, and their lengths become null.
     """
     (learned, improved), (skipping, link_count) = run_together(
         links.sparkSession,
@@ -163,7 +161,7 @@ def _advance(
 
 def _learn(distances: DataFrame, links: DataFrame, best: Best) -> DataFrame:
     offered = lookup(links, distances.withColumnRenamed("node", "dst"), "dst", "inner").selectExpr(
-        "src AS node", "goal", f"least(distance + length, greatest(distance, {_ENDLESS})) AS distance"
+        "src AS node", "goal", "try_add(distance, length) AS distance"
     )
     return (
         distances.withColumn("before", F.col("distance"))
@@ -191,5 +189,5 @@ def _skip_neighbours(links: DataFrame, best: Best) -> DataFrame:
     return (
         lookup(links, onward, "dst", "inner")
         .groupBy("src", F.col("beyond").alias("dst"))
-        .agg(best(F.expr(f"least(length + further, {_ENDLESS})")).alias("length"))
+        .agg(best(F.try_add("length", "further")).alias("length"))
     )

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowline.operators.columns import stack
 from stowline.sources.scratch import materialize, materialize_counted
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
+_OUT_OF_REACH = 2**62
 
 
 class Numbered(NamedTuple):
     rows: DataFrame
-    count: int
+    size: int
 
 
 def number_rows(rows: DataFrame, name: str, after: int = 0) -> Numbered:
@@ -39,7 +41,8 @@ def number_where(rows: DataFrame, chosen: Column, order: Sequence[str], name: st
 
 def store_with_row_ids(rows: DataFrame) -> Numbered:
     """Store rows with a unique ``row_id``, which tells even exact copies apart."""
-    return Numbered(*materialize_counted(rows.withColumn("row_id", F.monotonically_increasing_id())))
+    identified = rows.withColumn("row_id", F.monotonically_increasing_id())
+    return Numbered(*materialize_counted(identified))
 
 
 def highest(rows: DataFrame, *columns: str) -> list[int]:
@@ -47,6 +50,15 @@ def highest(rows: DataFrame, *columns: str) -> list[int]:
     return [value or 0 for value in rows.agg(*(F.max(column) for column in columns)).first()]
 
 
+def highest_mentioned(pointers: Iterable[DataFrame]) -> int:
+    """The highest id in one-column tables of foreign keys, which may point at nothing.
+
+    Absurdly high ones are ignored: new keys never get that far, and couldn't start above them.
+    """
+    ids = stack(table.toDF("id") for table in pointers)
+    return highest(ids.where(F.col("id") < _OUT_OF_REACH), "id")[0]
+
+
 def store_in_stretches(rows: DataFrame, order: str) -> DataFrame:
     """Store rows with the number of their ``stretch``: an evenly filled range of ``order``."""
     return materialize(rows.repartitionByRange(order).withColumn("stretch", F.spark_partition_id()))

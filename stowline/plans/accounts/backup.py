@@ -44,6 +44,8 @@ KEYS_TYPE = "array<struct<api_key string, generated_count int, jwt_token string,
 # A user with more roles, keys or setting groups than this continues on further lines.
 ITEMS_PER_LINE = 10_000
 
+_SETTING_LABELS = ("resource_type", "description")
+
 
 def back_up(retain_list: str | DataFrame, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Export the users on a retain list (a text file, or a table of ``line``) to a new folder.
@@ -75,7 +77,7 @@ def user_entries(selected: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
 
 
 def role_entries(selected: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each user's list of roles, by ascending role id, with the code of each role's organization."""
+    """Each user's list of roles, by ascending role id, each with its organization's code."""
     links = _belonging_to(selected, tables["roles_users"], "user_id").distinct()
     roles = tables["org_roles"].withColumnRenamed("id", "role_id")
     located = lookup(roles, _organization_codes(tables), "organization_id", "inner")
@@ -122,11 +124,12 @@ def unfold_settings(entries: DataFrame) -> DataFrame:
     """One row per setting group of readable ``settings`` entries, its value as JSON text."""
     kept = entries.drop("body").columns
     groups = F.explode(json_text.members("body")).alias("setting_group", "_text")
-    shape = {"resource_type": "string", "description": "string", "settings": "json"}
+    value = F.col("_value")
+    strings = (json_records.read(value[key], "string").alias(key) for key in _SETTING_LABELS)
     return (
-        computed_once(entries.select(*kept, groups), _value=json_records.record("_text", shape))
+        computed_once(entries.select(*kept, groups), _value=json_text.members("_text"))
         .where("_value IS NOT NULL")
-        .select(*kept, "setting_group", "_value.*")
+        .select(*kept, "setting_group", *strings, value["settings"].alias("settings"))
         .fillna("null", "settings")
     )
 

@@ -110,7 +110,9 @@ def backup_restore_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
         .groupBy(F.col("user_id").alias("id"))
         .agg(F.sort_array(F.collect_set("name")).alias("role_names"))
     )
-    old_ids = restore.added_rows(target, _RUN, restore.OUTCOMES).selectExpr("new_id AS id", "old_id")
+    old_ids = restore.added_rows(target, _RUN, restore.OUTCOMES).selectExpr(
+        "new_id AS id", "old_id"
+    )
     return with_counts(
         tables["app_users"].join(old_ids, "id", "left").join(role_names, "id", "left"),
         "id",
@@ -264,7 +266,9 @@ def _export(spark: SparkSession, sf_dir: str, dataset: str, *tables: str) -> str
 def _restored(spark: SparkSession, sf_dir: str, dependents: Collection[str]) -> TableStore:
     tables = read_tables(spark, sf_dir, restore.tables_needed(dependents))
     target = TableStore.temporary(spark, tables)
-    restore.restore(read_table(spark, sf_dir, "backup_entries"), target, _RUN, dependents=dependents)
+    restore.restore(
+        read_table(spark, sf_dir, "backup_entries"), target, _RUN, dependents=dependents
+    )
     return target
 
 

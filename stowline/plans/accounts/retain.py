@@ -40,7 +40,9 @@ def audit(lines: DataFrame, users: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("id")).alias("user_ids"))
         .withColumn(
             "outcome",
-            F.expr("CASE size(user_ids) WHEN 0 THEN 'unmatched' WHEN 1 THEN 'one' ELSE 'several' END"),
+            F.expr(
+                "CASE size(user_ids) WHEN 0 THEN 'unmatched' WHEN 1 THEN 'one' ELSE 'several' END"
+            ),
         )
     )
 

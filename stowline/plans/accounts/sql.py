@@ -13,7 +13,8 @@ LISTED = r"""
 
 RETAIN_LIST_AUDIT = f"""
     WITH {LISTED}
-    SELECT email, line_count, coalesce(list(id ORDER BY id) FILTER (id IS NOT NULL), []) AS user_ids,
+    SELECT email, line_count,
+           coalesce(list(id ORDER BY id) FILTER (id IS NOT NULL), []) AS user_ids,
            CASE count(id) WHEN 0 THEN 'unmatched' WHEN 1 THEN 'one' ELSE 'several' END AS outcome
     FROM (SELECT email, count(*) AS line_count FROM listed GROUP BY email)
     LEFT JOIN app_users USING (email) GROUP BY email, line_count

@@ -52,7 +52,9 @@ def search(
 def first_accounts(users: DataFrame) -> DataFrame:
     """The lowest-id row per organization and email, and how many later ones it stands for."""
     dropped = (F.count("*") - 1).alias("dropped")
-    return keep_first(users, ["organization_id", "email"], "id", dropped, F.max("id").alias("last_id"))
+    return keep_first(
+        users, ["organization_id", "email"], "id", dropped, F.max("id").alias("last_id")
+    )
 
 
 def register_add_integers(spark: SparkSession) -> None:

@@ -77,7 +77,7 @@ def fullest(inventory: DataFrame, count: int) -> DataFrame:
 
 
 def capacity_quantiles(inventory: DataFrame) -> DataFrame:
-    """The median and upper percentiles of live capacity, within 0.1% in rank, per kind of storage."""
+    """The median and upper percentiles of live capacity per kind of storage, to 0.1% in rank."""
     return sketches.quantiles(
         live_sizes(inventory).where("capacity IS NOT NULL"),
         ["storage_type", "media_type"],

@@ -61,10 +61,12 @@ def upsert_edits(
         }
     )
     unusable = (
-        warehouse.unanswered(checked.where("own_rule IS NOT NULL"), store, UNUSABLE)
+        checked.where("own_rule IS NOT NULL")
         .selectExpr(*requests.columns, "own_rule AS rule")
         .dropDuplicates(["request_id"])
     )
+    if store.has_table(UNUSABLE):
+        unusable = unusable.join(store.read(UNUSABLE), "request_id", "left_anti")
     store.commit(
         replace={INVENTORY: as_rows_of(inventory, updated).union(as_rows_of(inventory, inserted))},
         append={UNUSABLE: unusable},

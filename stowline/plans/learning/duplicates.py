@@ -125,7 +125,8 @@ def scores(predictions: DataFrame) -> dict[str, Any]:
 
 def proposals(predictions: DataFrame) -> DataFrame:
     """The likely pairs in which the newer storage carries no mark yet."""
-    return predictions.where(F.expr("NOT marked AND NOT linked") & (F.col("score") >= THRESHOLD)).select(
+    likely = predictions.where(F.col("score") >= THRESHOLD)
+    return likely.where("NOT marked AND NOT linked").select(
         "organization_id", "entity_id", "identifier", "original_id", "original_identifier", "score"
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,11 +44,10 @@ def train(rows: DataFrame, store: TableStore, tiers: int = 3) -> None:
     while variance is not None:
         width /= _REFINEMENT
         cells, hidden = materialize_measured(_pool(rows, width), F.sum("spread"))
-        best = _best_fit(cells, tiers, tolerance=width / 10)
-        centres = sorted(centre.tolist() for centre in best.clusterCenters())
-        if hidden <= _NEGLIGIBLE * best.summary.trainingCost:
+        centres, cost = _best_fit(cells, tiers, tolerance=width / 10)
+        if hidden <= _NEGLIGIBLE * cost:
             break
-    numbered = [(cluster, *centre) for cluster, centre in enumerate(centres)]
+    numbered = [(cluster, *centre) for cluster, centre in enumerate(sorted(centres))]
     schema = ", ".join(["cluster int", *(f"{axis} double" for axis in AXES)])
     store.commit(replace={CENTRES: inline_table(store.spark, numbered, schema)})
 
@@ -81,10 +80,15 @@ def _pool(rows: DataFrame, width: float) -> DataFrame:
     )
 
 
-def _best_fit(cells: DataFrame, tiers: int, tolerance: float) -> KMeansModel:
+def _best_fit(cells: DataFrame, tiers: int, tolerance: float) -> tuple[list, float]:
+    """The best centres found, and the cells' weighted sum of squared distances from them."""
+    few = cells.select(*AXES).take(tiers + 1)
+    if len(few) <= tiers:
+        return few, 0.0
     vectors = VectorAssembler(inputCols=AXES, outputCol="features").transform(cells)
     fits = [
         partial(KMeans(k=tiers, weightCol="weight", seed=seed, tol=tolerance).fit, vectors)
         for seed in range(_RESTARTS)
     ]
-    return min(run_together(cells.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
+    best = min(run_together(cells.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()], best.summary.trainingCost

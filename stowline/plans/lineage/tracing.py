@@ -59,7 +59,7 @@ def families(relationship: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def current_successors(relationship: DataFrame, inventory: DataFrame) -> DataFrame:
-    """For each retired parent, the first live storages downstream; one null row if there are none."""
+    """For each retired parent, the first live storages downstream; one null row without any."""
     live = inventory.where(is_live())
     to_children = graph.reverse(to_parents(relationship))
     from_retired = lookup(to_children, live.selectExpr("entity_id AS src"), "src", "left_anti")

@@ -41,7 +41,9 @@ FOREIGN_KEYS = (
     ForeignKey("app_users", "invited_by_id", "app_users"),
     ForeignKey("roles_users", "user_id", "app_users"),
     ForeignKey("users_keys", "user_id", "app_users"),
-    ForeignKey("resource_settings", "resource_id", "app_users", only_where="resource_type = 'USER'"),
+    ForeignKey(
+        "resource_settings", "resource_id", "app_users", only_where="resource_type = 'USER'"
+    ),
     ForeignKey("roles_users", "role_id", "org_roles"),
     ForeignKey("storage_inventory", "is_duplicate_of", "storage_inventory", "entity_id"),
     ForeignKey("storage_relationship", "entity_id", "storage_inventory", "entity_id"),
@@ -55,10 +57,11 @@ def bad_text(
     limit: int = MAX_TEXT_LENGTH,
 ) -> DataFrame:
     """The required texts that are null or too long. A row is named by its table's first column."""
-    return stack(
-        _of(table, constraints.text_violations(tables[table], tables[table].columns[0], columns, limit))
-        for table, columns in required.items()
-    )
+
+    def violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return constraints.text_violations(rows, rows.columns[0], columns, limit)
+
+    return stack(_of(table, violations(tables[table], texts)) for table, texts in required.items())
 
 
 def bad_keys(tables: Tables, keys: Mapping[str, Sequence[str]] = CANDIDATE_KEYS) -> DataFrame:
@@ -68,7 +71,9 @@ def bad_keys(tables: Tables, keys: Mapping[str, Sequence[str]] = CANDIDATE_KEYS)
     def violations(table: str, key: Sequence[str]) -> DataFrame:
         parts = [*key, *["NULL"] * (width - len(key))]
         return constraints.key_violations(tables[table], key).selectExpr(
-            *(f"{part} AS key_{at}" for at, part in enumerate(parts, start=1)), "row_count", "problem"
+            *(f"{part} AS key_{at}" for at, part in enumerate(parts, start=1)),
+            "row_count",
+            "problem",
         )
 
     return stack(_of(table, violations(table, key)) for table, key in keys.items())
@@ -81,7 +86,9 @@ def missing_parents(tables: Tables, foreign_keys: Sequence[ForeignKey] = FOREIGN
         rows = tables[key.table].where(key.only_where)
         parents = tables[key.parent].select(key.parent_column)
         return constraints.missing_parents(rows, key.column, parents).select(
-            F.lit(key.column).alias("column_name"), F.col(key.column).alias("missing_id"), "row_count"
+            F.lit(key.column).alias("column_name"),
+            F.col(key.column).alias("missing_id"),
+            "row_count",
         )
 
     return stack(_of(key.table, missing(key)) for key in foreign_keys)

@@ -93,7 +93,7 @@ def strict_batch_insert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def clone_database(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Register the storage, account and backup tables as a database, clone it and check the copy."""
+    """Clone a database of the storage, account and backup tables, and check the copy."""
     schemas = {**tables.STORAGE_SCHEMAS, **tables.ACCOUNT_SCHEMAS, **tables.BACKUP_SCHEMAS}
     copy = catalog.unused_name("copy")
     with catalog.temporary_database(spark, "source") as source:

@@ -1,4 +1,4 @@
-"""A lending library in catalog tables, loaded under the constraints that a database would enforce."""
+"""A lending library in catalog tables, loaded under the constraints of a database."""
 
 from __future__ import annotations
 
@@ -43,7 +43,10 @@ def load(
         )
         run_together(
             spark,
-            [lambda: sound.write.insertInto(name), lambda: refused.write.insertInto(f"{name}_refused")],
+            [
+                lambda: sound.write.insertInto(name),
+                lambda: refused.write.insertInto(f"{name}_refused"),
+            ],
         )
 
     def required_text(*columns: str) -> Constraints:

@@ -67,7 +67,8 @@ def spend_per_customer(shop: Shop) -> DataFrame:
         .join(shop.orders, "order_id")
         .groupBy("customer_id")
         .agg(
-            F.sum("items").alias("items_bought"), F.sum("amount").cast("decimal(28,2)").alias("total")
+            F.sum("items").alias("items_bought"),
+            F.sum("amount").cast("decimal(28,2)").alias("total"),
         )
     )
     return shop.customers.join(totals, "customer_id")

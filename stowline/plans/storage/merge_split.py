@@ -1,51 +1,23 @@
 """Merging and splitting storages: each request adds all of its children, or none.
 
-A request is ``(request_id, submitted_at, storage_action, parent_ids, child_array,
-excluded_name)``, where ``child_array`` is a JSON array of storage records. Rows with the same id
-are repeated deliveries of one request. The first rule that it breaks is its verdict:
-
-====  =====================================================================================
-V1    The action is neither ``merge`` nor ``split``.
-V2    There are no parents.
-V3    There are no children.
-V4    A merge has one parent.
-V5    A split has one child.
-V6    Two children have the same identifier.
-V7    A live storage of the first child's organization has a child's identifier (not exempt).
-V8    A child breaks a rule of its own; see :mod:`.payloads`.
-====  =====================================================================================
-
-Parents are neither looked up nor retired, and sizes needn't add up.
+The requests and their rules are described in :mod:`.merge_split_rules`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions import json_records, json_text
-from stowline.functions.arrays import length_or_zero, repeated_values
-from stowline.functions.rules import first_failure, message_for
+from stowline.functions.rules import message_for
 from stowline.functions.text import sentence
-from stowline.operators.claims import refused_in_turn
-from stowline.operators.columns import computed_once
 from stowline.operators.joins import lookup
 from stowline.operators.labels import Labels
-from stowline.operators.numbering import (
-    count_earlier,
-    highest,
-    number_where,
-    store_in_stretches,
-    store_with_row_ids,
-)
-from stowline.plans.storage import payloads, warehouse
-from stowline.plans.storage.names import NAME, holder_counts, live_names, narrow_to_batch
+from stowline.operators.numbering import highest_mentioned
+from stowline.plans.storage import warehouse
+from stowline.plans.storage.merge_split_rules import CHILD, Decision, decide, names_at_fault
 from stowline.plans.storage.payloads import DEFAULT_LABELS
-from stowline.session import run_together
 from stowline.sources.scratch import materialize
 from stowline.sources.store import TableStore
 
@@ -53,74 +25,6 @@ OUTCOMES = "merge_split_outcomes"
 REJECTED = "merge_split_rejected"
 REVERTED = "merge_split_reverted"
 
-_CHILD = ["request_id", "child_pos"]
-_REQUEST = ["request_id", "storage_action", "parent_count", "child_count", "shape_rule"]
-_HOLDERS = ["inventory_holders", "earlier_holders", "lead_holders"]
-
-
-class Decision(NamedTuple):
-    """The verdicts on a batch of requests."""
-
-    outcomes: DataFrame
-    """One row per request: its status and rule, the names at fault, and its new entity ids."""
-    children: DataFrame
-    """One row per child: its ``child_rule``, the holders of its name and its new ids."""
-    accepted: DataFrame
-    """The decoded record of each accepted child, with its new ids."""
-    counters: dict[str, int]
-
-
-def validate(requests: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Dry run: judge each request alone by V1 to V7."""
-    distinct = requests.dropDuplicates(["request_id"])
-    lines = _lines(distinct, NAME).withColumn("exempt", payloads.is_exempt())
-    holders = holder_counts(live_names(inventory)).withColumnsRenamed(
-        {"organization_id": "lead_organization_id", "holders": "lead_holders"}
-    )
-    looked_up = lookup(lines, holders, ["lead_organization_id", "identifier"])
-    return _verdicts(looked_up, child_failed=F.lit(False)).drop("storage_action")
-
-
-def decide(
-    requests: DataFrame,
-    inventory: DataFrame,
-    labels: Labels = DEFAULT_LABELS,
-    store: TableStore | None = None,
-) -> Decision:
-    """Judge requests as if they came one at a time by ascending id, and give out new ids.
-
-    ``store`` is only read, for the names and ids of earlier batches.
-    """
-    checked = _check_children(_lines(requests, payloads.PAYLOAD_KEYS), labels)
-    (records, size), last_ids = run_together(
-        requests.sparkSession,
-        [lambda: store_with_row_ids(checked), lambda: warehouse.LastIds.of(inventory, store)],
-    )
-    uses = _name_uses(records, size, warehouse.taken_names(inventory, store))
-    judged = _judge_in_turn(records, uses)
-    numbered, accepted = number_where(judged, F.col("accepted"), _CHILD, "position")
-    lines = numbered.withColumns(last_ids.at(F.col("position")))
-    entity_ids = F.sort_array(F.collect_list("entity_id")).alias("entity_ids")
-    outcomes = _verdicts(lines, F.isnotnull("child_rule"), entity_ids).withColumns(
-        {
-            "status": payloads.status_of("rule"),
-            "entity_ids": F.expr("if(rule IS NULL, entity_ids, NULL)"),
-        }
-    )
-    children = lines.where("child_pos IS NOT NULL")
-    new_ids = children.where("accepted").select("row_id", "entity_id", "capture_id")
-    return Decision(outcomes, children, records.join(new_ids, "row_id"), last_ids.after(accepted))
-
-
-def new_edges(requests: DataFrame, children: DataFrame) -> DataFrame:
-    """Each accepted child with each distinct ``parent_id`` of its request, whether or not it exists."""
-    parents = requests.select("request_id", F.array_distinct(F.array_compact("parent_ids")))
-    return (
-        children.where("accepted")
-        .join(parents.toDF("request_id", "parents").distinct(), "request_id")
-        .select(*_CHILD, "entity_id", F.explode("parents").alias("parent_id"))
-    )
-
 
 def apply(
     requests: DataFrame,
@@ -135,16 +39,17 @@ def apply(
 
     The commit holds the five storage tables, an edge from each new child to each of its parents,
     :data:`OUTCOMES` and :data:`REJECTED`. A request that the store has answered before is skipped,
-    so a batch can be handed in again after any failure; naming the ``batch`` lets such a repeat
-    return at once, with ``None``.
+    so a batch can be handed in again after any failure. If nothing is new, the result is ``None``;
+    naming the ``batch`` lets such a repeat be recognised without reading it.
     """
-    if batch is not None and store.has_batch(batch):
+    fresh = warehouse.unanswered(requests, store, OUTCOMES, batch)
+    if fresh is None:
         return None
-    decision = decide(warehouse.unanswered(requests, store, OUTCOMES), inventory, labels, store)
+    decision = decide(fresh, inventory, labels, store)
     failed = decision.outcomes.where("rule IS NOT NULL").select("request_id", "rule")
     tables = {
         **warehouse.new_rows(decision.accepted, load_time),
-        warehouse.LINEAGE: new_edges(requests, decision.children).drop(*_CHILD),
+        warehouse.LINEAGE: new_edges(requests, decision.children).drop(*CHILD),
         OUTCOMES: decision.outcomes,
         REJECTED: lookup(requests, failed, "request_id", "inner").dropDuplicates(["request_id"]),
     }
@@ -152,16 +57,25 @@ def apply(
     return decision
 
 
+def new_edges(requests: DataFrame, children: DataFrame) -> DataFrame:
+    """Each accepted child with each distinct ``parent_id`` of its request, known or not."""
+    parents = requests.select("request_id", F.array_distinct(F.array_compact("parent_ids")))
+    return (
+        children.where("accepted")
+        .join(parents.toDF("request_id", "parents").distinct(), "request_id")
+        .select(*CHILD, "entity_id", F.explode("parents").alias("parent_id"))
+    )
+
+
 def load_lineage(relationship: DataFrame, store: TableStore) -> None:
-    """Start the store's lineage table from existing edges.
+    """Start the store's lineage table from existing edges. Only the first call has any effect.
 
     Old edges may name ids that the inventory lacks. Those are reserved, so that no new child
     takes one and appears to have a history.
     """
-    reserved = max(store.counter("entity_id"), *highest(relationship, "entity_id", "parent_id"))
-    store.commit(
-        "lineage", append={warehouse.LINEAGE: relationship}, counters={"entity_id": reserved}
-    )
+    mentioned = highest_mentioned(relationship.select(end) for end in ("entity_id", "parent_id"))
+    counters = {"entity_id": max(mentioned, store.counter("entity_id"))}
+    store.commit("lineage", append={warehouse.LINEAGE: relationship}, counters=counters)
 
 
 def revert(request_ids: DataFrame, store: TableStore) -> DataFrame:
@@ -229,128 +143,9 @@ def replies(outcomes: DataFrame) -> DataFrame:
     described = outcomes.withColumns(
         {
             "description": message_for(F.coalesce("rule", "status"), messages),
-            "identifier": F.col("identifiers"),
+            "identifier": names_at_fault(),
         }
     )
     shown = ["status", "description", "identifier"]
     reply = F.to_json(F.struct(*shown, "entity_ids"), {"ignoreNullFields": "true"})
     return described.select("request_id", *shown, reply.alias("reply"))
-
-
-def _lines(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per child, or one per childless request, with the request's verdict on V1 to V6."""
-    children = F.transform(json_text.elements("child_array"), lambda c: json_records.texts(c, keys))
-    shape_rule = first_failure(
-        {
-            "V1": F.expr("storage_action IS NULL OR storage_action NOT IN ('merge', 'split')"),
-            "V2": F.expr("parent_count = 0"),
-            "V3": F.expr("child_count = 0"),
-            "V4": F.expr("storage_action = 'merge' AND parent_count = 1"),
-            "V5": F.expr("storage_action = 'split' AND child_count = 1"),
-            "V6": F.expr("size(repeated) > 0"),
-        }
-    )
-    return (
-        computed_once(requests, children=children)
-        .withColumns(
-            {
-                "parent_count": length_or_zero("parent_ids"),
-                "child_count": length_or_zero("children"),
-                "lead_organization_id": F.get("children", 0)["organization_id"],
-                "repeated": repeated_values(F.col("children.identifier")),
-            }
-        )
-        .withColumn("shape_rule", shape_rule)
-        .select("*", F.posexplode_outer("children").alias("child_pos", "child"))
-        .drop("parent_ids", "child_array", "children")
-        .withColumns(
-            {**_child_name(), "repeated": F.expr("if(child_pos = 0, array_join(repeated, ','), NULL)")}
-        )
-    )
-
-
-def _child_name() -> dict[str, Column]:
-    return {part: F.col("child")[part] for part in NAME}
-
-
-def _check_children(lines: DataFrame, labels: Labels) -> DataFrame:
-    """Decode each child. It keeps its name even if another field is bad, because V7 looks at it."""
-    decoded = payloads.decode_texts(lines.drop(*NAME), labels, "child")
-    return payloads.check(decoded.withColumns(_child_name())).drop("child")
-
-
-def _judge_in_turn(records: DataFrame, uses: DataFrame) -> DataFrame:
-    """Each line once, with its name's holders when its turn comes and whether it is ``accepted``.
-
-    An identifier is looked up twice: in the child's own organization (``inventory_holders``, plus
-    ``earlier_holders`` from this batch) and in the first child's (``lead_holders``, both together).
-    """
-    hopeless = (
-        records.where("shape_rule IS NOT NULL OR own_rule IS NOT NULL")
-        .select("request_id")
-        .union(uses.where("needs AND holders > 0").select("request_id"))
-        .distinct()
-    )
-    outbid = refused_in_turn(uses.join(hopeless, "request_id", "left_anti"), "request_id", NAME)
-    failed = hopeless.union(outbid).withColumn("accepted", F.lit(False))
-    granted = F.expr("claims AND accepted IS NOT false")
-    holders = (
-        count_earlier(uses.join(failed, "request_id", "left"), NAME, "request_id", granted, "earlier")
-        .where("holders + earlier > 0")
-        .groupBy(*_CHILD)
-        .agg(
-            F.expr("max(holders) FILTER (WHERE claims) AS inventory_holders"),
-            F.expr("max(earlier) FILTER (WHERE claims) AS earlier_holders"),
-            F.expr("max(holders + earlier) FILTER (WHERE leads) AS lead_holders"),
-        )
-    )
-    child_rule = payloads.final_rule(F.expr("inventory_holders + earlier_holders > 0"))
-    return (
-        records.groupBy(*_REQUEST, "repeated", "child_pos", *NAME, "exempt", "own_rule")
-        .agg(F.min("row_id").alias("row_id"))
-        .join(holders, _CHILD, "left")
-        .join(failed, "request_id", "left")
-        .fillna({"accepted": True, **dict.fromkeys(_HOLDERS, 0)})
-        .withColumn("child_rule", child_rule)
-    )
-
-
-def _name_uses(records: DataFrame, size: int, taken: DataFrame) -> DataFrame:
-    """One row per child and name under which it is looked up, with that name's stored holders."""
-    organizations = F.array_distinct(F.array("organization_id", "lead_organization_id"))
-    uses = (
-        records.withColumn("looked_up_in", F.explode(organizations))
-        .selectExpr(
-            *_CHILD,
-            "looked_up_in AS organization_id",
-            "identifier",
-            "NOT exempt AS needs",
-            "looked_up_in <=> organization_id AS claims",
-            "looked_up_in <=> lead_organization_id AS leads",
-        )
-        .dropna(subset=NAME)
-    )
-    holders = holder_counts(narrow_to_batch(taken, uses, 2 * size))
-    counted = lookup(uses, holders, NAME).fillna(0, "holders")
-    return store_in_stretches(counted.distinct(), "request_id")
-
-
-def _verdicts(lines: DataFrame, child_failed: Column, *extras: Column) -> DataFrame:
-    """Fold a request's lines into its ``rule`` and, for V6 and V7, the ``identifiers`` at fault."""
-    clash = F.when(F.expr("lead_holders > 0 AND NOT exempt"), F.struct("identifier", "lead_holders"))
-    folded = lines.groupBy(*_REQUEST).agg(
-        F.max("repeated").alias("repeated"),
-        F.sort_array(F.collect_list(clash)).alias("clashes"),
-        F.bool_or(child_failed).alias("child_failed"),
-        *extras,
-    )
-    later_rule = first_failure({"V7": F.expr("size(clashes) > 0"), "V8": F.col("child_failed")})
-    once_per_holder = F.transform(
-        "clashes", lambda name: F.array_repeat(name["identifier"], name["lead_holders"].cast("int"))
-    )
-    at_fault = {"V6": F.col("repeated"), "V7": F.array_join(F.flatten(once_per_holder), ",")}
-    return (
-        folded.withColumn("rule", F.coalesce("shape_rule", later_rule))
-        .withColumn("identifiers", message_for(F.col("rule"), at_fault))
-        .drop("shape_rule", "repeated", "clashes", "child_failed")
-    )

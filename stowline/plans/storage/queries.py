@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from stowline.operators import labels, sketches
 from stowline.operators.joins import lookup, with_counts
-from stowline.plans.storage import ingest, inspection, merge_split, name_check, payloads, warehouse
+from stowline.plans.storage import (
+    ingest,
+    inspection,
+    merge_split,
+    merge_split_rules,
+    name_check,
+    payloads,
+    warehouse,
+)
 from stowline.plans.storage.names import NAME, with_requested_name
 from stowline.plans.storage.payloads import DEFAULT_LABELS, DEFAULT_UNITS
 from stowline.sources.scratch import materialize
@@ -76,7 +84,7 @@ def storage_ingest_replies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merge_split_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first of V1 to V7 that each merge or split would break if it were the only one."""
-    return merge_split.validate(_merge_splits(spark, sf_dir), _inventory(spark, sf_dir))
+    return merge_split_rules.validate(_merge_splits(spark, sf_dir), _inventory(spark, sf_dir))
 
 
 def merge_split_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,7 +98,7 @@ def merge_split_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merge_split_replies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The message and JSON envelope that answer each merge or split."""
-    decision = merge_split.decide(_merge_splits(spark, sf_dir), _inventory(spark, sf_dir))
+    decision = merge_split_rules.decide(_merge_splits(spark, sf_dir), _inventory(spark, sf_dir))
     return merge_split.replies(decision.outcomes)
 
 
@@ -117,7 +125,7 @@ def storage_split(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merge_split_reuse_name(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The children that use their request's ``excluded_name``, and who holds that name already."""
-    decision = merge_split.decide(_merge_splits(spark, sf_dir), _inventory(spark, sf_dir))
+    decision = merge_split_rules.decide(_merge_splits(spark, sf_dir), _inventory(spark, sf_dir))
     return (
         decision.children.where("exempt AND identifier <> ''")
         .join(decision.outcomes.select("request_id", "status", "rule"), "request_id")
@@ -143,10 +151,11 @@ def merge_split_atomic(spark: SparkSession, sf_dir: str) -> DataFrame:
         .groupBy("request_id")
         .agg(F.min("child_pos").alias("failed_at"))
     )
+    written = store.read("entity").selectExpr("entity_id", "true AS found")
     return (
-        decision.children.join(reached, "request_id", "left_semi")
+        lookup(decision.children, written, "entity_id")
+        .join(reached, "request_id", "left_semi")
         .join(first_failures, "request_id", "left")
-        .transform(lookup, store.read("entity").selectExpr("entity_id", "true AS found"), "entity_id")
         .selectExpr(
             "request_id",
             "child_pos",
@@ -160,12 +169,12 @@ def merge_split_atomic(spark: SparkSession, sf_dir: str) -> DataFrame:
 def lineage_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Dry run: the edges that applying all merges and splits would add to the lineage."""
     requests = _merge_splits(spark, sf_dir)
-    decision = merge_split.decide(requests, _inventory(spark, sf_dir))
+    decision = merge_split_rules.decide(requests, _inventory(spark, sf_dir))
     return merge_split.new_edges(requests, decision.children)
 
 
 def lineage_edges_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The lineage table after handing in all merges and splits twice; new edges name their child."""
+    """The lineage table after handing in all requests twice; new edges name their child."""
     store = TableStore.temporary(spark)
     merge_split.load_lineage(read_table(spark, sf_dir, warehouse.LINEAGE), store)
     for _ in range(2):

@@ -33,8 +33,11 @@ def judged_requests(requests: str = "storage_requests", labels: dict = DEFAULT_L
         for key in PAYLOAD_KEYS
     )
     return f"""
-        WITH parsed AS (SELECT *, {strict_json("payload")} AS doc FROM (SELECT DISTINCT * FROM {requests})),
-        faults AS (SELECT *, CASE WHEN doc IS NULL THEN 'payload' {offenders} END AS bad_field FROM parsed),
+        WITH parsed AS (
+            SELECT *, {strict_json("payload")} AS doc FROM (SELECT DISTINCT * FROM {requests})),
+        faults AS (
+            SELECT *, CASE WHEN doc IS NULL THEN 'payload' {offenders} END AS bad_field
+            FROM parsed),
         decoded AS (
             SELECT request_id, submitted_at, excluded_name, bad_field, {fields}
             FROM (SELECT *, if(bad_field IS NULL, doc, NULL) AS sound FROM faults)),
@@ -182,7 +185,8 @@ PAYLOAD_FIELD_PROFILE = f"""
            CASE WHEN json_type(value) = 'VARCHAR' THEN 'string'
                 WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
                 ELSE lower(json_type(value)) END AS json_type,
-           count(*) AS records, min(request_id) AS first_request_id, field IN {PAYLOAD_KEYS} AS known
+           count(*) AS records, min(request_id) AS first_request_id,
+           field IN {PAYLOAD_KEYS} AS known
     FROM (SELECT source, request_id, unnest(json_keys(doc)) AS field,
                  unnest(json_extract(doc, '$.*')) AS value
           FROM records)

@@ -110,7 +110,7 @@ def read_storages(store: TableStore) -> DataFrame:
 
 
 def current_inventory(inventory: DataFrame, store: TableStore) -> DataFrame:
-    """The inventory together with the storages added since, for reports and lineage jobs to read."""
+    """The inventory together with the storages added since, for other jobs to read."""
     return inventory.unionByName(as_rows_of(inventory, read_storages(store)))
 
 
@@ -151,14 +151,19 @@ def taken_names(inventory: DataFrame, store: TableStore | None = None) -> DataFr
     return names.unionByName(added.selectExpr("organization_id", "entity_name AS identifier"))
 
 
-def unanswered(requests: DataFrame, store: TableStore, outcomes: str) -> DataFrame:
-    """The requests that have no row in the store's ``outcomes`` table yet.
+def unanswered(
+    requests: DataFrame, store: TableStore, outcomes: str, batch: str | None = None
+) -> DataFrame | None:
+    """The requests that have no row in the store's ``outcomes`` table; ``None`` if it has all.
 
     Outcomes are stored in request order, so the bound on ``request_id`` lets the scan skip the
     history that precedes the batch.
     """
     if not store.has_table(outcomes):
         return requests
+    if batch is not None and store.has_batch(batch):
+        return None
     (lowest,) = requests.agg(F.min("request_id")).first()
     answered = store.read(outcomes).where(F.col("request_id") >= lowest).select("request_id")
-    return lookup(requests, answered, "request_id", "left_anti")
+    fresh = lookup(requests, answered, "request_id", "left_anti")
+    return None if fresh.isEmpty() else fresh

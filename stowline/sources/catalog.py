@@ -50,7 +50,7 @@ def temporary_database(spark: SparkSession, prefix: str) -> Iterator[str]:
 
 
 def recreate_table(spark: SparkSession, name: str, schema: str, folder: str) -> None:
-    """Replace table ``name``, if there is one, by an empty table in a new subfolder of ``folder``."""
+    """Replace table ``name``, if there is one, by an empty one in a new subfolder of ``folder``."""
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"Dropping {name} could remove its files; drop it yourself first.")

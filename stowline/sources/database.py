@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stowline.session import run_together
 from stowline.sources.scratch import materialize_counted
@@ -53,7 +53,8 @@ class Database:
             found.next()
             low, high = found.getLong(1), found.getLong(2)
         ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
-        return self._reader(table).options(**ranges).load()
+        options = _READ_OPTIONS | self._options | ranges
+        return self.spark.read.format("jdbc").options(**options, dbtable=table).load()
 
     def create(self, tables: Mapping[str, DataFrame]) -> None:
         """Create tables that don't exist yet, and fill them."""
@@ -82,27 +83,6 @@ class Database:
                 for stage in made:
                     statement.executeUpdate(f"DROP TABLE {stage}")
 
-    def _stage(self, tables: Mapping[str, DataFrame], made: list[str]) -> dict[str, str]:
-        """Fill one new staging table per target, again if it gets the wrong number of rows."""
-        counted = run_together(self.spark, [partial(materialize_counted, t) for t in tables.values()])
-        waiting = dict(zip(tables, counted))
-        stages = {}
-        for _ in range(_STAGING_ATTEMPTS):
-            for table, (rows, _) in waiting.items():
-                stages[table] = f"stage_{uuid.uuid4().hex}"
-                with self.transaction() as statement:
-                    statement.executeUpdate(
-                        f"CREATE TABLE {stages[table]} AS "
-                        f"SELECT {_column_list(rows)} FROM {table} WITH NO DATA"
-                    )
-                made.append(stages[table])
-            loads = [partial(self._write, rows, stages[t], "append") for t, (rows, _) in waiting.items()]
-            run_together(self.spark, loads)
-            waiting = {t: load for t, load in waiting.items() if self.count(stages[t]) != load[1]}
-            if not waiting:
-                return stages
-        raise RuntimeError(f"Could not stage exactly the rows for {sorted(waiting)}")
-
     def count(self, table: str) -> int:
         """The number of rows in a table, counted by the database."""
         with self.transaction() as statement:
@@ -110,12 +90,6 @@ class Database:
             found.next()
             return found.getLong(1)
 
-    def _reader(self, table: str) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**_READ_OPTIONS | self._options, dbtable=table)
-
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        rows.write.format("jdbc").options(**self._options, dbtable=table).mode(mode).save()
-
     @contextmanager
     def transaction(self) -> Iterator:
         """A JDBC statement whose work is committed if the block ends well, else rolled back."""
@@ -132,6 +106,34 @@ class Database:
             connection.rollback()
             connection.close()
 
+    def _stage(self, tables: Mapping[str, DataFrame], made: list[str]) -> dict[str, str]:
+        """Fill one new staging table per target, again if it gets the wrong number of rows."""
+        counted = run_together(
+            self.spark, [partial(materialize_counted, t) for t in tables.values()]
+        )
+        waiting = dict(zip(tables, counted))
+        stages = {}
+        for _ in range(_STAGING_ATTEMPTS):
+            for table, (rows, _) in waiting.items():
+                stages[table] = f"stage_{uuid.uuid4().hex}"
+                with self.transaction() as statement:
+                    statement.executeUpdate(
+                        f"CREATE TABLE {stages[table]} AS "
+                        f"SELECT {_column_list(rows)} FROM {table} WITH NO DATA"
+                    )
+                made.append(stages[table])
+            loads = [
+                partial(self._write, rows, stages[t], "append") for t, (rows, _) in waiting.items()
+            ]
+            run_together(self.spark, loads)
+            waiting = {t: load for t, load in waiting.items() if self.count(stages[t]) != load[1]}
+            if not waiting:
+                return stages
+        raise RuntimeError(f"Could not stage exactly the rows for {sorted(waiting)}")
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        rows.write.format("jdbc").options(**self._options, dbtable=table).mode(mode).save()
+
 
 def _column_list(rows: DataFrame) -> str:
     return ", ".join(f'"{column}"' for column in rows.columns)

@@ -30,5 +30,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
         else texts[field.name].try_cast(field.dataType).alias(field.name)
         for field in declared
     ]
-    parsed = computed_once(read_lines(spark, path), _texts=json_records.texts("line", declared.names))
+    parsed = computed_once(
+        read_lines(spark, path), _texts=json_records.texts("line", declared.names)
+    )
     return parsed.select("file_name", "line", *fields)

@@ -29,7 +29,7 @@ def write_entries(entries: DataFrame, path: str) -> None:
 
 
 def read_records(spark: SparkSession, path: str, body_type: str) -> DataFrame:
-    """``(id, offset, body)`` with the body in a declared type. Raises on a line that doesn't fit."""
+    """``(id, offset, body)`` with the body in a declared type. A line that doesn't fit raises."""
     reader = spark.read.schema(f"id bigint, offset bigint, body {body_type}")
     return reader.json(path, mode="FAILFAST").fillna(0, "offset")
 

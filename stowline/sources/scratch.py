@@ -29,7 +29,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Discard the intermediate tables of a ``with`` block at its end, as a long-running job must."""
+    """Discard the intermediate tables of a ``with`` block at its end; for long-running jobs."""
     with SharedPath(spark, _application_folder(spark)).temporary_child("step") as folder:
         outer = _step_folder.set(folder)
         try:

@@ -185,7 +185,7 @@ def typed(body, key, kind):
 
 
 def restore(entries, organizations, users, roles):
-    """Per old id: the ``outcome`` and, for a restored user, its ``key``, ``role`` and ``settings``."""
+    """Per old id: the ``outcome`` and, if restored, the ``key``, ``role`` and ``settings``."""
     bodies = {
         (row["dataset"], row["old_id"]): load(row["body"], parse_int=Decimal, parse_float=Decimal)
         for row in entries
@@ -216,9 +216,13 @@ def restore(entries, organizations, users, roles):
             accounts.add((email, local[orgid]))
             result["key"] = readable.get(("keys", old_id))
             groups = readable.get(("settings", old_id), {})
-            result["settings"] = {g: value for g, value in groups.items() if isinstance(value, dict)}
+            result["settings"] = {
+                g: value for g, value in groups.items() if isinstance(value, dict)
+            }
             role = readable.get(("roles", old_id), {})
-            name, text, code = (typed(role, key, "string") for key in ("name", "description", "orgid"))
+            name, text, code = (
+                typed(role, key, "string") for key in ("name", "description", "orgid")
+            )
             if code in local:
                 if name is None or (local[code], name) not in known_roles:
                     known_roles[local[code], name] = (text, None, old_id)

@@ -84,7 +84,9 @@ def assert_same(actual, expected):
 def stated_in(sql_module, query_module):
     """The names of the queries for which ``sql_module`` has a statement."""
     names = [name.lower() for name in vars(sql_module) if name.isupper()]
-    return [name for name in names if callable(getattr(query_module, name, None)) and name[0] != "_"]
+    return [
+        name for name in names if callable(getattr(query_module, name, None)) and name[0] != "_"
+    ]
 
 
 @contextmanager

@@ -49,7 +49,13 @@ SOURCE = {
         (5, None, 4, "other", "1"),
     ],
 }
-RETAINED = [f"\N{NO-BREAK SPACE}{EMAIL}\r", "plain@x.example", " plain@x.example", "homeless@x.example", ""]
+RETAINED = [
+    f"\N{NO-BREAK SPACE}{EMAIL}\r",
+    "plain@x.example",
+    " plain@x.example",
+    "homeless@x.example",
+    "",
+]
 
 
 def tables_of(spark, rows):
@@ -73,7 +79,9 @@ def database(spark, tmp_path):
 
 
 @pytest.mark.parametrize("items_per_line", [backup.ITEMS_PER_LINE, 1])
-def test_users_move_to_a_new_installation(spark, retain_file, tmp_path, monkeypatch, items_per_line):
+def test_users_move_to_a_new_installation(
+    spark, retain_file, tmp_path, monkeypatch, items_per_line
+):
     monkeypatch.setattr(backup, "ITEMS_PER_LINE", items_per_line)
     folder = str(tmp_path / "backup")
     backup.back_up(retain_file, tables_of(spark, SOURCE), folder)
@@ -109,7 +117,9 @@ def test_an_empty_backup_is_complete_and_an_unfinished_one_is_refused(spark, tmp
     assert all((folder / dataset).is_dir() for dataset in backup.DATASETS)
     assert backup.read_backup(spark, str(folder)).isEmpty()
 
-    incomplete = {table: rows for table, rows in tables_of(spark, SOURCE).items() if table != "users_keys"}
+    incomplete = {
+        table: rows for table, rows in tables_of(spark, SOURCE).items() if table != "users_keys"
+    }
     with pytest.raises(KeyError):
         backup.back_up(frame(spark, "retain_list"), incomplete, str(tmp_path / "unfinished"))
     with pytest.raises(FileNotFoundError):
@@ -125,13 +135,19 @@ def test_single_object_backups_are_read_and_damage_is_reported(spark, tmp_path):
     assert backup.convert_to_lines(spark, str(old), str(tmp_path / "new")).isEmpty()
     for layout in ("old", "new"):
         bodies = by_key(backup.read_backup(spark, str(tmp_path / layout)), "old_id", "body")
-        assert {key: json.loads(body) for key, body in bodies.items()} == {2: {}, 2**53 + 1: {"name": None}}
+        assert {key: json.loads(body) for key, body in bodies.items()} == {
+            2: {},
+            2**53 + 1: {"name": None},
+        }
 
     # Made-up damage: a cut-off file, and a key that isn't an id.
     files["keys"].write_text('{"2": {"api_key": "fa')
     files["roles"].write_text('{"two": {}}')
     problems = backup.convert_to_lines(spark, str(old), str(tmp_path / "damaged"))
-    assert tuples(problems, "dataset", "problem") == [("keys", "malformed_file"), ("roles", "bad_key")]
+    assert tuples(problems, "dataset", "problem") == [
+        ("keys", "malformed_file"),
+        ("roles", "bad_key"),
+    ]
     with pytest.raises(FileNotFoundError):
         backup.read_backup(spark, str(tmp_path / "damaged"))
 
@@ -159,8 +175,8 @@ ENTRIES = [
 
 
 def test_a_stopped_restore_resumes_under_the_same_ids(spark):
-    stray_key = (2**41, "fake-stray")
-    target = TableStore.temporary(spark, tables_of(spark, {**SOURCE, "users_keys": [stray_key]}))
+    stray_keys = [(2**41, "fake-stray"), (2**63 - 1, "fake-far")]
+    target = TableStore.temporary(spark, tables_of(spark, {**SOURCE, "users_keys": stray_keys}))
     entries = frame(spark, "backup_entries", ENTRIES)
     with pytest.raises(Interrupted):
         restore.restore(entries, interrupted_at(target, "users_keys"), "first")
@@ -172,16 +188,24 @@ def test_a_stopped_restore_resumes_under_the_same_ids(spark):
     report = restore.report(target, "first")
     assert tuples(report.drop("email", "orgid")) == [
         (1, 1, "already_present", None, 0, 0, 0),
-        (2, 1, "restored", 2**41 + 2, 1, 1, 1),
+        (2, 1, "restored", 2**41 + 1, 1, 1, 1),
         (3, 1, "already_present", None, 0, 0, 0),
         (4, None, "organization_missing", None, 0, 0, 0),
-        (5, 1, "restored", 2**41 + 5, 0, 1, 0),
-        (6, 1, "restored", 2**41 + 6, 0, 1, 0),
+        (5, 1, "restored", 2**41 + 2, 0, 1, 0),
+        (6, 1, "restored", 2**41 + 3, 0, 1, 0),
         (7, None, "unreadable", None, 0, 0, 0),
     ]
-    assert tuples(restore.report_by_organization(target, "first")) == [(1, 3, 1, 3, 1, 0), (2, 0, 0, 0, 0, 1)]
-    assert tuples(restore.added_rows(target, "first", "org_roles"), "id", "description") == [(10, None)]
-    assert tuples(target.read(restore.QUARANTINE), "old_id", "dataset") == [(5, "settings"), (7, "users")]
+    assert tuples(restore.report_by_organization(target, "first")) == [
+        (1, 3, 1, 3, 1, 0),
+        (2, 0, 0, 0, 0, 1),
+    ]
+    assert tuples(
+        restore.added_rows(target, "first", "org_roles"), "id", "description"
+    ) == [(10, None)]
+    assert tuples(target.read(restore.QUARANTINE), "old_id", "dataset") == [
+        (5, "settings"),
+        (7, "users"),
+    ]
 
     restore.restore(entries, target, "second")
     assert tuples(restore.added_rows(target, "second", "app_users"), "email") == [(None,), (None,)]
@@ -193,7 +217,11 @@ def test_backup_and_restore_through_a_database(spark, database, retain_file, tmp
     for table, rows in relational.account_tables(database).items():
         assert_same(rows, source[table])
     relational.back_up_from(database, retain_file, str(tmp_path / "backup"))
-    assert by_key(backup.contents(spark, str(tmp_path / "backup")), "old_id", "keys") == {2: 2, 3: 1, 2**40: 0}
+    assert by_key(backup.contents(spark, str(tmp_path / "backup")), "old_id", "keys") == {
+        2: 2,
+        3: 1,
+        2**40: 0,
+    }
 
     restored = relational.restore_into(database, frame(spark, "backup_entries", ENTRIES))
     assert tuples(restored.tables) == [
@@ -220,7 +248,9 @@ def test_a_repeated_task_does_not_double_database_rows(spark, database, monkeypa
     rows = frame(spark, "id bigint", [(1,), (2,)])
     database.create({"numbers": rows.limit(0)})
     write, repeats = database._write, iter([2, 1])
-    monkeypatch.setattr(database, "_write", lambda *load: [write(*load) for _ in range(next(repeats))])
+    monkeypatch.setattr(
+        database, "_write", lambda *load: [write(*load) for _ in range(next(repeats))]
+    )
     database.append({"numbers": rows})
     assert tuples(database.read("numbers", "id")) == [(1,), (2,)]
 
@@ -235,25 +265,43 @@ def test_purge_keeps_rows_that_belong_to_no_purged_user(spark, store):
 
 
 def test_search_values_are_never_read_as_sql(spark):
-    found = {"email": "a", "status": "x", "is_mirrored_user": False, "sign_in_count": 2, "failed_attempts": 0}
+    found = {
+        "email": "a",
+        "status": "x",
+        "is_mirrored_user": False,
+        "sign_in_count": 2,
+        "failed_attempts": 0,
+    }
     names = ["' OR 1=1 --", "{users}", "back\\slash"]
-    table = frame(spark, "app_users", [{**found, "id": n, "name": name} for n, name in enumerate(names)])
+    table = frame(
+        spark, "app_users", [{**found, "id": n, "name": name} for n, name in enumerate(names)]
+    )
     limits = {"min_sign_ins": 1, "max_failures": 2, "mirrored": False}
     for name in names:
-        assert tuples(users.search(table, pattern=name, statuses=["x"], **limits), "name") == [(name,)]
+        assert tuples(
+            users.search(table, pattern=name, statuses=["x"], **limits), "name"
+        ) == [(name,)]
     assert users.search(table, pattern="%", statuses=[], **limits).isEmpty()
 
 
 @pytest.fixture(scope="module")
 def one_at_a_time(sample):
-    return serial.restore(*map(sample, ["backup_entries", "organizations", "app_users", "org_roles"]))
+    return serial.restore(
+        *map(sample, ["backup_entries", "organizations", "app_users", "org_roles"])
+    )
 
 
 def test_restore_outcomes(spark, data_dir, sample, one_at_a_time):
     rows = records(queries.restore_subset(spark, data_dir))
     shown = ["email", "orgid", "organization_id", "outcome"]
     assert tuples(rows, "old_id", *shown, "keys_added", "roles_linked", "settings_added") == [
-        (key, *(o[c] for c in shown), o["key"] is not None, o["role"] is not None, len(o["settings"]))
+        (
+            key,
+            *(o[c] for c in shown),
+            o["key"] is not None,
+            o["role"] is not None,
+            len(o["settings"]),
+        )
         for key, o in one_at_a_time.items()
     ]
     assert all((row["new_id"] is None) == (row["outcome"] != "restored") for row in rows)
@@ -263,7 +311,8 @@ def test_restore_outcomes(spark, data_dir, sample, one_at_a_time):
 
 
 @pytest.mark.parametrize(
-    "query, part, id_columns", [(queries.restore_users, "body", 3), (queries.restore_keys, "key", 2)]
+    "query, part, id_columns",
+    [(queries.restore_users, "body", 3), (queries.restore_keys, "key", 2)],
 )
 def test_restored_columns(spark, data_dir, one_at_a_time, query, part, id_columns):
     result = query(spark, data_dir)
@@ -277,7 +326,9 @@ def test_restored_columns(spark, data_dir, one_at_a_time, query, part, id_column
 
 def test_restored_roles(spark, data_dir, sample, one_at_a_time):
     rows = tuples(queries.restore_roles(spark, data_dir))
-    expected = [(key, *outcome["role"]) for key, outcome in one_at_a_time.items() if outcome["role"]]
+    expected = [
+        (key, *outcome["role"]) for key, outcome in one_at_a_time.items() if outcome["role"]
+    ]
     assert [(row[0], *row[3:]) for row in rows] == expected
     created = {(row[2], row[7]) for row in rows if row[2] != row[6]}
     assert len(created) == len(dict(created)) == len({creator for _, creator in created})

@@ -13,7 +13,9 @@ def requested_names(sample):
     for row in sample("storage_requests"):
         payload = serial.load(row["payload"])
         if isinstance(payload, dict):
-            parts = (serial.typed(payload, key, "string") for key in ("organization_id", "identifier"))
+            parts = (
+                serial.typed(payload, key, "string") for key in ("organization_id", "identifier")
+            )
             yield row["request_id"], tuple(parts)
 
 
@@ -22,7 +24,9 @@ def test_distinct_names(spark, data_dir, sample):
     for row in sample("storage_inventory"):
         if None not in (row["organization_id"], row["identifier"]):
             names[row["organization_id"]].append(row["identifier"])
-    found = by_key(inventory_queries.approx_distinct_identifiers(spark, data_dir), "organization_id")
+    found = by_key(
+        inventory_queries.approx_distinct_identifiers(spark, data_dir), "organization_id"
+    )
     assert found.keys() == names.keys()
     for organization, row in found.items():
         exact = len(set(names[organization]))
@@ -41,7 +45,9 @@ def test_capacity_quantiles(spark, data_dir, sample):
     assert len(rows) == len(groups)
     for row in rows:
         sizes = groups[row["storage_type"], row["media_type"]]
-        assert (row["storages"], row["min_bytes"], row["max_bytes"]) == (len(sizes), min(sizes), max(sizes))
+        assert (row["storages"], row["min_bytes"], row["max_bytes"]) == (
+            len(sizes), min(sizes), max(sizes)
+        )
         for name, share in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
             assert row[name] in sizes
             assert sum(size < row[name] for size in sizes) <= (share + 0.005) * len(sizes) + 1
@@ -61,7 +67,9 @@ def test_frequent_submitters(spark, data_dir, sample):
 def test_name_screen(spark, data_dir, sample):
     taken = serial.live_holders(sample("storage_inventory")).keys()
     asked = {key: name for key, name in requested_names(sample) if None not in name}
-    found = by_key(storage_queries.approx_live_name_screen(spark, data_dir), "request_id", "maybe_taken")
+    found = by_key(
+        storage_queries.approx_live_name_screen(spark, data_dir), "request_id", "maybe_taken"
+    )
     assert found.keys() == asked.keys()
     flagged = {asked[key] for key, maybe in found.items() if maybe}
     assert taken & set(asked.values()) <= flagged
@@ -71,7 +79,10 @@ def test_name_screen(spark, data_dir, sample):
 def test_the_name_summary_is_small(spark, store, tmp_path):
     storages = 300_000
     inventory = spark.range(storages).selectExpr(
-        "'A' AS organization_id", "string(id) AS identifier", "false AS deleted", "NULL AS is_duplicate_of"
+        "'A' AS organization_id",
+        "string(id) AS identifier",
+        "false AS deleted",
+        "NULL AS is_duplicate_of",
     )
     name_check.store_summary(inventory, store)
     assert sum(file.stat().st_size for file in tmp_path.rglob("*") if file.is_file()) < 4 * storages

@@ -11,7 +11,9 @@ from tests.support import Interrupted, assert_same, by_key, frame, interrupted_a
 
 
 def record(identifier, **fields):
-    return json.dumps({"organization_id": "A", "identifier": identifier, "capacity_gb": 1, **fields})
+    return json.dumps(
+        {"organization_id": "A", "identifier": identifier, "capacity_gb": 1, **fields}
+    )
 
 
 def requests_of(spark, rows):
@@ -188,7 +190,11 @@ def test_replies(spark, data_dir, one_at_a_time):
     assert_same(
         replies,
         [
-            {"request_id": key, "status": "Failed" if o["rule"] else "Success", "message": o["message"]}
+            {
+                "request_id": key,
+                "status": "Failed" if o["rule"] else "Success",
+                "message": o["message"],
+            }
             for key, o in one_at_a_time.items()
         ],
     )
@@ -203,4 +209,6 @@ def test_usage_documents(spark, data_dir, one_at_a_time):
         assert json.loads(row["usage_values"]) == usage_of(fields)
         assert [row[key] for key in given] == [fields[key] for key in given]
         assert row["null_leaves"] == 3 + sum(fields[key] is None for key in given)
-        assert (row["iops_unit"], row["throughput_unit"], row["disk_latency_unit"]) == ("ps", "ms", "bps")
+        assert (
+            row["iops_unit"], row["throughput_unit"], row["disk_latency_unit"]
+        ) == ("ps", "ms", "bps")

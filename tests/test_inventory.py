@@ -15,7 +15,12 @@ def test_upsert_updates_every_live_holder_and_can_be_repeated(spark, store):
 
     named = {"organization_id": "A", "identifier": "a", "disk_size_used_bytes": 5.0}
     rows = [{**named, "entity_id": n, "deleted": n == 3} for n in (1, 2, 3)]
-    sent = [request(1, "a", 1), request(2, "a", 2), request(3, "a", "x"), request(4, "b", 1, pool="p")]
+    sent = [
+        request(1, "a", 1),
+        request(2, "a", 2),
+        request(3, "a", "x"),
+        request(4, "b", 1, pool="p"),
+    ]
     requests = frame(spark, "storage_requests", sent * 2)
     store.commit(replace={upkeep.INVENTORY: frame(spark, "storage_inventory", rows)})
     for _ in range(2):
@@ -52,7 +57,12 @@ def test_upsert_of_the_sample_requests(spark, data_dir, sample):
 
 
 def test_marking_duplicates_twice_changes_nothing_more(spark, store):
-    rows = [(1, "A", "a", True), (2, "A", "a", False), (3, "A", "a", False), (4, "A", "a", False, 1)]
+    rows = [
+        (1, "A", "a", True),
+        (2, "A", "a", False),
+        (3, "A", "a", False),
+        (4, "A", "a", False, 1),
+    ]
     nameless = [(5, "A", None, False), (6, "A", None, False)]
     marked = upkeep.mark_duplicates(frame(spark, "storage_inventory", rows + nameless), store)
     assert tuples(marked) == [(3, "A", "a", 2, 2)]
@@ -64,15 +74,19 @@ def test_marking_duplicates_twice_changes_nothing_more(spark, store):
 def test_a_bad_metric_spoils_only_itself(spark):
     # Made up for the test, the last two broken on purpose.
     documents = [
-        '{"iops": {"mean_value": "1e2", "peak_value": " 1"}, "access_frequency": {"acceptability": "\\u00e9"}}',
-        '{"iops": 3, "iops": {"mean_value": 1e999, "peak_value": 2}, "access_frequency": {"acceptability": null}}',
+        '{"iops": {"mean_value": "1e2", "peak_value": " 1"},'
+        ' "access_frequency": {"acceptability": "\\u00e9"}}',
+        '{"iops": 3, "iops": {"mean_value": 1e999, "peak_value": 2},'
+        ' "access_frequency": {"acceptability": null}}',
         '{"iops": [1], "access_frequency": {"acceptability": 5}}',
         '{"iops": {"mean_value": 1}}}',
         "[]",
     ]
     rows = [{"entity_id": n, "usage_values": text} for n, text in enumerate(documents)]
     flat = reports.flatten_usage(frame(spark, "storage_inventory", rows))
-    assert tuples(flat, "entity_id", "readable", "mean_iops", "peak_iops", "access_frequency_json") == [
+    assert tuples(
+        flat, "entity_id", "readable", "mean_iops", "peak_iops", "access_frequency_json"
+    ) == [
         (0, True, 100.0, None, '"é"'),
         (1, True, None, 2.0, "null"),
         (2, True, None, None, None),
@@ -84,11 +98,18 @@ def test_a_bad_metric_spoils_only_itself(spark):
 def test_unknown_sizes_stay_out_of_the_totals(spark):
     sizes = [(10.0, 20.0), (30.0, math.nan), (-1.0, 5.0), (math.inf, None)]
     rows = [
-        {"entity_id": n, "deleted": False, "disk_size_capacity_bytes": capacity, "disk_size_used_bytes": used}
+        {
+            "entity_id": n,
+            "deleted": False,
+            "disk_size_capacity_bytes": capacity,
+            "disk_size_used_bytes": used,
+        }
         for n, (capacity, used) in enumerate(sizes)
     ]
     inventory = frame(spark, "storage_inventory", rows)
     assert tuples(reports.capacity_totals(inventory)) == [
         (level, None, None, 4, 40.0, 25.0, 2.0, 1) for level in ("all", "organization", "type")
     ]
-    assert tuples(reports.capacity_totals(inventory.limit(0))) == [("all", None, None, 0, None, None, None, 0)]
+    assert tuples(reports.capacity_totals(inventory.limit(0))) == [
+        ("all", None, None, 0, None, None, None, 0)
+    ]

@@ -46,7 +46,8 @@ AWKWARD = [
     '{"a":[1}}',
     '{"a":1,"b":2,"a":null}',
     '{"\\u0061":1,"a":{"b":1,"b":2}}',
-    '{"a":1.50,"b":2e3,"c":12345678.5,"d":-0,"e":1E400,"f":123456789012345678901234567890123456789012}',
+    '{"a":1.50,"b":2e3,"c":12345678.5,"d":-0,"e":1E400}',
+    '{"a":123456789012345678901234567890123456789012}',
     '\n{ "a" : [ 1,\n2 ] , "b":"},]\\"\\\\" , "":"é😀"}\r\n',
     '[{"a":"]"} , null,"x",[[]]]',
 ]
@@ -141,8 +142,23 @@ def test_building_json(spark):
 
 def test_records_are_the_same_whichever_way_they_are_parsed(spark):
     rng = random.Random(6)
-    numbers = [f"{rng.uniform(-9, 9) * 10 ** rng.randint(-4, 8):.{rng.randint(0, 9)}f}" for _ in range(3000)]
-    others = ["true", "null", '""', '"5"', '"NaN"', '"a\\"{"', "{}", '{ "a": 1 }', "5e3", "1" * 19, "-0.0"]
+    numbers = [
+        f"{rng.uniform(-9, 9) * 10 ** rng.randint(-4, 8):.{rng.randint(0, 9)}f}"
+        for _ in range(3000)
+    ]
+    others = [
+        "true",
+        "null",
+        '""',
+        '"5"',
+        '"NaN"',
+        '"a\\"{"',
+        "{}",
+        '{ "a": 1 }',
+        "5e3",
+        "1" * 19,
+        "-0.0",
+    ]
     ways = ["text", "string", "boolean", "double", "int", "bigint", "timestamp_ntz", "json"]
     values = frame(spark, "value string", [(value,) for value in numbers + others])
     flat, nested = F.format_string('{"a": %s}', "value"), F.format_string('{"b":{"a":%s}}', "value")

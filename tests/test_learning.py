@@ -58,7 +58,8 @@ def test_used_share_beats_the_mean_per_purpose(spark, data_dir, sample):
 
 
 @pytest.mark.parametrize(
-    "model, column, wrong", [(media_type, "media_type", "SSD"), (used_share, "disk_size_used_bytes", 0.0)]
+    "model, column, wrong",
+    [(media_type, "media_type", "SSD"), (used_share, "disk_size_used_bytes", 0.0)],
 )
 def test_held_out_answers_do_not_leak(spark, data_dir, tmp_path, model, column, wrong):
     inventory = read_table(spark, data_dir, "storage_inventory")
@@ -67,7 +68,9 @@ def test_held_out_answers_do_not_leak(spark, data_dir, tmp_path, model, column,
     for name, rows in {"true": inventory, "altered": inventory.withColumn(column, altered)}.items():
         examples = model.examples(rows)
         model.train(examples, str(tmp_path / name))
-        results.append(by_key(model.predict(examples, str(tmp_path / name)), "entity_id", "predicted"))
+        results.append(
+            by_key(model.predict(examples, str(tmp_path / name)), "entity_id", "predicted")
+        )
     assert results[0] == pytest.approx(results[1])
 
 

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from stowline.plans.storage import merge_split, queries, warehouse
+from stowline.plans.storage import merge_split, merge_split_rules, queries, warehouse
 from tests import serial
 from tests.support import Interrupted, by_key, frame, interrupted_at, records, tuples
 
@@ -20,13 +20,18 @@ def merge(number, *children, parents=(1, 2), exempt=None, action="merge"):
 
 @pytest.fixture
 def inventory(spark):
-    rows = [(1, "A", "n0", False), (2, "A", "n0", False), (3, "B", "n1", False), (4, "A", "n2", True)]
+    rows = [
+        (1, "A", "n0", False),
+        (2, "A", "n0", False),
+        (3, "B", "n1", False),
+        (4, "A", "n2", True),
+    ]
     return frame(spark, "storage_inventory", rows)
 
 
 def test_a_rejected_request_claims_nothing(spark, inventory):
     rows = [merge(1, child("a")), merge(2, child("a"), child("b")), merge(3, child("b"))]
-    decision = merge_split.decide(frame(spark, "merge_split_requests", rows), inventory)
+    decision = merge_split_rules.decide(frame(spark, "merge_split_requests", rows), inventory)
     assert tuples(decision.outcomes, "request_id", "rule") == [(1, None), (2, "V7"), (3, None)]
 
 
@@ -54,8 +59,9 @@ def test_crowded_random_requests_match_the_serial_result(spark, inventory):
     requests = frame(spark, "merge_split_requests", rng.sample(rows + rows[:50], 950))
     expected = serial.merge_split(records(requests), records(inventory))
     assert {o["rule"] for o in expected.values()} == {None, *(f"V{n}" for n in range(1, 9))}
-    decision = merge_split.decide(requests, inventory)
-    assert tuples(decision.outcomes, "request_id", "rule", "identifiers") == [
+    decision = merge_split_rules.decide(requests, inventory)
+    outcomes = decision.outcomes.withColumn("identifiers", merge_split_rules.names_at_fault())
+    assert tuples(outcomes, "request_id", "rule", "identifiers") == [
         (key, outcome["rule"], outcome["identifiers"]) for key, outcome in expected.items()
     ]
     shown = "request_id", "child_pos", "child_rule", "inventory_holders", "earlier_holders"
@@ -80,7 +86,13 @@ def test_restart_and_revert(spark, inventory, store):
     assert not store.has_table("entity")
     for _ in range(2):
         merge_split.apply(requests, inventory, store)
-    assert tuples(store.read(warehouse.LINEAGE)) == [*old_edges, (51, 1), (52, 1), (53, 3), (53, 51)]
+    assert tuples(store.read(warehouse.LINEAGE)) == [
+        *old_edges,
+        (51, 1),
+        (52, 1),
+        (53, 3),
+        (53, 51),
+    ]
     assert tuples(store.read(merge_split.REJECTED), "child_array", "rule") == [(rows[2][4], "V8")]
 
     merge_split.revert(requests.where("request_id <> 2"), store)
@@ -108,7 +120,13 @@ def test_apply(spark, data_dir, sample, one_at_a_time):
     rows = tuples(queries.merge_split_apply(spark, data_dir))
     added = {key: 0 if o["rule"] else len(o["children"]) for key, o in one_at_a_time.items()}
     assert [row[:5] for row in rows] == [
-        (key, "Failed" if o["rule"] else "Success", o["rule"], added[key], added[key] * len(o["parents"]))
+        (
+            key,
+            "Failed" if o["rule"] else "Success",
+            o["rule"],
+            added[key],
+            added[key] * len(o["parents"]),
+        )
         for key, o in one_at_a_time.items()
     ]
     assert all(ids is None if rule else len(ids) == count for _, _, rule, count, _, ids in rows)
@@ -169,7 +187,9 @@ def test_one_bad_child_cancels_its_request(spark, data_dir, one_at_a_time):
         if outcome["rule"] in (None, "V8"):
             rules = [each["rule"] for each in outcome["children"]]
             first = next((at for at, rule in enumerate(rules) if rule), None)
-            expected += [(key, at, rule, at == first, first is None) for at, rule in enumerate(rules)]
+            expected += [
+                (key, at, rule, at == first, first is None) for at, rule in enumerate(rules)
+            ]
     assert tuples(queries.merge_split_atomic(spark, data_dir)) == expected
 
 

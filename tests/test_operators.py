@@ -28,7 +28,7 @@ def test_numbers_are_dense_and_ordered_under_any_partitioning(spark, partitions)
 def test_numbering_skips_empty_partitions_and_tables(spark):
     sparse = spark.range(0, 100, 1, 10).where("id IN (25, 26, 91)")
     assert tuples(numbering.number_rows(sparse, "number").rows) == [(25, 1), (26, 2), (91, 3)]
-    assert numbering.number_rows(sparse.limit(0), "number").count == 0
+    assert numbering.number_rows(sparse.limit(0), "number").size == 0
 
 
 def test_only_chosen_rows_are_numbered(spark):
@@ -64,7 +64,9 @@ def test_gather_pages_only_the_hot_key(spark):
 def test_kept_rows_are_taken_whole(spark):
     table = frame(spark, "key string, seq int, value string", [(None, 2, "b"), (None, 1, None)])
     assert tuples(groups.keep_first(table, ["key"], "seq")) == [(None, 1, None)]
-    assert tuples(groups.keep_last(table, ["key"], "seq", F.count("*").alias("n"))) == [(None, 2, "b", 2)]
+    assert tuples(
+        groups.keep_last(table, ["key"], "seq", F.count("*").alias("n"))
+    ) == [(None, 2, "b", 2)]
 
 
 def test_top_per_group_limits_before_the_shuffle(spark):
@@ -134,7 +136,9 @@ def test_bloom_filter_misses_nothing_and_errs_rarely(spark):
     keys = spark.range(40_000).selectExpr("string(id) AS key", "id < 20000 AS member")
     words = bloom.words_for(20_000)
     summary = bloom.build(keys.where("member"), ["key"], words)
-    answers = Counter(tuples(bloom.probe(keys, ["key"], summary, words, "maybe"), "member", "maybe"))
+    answers = Counter(
+        tuples(bloom.probe(keys, ["key"], summary, words, "maybe"), "member", "maybe")
+    )
     assert answers[True, True] == 20_000
     assert answers[False, True] < 200
 
@@ -196,7 +200,9 @@ def test_labels_keep_their_declared_order_through_a_table(spark):
 
 
 def test_nan_becomes_null_in_floating_point_columns_only(spark):
-    rows = frame(spark, "a double, `b.c` float, d string", [(math.nan, math.nan, "NaN"), (math.inf,)])
+    rows = frame(
+        spark, "a double, `b.c` float, d string", [(math.nan, math.nan, "NaN"), (math.inf,)]
+    )
     assert tuples(nan_to_null(rows, "n")) == [(None, None, "NaN", 2), (math.inf, None, None, 0)]
 
 

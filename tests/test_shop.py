@@ -19,14 +19,19 @@ def shop(tmp_path_factory):
         customer=[(1, 'A "é"', 0, 0, ""), (2, 'A "é"'), (3, "Idle")],
         orders=[(10, 1), (20, 2), (30, None), (40, 9)],
         part=[(1, "pen", 1.005), (2, "pen", None), (3, None, math.inf)],
-        lineitem=[(10, 1, 1, 2.9), (10, 1, 1, 2.9), (10, 9, 2, 1.9), (20, 2, 1, 3e9), (20, 3, 1, math.nan)]
+        lineitem=[
+            (10, 1, 1, 2.9), (10, 1, 1, 2.9), (10, 9, 2, 1.9), (20, 2, 1, 3e9), (20, 3, 1, math.nan)
+        ]
         + [(20, None), (30, 1, 1, 6.0), (99, 1)],
     )
 
 
 def test_reports(spark, shop):
     name = 'A "é"'
-    assert tuples(queries.spend_per_customer(spark, shop)) == [(1, name, 2, Decimal("2.02")), (2, name, 2, None)]
+    assert tuples(queries.spend_per_customer(spark, shop)) == [
+        (1, name, 2, Decimal("2.02")),
+        (2, name, 2, None),
+    ]
     assert tuples(queries.sales_per_item(spark, shop), "sort_pos", "item_id", "revenue") == [
         (1, 2, None),
         (2, 3, None),
@@ -57,12 +62,21 @@ def test_customers_need_both_names(spark, store):
         (8, {"status": "Success", "data": {"first_name": "A", "last_name": "B"}}),
         (9, {"status": "Success", "data": {"first_name": " ", "last_name": "B"}}),
     ]
-    assert tuples(store.read("customer"), "c_custkey", "c_name") == [(7, "Old"), (8, "A B"), (9, "  B")]
+    assert tuples(store.read("customer"), "c_custkey", "c_name") == [
+        (7, "Old"),
+        (8, "A B"),
+        (9, "  B"),
+    ]
 
 
 def test_loading_the_library_twice_gives_the_same_report(spark, tmp_path):
     padded = "Ann" + " " * 200
-    students = [(1, padded, "", None), (2, padded, "", None), (3, "x" * 192, "", 1), (4, "Bo", None, 1)]
+    students = [
+        (1, padded, "", None),
+        (2, padded, "", None),
+        (3, "x" * 192, "", 1),
+        (4, "Bo", None, 1),
+    ]
     loans = [(1, 1), (1, 1), (2, 1), (2, 2), (3, 1), (6, 1), (None, 1)]
     tables = [
         frame(spark, "id bigint, name string, address string, grade int", students),
@@ -75,7 +89,9 @@ def test_loading_the_library_twice_gives_the_same_report(spark, tmp_path):
             issued = tuples(lending.books_issued(spark, database))
             assert issued == [(padded[:191], None, "", 1), (padded[:191], None, "", 2)]
         assert len(set(tuples(spark.table(f"{database}.student_book"), "id"))) == 3
-        assert tuples(spark.table(f"{database}.student_book_refused"), "problem", "problem_column") == [
+        assert tuples(
+            spark.table(f"{database}.student_book_refused"), "problem", "problem_column"
+        ) == [
             ("null", "student_id"),
             ("orphan", "book_id"),
             *[("orphan", "student_id")] * 2,

@@ -98,7 +98,9 @@ def test_a_late_request_joins_two_sessions(deliver, store):
         stream = deliver("storage_requests", *rows)
         monitoring.start_upload_activity(stream, store).awaitTermination()
         found = tuples(monitoring.upload_sessions(store))
-        return [(owner, (last - first).total_seconds(), count) for owner, first, last, count in found]
+        return [
+            (owner, (last - first).total_seconds(), count) for owner, first, last, count in found
+        ]
 
     apart = [request(1, "a", 10), request(2, "a", 70), request(3, "a", 100.001)]
     assert sessions(*apart) == [("A", 0, 1)] * 3
@@ -115,7 +117,12 @@ def test_the_newest_setting_wins_also_across_compaction(deliver, store, monkeypa
         [(3, "USER", 1, "null", "old")],
         [(4, "USER", 1, None, "old"), (1, "ORG", 1, None, "old")],
     ):
-        settings.start_settings_upsert(deliver("resource_settings", *rows), store).awaitTermination()
+        settings.start_settings_upsert(
+            deliver("resource_settings", *rows), store
+        ).awaitTermination()
     assert store.piece_count(table.name) == 2
-    assert tuples(table.read(store), "seq", "setting_group", "settings") == [(2, "null", "{"), (5, "null", None)]
+    assert tuples(table.read(store), "seq", "setting_group", "settings") == [
+        (2, "null", "{"),
+        (5, "null", None),
+    ]
     assert tuples(store.read(settings.SET_ASIDE), "seq") == [(6,)]
