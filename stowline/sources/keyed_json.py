@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from stowline.functions import json_text
 from stowline.functions.rules import first_failure
+from stowline.functions.text import strip
 from stowline.operators.columns import computed_once
 from stowline.sources.json_lines import read_lines
 
+_ENTRY_HEAD = r'\A\{"id": ?(-?[0-9]+), ?(?:"offset": ?([0-9]+), ?)?"body": ?'
+
 
 def write_entries(entries: DataFrame, path: str) -> None:
     """Write rows of ``id``, ``body`` (JSON text) and optionally ``offset`` to a new folder."""
@@ -35,16 +38,18 @@ def read_records(spark: SparkSession, path: str, body_type: str) -> DataFrame:
 
 
 def read_entries(spark: SparkSession, path: str) -> DataFrame:
-    """``(id, offset, body)`` with the body as JSON text.
+    """``(id, offset, body)`` with the body as text, unparsed.
 
-    A damaged line gives a null ``id``, and the whole line as its body.
+    A line that was cut off keeps its id, so its loss can be traced to an entry. One that doesn't
+    even begin like an entry gives a null ``id`` and the whole line as its body.
     """
-    envelope = F.col("envelope")
-    entry_id = envelope["id"].try_cast("bigint")
-    return computed_once(read_lines(spark, path), envelope=json_text.members("line")).select(
-        entry_id.alias("id"),
-        F.coalesce(envelope["offset"].try_cast("bigint"), F.lit(0)).alias("offset"),
-        F.when(F.isnull(entry_id), F.col("line")).otherwise(envelope["body"]).alias("body"),
+    head = F.regexp_extract("line", _ENTRY_HEAD, 0)
+    numbers = [F.regexp_extract("head", _ENTRY_HEAD, group).try_cast("bigint") for group in (1, 2)]
+    lines = read_lines(spark, path).select(strip("line").alias("line"))
+    return computed_once(lines, head=head).select(
+        numbers[0].alias("id"),
+        F.coalesce(numbers[1], F.lit(0)).alias("offset"),
+        F.expr("if(head = '', line, substr(line, len(head) + 1, len(line) - len(head) - 1)) body"),
     )
 
 

@@ -45,6 +45,18 @@ def test_reports(spark, shop):
     ]
 
 
+def test_totals_stay_exact_beyond_64_bits_of_cents(spark, tmp_path):
+    folder = write_folder(
+        tmp_path,
+        customer=[(1, "A")],
+        orders=[(1, 1)],
+        part=[(1, "dear", 9e15), (2, "refund", -1234567.89)],
+        lineitem=[(1, 1)] * 100 + [(1, 2)],
+    )
+    expected = Decimal(9 * 10**17) - Decimal("1234567.89")
+    assert tuples(queries.spend_per_customer(spark, folder), "total") == [(expected,)]
+
+
 def test_full_name_is_callable_from_sql(spark, shop):
     names = tuples(queries.customer_name_lookup(spark, shop))
     assert [name for *_, name in names] == ['A "é" ', None, None, None]

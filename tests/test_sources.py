@@ -4,8 +4,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from stowline.plans.quality import queries
-from stowline.sources import catalog, tables
-from stowline.sources.scratch import materialize, materialize_counted
+from stowline.session import run_together
+from stowline.sources import catalog, keyed_json, tables
+from stowline.sources.files import SharedPath
+from stowline.sources.scratch import materialize, materialize_counted, short_lived_scratch
 from stowline.sources.store import TableStore
 from tests.support import Interrupted, frame, interrupted_at, settings, tuples
 
@@ -53,6 +55,22 @@ def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
     assert materialize_counted(numbers(spark))[1] == 0
 
 
+def test_damaged_entry_lines_are_kept(spark, tmp_path):
+    # Made-up damage: the second line is cut off and the third isn't an entry.
+    lines = ['{"id": -1, "offset": 5, "body": ["é"]}\r', '{"id":2,"body":{"a":1}', "junk"]
+    (tmp_path / "part.txt").write_bytes("\n".join(lines).encode())
+    entries = tuples(keyed_json.read_entries(spark, str(tmp_path)))
+    assert entries == [(None, 0, "junk"), (-1, 5, '["é"]'), (2, 0, '{"a":1')]
+
+
+def test_short_lived_scratch_goes_with_its_block(spark):
+    kept = materialize(numbers(spark, 1))
+    with short_lived_scratch(spark):
+        (files,) = run_together(spark, [lambda: materialize(kept).inputFiles()])
+    assert not any(SharedPath(spark, file).exists() for file in files)
+    assert tuples(kept) == [(1,)]
+
+
 def test_a_view_is_gone_afterwards_and_its_table_is_not(spark):
     rows = numbers(spark, 1, 2)
     with catalog.temporary_view("evens", rows.where("n % 2 = 0")):
