@@ -10,9 +10,10 @@ from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from stowline.functions.binding import bind, bind_sql
-from stowline.functions.json_text import MEMBERS_LAMBDA
+from stowline.functions.json_text import MEMBERS_LAMBDA, elements
 from stowline.functions.times import FROM_EPOCH_MILLIS
 
 Shape = Mapping[str, "str | Shape"]
@@ -86,6 +87,11 @@ def record(text: Column | str, shape: Shape) -> Column:
     return bind(text, f"text -> coalesce({_parse_at_once(shape)}, {_pick_members('text', shape)})")
 
 
+def record_list(text: Column | str, shape: Shape) -> Column:
+    """A :func:`record` for each element; null unless ``text`` is exactly one JSON array."""
+    return F.transform(elements(text), lambda element: record(element, shape))
+
+
 def texts(text: Column | str, keys: Iterable[str]) -> Column:
     """A :func:`record` in which every member is read as text."""
     return record(text, dict.fromkeys(keys, "text"))

@@ -41,11 +41,15 @@ def to_table(spark: SparkSession, labels: Labels) -> DataFrame:
     return inline_table(spark, rows, "domain string, label string, ordinal int")
 
 
-def from_table(table: DataFrame) -> Labels:
-    """The labels of a stored label table, in declared order."""
+def ranges(table: DataFrame) -> DataFrame:
+    """Each ``domain`` of a label table with its ``labels`` in declared order."""
     in_order = F.sort_array(F.collect_list(F.struct("ordinal", "label")))["label"]
-    ranges = table.groupBy("domain").agg(in_order).collect()
-    return {domain: tuple(declared) for domain, declared in ranges}
+    return table.groupBy("domain").agg(in_order.alias("labels"))
+
+
+def from_table(table: DataFrame) -> Labels:
+    """A stored label table as job parameters."""
+    return {domain: tuple(declared) for domain, declared in ranges(table).collect()}
 
 
 def undeclared(value: Column, declared: Sequence[str]) -> Column:

@@ -28,7 +28,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions import json_records, json_text
+from stowline.functions import json_records
 from stowline.functions.arrays import length_or_zero, repeated_values
 from stowline.functions.rules import first_failure
 from stowline.operators import numbering
@@ -126,7 +126,7 @@ def names_at_fault() -> Column:
 
 def _lines(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The lines of each request, with the given ``keys`` of each child and rules V1 to V6."""
-    children = F.transform(json_text.elements("child_array"), lambda c: json_records.texts(c, keys))
+    children = json_records.record_list("child_array", dict.fromkeys(keys, "text"))
     facts = {
         "parent_count": length_or_zero("parent_ids"),
         "child_count": length_or_zero("children"),

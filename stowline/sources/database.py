@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
@@ -20,7 +20,7 @@ _READ_OPTIONS = {
     # Databases compare text by their own collation, often ignoring case or trailing spaces.
     "pushDownPredicate": "false",
 }
-_STAGING_ATTEMPTS = 3
+_FILL_ATTEMPTS = 3
 
 
 class Database:
@@ -60,28 +60,29 @@ class Database:
         """Create tables that don't exist yet, and fill them."""
         for table, rows in tables.items():
             self._write(rows.limit(0), table, "errorifexists")
-        self.append(tables)
+        run_together(self.spark, [partial(self._fill, *load) for load in tables.items()])
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
         """Add rows to several tables, in the given order, exactly once and all or nothing.
 
-        Spark commits each task's rows separately and repeats a task whose executor is lost, which
-        could double rows. So executors fill staging tables, which are counted, and one transaction
-        then moves everything across. A row that the database refuses raises an error.
+        Executors fill staging tables in parallel, and one transaction then moves everything
+        across. A row that the database refuses raises an error.
         """
-        made: list[str] = []
+        stages = {table: f"stage_{uuid.uuid4().hex}" for table in tables}
+        columns = {table: _column_list(rows) for table, rows in tables.items()}
+        self._execute(
+            f"CREATE TABLE {stages[table]} AS SELECT {columns[table]} FROM {table} WITH NO DATA"
+            for table in tables
+        )
         try:
-            stages = self._stage(tables, made)
-            with self.transaction() as statement:
-                for table, rows in tables.items():
-                    columns = _column_list(rows)
-                    statement.executeUpdate(
-                        f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {stages[table]}"
-                    )
+            loads = [partial(self._fill, stages[table], rows) for table, rows in tables.items()]
+            run_together(self.spark, loads)
+            self._execute(
+                f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {stages[table]}"
+                for table, listed in columns.items()
+            )
         finally:
-            with self.transaction() as statement:
-                for stage in made:
-                    statement.executeUpdate(f"DROP TABLE {stage}")
+            self._execute(f"DROP TABLE {stage}" for stage in stages.values())
 
     def count(self, table: str) -> int:
         """The number of rows in a table, counted by the database."""
@@ -106,30 +107,24 @@ class Database:
             connection.rollback()
             connection.close()
 
-    def _stage(self, tables: Mapping[str, DataFrame], made: list[str]) -> dict[str, str]:
-        """Fill one new staging table per target, again if it gets the wrong number of rows."""
-        counted = run_together(
-            self.spark, [partial(materialize_counted, t) for t in tables.values()]
-        )
-        waiting = dict(zip(tables, counted))
-        stages = {}
-        for _ in range(_STAGING_ATTEMPTS):
-            for table, (rows, _) in waiting.items():
-                stages[table] = f"stage_{uuid.uuid4().hex}"
-                with self.transaction() as statement:
-                    statement.executeUpdate(
-                        f"CREATE TABLE {stages[table]} AS "
-                        f"SELECT {_column_list(rows)} FROM {table} WITH NO DATA"
-                    )
-                made.append(stages[table])
-            loads = [
-                partial(self._write, rows, stages[t], "append") for t, (rows, _) in waiting.items()
-            ]
-            run_together(self.spark, loads)
-            waiting = {t: load for t, load in waiting.items() if self.count(stages[t]) != load[1]}
-            if not waiting:
-                return stages
-        raise RuntimeError(f"Could not stage exactly the rows for {sorted(waiting)}")
+    def _execute(self, commands: Iterable[str]) -> None:
+        with self.transaction() as statement:
+            for command in commands:
+                statement.executeUpdate(command)
+
+    def _fill(self, new_table: str, rows: DataFrame) -> None:
+        """Put exactly ``rows`` into a table that was just created.
+
+        Spark commits each task's rows separately and repeats a task whose executor is lost, which
+        can double rows. So the table is counted, and filled afresh if that has happened.
+        """
+        stored, expected = materialize_counted(rows)
+        for _ in range(_FILL_ATTEMPTS):
+            self._write(stored, new_table, "append")
+            if self.count(new_table) == expected:
+                return
+            self._execute([f"DELETE FROM {new_table}"])
+        raise RuntimeError(f"Could not write exactly {expected} rows to {new_table}")
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         rows.write.format("jdbc").options(**self._options, dbtable=table).mode(mode).save()

@@ -38,9 +38,9 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, and return them as a stored table."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` now, once, and return them as a stored table of their or another session."""
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

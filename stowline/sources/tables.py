@@ -70,6 +70,8 @@ SCHEMAS = {**STORAGE_SCHEMAS, **ACCOUNT_SCHEMAS, **BACKUP_SCHEMAS, **SHOP_SCHEMA
 
 # Parquet's usual row group size. One task reads a whole row group.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
+# The least share of a file that is worth a task of its own.
+_SPREAD_BYTES = 96 * 1024
 
 
 def table_path(folder: str, name: str) -> str:
@@ -81,14 +83,14 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     """Read one table of a data folder.
 
     Pass ``spread`` when costly per-row work follows: a table so small that a single task would
-    read it is then dealt out over all cores. Larger tables are never shuffled for this.
+    read it is then dealt out over the cores. Larger tables are never shuffled for this.
     """
     path = table_path(folder, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
     size = SharedPath(spark, path).file_size() if spread else None
-    if size is not None and size < _ROW_GROUP_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+    if size is None or not 2 * _SPREAD_BYTES <= size < _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(min(spark.sparkContext.defaultParallelism, size // _SPREAD_BYTES))
 
 
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:

@@ -1,7 +1,7 @@
 """Watching the stream of storage requests.
 
 A request counts once and in its own time, however late it or its repeats arrive. There is
-therefore no watermark, and the stream remembers every request id; use the RocksDB state store.
+therefore no watermark, and the stream remembers every request; use the RocksDB state store.
 """
 
 from __future__ import annotations
@@ -14,16 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stowline.functions.times import start_of_hour, to_epoch_millis
-from stowline.operators.groups import keep_last
 from stowline.operators.labels import Labels
-from stowline.plans.storage import ingest, payloads
-from stowline.plans.storage.names import (
-    NAME,
-    holder_counts,
-    live_names,
-    narrow_to_batch,
-    with_requested_name,
-)
+from stowline.plans.storage import ingest, names, payloads
 from stowline.sources.scratch import materialize
 from stowline.sources.store import TableStore
 from stowline.streaming import runner
@@ -32,21 +24,20 @@ from stowline.streaming.upserts import MergedTable
 SESSION_GAP = timedelta(minutes=30)
 
 
-def _add_up_hours(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("hour_start", "outcome").agg(
-        F.sum("requests").alias("requests"),
-        F.min("first_request_id").alias("first_request_id"),
-        F.max("last_request_id").alias("last_request_id"),
+def _add_up(spans: DataFrame, keys: list[str], first: str, last: str) -> DataFrame:
+    return spans.groupBy(*keys).agg(
+        F.sum("requests").alias("requests"), F.min(first).alias(first), F.max(last).alias(last)
     )
 
 
-def _newest_slots(slots: DataFrame) -> DataFrame:
-    # A slot's count only ever grows, so the row with the highest count is the newest.
-    return keep_last(slots, ["organization_id", "slot"], "requests")
-
-
-HOURLY_OUTCOMES = MergedTable("hourly_outcomes", _add_up_hours)
-ACTIVITY = MergedTable("upload_activity", _newest_slots)
+HOURLY_OUTCOMES = MergedTable(
+    "hourly_outcomes",
+    lambda rows: _add_up(rows, ["hour_start", "outcome"], "first_request_id", "last_request_id"),
+)
+ACTIVITY = MergedTable(
+    "upload_activity",
+    lambda rows: _add_up(rows, ["organization_id", "slot"], "first_at", "last_at"),
+)
 
 
 def start_hourly_validation(
@@ -62,16 +53,15 @@ def start_hourly_validation(
     Names are looked up per micro-batch rather than in a stream-static join, which could neither
     split a hot name nor spare the inventory a shuffle on every trigger.
     """
-    first_deliveries = (
+    checked = (
         payloads.check(payloads.decode(requests.where("submitted_at IS NOT NULL"), labels))
         .withColumn("hour_start", start_of_hour(F.col("submitted_at")))
-        .select("request_id", "hour_start", *NAME, "own_rule", "exempt")
-        .dropDuplicates(["request_id"])
+        .select("request_id", "hour_start", *names.NAME, "own_rule", "exempt")
     )
 
-    def count(checked: DataFrame) -> DataFrame:
-        holders = holder_counts(narrow_to_batch(live_names(inventory), checked, checked.count()))
-        return ingest.judge_alone(checked, holders).selectExpr(
+    def judge(batch: DataFrame) -> DataFrame:
+        held = names.narrow_to_batch(names.live_names(inventory), batch, batch.count())
+        return ingest.judge_alone(batch, names.holder_counts(held)).selectExpr(
             "hour_start",
             "coalesce(rule, status) AS outcome",
             "1L AS requests",
@@ -79,7 +69,7 @@ def start_hourly_validation(
             "request_id AS last_request_id",
         )
 
-    return _maintain(HOURLY_OUTCOMES, first_deliveries, store, every, count)
+    return _count_once(checked, judge, HOURLY_OUTCOMES, store, every)
 
 
 def start_upload_activity(
@@ -91,50 +81,46 @@ def start_upload_activity(
     always in one session, so a slot needs only its first time, last time and count, however busy
     the organization is.
     """
+    named = names.with_requested_name(requests)
+    sent = named.select("request_id", "organization_id", "submitted_at").dropna()
     slot_millis = SESSION_GAP // timedelta(milliseconds=1)
-    slot = F.floor(to_epoch_millis(F.col("submitted_at")) / slot_millis)
-    slots = (
-        with_requested_name(requests)
-        .select("request_id", "organization_id", "submitted_at")
-        .dropna()
-        .dropDuplicates(["request_id"])
-        .groupBy("organization_id", slot.alias("slot"))
-        .agg(
-            F.min("submitted_at").alias("first_at"),
-            F.max("submitted_at").alias("last_at"),
-            F.count("*").alias("requests"),
+
+    def place(batch: DataFrame) -> DataFrame:
+        slot = F.floor(to_epoch_millis(F.col("submitted_at")) / slot_millis)
+        return batch.withColumn("slot", slot).selectExpr(
+            "organization_id",
+            "slot",
+            "1L AS requests",
+            "submitted_at AS first_at",
+            "submitted_at AS last_at",
         )
-    )
-    return _maintain(ACTIVITY, slots, store, every)
+
+    return _count_once(sent, place, ACTIVITY, store, every)
 
 
 def upload_sessions(store: TableStore) -> DataFrame:
     """Each organization's sessions so far: runs of requests at most :data:`SESSION_GAP` apart."""
     in_time = Window.partitionBy("organization_id").orderBy("slot")
     after_pause = F.col("first_at") - F.lag("last_at").over(in_time) > F.lit(SESSION_GAP)
-    return (
+    slots = (
         ACTIVITY.read(store)
         .withColumn("after_pause", after_pause)
         .withColumn("session", F.count_if("after_pause").over(in_time))
-        .groupBy("organization_id", "session")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("requests").alias("requests"),
-        )
-        .drop("session")
     )
+    sessions = _add_up(slots, ["organization_id", "session"], "first_at", "last_at")
+    return sessions.select("organization_id", "first_at", "last_at", "requests")
 
 
-def _maintain(
+def _count_once(
+    stream: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
     table: MergedTable,
-    updates: DataFrame,
     store: TableStore,
     every: str | None,
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     def commit(rows: DataFrame, batch: str) -> None:
         # Storing the rows advances the stream's state once, also for a batch that the store skips.
-        table.upsert(prepare(materialize(rows)), store, batch)
+        # They are read back outside the stream's own session, which has no adaptive execution.
+        table.upsert(prepare(materialize(rows, store.spark)), store, batch)
 
-    return runner.start(updates, store, table.name, commit, every)
+    return runner.start(runner.first_deliveries(stream), store, table.name, commit, every)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stowline.sources.scratch import short_lived_scratch
@@ -22,6 +23,21 @@ def read_stream(
     return reader.parquet(landing, recursiveFileLookup=True)
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch that first brings it.
+
+    ``dropDuplicates`` would send every copy of a row to the same task. An aggregation folds the
+    copies before the shuffle; a row is new if all its sightings bear the same batch time.
+    """
+    return (
+        stream.withColumn("_seen", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_seen") == F.max("_seen")).alias("_new"))
+        .where("_new")
+        .drop("_new")
+    )
+
+
 def start(
     stream: DataFrame,
     store: TableStore,
