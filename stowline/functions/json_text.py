@@ -18,16 +18,21 @@ from stowline.functions.binding import bind, bind_sql
 # Values nested deeper than this are still read, but come back in Spark's own spelling.
 _VERBATIM_DEPTH = 16
 
-_STRING = r'"(?:[^"\\\x00-\x1f]+|\\["\\/bfnrtu])*+"'
+# Java matches a plain list of characters several times faster than a class with ranges in it.
+_CONTROLS = "".join(rf"\x{code:02x}" for code in range(32))
+_BRACKETS_AND_QUOTES = r'\[\]{}"\x27'
+
+_STRING = rf'"(?:[^"\\{_CONTROLS}]+|\\["\\/bfnrtu])*+"'
+_SCALAR = rf"[^{_BRACKETS_AND_QUOTES}, \t\r\n]++"
 _END = r"[ \t\r\n]*\z"
 
 
 def _container(depth: int) -> str:
     inner = f"|{_container(depth - 1)}" if depth > 1 else ""
-    return rf"[\[{{](?:{_STRING}|[\w\s,:.+-]+{inner})*+[\]}}]"
+    return rf"[\[{{](?:{_STRING}|[^{_BRACKETS_AND_QUOTES}]+{inner})*+[\]}}]"
 
 
-_VALUE = rf"({_STRING}|[\w.+-]++|{_container(_VERBATIM_DEPTH)})"
+_VALUE = f"({_STRING}|{_SCALAR}|{_container(_VERBATIM_DEPTH)})"
 _MEMBER = rf"\G\s*[{{,]\s*{_STRING}\s*:\s*{_VALUE}\s*(?=,|\}}{_END})"
 _ELEMENT = rf"\G\s*[\[,]\s*{_VALUE}\s*(?=,|\]{_END})"
 

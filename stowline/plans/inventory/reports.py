@@ -12,6 +12,7 @@ from stowline.operators.columns import computed_once, stack
 from stowline.operators.groups import top_per_group
 from stowline.plans.storage.names import NAME, is_live
 from stowline.plans.storage.payloads import DEFAULT_UNITS
+from stowline.sources.tables import inline_table
 
 MEASURES = tuple(DEFAULT_UNITS)
 
@@ -40,17 +41,20 @@ def capacity_totals(inventory: DataFrame) -> DataFrame:
         "comparable_used": "sum(used) FILTER (WHERE capacity IS NOT NULL)",
         "overfull": "count_if(used > capacity)",
     }
-    sums = [F.sum(name).alias(name) for name in measures]
-    by_type = live_sizes(inventory).groupBy(*group).agg(
-        *(F.expr(total).alias(name) for name, total in measures.items())
+    totals = (F.expr(total).alias(name) for name, total in measures.items())
+    by_type = live_sizes(inventory).groupBy(*group).agg(*totals)
+    at_each_level = by_type.selectExpr(
+        """stack(3, 'type', organization_id, storage_type,
+                    'organization', organization_id, NULL,
+                    'all', NULL, NULL) AS (level, organization_id, storage_type)""",
+        *measures,
     )
-    levels = {
-        "type": by_type,
-        "organization": by_type.groupBy("organization_id").agg(*sums),
-        "all": by_type.agg(*sums),
-    }
+    # Unlike rollup(), this gives a grand total even when nothing is live.
+    grand_total = inline_table(inventory.sparkSession, [["all"]], "level string")
     return (
-        stack(totals.withColumn("level", F.lit(level)) for level, totals in levels.items())
+        stack([at_each_level, grand_total])
+        .groupBy("level", *group)
+        .agg(*(F.sum(name).alias(name) for name in measures))
         .selectExpr(
             "level",
             *group,

@@ -20,13 +20,14 @@ from stowline.operators.joins import lookup
 from stowline.plans.inventory.upkeep import resolve_duplicates
 from stowline.plans.learning import evidence
 from stowline.plans.storage.names import NAME
-from stowline.sources.scratch import materialize
+from stowline.sources.scratch import materialize, materialize_measured
 
 THRESHOLD = 0.5
 
 _COMPARED = ["capacity", "dns_name", "lun", "pool", "storage_type", "file_system", "used_for"]
+_FACTS = [*NAME, "words", "spelling", "device", "is_duplicate_of", *_COMPARED]
 _SIMILARITIES = {
-    "rarity": "1 / (block_size - 1)",
+    "rarity": "1 / ceil(log2(block_size))",
     "shared_words": "size(array_intersect(this.words, that.words))",
     "word_overlap": "shared_words / size(array_union(this.words, that.words))",
     "word_containment": "shared_words / least(size(this.words), size(that.words))",
@@ -39,7 +40,7 @@ def candidate_pairs(inventory: DataFrame) -> DataFrame:
     """Each storage with its possible originals, how alike they are, and whether marks link them."""
     words = F.regexp_extract_all(F.lower("identifier"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     originals = resolve_duplicates(inventory).select("entity_id", "canonical_id")
-    storages = (
+    storages = materialize(
         inventory.dropna(subset=NAME)
         .join(originals, "entity_id", "left")
         .withColumns(
@@ -51,6 +52,7 @@ def candidate_pairs(inventory: DataFrame) -> DataFrame:
             }
         )
         .where("spelling <> ''")
+        .select("entity_id", *_FACTS)
     )
     memberships = storages.selectExpr(
         "entity_id", "organization_id", "explode(array_union(words, array(spelling))) AS word"
@@ -66,9 +68,7 @@ def candidate_pairs(inventory: DataFrame) -> DataFrame:
         .groupBy("entity_id", "original_id")
         .agg(F.min("block_size").alias("block_size"))
     )
-    facts = storages.select(
-        "entity_id", F.struct(*NAME, "words", "spelling", "device", "is_duplicate_of", *_COMPARED)
-    )
+    facts = storages.select("entity_id", F.struct(*_FACTS))
     described = lookup(
         pairs.join(facts.toDF("entity_id", "this"), "entity_id"),
         facts.toDF("original_id", "that"),
@@ -91,13 +91,18 @@ def candidate_pairs(inventory: DataFrame) -> DataFrame:
 
 
 def train(pairs: DataFrame, folder: str) -> None:
-    """Fit a logistic regression that tells linked :func:`candidate_pairs` from the others."""
-    training = pairs.where("NOT held_out")
-    if training.where("linked").isEmpty():
-        return
-    labelled = _features(training).withColumn("label", F.col("linked").cast("double"))
-    learner = LogisticRegression(family="binomial", regParam=1e-4, maxIter=30, tol=1e-4)
-    learner.fit(labelled).save(evidence.model_path(folder))
+    """Fit a logistic regression that tells linked :func:`candidate_pairs` from the others.
+
+    Pairs that are alike in the same ways become one weighted row, so the passes of the fit don't
+    grow with the inventory.
+    """
+    patterns, linked = materialize_measured(
+        pairs.where("NOT held_out").groupBy("linked", *_SIMILARITIES).count(), F.count_if("linked")
+    )
+    if linked:
+        labelled = _features(patterns).withColumn("label", F.col("linked").cast("double"))
+        learner = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30, tol=1e-4)
+        learner.fit(labelled).save(evidence.model_path(folder))
 
 
 def predict(pairs: DataFrame, folder: str) -> DataFrame:

@@ -51,11 +51,8 @@ class Shop:
 
 def purchase_details(shop: Shop, how: str = "inner") -> DataFrame:
     """Each purchase with its customer and item. ``how='left'`` keeps incomplete purchases too."""
-    return (
-        shop.purchases.join(shop.orders, "order_id", how)
-        .join(shop.customers, "customer_id", how)
-        .join(shop.items, "item_id", how)
-    )
+    buyers = shop.orders.join(shop.customers, "customer_id", how)
+    return shop.purchases.join(shop.items, "item_id", how).join(buyers, "order_id", how)
 
 
 def spend_per_customer(shop: Shop) -> DataFrame:

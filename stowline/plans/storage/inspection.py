@@ -16,21 +16,19 @@ INHERITED = ("storage_type", "media_type", "capacity_type", "raid_level", "file_
 
 
 def submitted_records(requests: DataFrame, merge_splits: DataFrame) -> DataFrame:
-    """``(source, request_id, payload)`` for every storage record, sent alone or as a child."""
-    alone = requests.dropDuplicates(["request_id"]).selectExpr(
-        "'request' AS source", "request_id", "payload"
-    )
-    children = merge_splits.dropDuplicates(["request_id"]).select(
+    """``(source, request_id, pos, payload)`` for each delivered record, alone or as a child."""
+    alone = requests.selectExpr("'request' AS source", "request_id", "0 AS pos", "payload")
+    children = merge_splits.select(
         F.lit("child").alias("source"),
         "request_id",
-        F.explode(json_text.elements("child_array")).alias("payload"),
+        F.posexplode(json_text.elements("child_array")).alias("pos", "payload"),
     )
     return alone.unionByName(children)
 
 
 def name_register(inventory: DataFrame, records: DataFrame) -> DataFrame:
     """Each name that is live or asked for, with where it occurs and how often."""
-    asked = with_requested_name(records).select(*NAME, "source").dropna()
+    asked = with_requested_name(records).drop("payload").dropna().distinct().select(*NAME, "source")
     return (
         live_names(inventory)
         .withColumn("source", F.lit("inventory"))
@@ -42,11 +40,11 @@ def name_register(inventory: DataFrame, records: DataFrame) -> DataFrame:
 
 def field_profile(records: DataFrame) -> DataFrame:
     """Which keys and JSON types senders use. Ingestion ignores the keys that aren't ``known``."""
+    types = F.transform_values(json_text.members("payload"), lambda _, value: json_text.kind(value))
     return (
-        records.select(
-            "source", "request_id", F.explode(json_text.members("payload")).alias("field", "value")
-        )
-        .groupBy("source", "field", json_text.kind(F.col("value")).alias("json_type"))
+        records.distinct()
+        .select("source", "request_id", F.explode(types).alias("field", "json_type"))
+        .groupBy("source", "field", "json_type")
         .agg(F.count("*").alias("records"), F.min("request_id").alias("first_request_id"))
         .withColumn("known", F.col("field").isin(*payloads.PAYLOAD_KEYS))
     )
@@ -71,15 +69,11 @@ def inherited_configuration(merge_splits: DataFrame, inventory: DataFrame) -> Da
     The donor is a split's first parent, or the parent that a merge's child names as its
     ``inheriting_parent``.
     """
-    elements = (
-        merge_splits.where("storage_action IN ('merge', 'split')")
-        .dropDuplicates(["request_id"])
-        .select(
-            "request_id",
-            "storage_action",
-            "parent_ids",
-            F.posexplode(json_text.elements("child_array")).alias("child_pos", "element"),
-        )
+    elements = merge_splits.where("storage_action IN ('merge', 'split')").select(
+        "request_id",
+        "storage_action",
+        "parent_ids",
+        F.posexplode(json_text.elements("child_array")).alias("child_pos", "element"),
     )
     named = json_text.members("element")["inheriting_parent"].try_cast("bigint")
     donor = F.expr("""
@@ -93,6 +87,7 @@ def inherited_configuration(merge_splits: DataFrame, inventory: DataFrame) -> Da
         )
         .where("child IS NOT NULL")
         .select("request_id", "child_pos", "child", donor.alias("entity_id"))
+        .distinct()
     )
     donors = inventory.selectExpr("entity_id", "entity_id AS donor_id", *INHERITED)
     taken = (f"int(child.{field} IS NULL AND {field} IS NOT NULL)" for field in INHERITED)
@@ -107,18 +102,23 @@ def inherited_configuration(merge_splits: DataFrame, inventory: DataFrame) -> Da
 
 def parents_beside_children(merge_splits: DataFrame) -> DataFrame:
     """Each request's two lists unnested in step, the shorter padded with nulls."""
-    pairs = (
-        merge_splits.dropDuplicates(["request_id"])
-        .select(
+    children = json_records.record_list("child_array", {"identifier": "string"})
+    lists = computed_once(
+        merge_splits,
+        parents=F.coalesce("parent_ids", F.array()),
+        children=F.coalesce(children, F.array()),
+    )
+    return (
+        lists.selectExpr("request_id", "parents", "children.identifier AS names")
+        .distinct()
+        .selectExpr("request_id", "size(names) AS size", "posexplode(arrays_zip(parents, names))")
+        .selectExpr(
             "request_id",
-            F.coalesce("parent_ids", F.array()).alias("parent_id"),
-            F.coalesce(json_text.elements("child_array"), F.array()).alias("payload"),
+            "pos",
+            "col.parents AS parent_id",
+            "pos < size AS has_child",
+            "col.names AS identifier",
         )
-        .select("request_id", F.posexplode(F.arrays_zip("parent_id", "payload")))
-        .select("request_id", "pos", "col.*")
-    )
-    return with_requested_name(pairs).selectExpr(
-        "request_id", "pos", "parent_id", "payload IS NOT NULL AS has_child", "identifier"
     )
 
 

@@ -66,8 +66,7 @@ class Decision(NamedTuple):
 
 def validate(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     """Dry run: judge each request alone by V1 to V7."""
-    distinct = requests.dropDuplicates(["request_id"])
-    lines = _lines(distinct, NAME).select("*", "child.*").withColumn("exempt", payloads.is_exempt())
+    lines = _lines(requests, NAME).select("*", "child.*").withColumn("exempt", payloads.is_exempt())
     holders = holder_counts(live_names(inventory)).withColumnsRenamed(
         {"organization_id": "lead_organization_id", "holders": "lead_holders"}
     )
@@ -214,13 +213,16 @@ def _judge_in_turn(records: DataFrame, uses: DataFrame) -> DataFrame:
 
 
 def _verdicts(lines: DataFrame, child_failed: Column, *extras: Column) -> DataFrame:
-    """Fold each request's lines into its ``rule``, its ``repeated`` names and its ``clashes``."""
+    """Fold each request's lines into its ``rule``, its ``repeated`` names and its ``clashes``.
+
+    Copies of a line change nothing.
+    """
     clash = F.expr(
         "if(lead_holders > 0 AND NOT exempt, struct(identifier, lead_holders AS holders), NULL)"
     )
     folded = lines.groupBy(*_REQUEST).agg(
         F.max("repeated").alias("repeated"),
-        F.sort_array(F.collect_list(clash)).alias("clashes"),
+        F.sort_array(F.collect_set(clash)).alias("clashes"),
         F.bool_or(child_failed).alias("child_failed"),
         *extras,
     )

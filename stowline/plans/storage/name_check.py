@@ -15,7 +15,8 @@ def register_name_holders(inventory: DataFrame) -> None:
     """Define the SQL table function ``name_holders(organization, name[, exempt_name])``.
 
     It always returns one row, ``(holders, lowest_entity_id)``, about the live storages with that
-    name. Called with ``LATERAL``, it is planned as one join, not as a query per row.
+    name. Called with ``LATERAL``, it is planned as a join to the totals per name, not as a query
+    per row. That holds as long as its arguments appear in equality conditions only.
     """
     inventory.where(is_live()).createOrReplaceTempView("live_storages")
     inventory.sparkSession.sql("""
@@ -23,11 +24,10 @@ def register_name_holders(inventory: DataFrame) -> None:
             organization STRING, name STRING, exempt_name STRING DEFAULT '')
         RETURNS TABLE (holders BIGINT, lowest_entity_id BIGINT)
         RETURN
-            SELECT if(name = coalesce(exempt_name, ''), 0, found),
-                   if(name = coalesce(exempt_name, ''), NULL, lowest)
-            FROM (SELECT count(*) AS found, min(entity_id) AS lowest
-                  FROM live_storages
-                  WHERE organization_id = organization AND identifier = name)
+            SELECT count(*), min(entity_id)
+            FROM live_storages
+            WHERE organization_id = organization
+              AND identifier = if(name = coalesce(exempt_name, ''), NULL, name)
     """)
 
 

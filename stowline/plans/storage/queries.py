@@ -250,16 +250,17 @@ def name_check_table_function(spark: SparkSession, sf_dir: str) -> DataFrame:
     calls = materialize(
         named.select("request_id", F.struct(*NAME, "excluded_name").alias("call")).distinct()
     )
-    answers = spark.sql(
-        """
-        SELECT call, given.*, defaulted.holders AS default_holders
-        FROM (SELECT call, call.* FROM (SELECT DISTINCT call FROM {calls})),
-             LATERAL name_holders(organization_id, identifier, excluded_name) AS given,
-             LATERAL name_holders(organization_id, identifier) AS defaulted
-        """,
-        calls=calls,
-    )
-    return lookup(calls, answers, "call").drop("call")
+
+    def answers(*arguments: str) -> DataFrame:
+        listed = ", ".join(f"call.{argument}" for argument in arguments)
+        return spark.sql(
+            f"SELECT * FROM (SELECT DISTINCT call FROM {{calls}}), LATERAL name_holders({listed})",
+            calls=calls,
+        )
+
+    defaulted = answers(*NAME).selectExpr("call", "holders AS default_holders")
+    both = answers(*NAME, "excluded_name").join(defaulted, "call")
+    return lookup(calls, both, "call").drop("call")
 
 
 def approx_live_name_screen(spark: SparkSession, sf_dir: str) -> DataFrame:

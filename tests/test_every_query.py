@@ -4,14 +4,16 @@ import pytest
 
 from stowline.cli import named_queries
 from stowline.plans.accounts.queries import user_search
+from stowline.plans.inventory.queries import org_capacity_report
 from stowline.plans.shop.queries import spend_per_customer
-from stowline.plans.storage.queries import storage_validate
+from stowline.plans.storage.queries import name_check_table_function, storage_validate
 from tests.support import physical_plan, settings, write_folder
 
 # The number of rows that a query returns even when there is no data.
 ROWS_WITHOUT_DATA = {
     "top_customer_json": 1,
     "org_capacity_report": 1,
+    "org_capacity_after_ingest": 1,
     "enum_range_usage": 4,
     "clone_database": 89,
 }
@@ -36,6 +38,18 @@ def test_a_payload_is_parsed_once(spark, data_dir):
     assert physical_plan(storage_validate(spark, data_dir)).count("jsonObjectKeys") == 1
 
 
+def test_subtotals_reuse_the_finest_totals(spark, data_dir):
+    report = org_capacity_report(spark, data_dir)
+    report.collect()
+    assert physical_plan(report).split("Initial Plan")[0].count("FileScan") == 1
+
+
+def test_a_table_function_never_joins_on_half_a_name(spark, data_dir):
+    plan = physical_plan(name_check_table_function(spark, data_dir))
+    joins = [line for line in plan.splitlines() if "Join" in line and "identifier" in line]
+    assert len(joins) == 2 and all("organization_id" in line for line in joins)
+
+
 def test_scans_read_only_what_they_need(spark, data_dir):
     assert "struct<l_orderkey:bigint,l_partkey:bigint>" in physical_plan(
         spend_per_customer(spark, data_dir)
