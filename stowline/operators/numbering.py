@@ -64,27 +64,28 @@ def store_in_stretches(rows: DataFrame, order: str) -> DataFrame:
     return materialize(rows.repartitionByRange(order).withColumn("stretch", F.spark_partition_id()))
 
 
-def count_earlier(
-    rows: DataFrame, keys: Sequence[str], order: str, counted: Column, name: str
+def sum_earlier(
+    rows: DataFrame, keys: Sequence[str], order: str, value: Column, name: str
 ) -> DataFrame:
-    """Add the number of ``counted`` rows that have the same keys and a lower ``order``.
+    """Add the total of ``value`` over the earlier rows that have the same keys.
 
-    ``rows`` come from :func:`store_in_stretches`. One window counts within each stretch and a
-    second adds up the stretches' totals, so a hot key is never sorted in one task.
+    Rows are ordered by ``stretch``, as :func:`store_in_stretches` gives, and then by ``order``.
+    One window adds up within each stretch and a second over the stretches' totals, so a hot key
+    is never sorted in one task.
     """
-    marked = rows.withColumn("_counted", counted)
     group = [*keys, "stretch"]
     before = (Window.unboundedPreceding, -1)
     earlier_stretches = Window.partitionBy(*keys).orderBy("stretch").rowsBetween(*before)
     earlier_rows = Window.partitionBy(*group).orderBy(order).rangeBetween(*before)
     carried = (
-        marked.groupBy(*group)
-        .agg(F.count_if("_counted").alias("_total"))
+        rows.groupBy(*group)
+        .agg(F.sum(value).alias("_total"))
         .select(*group, F.sum("_total").over(earlier_stretches).alias("_carried"))
-        .where("_carried > 0")
+        .where("_carried <> 0")
     )
-    total = F.coalesce("_carried", F.lit(0)) + F.count_if("_counted").over(earlier_rows)
-    return marked.join(carried, group, "left").select(*rows.columns, total.alias(name))
+    zero = F.lit(0)
+    total = F.coalesce("_carried", zero) + F.coalesce(F.sum(value).over(earlier_rows), zero)
+    return rows.join(carried, group, "left").select(*rows.columns, total.alias(name))
 
 
 def _number_leading(rows: DataFrame, chosen: Column, name: str, after: int) -> Numbered:

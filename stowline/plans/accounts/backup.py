@@ -155,7 +155,7 @@ def read_backup(spark: SparkSession, folder: str) -> DataFrame:
             for name in json.loads(mark.read_text())["datasets"]
         )
     elif SharedPath(spark, f"{folder}/{SINGLE_OBJECT_FILES['users']}").exists():
-        entries = _read_single_objects(spark, folder, SINGLE_OBJECT_FILES)
+        entries = materialize(_read_single_objects(spark, folder, SINGLE_OBJECT_FILES))
         entries = entries.withColumn("offset", F.lit(0))
     else:
         raise FileNotFoundError(f"{folder} holds no complete backup")

@@ -194,9 +194,9 @@ def _judge_in_turn(records: DataFrame, uses: DataFrame) -> DataFrame:
     outbid = refused_in_turn(uses.join(hopeless, "request_id", "left_anti"), "request_id", NAME)
     failed = hopeless.union(outbid).withColumn("accepted", F.lit(False))
     settled = uses.join(failed, "request_id", "left")
-    granted = F.expr("claims AND accepted IS NOT false")
+    granted = F.expr("int(claims AND accepted IS NOT false)")
     holders = (
-        numbering.count_earlier(settled, NAME, "request_id", granted, "earlier")
+        numbering.sum_earlier(settled, NAME, "request_id", granted, "earlier")
         .where("holders + earlier > 0")
         .groupBy(*CHILD)
         .agg(*(F.expr(count).alias(name) for name, count in _HOLDERS.items()))

@@ -17,6 +17,7 @@ from stowline.functions.rules import first_failure
 from stowline.functions.text import strip
 from stowline.operators.columns import computed_once
 from stowline.sources.json_lines import read_lines
+from stowline.sources.large_objects import read_in_pieces
 
 _ENTRY_HEAD = r'\A\{"id": ?(-?[0-9]+), ?(?:"offset": ?([0-9]+), ?)?"body": ?'
 
@@ -56,16 +57,13 @@ def read_entries(spark: SparkSession, path: str) -> DataFrame:
 def read_single_objects(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, key, id, body, problem)`` for each entry of each single-object file.
 
-    ``problem`` is ``malformed_file`` on the one row of a file that isn't a JSON object, and
-    ``bad_key`` where a key isn't an id. This layout can't be split, so each file is one task.
+    ``problem`` is ``malformed_file`` on a row that stands for a file, or part of a large file,
+    that isn't a JSON object, and ``bad_key`` where a key isn't an id.
     """
-    files = spark.read.text(path, wholetext=True).selectExpr(
-        "_metadata.file_path AS file_name", "value AS content"
-    )
     entry_id = F.col("key").try_cast("bigint")
     problem = first_failure({"malformed_file": F.isnull("key"), "bad_key": F.isnull(entry_id)})
     return (
-        computed_once(files, entries=json_text.members("content"))
+        computed_once(read_in_pieces(spark, path), entries=json_text.members("content"))
         .where("entries IS NULL OR size(entries) > 0")
         .select("file_name", F.explode_outer("entries").alias("key", "body"))
         .select("file_name", "key", entry_id.alias("id"), "body", problem.alias("problem"))

@@ -38,14 +38,14 @@ def test_only_chosen_rows_are_numbered(spark):
     assert tuples(rows) == [(i, i // 3 + 1 if i % 3 == 1 else None) for i in range(99)]
 
 
-def test_count_earlier_carries_over_stretches(spark):
+def test_a_running_total_carries_over_stretches(spark):
     rng = random.Random(2)
     rows = [(rng.choice("aaab"), position, rng.random() < 0.5) for position in range(1, 200)]
     table = frame(spark, "key string, position bigint, counts boolean", rows)
     with settings(spark, MANY_PARTITIONS):
         stretches = numbering.store_in_stretches(table, "position")
     assert stretches.select("stretch").distinct().count() > 3
-    counted = numbering.count_earlier(stretches, ["key"], "position", F.col("counts"), "n")
+    counted = numbering.sum_earlier(stretches, ["key"], "position", F.expr("int(counts)"), "n")
     expected = {at: sum(c for k, p, c in rows if k == key and p < at) for key, at, _ in rows}
     assert by_key(counted, "position", "n") == expected
 

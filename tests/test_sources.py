@@ -1,15 +1,19 @@
 """The store, the scratch folder and the catalog."""
 
+import json
+import random
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from stowline.plans.quality import queries
 from stowline.session import run_together
-from stowline.sources import catalog, keyed_json, tables
+from stowline.sources import catalog, keyed_json, large_objects, tables
 from stowline.sources.files import SharedPath
 from stowline.sources.scratch import materialize, materialize_counted, short_lived_scratch
 from stowline.sources.store import TableStore
-from tests.support import Interrupted, frame, interrupted_at, settings, tuples
+from tests.support import Interrupted, by_key, frame, interrupted_at, records, settings, tuples
 
 
 def numbers(spark, *values):
@@ -63,6 +67,40 @@ def test_damaged_entry_lines_are_kept(spark, tmp_path):
     assert entries == [(None, 0, "junk"), (-1, 5, '["é"]'), (2, 0, '{"a":1')]
 
 
+def test_a_large_single_object_is_split_between_its_entries(spark, tmp_path, monkeypatch):
+    rng = random.Random(8)
+
+    def body(depth):
+        text = "".join(rng.choices(['"', "\\", "},", "{", "[", "é", '},"7":{'], k=rng.randrange(4)))
+        if not depth or rng.random() < 0.2:
+            return rng.choice([text, None, [{}, {}]])
+        return {f"{text}{n}": body(depth - 1) for n in range(rng.randrange(4))}
+
+    entries = {key: body(3) for key in range(300)}
+    whole = json.dumps(entries, ensure_ascii=False)
+    sound = {"plain": whole, "indented": json.dumps(entries, indent=1) + "\n"}
+    # Made-up damage: files that are cut off, run on or lack a quote.
+    damaged = {
+        "cut": whole[:-1],
+        "cut_in_entry": '{"1":{},"2":{"a":1',
+        "cut_after_entry": '{"1":{},"2":{},',
+        "doubled": f"{whole},{whole}",
+        "unquoted": whole.replace('"150"', '150"'),
+        "trailing_comma": '{"1":{},}',
+    }
+    for name, text in (sound | damaged).items():
+        (tmp_path / name).write_bytes(text.encode())
+    monkeypatch.setattr(large_objects, "WHOLE_FILE_BYTES", 0)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        pieces = records(large_objects.read_in_pieces(spark, str(tmp_path / "plain")))
+        rows = records(keyed_json.read_single_objects(spark, str(tmp_path)))
+    assert max(len(piece["content"]) for piece in pieces) < len(whole) / 20
+    assert {Path(row["file_name"]).name for row in rows if row["problem"]} == damaged.keys()
+    for name in sound:
+        bodies = by_key([row for row in rows if row["file_name"].endswith(name)], "id", "body")
+        assert {key: json.loads(text) for key, text in bodies.items()} == entries
+
+
 def test_short_lived_scratch_goes_with_its_block(spark):
     kept = materialize(numbers(spark, 1))
     with short_lived_scratch(spark):
