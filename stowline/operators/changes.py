@@ -70,9 +70,9 @@ def with_new_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 def insert(rows: DataFrame, store: TableStore, table: str, key: str | None = None) -> DataFrame:
     """Append ``rows`` and return them. If a serial ``key`` is named, it is generated."""
-    stored = store.read(table)
+    version, stored = store.version(), store.read(table)
     added = with_new_keys(stored, rows, key) if key else rows
-    store.commit(append={table: as_rows_of(stored, added)})
+    store.commit(append={table: as_rows_of(stored, added)}, based_on=version)
     return added
 
 
@@ -84,11 +84,12 @@ def insert_whole_batches(
     Rows with the same value in column ``batch``, null included, form a batch. Refused batches go
     to ``<table>_refused`` with the offending rows marked. Returns all the rows, so marked.
     """
-    stored = store.read(table)
+    version, stored = store.version(), store.read(table)
     flagged = materialize(flag(rows, rules, stored))
     offered = flagged.withColumn("_batch", F.struct(batch))
     spoiled = offered.where("problem IS NOT NULL").select("_batch").distinct()
     accepted = with_new_keys(stored, lookup(offered, spoiled, "_batch", "left_anti"), key)
     refused = lookup(offered, spoiled, "_batch", "left_semi").drop("_batch")
-    store.commit(append={table: as_rows_of(stored, accepted), f"{table}_refused": refused})
+    added = {table: as_rows_of(stored, accepted), f"{table}_refused": refused}
+    store.commit(append=added, based_on=version)
     return flagged

@@ -42,6 +42,7 @@ def apply(
     so a batch can be handed in again after any failure. If nothing is new, the result is ``None``;
     naming the ``batch`` lets such a repeat be recognised without reading it.
     """
+    version = store.version()
     fresh = warehouse.unanswered(requests, store, OUTCOMES, batch)
     if fresh is None:
         return None
@@ -53,7 +54,7 @@ def apply(
         OUTCOMES: decision.outcomes,
         REJECTED: lookup(requests, failed, "request_id", "inner").dropDuplicates(["request_id"]),
     }
-    store.commit(batch, append=tables, counters=decision.counters)
+    store.commit(batch, append=tables, counters=decision.counters, based_on=version)
     return decision
 
 
@@ -85,6 +86,7 @@ def revert(request_ids: DataFrame, store: TableStore) -> DataFrame:
     also added to :data:`REVERTED`. Their names become free again and their ids aren't reused. The
     requests stay answered, so a late repeat of one doesn't bring its children back.
     """
+    version = store.version()
     tables = store.read_all([*warehouse.SCHEMAS, warehouse.LINEAGE, OUTCOMES])
     chosen = tables.pop(OUTCOMES).join(request_ids.select("request_id").distinct(), "request_id")
     removed = materialize(
@@ -97,7 +99,7 @@ def revert(request_ids: DataFrame, store: TableStore) -> DataFrame:
     as_parents = removed.selectExpr("entity_id AS parent_id")
     edges = lookup(kept[warehouse.LINEAGE], as_parents, "parent_id", "left_anti")
     kept[warehouse.LINEAGE] = edges.select("entity_id", "parent_id")
-    store.commit(replace=kept, append={REVERTED: removed})
+    store.commit(replace=kept, append={REVERTED: removed}, based_on=version)
     return removed
 
 

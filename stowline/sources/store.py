@@ -2,7 +2,7 @@
 
 A batch writes its rows to new folders and then publishes one numbered manifest that names them.
 Readers follow the manifests, so they never see the files of a batch that stopped halfway. No file
-is ever overwritten or removed. A store takes one writer at a time.
+is ever overwritten or removed. Of two jobs that change the same table at once, the slower fails.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ from stowline.sources.scratch import scratch_path
 from stowline.sources.tables import conform
 
 
+class ConcurrentChange(RuntimeError):
+    """Another job changed a table while this one was working from it. Running again is safe."""
+
+
 class TableStore:
     """The output location of a job, and the state from which it resumes."""
 
@@ -40,6 +44,10 @@ class TableStore:
             store.commit(replace=tables)
         return store
 
+    def version(self) -> int:
+        """The number of batches committed so far."""
+        return len(self._manifests())
+
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of this name has been committed."""
         return any(manifest["batch"] == batch for manifest in self._manifests())
@@ -77,10 +85,12 @@ class TableStore:
         append: Mapping[str, DataFrame] | None = None,
         replace: Mapping[str, DataFrame] | None = None,
         counters: Mapping[str, int] | None = None,
+        based_on: int | None = None,
     ) -> None:
         """Add rows to some tables and replace others, as one change.
 
-        A named batch is applied once: committing the same name again does nothing.
+        A named batch is applied once: committing the same name again does nothing. A job that has
+        read the store passes the :meth:`version` from before its reads as ``based_on``.
         """
         if batch is not None and self.has_batch(batch):
             return
@@ -106,12 +116,19 @@ class TableStore:
                 for table, rows in tables.items()
             },
         }
-        self._manifest_file(len(manifests)).publish_text(json.dumps(manifest))
+        self._publish(manifest, len(manifests) if based_on is None else based_on)
 
     def write_files(self, table: str, rows: DataFrame, attempt: str) -> None:
         """Write one table's share of a batch. It stays invisible until the batch is committed."""
         rows.write.parquet(f"{self.root}/{table}/{attempt}")
 
+    def _publish(self, manifest: dict[str, Any], based_on: int) -> None:
+        manifests = self._manifests()
+        for other in manifests[based_on:]:
+            if shared := manifest["tables"].keys() & other["tables"].keys():
+                raise ConcurrentChange(f"{sorted(shared)} changed in {self.root}")
+        self._manifest_file(len(manifests)).publish_text(json.dumps(manifest))
+
     def _manifest_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_batches/{number:08d}.json")
 

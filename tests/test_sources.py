@@ -12,7 +12,7 @@ from stowline.session import run_together
 from stowline.sources import catalog, keyed_json, large_objects, tables
 from stowline.sources.files import SharedPath
 from stowline.sources.scratch import materialize, materialize_counted, short_lived_scratch
-from stowline.sources.store import TableStore
+from stowline.sources.store import ConcurrentChange, TableStore
 from tests.support import Interrupted, by_key, frame, interrupted_at, records, settings, tuples
 
 
@@ -46,11 +46,19 @@ def test_the_slower_of_two_writers_fails(spark, store):
             store.commit(append={"a": numbers(spark, 1)})
             super().write_files(table, rows, attempt)
 
-    with pytest.raises(FileExistsError):
+    with pytest.raises(ConcurrentChange):
         Overtaken(spark, store.root).commit(append={"a": numbers(spark, 2)})
     assert tuples(store.read("a")) == [(1,)]
 
 
+def test_only_changes_to_the_same_table_make_a_job_stale(spark, store):
+    version = store.version()
+    store.commit(append={"a": numbers(spark, 1)})
+    store.commit(append={"b": numbers(spark, 2)}, based_on=version)
+    with pytest.raises(ConcurrentChange):
+        store.commit(append={"a": numbers(spark, 3)}, based_on=version)
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
