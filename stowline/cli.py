@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from importlib import import_module
@@ -11,10 +12,13 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.operators import labels
+from stowline.plans import workbench
 from stowline.plans.accounts import backup, relational, restore, retain
+from stowline.plans.quality import audits
 from stowline.plans.storage import ingest, merge_split
 from stowline.plans.storage.payloads import DEFAULT_LABELS
 from stowline.session import build_session
+from stowline.sources import catalog
 from stowline.sources.database import Database
 from stowline.sources.json_lines import read_lines
 from stowline.sources.store import TableStore
@@ -62,6 +66,24 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{result.count()} rows of {result.schema.simpleString()}")
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL statement of your own over a data folder, with values bound as :name."""
+    workbench.open_folder(spark, options.data)
+    result = spark.sql(options.statement, args=options.values)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
+def _clone(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy every table of a catalog database into a new one, and verify the copy."""
+    catalog.clone_database(spark, options.source, options.target, options.output)
+    checked = audits.verify_copy(spark, options.source, options.target)
+    if not checked.where("differing_rows > 0").isEmpty():
+        raise SystemExit(f"{options.target} differs from {options.source}")
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add storages from the request table, or from a landing folder of JSON Lines files."""
     store = TableStore(spark, options.store)
@@ -170,6 +192,9 @@ def _parser() -> argparse.ArgumentParser:
             "help": "ISO time for new rows; by default now",
             "type": datetime.fromisoformat,
         },
+        "values": {"help": "JSON object of the values to bind", "type": json.loads},
+        "source": {"help": "database to copy"},
+        "target": {"help": "database to create"},
         "every": {"help": "keep running, with a batch per interval such as '1 minute'"},
     }
     parser = argparse.ArgumentParser(prog="stowline")
@@ -185,6 +210,8 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     job("query", _query, "data", "output").add_argument("name", choices=sorted(named_queries()))
+    job("sql", _sql, "data", "values output").add_argument("statement")
+    job("clone", _clone, "source target output")
     job("ingest", _ingest, "data store", "landing labels load-time")
     job("merge-split", _merge_split, "data store", "labels load-time")
     job("revert", _revert, "store request-ids")

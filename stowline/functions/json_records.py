@@ -35,6 +35,8 @@ _IF_STRING = r"""
     THEN if(contains(value, '\\'), string(try_parse_json(value)),
             substr(value, 2, len(value) - 2))"""
 
+_TEXT = f"CASE {_IF_STRING} WHEN value <> 'null' THEN value END"
+
 _DOUBLE = r"""
     CASE WHEN value RLIKE r'\A-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][+-]?[0-9]++)?\z'
           AND abs(double(value)) < double('Infinity') THEN double(value) END"""
@@ -52,7 +54,7 @@ _WHOLE = rf"""
 _WHOLE_VARIANT = "try_cast(to_json({0}) AS bigint)"
 
 _READINGS = {
-    "text": _Reading(f"CASE {_IF_STRING} WHEN value <> 'null' THEN value END", "string"),
+    "text": _Reading(_TEXT, "string"),
     "string": _Reading(
         f"CASE {_IF_STRING} END",
         "variant",
@@ -60,6 +62,7 @@ _READINGS = {
     ),
     "boolean": _Reading("CASE value WHEN 'true' THEN true WHEN 'false' THEN false END", "boolean"),
     "double": _Reading(_DOUBLE, "double"),
+    "number": _Reading(bind_sql(_TEXT, f"value -> {_DOUBLE}"), "double"),
     "bigint": _Reading(_WHOLE, "variant", _WHOLE_VARIANT),
     "int": _Reading(f"try_cast({_WHOLE} AS int)", "variant", f"try_cast({_WHOLE_VARIANT} AS int)"),
     "timestamp_ntz": _Reading(
@@ -100,9 +103,14 @@ def texts(text: Column | str, keys: Iterable[str]) -> Column:
 def read(value: Column | str, how: str) -> Column:
     """A piece of JSON text as a Spark value, or null if it isn't of that type.
 
-    ``how`` is ``string``, ``boolean``, ``double``, ``int`` or ``bigint`` (also when written ``5.0``
-    or ``5e3``), ``timestamp_ntz`` (whole epoch milliseconds), ``text`` (a string's content, or any
-    other value as written) or ``json`` (JSON text of the same value).
+    ``how`` is one of:
+
+    - ``string``, ``boolean`` or ``double``;
+    - ``int`` or ``bigint``: a whole number, also when written ``5.0`` or ``5e3``;
+    - ``timestamp_ntz``: whole epoch milliseconds;
+    - ``number``: a double, which may also be quoted;
+    - ``text``: a string's content, or any other value as written;
+    - ``json``: JSON text of the same value.
     """
     return bind(value, f"value -> {_READINGS[how].exact}")
 

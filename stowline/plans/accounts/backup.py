@@ -90,7 +90,7 @@ def key_entries(selected: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
     """Each user's list of distinct API keys."""
     keys = _belonging_to(selected, tables["users_keys"], "user_id").distinct()
     key = json_text.document("api_key", "generated_count", "jwt_token", "status")
-    return _entries(keys, F.col("generated_count"), key, json_text.array_of)
+    return _entries(keys, F.xxhash64(*keys.columns), key, json_text.array_of)
 
 
 def setting_entries(selected: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -102,11 +102,11 @@ def monthly_name_summaries(inventory: DataFrame) -> DataFrame:
 def flatten_usage(inventory: DataFrame) -> DataFrame:
     """Each usage document as typed columns. Quoted numbers count; other junk gives null."""
     shape = {
-        **dict.fromkeys(MEASURES, {"mean_value": "text", "peak_value": "text"}),
+        **dict.fromkeys(MEASURES, {"mean_value": "number", "peak_value": "number"}),
         "access_frequency": {"acceptability": "json"},
     }
     metrics = [
-        json_records.read(f"usage.{measure}.{level}_value", "double").alias(f"{level}_{measure}")
+        F.col(f"usage.{measure}.{level}_value").alias(f"{level}_{measure}")
         for measure in MEASURES
         for level in ("mean", "peak")
     ]

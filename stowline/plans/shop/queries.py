@@ -15,7 +15,6 @@ from stowline.plans.shop import customers, order_documents, reports
 from stowline.plans.shop.reports import Shop
 from stowline.sources.catalog import temporary_view
 from stowline.sources.store import TableStore
-from stowline.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -80,12 +79,9 @@ def customer_name_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The function is called once per customer and joined back, so a hot customer is no hot key.
     """
-    customers.register_full_name(
-        read_table(spark, sf_dir, "customer").selectExpr(
-            "c_custkey AS id", "c_name AS first_name", "c_mktsegment AS last_name"
-        )
-    )
-    orders = Shop(spark, sf_dir).orders
+    shop = Shop(spark, sf_dir)
+    customers.register_full_name(shop.name_parts)
+    orders = shop.orders
     names = (
         orders.select("customer_id")
         .distinct()

@@ -30,6 +30,13 @@ class Shop:
         customer = self._read("customer")
         return customer.selectExpr("c_custkey AS customer_id", "c_name AS customer_name")
 
+    @property
+    def name_parts(self) -> DataFrame:
+        """Each customer's name in two parts; the market segment serves as the second."""
+        return self._read("customer").selectExpr(
+            "c_custkey AS id", "c_name AS first_name", "c_mktsegment AS last_name"
+        )
+
     @property
     def orders(self) -> DataFrame:
         return self._read("orders").selectExpr("o_orderkey AS order_id", "o_custkey AS customer_id")

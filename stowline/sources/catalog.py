@@ -80,6 +80,7 @@ def clone_database(spark: SparkSession, source: str, target: str, location: str)
     Raises, before anything is copied, if ``target`` exists.
     """
     tables = tables_of(spark, source)
+    location = SharedPath(spark, location).absolute()
     create_database(spark, target, location)
 
     def copy(name: str, rows: DataFrame) -> None:

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from stowline.cli import main
+from stowline.sources import catalog
 from stowline.sources.store import TableStore
 from tests.support import tuples, write_folder
 
@@ -22,10 +23,14 @@ def run(spark, tmp_path):
             (number, None, "merge", [7, 8], json.dumps([{**RECORD, "identifier": name}]))
             for number, name in enumerate("abc")
         ],
+        storage_inventory=[(0, "K1", "old", False)],
+        customer=[(1, "Ann", 0, 0, "Tate"), (2, "Bo")],
+        orders=[(1, 1), (2, 2)],
+        lineitem=[(1, 1), (1, 1), (2, 1)],
         organizations=[(1, "K1")],
         app_users=[(1, 1, "kept@x.example"), (2, 1, "other@x.example")],
     )
-    return lambda command: main(command.replace("{}", str(tmp_path)).split())
+    return lambda command, *more: main([*command.replace("{}", str(tmp_path)).split(), *more])
 
 
 def test_uploads_and_merges_share_one_store(run, store, tmp_path):
@@ -49,3 +54,24 @@ def test_backup_then_restore_elsewhere(spark, run, tmp_path):
 def test_a_query_result_is_written(spark, run, tmp_path):
     run("query users_keep_first --data {}/data --output {}/result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2
+
+
+def test_own_sql_sees_the_views_and_functions(spark, run, tmp_path):
+    statement = """
+        SELECT customer_full_name(customer_id) AS name, add_integers(int(bought), :bonus) AS score,
+               holders
+        FROM (SELECT customer_id, count(*) AS bought
+              FROM customers JOIN purchases USING (customer_id)
+              WHERE customer_name LIKE :pattern GROUP BY customer_id),
+             LATERAL name_holders('K1', 'old')
+    """
+    values = json.dumps({"pattern": "%n%", "bonus": 5})
+    run("sql --data {}/data --output {}/result --values", values, statement)
+    assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [("Ann Tate", 7, 1)]
+
+
+def test_a_database_is_cloned(spark, run):
+    with catalog.temporary_database(spark, "source") as source:
+        spark.range(3).write.saveAsTable(f"{source}.numbers")
+        run(f"clone --source {source} --target {source}_copy --output {{}}/copy")
+    assert tuples(spark.table(f"{source}_copy.numbers")) == [(0,), (1,), (2,)]

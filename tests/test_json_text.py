@@ -159,7 +159,7 @@ def test_records_are_the_same_whichever_way_they_are_parsed(spark):
         "1" * 19,
         "-0.0",
     ]
-    ways = ["text", "string", "boolean", "double", "int", "bigint", "timestamp_ntz", "json"]
+    ways = "text string boolean double number int bigint timestamp_ntz json".split()
     values = frame(spark, "value string", [(value,) for value in numbers + others])
     flat, nested = F.format_string('{"a": %s}', "value"), F.format_string('{"b":{"a":%s}}', "value")
     for how in ways:
