@@ -1,7 +1,10 @@
 """Building small tables, and comparing results regardless of row order."""
 
+import inspect
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from importlib import import_module
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -81,12 +84,26 @@ def assert_same(actual, expected):
                 assert dict(zip(columns, got)) == dict(zip(columns, map(_tolerant, wanted)))
 
 
-def stated_in(sql_module, query_module):
-    """The names of the queries for which ``sql_module`` has a statement."""
-    names = [name.lower() for name in vars(sql_module) if name.isupper()]
-    return [
-        name for name in names if callable(getattr(query_module, name, None)) and name[0] != "_"
-    ]
+def stated_queries(package, subjects):
+    """By name, each query of the given subpackages that has a statement, with that statement."""
+    pairs = {}
+    for subject in subjects:
+        queries, sql = (import_module(f"{package}.{subject}.{part}") for part in ("queries", "sql"))
+        for name, query in inspect.getmembers(queries, inspect.isfunction):
+            if not name.startswith("_") and hasattr(sql, name.upper()):
+                pairs[name] = query, getattr(sql, name.upper())
+    return pairs
+
+
+def run_selected(request, run):
+    """Futures of ``run(name)`` for each selected test of a module that is parametrized by name.
+
+    Small Spark jobs mostly wait, so running several at once saves minutes.
+    """
+    cases = [item for item in request.session.items if item.module is request.module]
+    names = [case.callspec.params["name"] for case in cases if hasattr(case, "callspec")]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
 
 
 @contextmanager

@@ -1,23 +1,21 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables."""
 
-from importlib import import_module
-
 import pytest
 
-from tests.support import assert_same, stated_in
+from tests.support import assert_same, run_selected, stated_queries
+
+STATED = stated_queries(
+    "stowline.plans", ["shop", "storage", "accounts", "inventory", "lineage", "quality"]
+)
 
 
-def _cases():
-    for subject in ("shop", "storage", "accounts", "inventory", "lineage", "quality"):
-        queries = import_module(f"stowline.plans.{subject}.queries")
-        sql = import_module(f"stowline.plans.{subject}.sql")
-        for name in stated_in(sql, queries):
-            yield pytest.param(getattr(queries, name), getattr(sql, name.upper()), id=name)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    return run_selected(request, lambda name: STATED[name][0](spark, data_dir).toArrow())
 
 
-@pytest.mark.parametrize("query, statement", list(_cases()))
-def test_query_matches_its_sql(spark, data_dir, duck, query, statement):
-    expected = duck(statement)
-    result = query(spark, data_dir)
-    assert result.columns == expected.column_names
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(results, duck, name):
+    result, expected = results[name].result(), duck(STATED[name][1])
+    assert result.column_names == expected.column_names
     assert_same(result, expected)

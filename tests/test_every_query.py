@@ -7,7 +7,7 @@ from stowline.plans.accounts.queries import user_search
 from stowline.plans.inventory.queries import org_capacity_report
 from stowline.plans.shop.queries import spend_per_customer
 from stowline.plans.storage.queries import name_check_table_function, storage_validate
-from tests.support import physical_plan, settings, write_folder
+from tests.support import physical_plan, run_selected, settings, write_folder
 
 # The number of rows that a query returns even when there is no data.
 ROWS_WITHOUT_DATA = {
@@ -20,16 +20,21 @@ ROWS_WITHOUT_DATA = {
 
 
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_folder(tmp_path_factory.mktemp("empty"))
+def on_empty_tables(request, spark, tmp_path_factory):
+    folder, queries = write_folder(tmp_path_factory.mktemp("empty")), named_queries()
 
+    def run(name):
+        result = queries[name](spark, folder)
+        return physical_plan(result), result.count()
 
-@pytest.mark.parametrize("name", named_queries())
-def test_empty_tables_and_plan(spark, empty_folder, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        result = named_queries()[name](spark, empty_folder)
-        plan = physical_plan(result)
-        assert result.count() == ROWS_WITHOUT_DATA.get(name, 0)
+        return run_selected(request, run)
+
+
+@pytest.mark.parametrize("name", named_queries())
+def test_empty_tables_and_plan(on_empty_tables, name):
+    plan, row_count = on_empty_tables[name].result()
+    assert row_count == ROWS_WITHOUT_DATA.get(name, 0)
     for operator in ("Broadcast", "CartesianProduct", "EvalPython"):
         assert operator not in plan
 
