@@ -1,3 +1,5 @@
+"""Lets the package be run as a program."""
+
 from stowline.cli import main
 
 if __name__ == "__main__":

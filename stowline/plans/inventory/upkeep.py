@@ -52,8 +52,9 @@ def upsert_edits(
     live = narrow_to_batch(inventory.where(is_live()).select("entity_id", *NAME), checked, size)
     updates = materialize(lookup(live, winners, NAME, "inner").drop(*NAME, "row_id"))
     unknown = winners.join(updates.select("request_id").distinct(), "request_id", "left_anti")
-    numbered, count = number_rows(checked.join(unknown, "row_id", "left_semi"), "position")
-    inserted = warehouse.complete(numbered.withColumns(last_ids.at(F.col("position"))), load_time)
+    numbered, count = number_rows(unknown.orderBy("request_id").select("row_id"), "position")
+    new_ids = numbered.withColumns(last_ids.at(F.col("position")))
+    inserted = warehouse.complete(checked.join(new_ids, "row_id"), load_time)
     updated = inventory.join(updates, "entity_id", "left").withColumns(
         {
             f"disk_size_{sent}": F.expr(f"if(request_id IS NULL, disk_size_{sent}, {sent})")

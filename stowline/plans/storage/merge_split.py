@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from stowline.functions.rules import message_for
 from stowline.functions.text import sentence
-from stowline.operators.joins import lookup
+from stowline.operators.columns import stack
+from stowline.operators.joins import lookup, with_counts
 from stowline.operators.labels import Labels
 from stowline.operators.numbering import highest_mentioned
 from stowline.plans.storage import warehouse
@@ -82,9 +83,11 @@ def load_lineage(relationship: DataFrame, store: TableStore) -> None:
 def revert(request_ids: DataFrame, store: TableStore) -> DataFrame:
     """Undo applied requests: remove their children and every edge that touches one.
 
-    Returns ``(request_id, child_pos, entity_id, capture_id)`` of the removed children, which are
-    also added to :data:`REVERTED`. Their names become free again and their ids aren't reused. The
-    requests stay answered, so a late repeat of one doesn't bring its children back.
+    The children are noted in :data:`REVERTED`, and returned with their number of ``parents`` and
+    the ``rows_left`` that the new tables still hold about them, which should be none.
+
+    Their names become free again and their ids aren't reused. The requests stay answered, so a
+    late repeat of one doesn't bring its children back.
     """
     version = store.version()
     tables = store.read_all([*warehouse.SCHEMAS, warehouse.LINEAGE, OUTCOMES])
@@ -100,7 +103,9 @@ def revert(request_ids: DataFrame, store: TableStore) -> DataFrame:
     edges = lookup(kept[warehouse.LINEAGE], as_parents, "parent_id", "left_anti")
     kept[warehouse.LINEAGE] = edges.select("entity_id", "parent_id")
     store.commit(replace=kept, append={REVERTED: removed}, based_on=version)
-    return removed
+    stored = store.read_all(kept.keys() - {"captures"}).values()
+    counts = {"parents": tables[warehouse.LINEAGE], "rows_left": stack(stored)}
+    return with_counts(removed, "entity_id", **counts).select(*CHILD, "entity_id", *counts)
 
 
 def new_children(outcomes: DataFrame) -> DataFrame:

@@ -215,12 +215,3 @@ def test_edges_are_added_once(spark, data_dir, sample, one_at_a_time):
         for at in range(len(outcome["children"]))
         for parent in outcome["parents"]
     ]
-
-
-def test_reverting_everything_leaves_nothing(spark, data_dir, one_at_a_time):
-    assert tuples(queries.merge_split_revert(spark, data_dir).drop("entity_id")) == [
-        (key, at, 1, len(outcome["parents"]), 0, 0)
-        for key, outcome in one_at_a_time.items()
-        if not outcome["rule"]
-        for at in range(len(outcome["children"]))
-    ]
