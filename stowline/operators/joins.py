@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.columns import stack
 
+_SHARES_PER_TASK = 8
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -30,6 +32,23 @@ def lookup(
     return rows.withColumn("_route", route).join(routed, ["_route", *keys], how).drop("_route")
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, hot: Sequence[object], by: Column, how: str
+) -> DataFrame:
+    """An inner or left join that deals the rows of a few ``hot`` keys out over all tasks.
+
+    A hot key's rows are divided by a hash of ``by``, and its row of ``table`` is repeated for each
+    share. This also helps where the rows compress too well for Spark to notice the skew.
+    """
+    if not hot:
+        return rows.join(table, key, how)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.when(F.col(key).isin(list(hot)), _SHARES_PER_TASK * tasks).otherwise(1)
+    divided = rows.withColumn("_salt", F.pmod(F.hash(by), shares))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return divided.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
 def with_counts(rows: DataFrame, key: str, **tables: DataFrame) -> DataFrame:
     """Add one column per table, holding its number of rows with the same ``key``; 0 for none.
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from stowline.functions import json_text
 from stowline.functions.numbers import money
 from stowline.functions.text import sentence
+from stowline.operators.joins import salted_join
 from stowline.operators.numbering import number_rows
+from stowline.operators.sketches import frequent_values
 from stowline.sources.tables import read_table
 
 
@@ -55,11 +57,18 @@ class Shop:
             "l_quantity AS quantity",
         )
 
+    def hot_orders(self) -> list[int]:
+        """The orders that hold over 2% of all purchases each, so about fifty at most."""
+        found = frequent_values(self._read("lineitem"), "l_orderkey", share=0.02, error=0.005)
+        return [row.l_orderkey for row in found.collect()]
+
 
 def purchase_details(shop: Shop, how: str = "inner") -> DataFrame:
     """Each purchase with its customer and item. ``how='left'`` keeps incomplete purchases too."""
     buyers = shop.orders.join(shop.customers, "customer_id", how)
-    return shop.purchases.join(shop.items, "item_id", how).join(buyers, "order_id", how)
+    bought = shop.purchases.join(shop.items, "item_id", how)
+    line = F.struct("item_id", "line_number")
+    return salted_join(bought, buyers, "order_id", shop.hot_orders(), line, how)
 
 
 def spend_per_customer(shop: Shop) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stowline.operators import bloom, changes, comparison, constraints, groups, labels, numbering
 from stowline.operators.claims import refused_in_turn
 from stowline.operators.columns import nan_to_null
-from stowline.operators.joins import lookup
+from stowline.operators.joins import lookup, salted_join
 from tests.support import by_key, frame, physical_plan, records, settings, tuples
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -92,6 +92,14 @@ def test_lookup_lets_spark_split_a_hot_key_against_a_grouped_table(spark):
     assert "skew=true" in physical_plan(totals)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_changes_no_result(spark, how):
+    rows = spark.range(300).selectExpr("id", "nullif(if(id % 3 = 0, 0, id % 7), 6) AS key")
+    table = spark.range(5).selectExpr("id AS key", "id * 10 AS value")
+    salted = salted_join(rows, table, "key", [0, 5], F.col("id"), how)
+    assert tuples(salted) == tuples(rows.join(table, "key", how))
+
+
 def test_lookup_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError):
         lookup(frame(spark, "key int"), frame(spark, "key bigint"), "key")
