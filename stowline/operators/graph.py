@@ -84,40 +84,6 @@ def cycle_members(edges: DataFrame) -> DataFrame:
         edges = agreeing.where("ahead <> behind").select("src", "dst")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for each node, ignoring direction. A component is named by a member.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins its lowest-ranked
-    neighbour under a fresh ranking, which shrinks the graph by a constant factor per pass.
-    """
-    levels = []
-    for attempt in count():
-        around = edges.select(F.explode(F.array("src", "dst")).alias("node"), "src", "dst")
-        src_rank, dst_rank = (F.xxhash64(F.lit(attempt), end) for end in ("src", "dst"))
-        lower_end = F.when(src_rank < dst_rank, F.col("src")).otherwise(F.col("dst"))
-        leaders = around.groupBy("node").agg(
-            F.min_by(lower_end, F.least(src_rank, dst_rank)).alias("leader")
-        )
-        levels.append(leaders)
-        for end in ("src", "dst"):
-            edges = lookup(edges, leaders.withColumnRenamed("node", end), end, "inner")
-            edges = edges.drop(end).withColumnRenamed("leader", end)
-        edges, left = materialize_counted(
-            edges.where("src <> dst")
-            .selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-            .distinct()
-        )
-        if not left:
-            break
-    components = levels.pop().toDF("node", "component")
-    for leaders in reversed(levels):
-        above = components.withColumnRenamed("node", "leader")
-        components = lookup(leaders, above, "leader").selectExpr(
-            "node", "coalesce(component, leader) AS component"
-        )
-    return components
-
-
 def _lowest_ranks_around(edges: DataFrame, rank: Column) -> DataFrame:
     """``(node, ahead, behind)``: the lowest rank that a node reaches, and that reaches it."""
     own = nodes_of(edges).select("node", F.lit(0).alias("goal"), rank.alias("distance"))

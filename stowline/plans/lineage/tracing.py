@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.numbers import known_size
 from stowline.operators import graph
+from stowline.operators.components import connected_components
 from stowline.operators.joins import lookup, with_counts
 from stowline.plans.storage.names import is_live
 from stowline.sources.scratch import materialize
@@ -40,7 +41,7 @@ def ancestors(relationship: DataFrame) -> DataFrame:
 def families(relationship: DataFrame, inventory: DataFrame) -> DataFrame:
     """Every storage's family: all that any chain of merges and splits connects it with."""
     storages = inventory.select(F.col("entity_id").alias("node"), is_live().alias("live"))
-    linked = materialize(graph.connected_components(materialize(to_parents(relationship))))
+    linked = connected_components(to_parents(relationship))
     totals = (
         linked.join(storages, "node", "left")
         .groupBy("component")

@@ -37,14 +37,18 @@ class SharedPath:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Make the file appear with all of its content at once. Refuses to replace a file."""
-        draft = SharedPath(self._spark, f"{self._text}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft._path, False)
+    def write_bytes(self, content: bytes) -> None:
+        """Create the file. Refuses to replace one."""
+        stream = self._system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Make the file appear with all of its content at once. Refuses to replace a file."""
+        draft = SharedPath(self._spark, f"{self._text}.{uuid.uuid4().hex}.draft")
+        draft.write_bytes(text.encode())
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(self._text)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -18,19 +18,21 @@ from pyspark.sql import functions as F
 
 from stowline.sources.files import SharedPath
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str | None], str] = {}
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path below ``spark.checkpoint.dir``. Its content lasts as long as the application."""
-    return f"{_step_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_step_folder.get() or application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Discard the intermediate tables of a ``with`` block at its end; for long-running jobs."""
-    with SharedPath(spark, _application_folder(spark)).temporary_child("step") as folder:
+    with SharedPath(spark, application_folder(spark)).temporary_child("step") as folder:
         outer = _step_folder.set(folder)
         try:
             yield
@@ -38,20 +40,47 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(outer)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` now, once, and return them as a stored table of their or another session."""
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Compute ``rows`` now, once, and return them as a stored table of their or another session.
+
+    ``options`` go to the Parquet writer.
+    """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_outcome(
+    spark: SparkSession, work: Callable[[], DataFrame], options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Store the result of several steps, and nothing else of them.
+
+    Each step's shuffle files go as soon as the step has ended, and the intermediate tables once
+    the result is stored. The disks then need room for the largest step rather than for all.
+    """
+    path = scratch_path(spark, "table")
+    setting = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        with short_lived_scratch(spark):
+            rows = work()
+            rows.write.options(**(options or {})).parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, setting)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[Any, ...]:
+def materialize_measured(
+    rows: DataFrame, *measures: Column, options: Mapping[str, str] | None = None
+) -> tuple[Any, ...]:
     """The stored table, followed by the value of each aggregate, taken during the same pass."""
     observation = Observation()
     named = {f"measure_{at}": measure for at, measure in enumerate(measures)}
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in named.items()))
-    stored = materialize(observed)
+    stored = materialize(observed, options=options)
     values = observation.get
     return stored, *(values[name] for name in named)
 
@@ -61,7 +90,8 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measured(rows, F.count("*"))
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder below ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     owner = (context.applicationId, shared)

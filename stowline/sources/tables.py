@@ -87,7 +87,13 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     """
     path = table_path(folder, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    size = SharedPath(spark, path).file_size() if spread else None
+    return spread_small_file(rows, path) if spread else rows
+
+
+def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the ``rows`` read from ``path`` out over the cores, if a single task would get them."""
+    spark = rows.sparkSession
+    size = SharedPath(spark, path).file_size()
     if size is None or not 2 * _SPREAD_BYTES <= size < _ROW_GROUP_BYTES:
         return rows
     return rows.repartition(min(spark.sparkContext.defaultParallelism, size // _SPREAD_BYTES))
