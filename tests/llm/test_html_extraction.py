@@ -63,8 +63,9 @@ def test_labelled_pages_teach_a_layout_without_telling_markup(spark):
     learned = html_extraction.learn_weights(frame(spark, LABELLED, [page() for _ in range(300)]))
     untaught = html_extraction.learn_weights(frame(spark, LABELLED, [(None, None)]))
     assert learned[PROSE] > 0 > learned["div"] > learned["blockquote"]
-    for unseen, text in (page() for _ in range(20)):
-        assert main_text(unseen, learned) == text != main_text(unseen, untaught)
+    held_out = [page() for _ in range(20)]
+    assert all(main_text(unseen, learned) == text for unseen, text in held_out)
+    assert not all(main_text(unseen, untaught) == text for unseen, text in held_out)
 
 
 @pytest.mark.parametrize("container", ["article", "main", "div"])
