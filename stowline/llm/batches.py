@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from stowline.llm.arrays import portions
 from stowline.sources.shipping import ship_library
 
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 3 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Parquet settings for rows that hold large binary values. By default the writer looks at the size
 # of a page only every hundred rows, and tries to build a dictionary of the values.
@@ -26,6 +27,16 @@ LARGE_ROWS = {
 Columns = Mapping[str, Any]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this library, and small batches unless the session says otherwise.
+
+    Spark's own batches hold 10,000 documents, and both sides keep copies outside the JVM's heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, PORTION_BYTES)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema in DDL."""
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -42,7 +53,7 @@ def map_portions(
 
     It returns the columns of ``schema`` by name, with any number of rows.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     declared = arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

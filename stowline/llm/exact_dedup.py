@@ -24,11 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.llm.arrays import portions
-from stowline.llm.batches import LARGE_ROWS, PORTION_BYTES, Columns, arrow_schema, map_portions
+from stowline.llm.batches import (
+    LARGE_ROWS,
+    PORTION_BYTES,
+    Columns,
+    arrow_schema,
+    map_portions,
+    prepare_workers,
+)
 from stowline.llm.cuckoo import CuckooFilter
 from stowline.operators.joins import lookup
 from stowline.sources.scratch import materialize, materialize_outcome
-from stowline.sources.shipping import ship_library
 from stowline.sources.store import TableStore
 from stowline.sources.tables import inline_table
 
@@ -118,7 +124,7 @@ class TextIndex:
 
     def _by_shard(self, action: _Action, *tables: DataFrame) -> DataFrame:
         """Stream each shard's rows past its filter, bucket by bucket and stored rows first."""
-        ship_library(self.filters.sparkSession)
+        prepare_workers(self.filters.sparkSession)
         rows, declared = self.filters.withColumn("stored", F.lit(True)), arrow_schema(_EITHER)
         for table in (self.entries.limit(0), *tables):
             rows = rows.unionByName(table, allowMissingColumns=True)

@@ -23,12 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.llm.arrays import portions, row_sums
-from stowline.llm.batches import Columns, map_portions
+from stowline.llm.batches import PORTION_BYTES, Columns, map_portions, prepare_workers
 from stowline.llm.lattice import Lattice, Vocabulary
 from stowline.llm.merge_dropout import piece_spellings
 from stowline.llm.words import Words
 from stowline.sources.scratch import materialize, short_lived_scratch
-from stowline.sources.shipping import ship_library
 
 UNDETERMINED = "und"
 
@@ -37,7 +36,6 @@ MAX_LANGUAGES = 256
 
 # The share of a language's probability that is spread evenly over all pieces.
 _SMOOTHING = 0.01
-_TEXT_BYTES = 8 << 20
 # The bytes of different words in one lattice, times the number of languages.
 _LATTICE_BYTES = 1 << 18
 
@@ -65,7 +63,7 @@ class LanguageProfiles:
         has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
         judged = has_letter.to_numpy(zero_copy_only=False)
         if self.languages and judged.any():
-            parts = [self.log_likelihoods(texts[some]) for some in portions(texts, _TEXT_BYTES)]
+            parts = [self.log_likelihoods(texts[some]) for some in portions(texts, PORTION_BYTES)]
             logs = np.concatenate(parts)[judged]
             best[judged] = logs.argmax(axis=1)
             score[judged] = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
@@ -107,7 +105,7 @@ def prediction(spark: SparkSession, profiles: LanguageProfiles, text: str = "tex
     any length is read whole. One that is null or has no letter is ``und`` with score 0, and so is
     every text if the profiles have no languages.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(profiles)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.llm.arrays import binary_rows, flat_bytes, offsets_of, owners, portions, ranges
-from stowline.llm.batches import LARGE_ROWS, PORTION_BYTES, Columns, map_portions
+from stowline.llm.batches import LARGE_ROWS, PORTION_BYTES, Columns, map_portions, prepare_workers
 from stowline.llm.byte_pairs import BytePairEncoder
 from stowline.sources.scratch import materialize
-from stowline.sources.shipping import ship_library
 
 WINDOW = 2048
 
@@ -84,7 +83,7 @@ def sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame
 def _tokenize(
     docs: DataFrame, encoder: BytePairEncoder, end_id: int, stored_as: np.dtype
 ) -> DataFrame:
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
