@@ -2,8 +2,8 @@
 
 Validation needs more than ``from_json`` gives: that function ignores text after the document,
 respells numbers (``12345678.5`` becomes ``1.23456785E7``) and cannot tell ``5`` from ``"5"``.
-Here Spark's parser checks the grammar and decodes the keys, and a pattern cuts out the text of
-each value. A *value* in this module is such a piece of JSON text, quotes included.
+Here Spark's parser checks the grammar and decodes the keys, and the text is then cut at the commas
+and colons of its outermost level. A *value* in this module is such a piece, quotes included.
 """
 
 from __future__ import annotations
@@ -15,61 +15,64 @@ from pyspark.sql import functions as F
 
 from stowline.functions.binding import bind, bind_sql
 
-# Values nested deeper than this are still read, but come back in Spark's own spelling.
-_VERBATIM_DEPTH = 16
-
 # Java matches a plain list of characters several times faster than a class with ranges in it.
 _CONTROLS = "".join(rf"\x{code:02x}" for code in range(32))
-_BRACKETS_AND_QUOTES = r'\[\]{}"\x27'
-
 _STRING = rf'"(?:[^"\\{_CONTROLS}]+|\\["\\/bfnrtu])*+"'
-_SCALAR = rf"[^{_BRACKETS_AND_QUOTES}, \t\r\n]++"
-_END = r"[ \t\r\n]*\z"
-
-
-def _container(depth: int) -> str:
-    inner = f"|{_container(depth - 1)}" if depth > 1 else ""
-    return rf"[\[{{](?:{_STRING}|[^{_BRACKETS_AND_QUOTES}]+{inner})*+[\]}}]"
-
-
-_VALUE = f"({_STRING}|{_SCALAR}|{_container(_VERBATIM_DEPTH)})"
-_MEMBER = rf"\G\s*[{{,]\s*{_STRING}\s*:\s*{_VALUE}\s*(?=,|\}}{_END})"
-_ELEMENT = rf"\G\s*[\[,]\s*{_VALUE}\s*(?=,|\]{_END})"
-
-# The text as a variant. Trailing text cannot close both an array and an object around it.
-_WHOLE_VARIANT = """
-    CASE WHEN try_parse_json('[' || text || ']') IS NOT NULL
-          AND try_parse_json('{"":' || text || '}') IS NOT NULL THEN try_parse_json(text) END"""
+_MARKS = r"\[\]{},:"
+
+# The text in steps, each of which ends with the next mark that is outside a string.
+_STEPS = rf"""regexp_extract_all(text, r'\G(?:{_STRING}|[^{_MARKS}"\x27]+)*+[{_MARKS}]', 0)"""
+
+
+def _steps_ending_with(brackets: str) -> str:
+    ends = " OR ".join(f"endswith(step, '{bracket}')" for bracket in brackets)
+    return f"array_compact(transform(steps, (step, at) -> if({ends}, at, NULL)))"
+
+
+# Depth is counted without a running total. Between the k-th closing bracket and the (k + d + 1)-th
+# opening one it is at most d. So d = 0 finds text after the document, and d = 1 the outer level.
+_IS_WHOLE = r"""
+    size(opens) = size(closes) AND get(closes, size(closes) - 1) = size(steps) - 1
+    AND forall(transform(opens, (at, k) -> k = 0 OR at < get(closes, k - 1)), nested -> nested)
+    AND btrim(text, ' \t\r\n') = btrim(concat_ws('', steps), ' \t\r\n')"""
+_OUTER_MARKS = """
+    flatten(zip_with(
+        array(0) || slice(closes, 1, size(closes) - 1),
+        slice(opens, 2, size(opens)) || array(size(steps)),
+        (after, before) -> if(after + 1 < before, sequence(after + 1, before - 1), array())))"""
+_CUT_AT = r"""
+    cuts -> zip_with(
+        array(0) || slice(cuts, 1, size(cuts) - 1), cuts,
+        (after, cut) -> btrim(
+            concat_ws('', slice(steps, after + 2, cut - after - 1),
+                      left(steps[cut], len(steps[cut]) - 1)),
+            ' \t\r\n'))"""
+
+# What stands between the marks of the outer level; null unless the text is one array or object.
+_OUTER_PARTS = bind_sql(
+    _STEPS,
+    f"""steps -> zip_with(
+            array({_steps_ending_with("[{")}), array({_steps_ending_with("]}")}),
+            (opens, closes) -> if({_IS_WHOLE}, {bind_sql(_OUTER_MARKS, _CUT_AT)}, NULL))[0]""",
+)
 
 _LAST_OF_EACH_KEY = bind_sql(
     "sort_array(transform(keys, (key, at) -> named_struct('key', key, 'at', at)))",
     """sorted -> map_from_entries(transform(
            filter(sorted, (entry, at) -> NOT entry.key <=> get(sorted, at + 1).key),
-           entry -> (entry.key, found[entry.at])))""",
+           entry -> (entry.key, parts[2 * entry.at + 1])))""",
 )
 
-# A pattern finds as many values as the parser counts only if it reaches the end of the text.
 MEMBERS_LAMBDA = f"""
     text -> zip_with(
-        array(json_object_keys(text)), array(regexp_extract_all(text, r'{_MEMBER}')),
-        (keys, found) -> CASE
-            WHEN size(keys) > 0 AND size(found) = size(keys)
-            THEN if(size(array_distinct(keys)) = size(keys),
-                    map_from_arrays(keys, found), {_LAST_OF_EACH_KEY})
-            WHEN keys IS NOT NULL
-            THEN transform_values(try_cast({_WHOLE_VARIANT} AS map<string, variant>),
-                                  (key, item) -> coalesce(to_json(item), 'null'))
+        array(json_object_keys(text)), array({_OUTER_PARTS}),
+        (keys, parts) -> CASE
+            WHEN keys IS NULL OR parts IS NULL THEN NULL
+            WHEN size(array_distinct(keys)) < size(keys) THEN {_LAST_OF_EACH_KEY}
+            ELSE map_from_arrays(keys, transform(keys, (key, at) -> parts[2 * at + 1]))
         END)[0]"""
 
-_ELEMENTS_LAMBDA = f"""
-    text -> zip_with(
-        array(json_array_length(text)), array(regexp_extract_all(text, r'{_ELEMENT}')),
-        (count, found) -> CASE
-            WHEN count > 0 AND size(found) = count THEN found
-            WHEN count IS NOT NULL
-            THEN transform(try_cast({_WHOLE_VARIANT} AS array<variant>),
-                           item -> coalesce(to_json(item), 'null'))
-        END)[0]"""
+_ELEMENTS_LAMBDA = f"text -> slice({_OUTER_PARTS}, 1, json_array_length(text))"
 
 
 def members(text: Column | str) -> Column:

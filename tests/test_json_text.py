@@ -96,6 +96,7 @@ def test_very_deep_and_very_long_documents(spark):
     found = [row[0] for row in texts.select(json_text.members("text")).collect()]
     for text, values in zip((deep, long), found):
         assert {key: json.loads(value) for key, value in values.items()} == json.loads(text)
+        assert values == serial.members(text)
     assert found[2] is None
 
 
