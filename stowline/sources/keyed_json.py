@@ -1,8 +1,8 @@
 """JSON keyed by id, in two layouts.
 
 *Lines*: each line is ``{"id": 7, "body": ...}``. Such files can be split, and are what this
-library writes. An entry that is too long for one line continues on lines that also carry the
-``offset`` of their first item.
+library writes. On request, a long entry continues on lines that also carry the ``offset`` of their
+first item.
 
 *Single object*: the whole file is ``{"7": ..., "8": ...}``, as older exports are.
 """
@@ -16,8 +16,10 @@ from stowline.functions import json_text
 from stowline.functions.rules import first_failure
 from stowline.functions.text import strip
 from stowline.operators.columns import computed_once
+from stowline.operators.joins import lookup
 from stowline.sources.json_lines import read_lines
 from stowline.sources.large_objects import read_in_pieces
+from stowline.sources.scratch import materialize
 
 _ENTRY_HEAD = r'\A\{"id": ?(-?[0-9]+), ?(?:"offset": ?([0-9]+), ?)?"body": ?'
 
@@ -57,14 +59,21 @@ def read_entries(spark: SparkSession, path: str) -> DataFrame:
 def read_single_objects(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, key, id, body, problem)`` for each entry of each single-object file.
 
-    ``problem`` is ``malformed_file`` on a row that stands for a file, or part of a large file,
-    that isn't a JSON object, and ``bad_key`` where a key isn't an id.
+    Of a key that a file repeats, the last entry counts. A file that isn't one JSON object gives a
+    single row, whose ``problem`` is ``malformed_file``; it is ``bad_key`` where a key isn't an id.
     """
+    found = materialize(
+        computed_once(read_in_pieces(spark, path), entries=json_text.members("content"))
+        .where("entries IS NULL OR size(entries) > 0")
+        .select("file_name", "piece", F.explode_outer("entries").alias("key", "body"))
+    )
+    malformed = found.where("key IS NULL").select("file_name", "key", "body").distinct()
     entry_id = F.col("key").try_cast("bigint")
     problem = first_failure({"malformed_file": F.isnull("key"), "bad_key": F.isnull(entry_id)})
     return (
-        computed_once(read_in_pieces(spark, path), entries=json_text.members("content"))
-        .where("entries IS NULL OR size(entries) > 0")
-        .select("file_name", F.explode_outer("entries").alias("key", "body"))
+        lookup(found, malformed.select("file_name"), "file_name", "left_anti")
+        .groupBy("file_name", "key")
+        .agg(F.max_by("body", "piece").alias("body"))
+        .union(malformed)
         .select("file_name", "key", entry_id.alias("id"), "body", problem.alias("problem"))
     )

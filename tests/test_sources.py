@@ -11,7 +11,12 @@ from stowline.plans.quality import queries
 from stowline.session import run_together
 from stowline.sources import catalog, keyed_json, large_objects, tables
 from stowline.sources.files import SharedPath
-from stowline.sources.scratch import materialize, materialize_counted, short_lived_scratch
+from stowline.sources.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_outcome,
+    short_lived_scratch,
+)
 from stowline.sources.store import ConcurrentChange, TableStore
 from tests.support import Interrupted, by_key, frame, interrupted_at, records, settings, tuples
 
@@ -109,6 +114,38 @@ def test_a_large_single_object_is_split_between_its_entries(spark, tmp_path, mon
         assert {key: json.loads(text) for key, text in bodies.items()} == entries
 
 
+def test_single_objects_read_alike_at_any_size(spark, tmp_path, monkeypatch):
+    whole = json.dumps({key: {"name": f"user {key}"} for key in range(100)})
+    # Made-up damage: a file that is cut off, and files with one or two stray quotes.
+    damaged = {
+        "cut": whole[:-9],
+        "stray": whole.replace("user 1", 'user " 1', 1),
+        "strays": whole.replace("user 1", 'user " 1', 1).replace("user 99", 'user " 99'),
+    }
+    for name, text in {**damaged, "repeated": whole[:-1] + ', "0": {"last": 1.50}}'}.items():
+        (tmp_path / name).write_text(text)
+    as_small = records(keyed_json.read_single_objects(spark, str(tmp_path)))
+    assert sorted(Path(row["file_name"]).name for row in as_small if row["problem"]) == [*damaged]
+    bodies = by_key([row for row in as_small if not row["problem"]], "id", "body")
+    assert len(bodies) == 100 and bodies[0] == '{"last": 1.50}'
+
+    monkeypatch.setattr(large_objects, "WHOLE_FILE_BYTES", 0)
+    assert tuples(keyed_json.read_single_objects(spark, str(tmp_path))) == tuples(as_small)
+    pieces = records(large_objects.read_in_pieces(spark, str(tmp_path)))
+    assert max(len(piece["content"] or "") for piece in pieces) < 40
+
+
+def test_only_the_outcome_of_several_steps_is_kept(spark):
+    steps = []
+
+    def work():
+        steps.append(materialize(numbers(spark, 1, 1)))
+        return steps[0].distinct()
+
+    assert tuples(materialize_outcome(spark, work)) == [(1,)]
+    assert not any(SharedPath(spark, file).exists() for file in steps[0].inputFiles())
+
+
 def test_short_lived_scratch_goes_with_its_block(spark):
     kept = materialize(numbers(spark, 1))
     with short_lived_scratch(spark):
@@ -133,7 +170,7 @@ def test_cloning_refuses_an_existing_target(spark, tmp_path):
 def test_a_clone_has_every_table_column_and_row(spark, data_dir, sample):
     expected = [
         (table, column, at, len(rows), sum(row[column] is None for row in rows), 0)
-        for table in tables.SCHEMAS.keys() - tables.SHOP_SCHEMAS.keys()
+        for table in tables.STORAGE_SCHEMAS | tables.ACCOUNT_SCHEMAS | tables.BACKUP_SCHEMAS
         for rows in [sample(table)]
         for at, column in enumerate(rows[0])
     ]
