@@ -4,6 +4,10 @@ Storages of an organization that share a word of their name, or the whole name a
 punctuation, form a block. Marks point from a copy to the older original, so each storage is
 compared with the oldest member of each of its blocks. That makes the work linear in the number of
 words, however large a block is.
+
+An unrelated storage may be the oldest with a word. So there are also narrower blocks, of storages
+that agree in a word and in their capacity, their DNS name or their configuration, and blocks for
+the last two alone.
 """
 
 from __future__ import annotations
@@ -26,6 +30,14 @@ THRESHOLD = 0.5
 
 _COMPARED = ["capacity", "dns_name", "lun", "pool", "storage_type", "file_system", "used_for"]
 _FACTS = [*NAME, "words", "spelling", "device", "is_duplicate_of", *_COMPARED]
+_BLOCKS = f"""
+    flatten(transform(array_union(words, array(spelling)), word -> array(
+        xxhash64('word', word),
+        if(capacity IS NULL, NULL, xxhash64('capacity', word, capacity)),
+        if(dns_name IS NULL, NULL, xxhash64('host', word, dns_name)),
+        xxhash64('configuration', word, {", ".join(_COMPARED[2:])}))))
+    || array(if(dns_name IS NULL, NULL, xxhash64(dns_name)),
+             if(capacity IS NULL, NULL, xxhash64({", ".join(_COMPARED)})))"""
 _SIMILARITIES = {
     "rarity": "1 / ceil(log2(block_size))",
     "shared_words": "size(array_intersect(this.words, that.words))",
@@ -38,7 +50,8 @@ _SIMILARITIES = {
 
 def candidate_pairs(inventory: DataFrame) -> DataFrame:
     """Each storage with its possible originals, how alike they are, and whether marks link them."""
-    words = F.regexp_extract_all(F.lower("identifier"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    found = F.regexp_extract_all(F.lower("identifier"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    words = F.when(F.size(found) > 0, found).otherwise(F.array(F.trim("identifier")))
     originals = resolve_duplicates(inventory).select("entity_id", "canonical_id")
     storages = materialize(
         inventory.dropna(subset=NAME)
@@ -51,19 +64,18 @@ def candidate_pairs(inventory: DataFrame) -> DataFrame:
                 "device": F.coalesce("canonical_id", "entity_id"),
             }
         )
-        .where("spelling <> ''")
         .select("entity_id", *_FACTS)
     )
     memberships = storages.selectExpr(
-        "entity_id", "organization_id", "explode(array_union(words, array(spelling))) AS word"
+        "entity_id", "organization_id", f"explode(array_compact({_BLOCKS})) AS block"
     )
     blocks = (
-        memberships.groupBy("organization_id", "word")
+        memberships.groupBy("organization_id", "block")
         .agg(F.min("entity_id").alias("original_id"), F.count("*").alias("block_size"))
         .where("block_size > 1")
     )
     pairs = (
-        lookup(memberships, blocks, ["organization_id", "word"], "inner")
+        lookup(memberships, blocks, ["organization_id", "block"], "inner")
         .where("entity_id <> original_id")
         .groupBy("entity_id", "original_id")
         .agg(F.min("block_size").alias("block_size"))
@@ -113,19 +125,17 @@ def predict(pairs: DataFrame, folder: str) -> DataFrame:
     return scored.select(*pairs.columns, vector_to_array("probability")[1].alias("score"))
 
 
-def scores(predictions: DataFrame) -> dict[str, Any]:
-    """Held-out recall and precision. Duplicates that nobody has marked count against precision."""
-    return (
-        predictions.where("held_out")
-        .withColumn("flagged", F.col("score") >= THRESHOLD)
-        .selectExpr(
-            "count(*) AS pairs",
-            "try_divide(count_if(flagged AND linked), count_if(linked)) AS recall",
-            "try_divide(count_if(flagged AND linked), count_if(flagged)) AS precision",
-        )
-        .first()
-        .asDict()
-    )
+def scores(predictions: DataFrame, inventory: DataFrame) -> dict[str, Any]:
+    """Held-out recall and precision. Duplicates that nobody has marked count against precision.
+
+    Recall is over all held-out storages that carry a mark, whether or not they got a candidate.
+    """
+    flagged = predictions.where(F.col("held_out") & (F.col("score") >= THRESHOLD))
+    found, precision = flagged.selectExpr(
+        "count(DISTINCT entity_id) FILTER (WHERE linked AND marked)", "avg(int(linked))"
+    ).first()
+    marks = inventory.where(evidence.is_held_out() & F.isnotnull("is_duplicate_of")).count()
+    return {"marks": marks, "recall": found / marks if marks else None, "precision": precision}
 
 
 def proposals(predictions: DataFrame) -> DataFrame:

@@ -35,19 +35,20 @@ def learn_usage_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def learn_duplicate_storages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Unmarked storages that are probably copies of an older one, with that probability."""
-    pairs = duplicates.candidate_pairs(read_table(spark, sf_dir, "storage_inventory"))
-    return duplicates.proposals(_learn(duplicates, pairs))
+    inventory = read_table(spark, sf_dir, "storage_inventory")
+    pairs = duplicates.candidate_pairs(inventory)
+    return duplicates.proposals(_learn(duplicates, pairs, inventory))
 
 
 def _inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "storage_inventory", spread=True)
 
 
-def _learn(model: ModuleType, examples: DataFrame) -> DataFrame:
+def _learn(model: ModuleType, examples: DataFrame, *scored_against: DataFrame) -> DataFrame:
     """Train and save a model, predict with the saved copy, and record its held-out scores."""
     spark = examples.sparkSession
     folder = scratch_path(spark, "model")
     model.train(examples, folder)
     predictions = model.predict(examples, folder)
-    evidence.save_scores(spark, folder, model.scores(predictions))
+    evidence.save_scores(spark, folder, model.scores(predictions, *scored_against))
     return predictions

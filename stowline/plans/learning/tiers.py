@@ -69,12 +69,14 @@ def assign(rows: DataFrame, store: TableStore) -> DataFrame:
 
 def _pool(rows: DataFrame, width: float) -> DataFrame:
     cell = F.array(*(F.rint(F.col(axis) / width) for axis in AXES))
+    # Rounding leaves equal values a variance just above 0, which no finer grid would remove.
+    variances = (F.when(F.min(a) < F.max(a), F.var_pop(a)).otherwise(0.0) for a in AXES)
     return (
         rows.groupBy(cell.alias("cell"))
         .agg(
             *(F.avg(axis).alias(axis) for axis in AXES),
             F.count("*").alias("weight"),
-            (F.count("*") * sum(F.var_pop(axis) for axis in AXES)).alias("spread"),
+            (F.count("*") * sum(variances)).alias("spread"),
         )
         .orderBy("cell")
     )

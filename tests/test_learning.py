@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stowline.plans.learning import duplicates, media_type, queries, tiers, used_share
 from stowline.sources.tables import read_table
 from tests import serial
-from tests.support import by_key, frame, records
+from tests.support import by_key, frame, records, tuples
 
 
 def split(predictions):
@@ -105,6 +105,30 @@ def test_an_outlier_does_not_blur_close_tiers(spark, store):
     assert by_key(tiers.assign(points, store), "entity_id", "cluster") == expected
 
 
+@pytest.mark.parametrize("distinct", [1, 2, 3])
+def test_few_distinct_points_in_several_partitions_each_get_a_tier(spark, store, distinct):
+    level = F.log(F.col("id") % distinct * 7 + 3.3)
+    points = spark.range(0, 744, 1, 7).select("id", *(level.alias(axis) for axis in tiers.AXES))
+    tiers.train(points, store)
+    assert by_key(tiers.assign(points, store), "id", "cluster") == {
+        n: n % distinct for n in range(744)
+    }
+
+
+def test_an_older_namesake_does_not_hide_a_pair_and_missed_marks_count(spark):
+    def storage(entity_id, name, capacity, original=None):
+        named = {"entity_id": entity_id, "organization_id": "A", "identifier": name}
+        return {**named, "disk_size_capacity_bytes": capacity, "is_duplicate_of": original}
+
+    rows = [storage(1, "data 01", 1), storage(2, "Data-01", 9), storage(5, "DATA_01", 9, 2)]
+    rows += [storage(6, "--", 2), storage(7, "-- ", 3), storage(10, "unlike", 4, 1)]
+    inventory = frame(spark, "storage_inventory", rows)
+    pairs = duplicates.candidate_pairs(inventory)
+    assert tuples(pairs, "entity_id", "original_id") == [(2, 1), (5, 1), (5, 2), (7, 6)]
+    scores = duplicates.scores(pairs.withColumn("score", F.lit(1.0)), inventory)
+    assert scores == {"marks": 2, "recall": 0.5, "precision": 0.5}
+
+
 def test_hidden_duplicate_marks_are_found_again(spark, data_dir, sample, tmp_path):
     inventory = read_table(spark, data_dir, "storage_inventory")
     kept = F.when(F.col("entity_id") % 5 != 0, F.col("is_duplicate_of"))
