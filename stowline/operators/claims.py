@@ -8,16 +8,19 @@ such chains can have any length. This module gives the serial result in parallel
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from itertools import groupby
+from collections.abc import Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.columns import stack
+from stowline.operators.components import connected_components
 from stowline.operators.joins import lookup
 from stowline.sources.scratch import materialize, materialize_counted, materialize_measured
+from stowline.sources.shipping import ship_library
 
 BLOCK_ROWS = 250_000
 
@@ -30,35 +33,20 @@ def refused_in_turn(
     ``bids`` has one row per request and name, with two flags. ``needs``: the request fails if an
     earlier accepted request has claimed the name. ``claims``: if accepted, it takes the name.
 
-    Only contested bids take part. Each pass cuts them into blocks of consecutive turns and
-    settles whatever doesn't hang on an earlier block; a join then refuses every waiting request
-    that needs a name just granted. A hot name is thus done in one pass, and a chain takes one
-    pass per block rather than one per link.
+    Only contested bids take part, and no task gets a group of more than ``block_rows``. If there
+    are more, joins first refuse all who lose to an unopposed request, which clears hot names. The
+    rest fall into independent groups of rivals, which are settled side by side. A group that is
+    still too large is worked through block by block, reading each block once.
     """
-    waiting = bids.select(
+    named = bids.select(
         F.col(turn).alias("turn"), F.to_json(F.array(*name)).alias("name"), "needs", "claims"
     )
-    refused = [waiting.select("turn").limit(0)]
-    while True:
-        contested, size = materialize_counted(_contested(waiting))
-        if not size:
-            break
-        verdicts, unsettled = materialize_measured(
-            _settle_blocks(contested, math.ceil(size / block_rows)),
-            F.count_if(F.isnull("accepted")),
-        )
-        refused.append(verdicts.where("NOT accepted").select("turn"))
-        if not unsettled:
-            break
-        judged = contested.join(verdicts, "turn")
-        granted = (
-            judged.where("accepted AND claims").groupBy("name").agg(F.min("turn").alias("granted"))
-        )
-        waiting = judged.where("accepted IS NULL").select(*waiting.columns)
-        too_late = lookup(waiting, granted, "name", "inner").where("needs AND granted < turn")
-        refused.append(materialize(too_late.select("turn").distinct()))
-        waiting = waiting.join(refused[-1], "turn", "left_anti")
-    return stack(refused).withColumnRenamed("turn", turn)
+    contested, size = materialize_counted(_contested(named))
+    if size <= block_rows:
+        refused = materialize(_settle_block(contested))
+    else:
+        refused = stack(_settle_many(contested, block_rows))
+    return refused.withColumnRenamed("turn", turn)
 
 
 def _contested(bids: DataFrame) -> DataFrame:
@@ -74,33 +62,63 @@ def _contested(bids: DataFrame) -> DataFrame:
     return (
         lookup(bids, spans, "name", "inner")
         .where("needs AND first_claim < turn OR claims AND turn < last_need")
-        .select("turn", "name", "needs", "claims", "first_claim")
+        .select("turn", "name", "needs", "claims", "first_claim", "last_need")
     )
 
 
-def _settle_blocks(contested: DataFrame, blocks: int) -> DataFrame:
-    """``(turn, accepted)`` per request; null where the answer depends on an earlier block."""
-
-    # Nested, so that it is sent along with the task and executors needn't have this package.
-    def settle(batches):
-        bids = (bid for batch in batches for bid in batch.to_pylist())
-        taken, in_doubt, turns, verdicts = set(), set(), [], []
-        for turn, group in groupby(bids, key=lambda bid: bid["turn"]):
-            request = list(group)
-            turns.append(turn)
-            needed = [bid for bid in request if bid["needs"]]
-            claimed = [bid["name"] for bid in request if bid["claims"]]
-            if any(bid["name"] in taken for bid in needed):
-                verdicts.append(False)
-            elif any(bid["first_claim"] < turns[0] or bid["name"] in in_doubt for bid in needed):
-                verdicts.append(None)
-                in_doubt.update(claimed)
-            else:
-                verdicts.append(True)
-                taken.update(claimed)
-        yield pa.record_batch(
-            {"turn": pa.array(turns, pa.int64()), "accepted": pa.array(verdicts, pa.bool_())}
-        )
+def _settle_many(contested: DataFrame, block_rows: int) -> Iterator[DataFrame]:
+    opposed = contested.where("needs AND first_claim < turn")
+    doubtful = opposed.selectExpr("turn AS first_claim").distinct()
+    beaten = lookup(opposed, doubtful, "first_claim", "left_anti").select("turn").distinct()
+    yield (beaten := materialize(beaten))
 
-    in_turn = contested.repartitionByRange(blocks, "turn").sortWithinPartitions("turn")
-    return in_turn.mapInArrow(settle, "turn bigint, accepted boolean")
+    waiting = contested.join(beaten, "turn", "left_anti").drop("first_claim", "last_need")
+    rest = materialize(_contested(waiting))
+    rivals = connected_components(rest.selectExpr("turn AS src", "first_claim AS dst"))
+    grouped = rest.join(rivals.toDF("turn", "rivals"), "turn")
+    sizes = grouped.groupBy("rivals").agg((F.count("*") > block_rows).alias("oversized"))
+    sized, oversized_rows = materialize_measured(
+        lookup(grouped, sizes, "rivals"), F.count_if("oversized")
+    )
+    yield materialize(_settle(sized.where("NOT oversized").repartition("rivals")))
+    if oversized_rows:
+        yield from _settle_in_order(sized.where("oversized"), math.ceil(oversized_rows / block_rows))
+
+
+def _settle_in_order(bids: DataFrame, blocks: int) -> Iterator[DataFrame]:
+    """Each block of turns hands on just the names taken so far that a later one still needs."""
+    ranged = bids.repartitionByRange(blocks, "turn")
+    placed = materialize(ranged.withColumn("block", F.spark_partition_id()))
+    taken = placed.select("name", "last_need").limit(0)
+    for number, last_turn in sorted(placed.groupBy("block").max("turn").collect()):
+        block = placed.where(F.col("block") == number)
+        beaten = block.where("needs").join(taken, "name", "left_semi").select("turn").distinct()
+        refused = materialize(beaten.union(_settle_block(block.join(beaten, "turn", "left_anti"))))
+        granted = block.where("claims").join(refused, "turn", "left_anti").select(taken.columns)
+        taken = materialize(taken.union(granted).where(F.col("last_need") > last_turn).distinct())
+        yield refused
+
+
+def _settle_block(bids: DataFrame) -> DataFrame:
+    return _settle(bids.withColumn("rivals", F.lit(0)).repartition(1))
+
+
+def _settle(bids: DataFrame) -> DataFrame:
+    """The refused turns among bids that are partitioned by their group of ``rivals``."""
+    ship_library(bids.sparkSession)
+    in_turn = bids.select("rivals", "turn", "name", "needs", "claims")
+    return in_turn.sortWithinPartitions("rivals", "turn").mapInArrow(_refuse, "turn bigint")
+
+
+def _refuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    bids = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+    refused = []
+    for _, rivals in groupby(bids, itemgetter(0)):
+        taken: set[str] = set()
+        for turn, own in groupby(rivals, itemgetter(1)):
+            request = [bid[2:] for bid in own]
+            if any(needs and name in taken for name, needs, _ in request):
+                refused.append(turn)
+            else:
+                taken.update(name for name, _, claims in request if claims)
+    yield pa.record_batch({"turn": pa.array(refused, pa.int64())})

@@ -7,7 +7,8 @@ no node's neighbours are ever collected, so a node may have any number of them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from stowline.operators.columns import stack
 from stowline.operators.joins import lookup
 from stowline.session import run_together
-from stowline.sources.scratch import materialize_counted, materialize_measured
+from stowline.sources.scratch import materialize, materialize_counted, materialize_measured
 
 Best = Callable[[Column | str], Column]
 
@@ -48,7 +49,8 @@ def longest_depths(edges: DataFrame) -> DataFrame:
     depths = nodes_of(edges).selectExpr("node", "0 AS goal", "0L AS distance")
     open_before = None
     while True:
-        depths, _, links, _ = _advance(depths, links, F.max)
+        steps = _learn(depths, links, F.max).drop("improved"), _skip_neighbours(links, F.max)
+        depths, links = run_together(edges.sparkSession, [partial(materialize, s) for s in steps])
         unfinished = links.selectExpr("src AS node", "true AS unfinished").distinct()
         open_now = unfinished.count()
         # Until only cycles hold nodes open, every pass closes at least the shallowest one.
@@ -100,33 +102,43 @@ def _lowest_ranks_around(edges: DataFrame, rank: Column) -> DataFrame:
 
 
 def _spread_lowest(links: DataFrame, distances: DataFrame) -> DataFrame:
-    while True:
-        distances, improved, links, link_count = _advance(distances, links, F.min)
-        if not (improved and link_count):
-            return distances
+    """A node without links is finished: its rows are read by later passes but not written again.
+
+    The links don't depend on the distances, so they are worked out one pass ahead.
+    """
+
+    def skip(current: DataFrame) -> tuple[DataFrame, int]:
+        return materialize_counted(_skip_neighbours(current, F.min))
+
+    finished: list[DataFrame] = []
+    following, any_following = skip(links)
+    while any_following:
+        linked = following.selectExpr("src AS node", "true AS linked").distinct()
+        marked = lookup(_learn(distances, links, F.min, finished), linked, "node")
+        learn = partial(materialize_measured, marked, F.count_if("improved"))
+        (learned, improved), ahead = run_together(
+            links.sparkSession, [learn, partial(skip, following)]
+        )
+        finished.append(learned.where("linked IS NULL").select(distances.columns))
+        distances = learned.where("linked").select(distances.columns)
+        if not improved:
+            return stack([*finished, distances])
+        links, (following, any_following) = following, ahead
+    last = materialize(_learn(distances, links, F.min, finished).drop("improved"))
+    return stack([*finished, last])
 
 
-def _advance(
-    distances: DataFrame, links: DataFrame, best: Best
-) -> tuple[DataFrame, int, DataFrame, int]:
-    """One pass: the new distances and how many of them improved, the new links and their number.
+def _learn(
+    distances: DataFrame, links: DataFrame, best: Best, finished: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """The distances after one pass, and whether each has ``improved``.
 
     A node's final distances are always the best of its present ones and the final ones behind its
     links. It takes over what its neighbours know now, and can then link past them. Only walks
     that go on circling a cycle can overflow, and their lengths become null.
     """
-    (learned, improved), (skipping, link_count) = run_together(
-        links.sparkSession,
-        [
-            lambda: materialize_measured(_learn(distances, links, best), F.count_if("improved")),
-            lambda: materialize_counted(_skip_neighbours(links, best)),
-        ],
-    )
-    return learned.drop("improved"), improved, skipping, link_count
-
-
-def _learn(distances: DataFrame, links: DataFrame, best: Best) -> DataFrame:
-    offered = lookup(links, distances.withColumnRenamed("node", "dst"), "dst", "inner").selectExpr(
+    known = stack([distances, *finished]).withColumnRenamed("node", "dst")
+    offered = lookup(links, known, "dst", "inner").selectExpr(
         "src AS node", "goal", "try_add(distance, length) AS distance"
     )
     return (

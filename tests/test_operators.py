@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stowline.operators import bloom, changes, comparison, constraints, groups, labels, numbering
+from stowline.operators import bloom, changes, claims, comparison, constraints, groups, labels, numbering
 from stowline.operators.claims import refused_in_turn
+from stowline.operators.components import connected_components
 from stowline.operators.columns import nan_to_null
 from stowline.operators.joins import lookup, salted_join
 from tests.support import by_key, frame, physical_plan, records, settings, tuples
@@ -140,6 +141,23 @@ def test_claims_match_serial_handling_across_blocks(spark, bids, block_rows):
     assert tuples(refused_in_turn(table, "request", ["name"], block_rows)) == serially_refused(bids)
 
 
+def test_a_chain_of_claims_is_settled_with_one_run_per_block(spark, monkeypatch):
+    runs, settle = [], claims._settle_block
+    monkeypatch.setattr(claims, "_settle_block", lambda bids: runs.append(1) or settle(bids))
+    bids = [(turn, f"n{turn + step}", True, True) for turn in range(40) for step in (0, 1)]
+    table = frame(spark, "request bigint, name string, needs boolean, claims boolean", bids)
+    refused = refused_in_turn(table, "request", ["name"], block_rows=20)
+    assert tuples(refused) == [(turn,) for turn in range(1, 40, 2)] and len(runs) == 4
+
+
+@pytest.mark.parametrize("task_edges", [0, 10, 1000])
+def test_components_are_the_same_however_early_one_task_takes_over(spark, task_edges):
+    edges = spark.range(60).selectExpr("id AS src", "id + 3 AS dst")
+    found = connected_components(edges, task_edges).groupBy("component")
+    members = tuples(found.agg(F.sort_array(F.collect_list("node")).alias("nodes")), "nodes")
+    assert members == [(list(range(start, 63, 3)),) for start in range(3)]
+
+
 def test_bloom_filter_misses_nothing_and_errs_rarely(spark):
     keys = spark.range(40_000).selectExpr("string(id) AS key", "id < 20000 AS member")
     words = bloom.words_for(20_000)
