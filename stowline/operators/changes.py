@@ -39,6 +39,7 @@ def publish_changed(
     Returns the number of rows that each statement touched. However many statements there are,
     the rows are written once, without a shuffle.
     """
+    version = store.version_of(rows)
     changed = rows.withColumn("_deleted", F.lit(False))
     marks = [f"_touched_{at}" for at in range(len(statements))]
     for mark, statement in zip(marks, statements):
@@ -53,7 +54,8 @@ def publish_changed(
             }
         )
     touched = list(changed.agg(*map(F.count_if, marks)).first()) if marks else []
-    store.commit(replace={table: changed.where("NOT _deleted").select(*rows.columns)})
+    kept = changed.where("NOT _deleted").select(*rows.columns)
+    store.commit(replace={table: kept}, based_on=version)
     return touched
 
 

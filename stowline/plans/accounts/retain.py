@@ -66,6 +66,7 @@ def purge_unlisted(lines: DataFrame, tables: Mapping[str, DataFrame], store: Tab
 
     Rows whose user never existed stay, as do settings of anything but a user.
     """
+    version = store.version_of(*tables.values())
     unlisted = lookup(tables["app_users"], listed_emails(lines), "email", "left_anti")
     purged = materialize(unlisted.select("id"))
 
@@ -77,4 +78,4 @@ def purge_unlisted(lines: DataFrame, tables: Mapping[str, DataFrame], store: Tab
     owned = {**tables, "resource_settings": settings.where(of_user)}
     kept = {table: without_purged(owned[table], owner) for table, owner in OWNER_COLUMNS.items()}
     kept["resource_settings"] = kept["resource_settings"].union(settings.where(~of_user))
-    store.commit(replace=kept)
+    store.commit(replace=kept, based_on=version)

@@ -36,6 +36,7 @@ def upsert_edits(
     Live storages with that name take its sizes, and an unknown name becomes a new storage.
     Returns ``(entity_id, request_id, change)`` for the storages ``updated`` or ``inserted``.
     """
+    version = store.version_of(inventory)
     (checked, size), last_ids = run_together(
         store.spark,
         [
@@ -72,6 +73,7 @@ def upsert_edits(
         replace={INVENTORY: as_rows_of(inventory, updated).union(as_rows_of(inventory, inserted))},
         append={UNUSABLE: unusable},
         counters=last_ids.after(count),
+        based_on=version,
     )
     return updates.selectExpr("entity_id", "request_id", "'updated' AS change").union(
         inserted.selectExpr("entity_id", "request_id", "'inserted'")
@@ -83,6 +85,7 @@ def mark_duplicates(inventory: DataFrame, store: TableStore) -> DataFrame:
 
     Returns the storages that were marked, with the size of their group.
     """
+    version = store.version_of(inventory)
     live = inventory.where(is_live()).select("entity_id", *NAME).dropna()
     shared = (
         live.groupBy(*NAME)
@@ -97,7 +100,7 @@ def mark_duplicates(inventory: DataFrame, store: TableStore) -> DataFrame:
     updated = inventory.join(
         marked.selectExpr("entity_id", "is_duplicate_of AS keeper"), "entity_id", "left"
     ).withColumn("is_duplicate_of", F.coalesce("keeper", "is_duplicate_of"))
-    store.commit(replace={INVENTORY: updated.select(*inventory.columns)})
+    store.commit(replace={INVENTORY: updated.select(*inventory.columns)}, based_on=version)
     return marked
 
 

@@ -6,6 +6,7 @@ The requests and their rules are described in :mod:`.merge_split_rules`.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +20,13 @@ from stowline.operators.numbering import highest_mentioned
 from stowline.plans.storage import warehouse
 from stowline.plans.storage.merge_split_rules import CHILD, Decision, decide, names_at_fault
 from stowline.plans.storage.payloads import DEFAULT_LABELS
+from stowline.plans.storage.warehouse import REVERTED
+from stowline.session import run_together
 from stowline.sources.scratch import materialize
 from stowline.sources.store import TableStore
 
 OUTCOMES = "merge_split_outcomes"
 REJECTED = "merge_split_rejected"
-REVERTED = "merge_split_reverted"
 
 
 def apply(
@@ -48,11 +50,14 @@ def apply(
     if fresh is None:
         return None
     decision = decide(fresh, inventory, labels, store)
-    failed = decision.outcomes.where("rule IS NOT NULL").select("request_id", "rule")
+    accepted, outcomes = run_together(
+        store.spark, [partial(materialize, rows) for rows in (decision.accepted, decision.outcomes)]
+    )
+    failed = outcomes.where("rule IS NOT NULL").select("request_id", "rule")
     tables = {
-        **warehouse.new_rows(decision.accepted, load_time),
+        **warehouse.new_rows(accepted, load_time),
         warehouse.LINEAGE: new_edges(requests, decision.children).drop(*CHILD),
-        OUTCOMES: decision.outcomes,
+        OUTCOMES: outcomes,
         REJECTED: lookup(requests, failed, "request_id", "inner").dropDuplicates(["request_id"]),
     }
     store.commit(batch, append=tables, counters=decision.counters, based_on=version)
@@ -80,9 +85,13 @@ def load_lineage(relationship: DataFrame, store: TableStore) -> None:
     store.commit("lineage", append={warehouse.LINEAGE: relationship}, counters=counters)
 
 
-def revert(request_ids: DataFrame, store: TableStore) -> DataFrame:
+def revert(calls: DataFrame, store: TableStore, inventory: DataFrame | None = None) -> DataFrame:
     """Undo applied requests: remove their children and every edge that touches one.
 
+    A call names a ``request_id``. Children of earlier merges and splits have none, so if the
+    ``inventory`` is given, a call may instead name the ``entity_id`` of such a child in it. That
+    storage is then no longer part of the current inventory. Calls that match nothing do nothing.
+
     The children are noted in :data:`REVERTED`, and returned with their number of ``parents`` and
     the ``rows_left`` that the new tables still hold about them, which should be none.
 
@@ -91,10 +100,14 @@ def revert(request_ids: DataFrame, store: TableStore) -> DataFrame:
     """
     version = store.version()
     tables = store.read_all([*warehouse.SCHEMAS, warehouse.LINEAGE, OUTCOMES])
-    chosen = tables.pop(OUTCOMES).join(request_ids.select("request_id").distinct(), "request_id")
-    removed = materialize(
-        new_children(chosen).join(tables["entity"].select("entity_id", "capture_id"), "entity_id")
-    )
+    chosen = tables.pop(OUTCOMES).join(calls.select("request_id").distinct(), "request_id")
+    ids = ["entity_id", "capture_id"]
+    children = [new_children(chosen).join(tables["entity"].select(ids), "entity_id")]
+    if inventory is not None:
+        named = inventory.select(ids).join(calls.select("entity_id").distinct(), "entity_id")
+        derived = tables[warehouse.LINEAGE].where("entity_id <> parent_id").select("entity_id")
+        children.append(named.join(derived.distinct(), "entity_id"))
+    removed = materialize(stack(children))
     kept = {
         table: rows.join(removed, "capture_id" if table == "captures" else "entity_id", "left_anti")
         for table, rows in tables.items()

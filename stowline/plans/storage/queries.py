@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.operators import labels, sketches
+from stowline.operators.columns import stack
 from stowline.operators.joins import lookup
 from stowline.plans.storage import (
     ingest,
@@ -96,6 +97,41 @@ def merge_split_apply(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def merge_split_revert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all merges and splits, then the revert requests; return the children taken back."""
+    store = TableStore.temporary(spark)
+    merge_split.load_lineage(read_table(spark, sf_dir, warehouse.LINEAGE), store)
+    _apply(_merge_splits(spark, sf_dir), sf_dir, store)
+    calls = read_table(spark, sf_dir, "revert_requests")
+    return merge_split.revert(calls, store, _inventory(spark, sf_dir))
+
+
+def inventory_after_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all uploads, then all merges and splits, and publish the resulting inventory.
+
+    Returns it with each storage's ``origin``: ``existing``, ``upload``, ``merge`` or ``split``.
+    """
+    store = _ingested(spark, sf_dir)
+    _apply(_merge_splits(spark, sf_dir), sf_dir, store)
+    current = warehouse.current_inventory(_inventory(spark, sf_dir), store)
+    store.commit(replace={"storage_inventory": current})
+    children = store.read(merge_split.OUTCOMES).selectExpr(
+        "storage_action AS origin", "request_id", "posexplode(entity_ids) AS (child_pos, entity_id)"
+    )
+    uploads = store.read(ingest.OUTCOMES).selectExpr("'upload' AS origin", "request_id", "entity_id")
+    return (
+        store.read("storage_inventory")
+        .join(stack([children, uploads]), "entity_id", "left")
+        .selectExpr(
+            "coalesce(origin, 'existing') AS origin",
+            "if(request_id IS NULL, entity_id, NULL) AS old_entity_id",
+            "request_id",
+            "child_pos",
+            *current.columns,
+        )
+    )
+
+
 def merge_split_replies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The message and JSON envelope that answer each merge or split."""
     decision = merge_split_rules.decide(_merge_splits(spark, sf_dir), _inventory(spark, sf_dir))

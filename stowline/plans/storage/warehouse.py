@@ -13,8 +13,9 @@ from stowline.operators.changes import as_rows_of
 from stowline.operators.columns import stack
 from stowline.operators.joins import lookup
 from stowline.operators.numbering import highest
-from stowline.plans.storage.names import live_names
+from stowline.plans.storage.names import NAME, is_live, live_names
 from stowline.plans.storage.payloads import usage_document
+from stowline.sources.scratch import materialize
 from stowline.sources.store import TableStore
 from stowline.sources.tables import conform
 
@@ -37,6 +38,7 @@ SCHEMAS = {
         used_for string, raid_level string, capacity_type string, usage_values string""",
 }
 LINEAGE = "storage_relationship"
+REVERTED = "merge_split_reverted"
 
 # The values that mark a storage as uploaded by hand rather than found by a scan.
 MANUAL_UPLOAD = {
@@ -111,7 +113,21 @@ def read_storages(store: TableStore) -> DataFrame:
 
 def current_inventory(inventory: DataFrame, store: TableStore) -> DataFrame:
     """The inventory together with the storages added since, for other jobs to read."""
-    return inventory.unionByName(as_rows_of(inventory, read_storages(store)))
+    remaining = _without_reverted(inventory, store)
+    if not store.has_table("entity"):
+        return remaining
+    added = read_storages(store).withColumnRenamed("entity_name", "identifier")
+    return remaining.unionByName(as_rows_of(inventory, added))
+
+
+def names_and_ids(inventory: DataFrame) -> DataFrame:
+    """A narrow, stored stand-in for the inventory, against which many batches can be judged.
+
+    It has the live storages' names, and one more row that isn't live and holds the highest ids.
+    """
+    live = inventory.where(is_live()).select("entity_id", *NAME, "deleted", "is_duplicate_of")
+    last_ids = inventory.agg(*(F.max(name).alias(name) for name in LastIds._fields))
+    return materialize(stack([live, last_ids]))
 
 
 def reconcile(store: TableStore) -> DataFrame:
@@ -144,7 +160,7 @@ def reconcile(store: TableStore) -> DataFrame:
 
 def taken_names(inventory: DataFrame, store: TableStore | None = None) -> DataFrame:
     """The names of the inventory's live storages and of those that earlier batches added."""
-    names = live_names(inventory)
+    names = live_names(inventory if store is None else _without_reverted(inventory, store))
     if store is None or not store.has_table("entity"):
         return names
     added = store.read("entity").where("NOT deleted")
@@ -167,3 +183,10 @@ def unanswered(
     answered = store.read(outcomes).where(F.col("request_id") >= lowest).select("request_id")
     fresh = lookup(requests, answered, "request_id", "left_anti")
     return None if fresh.isEmpty() else fresh
+
+
+def _without_reverted(inventory: DataFrame, store: TableStore) -> DataFrame:
+    if not store.has_table(REVERTED):
+        return inventory
+    gone = store.read(REVERTED).select("entity_id")
+    return inventory.join(gone, "entity_id", "left_anti").select(*inventory.columns)

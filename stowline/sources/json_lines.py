@@ -10,13 +10,27 @@ from stowline.functions import json_records
 from stowline.operators.columns import computed_once
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, size, modified, pattern)`` for each file in a folder, without opening any.
+
+    ``pattern`` is the path to give a reader, in which nothing can be taken for a wildcard.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("length").alias("size"),
+        F.col("modificationTime").alias("modified"),
+        F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0").alias("pattern"),
+    )
+
+
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``(file_name, line)`` for each line of a text file or folder. Only a line feed ends one."""
     lines = spark.read.text(path, lineSep="\n")
     return lines.selectExpr("_metadata.file_path AS file_name", "value AS line")
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str | list[str], schema: str) -> DataFrame:
     """Every line with its ``file_name``, its text as ``line``, and the fields of ``schema``.
 
     All fields are null if the line isn't one JSON object; a field that doesn't convert is null.

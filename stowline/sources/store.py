@@ -48,6 +48,22 @@ class TableStore:
         """The number of batches committed so far."""
         return len(self._manifests())
 
+    def version_of(self, *inputs: DataFrame) -> int:
+        """The latest version at which ``inputs`` were up to date, for use as ``based_on``.
+
+        That is the present one, unless they read a table of this store that has changed since.
+        """
+        manifests = self._manifests()
+        read = {tuple(file.split("/")[-3:-1]) for rows in inputs for file in rows.inputFiles()}
+        stale_from: dict[str, int] = {}
+        for number, manifest in enumerate(manifests):
+            for table, piece in manifest["tables"].items():
+                if (table, piece["folder"]) in read:
+                    stale_from[table] = len(manifests)
+                elif table in stale_from:
+                    stale_from[table] = min(stale_from[table], number)
+        return min(stale_from.values(), default=len(manifests))
+
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of this name has been committed."""
         return any(manifest["batch"] == batch for manifest in self._manifests())
@@ -118,6 +134,12 @@ class TableStore:
         }
         self._publish(manifest, len(manifests) if based_on is None else based_on)
 
+    def compact(self, tables: Iterable[str], max_pieces: int) -> None:
+        """Rewrite, as one piece, each of the tables that has reached ``max_pieces``."""
+        version = self.version()
+        if crowded := [table for table in tables if self.piece_count(table) >= max_pieces]:
+            self.commit(replace=self.read_all(crowded), based_on=version)
+
     def write_files(self, table: str, rows: DataFrame, attempt: str) -> None:
         """Write one table's share of a batch. It stays invisible until the batch is committed."""
         rows.write.parquet(f"{self.root}/{table}/{attempt}")

@@ -57,6 +57,8 @@ BACKUP_SCHEMAS = {
     "backup_entries": "old_id bigint, dataset string, body string",
 }
 
+REVERT_SCHEMAS = {"revert_requests": "revert_id bigint, request_id bigint, entity_id bigint"}
+
 # Apart from customer, which is also written, only the columns that the reports read.
 SHOP_SCHEMAS = {
     "customer": """
@@ -66,7 +68,7 @@ SHOP_SCHEMAS = {
     "part": "p_partkey bigint, p_name string, p_retailprice double",
 }
 
-SCHEMAS = {**STORAGE_SCHEMAS, **ACCOUNT_SCHEMAS, **BACKUP_SCHEMAS, **SHOP_SCHEMAS}
+SCHEMAS = {**STORAGE_SCHEMAS, **ACCOUNT_SCHEMAS, **BACKUP_SCHEMAS, **REVERT_SCHEMAS, **SHOP_SCHEMAS}
 
 # Parquet's usual row group size. One task reads a whole row group.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024

@@ -2,6 +2,9 @@
 
 Each micro-batch goes through the batch job. The store, not the stream, remembers the names that
 are taken and the requests that are answered, so nothing expires and nothing is held in memory.
+
+The inventory is read once, when a stream starts. The tables that every batch looks into are
+compacted from time to time, so a batch opens few folders however many batches came before it.
 """
 
 from __future__ import annotations
@@ -10,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stowline.operators.labels import Labels
-from stowline.plans.storage import ingest, merge_split
+from stowline.plans.storage import ingest, merge_split, warehouse
 from stowline.plans.storage.payloads import DEFAULT_LABELS
 from stowline.sources.store import TableStore
 from stowline.streaming import runner
 
+MAX_PIECES = 32
+
 
 def start_ingest(
     requests: DataFrame,
@@ -25,9 +30,11 @@ def start_ingest(
     every: str | None = None,
 ) -> StreamingQuery:
     """Ingest a stream of storage requests into ``store``."""
+    known = warehouse.names_and_ids(inventory)
 
     def commit(rows: DataFrame, batch: str) -> None:
-        ingest.ingest(rows, inventory, store, labels=labels, batch=batch)
+        ingest.ingest(rows, known, store, labels=labels, batch=batch)
+        store.compact(["entity", ingest.OUTCOMES], MAX_PIECES)
 
     return runner.start(requests, store, "ingest", commit, every)
 
@@ -41,8 +48,10 @@ def start_merge_split(
     every: str | None = None,
 ) -> StreamingQuery:
     """Apply a stream of merge and split requests to ``store``."""
+    known = warehouse.names_and_ids(inventory)
 
     def commit(rows: DataFrame, batch: str) -> None:
-        merge_split.apply(rows, inventory, store, labels=labels, batch=batch)
+        merge_split.apply(rows, known, store, labels=labels, batch=batch)
+        store.compact(["entity", merge_split.OUTCOMES], MAX_PIECES)
 
     return runner.start(requests, store, "merge_split", commit, every)

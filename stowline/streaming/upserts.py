@@ -31,5 +31,6 @@ class MergedTable:
         if store.piece_count(self.name) < self.max_pieces:
             store.commit(batch, append={self.name: self.merge(rows), **others})
         else:
+            version = store.version()
             merged = self.merge(rows.unionByName(store.read(self.name)))
-            store.commit(batch, replace={self.name: merged}, append=others)
+            store.commit(batch, replace={self.name: merged}, append=others, based_on=version)
