@@ -130,16 +130,17 @@ def _backup(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Restore a backup into a store, or else into the configured database."""
+    chosen = {"load_time": options.load_time, "remap_inviters": options.remap_inviters}
     if options.store:
         store = TableStore(spark, options.store)
         if options.data:
             store.commit("accounts", replace=read_tables(spark, options.data, ACCOUNT_SCHEMAS))
         run = options.name or options.backup
-        restore.restore(options.backup, store, run, load_time=options.load_time)
+        restore.restore(options.backup, store, run, **chosen)
         outcomes = restore.added_rows(store, run, restore.OUTCOMES)
     else:
         database = Database.from_settings(spark)
-        outcomes = relational.restore_into(database, options.backup, options.load_time).outcomes
+        outcomes = relational.restore_into(database, options.backup, **chosen).outcomes
     _tally(outcomes, "outcome")
 
 
@@ -192,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
             "help": "ISO time for new rows; by default now",
             "type": datetime.fromisoformat,
         },
+        "remap-inviters": {"help": "point inviters at the target's ids", "action": "store_true"},
         "values": {"help": "JSON object of the values to bind", "type": json.loads},
         "source": {"help": "database to copy"},
         "target": {"help": "database to create"},
@@ -216,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     job("merge-split", _merge_split, "data store", "labels load-time")
     job("revert", _revert, "store request-ids")
     job("backup", _backup, "retain-list output", "data")
-    job("restore", _restore, "backup", "store data name load-time")
+    job("restore", _restore, "backup", "store data name load-time remap-inviters")
     job("convert-backup", _convert_backup, "backup output")
     job("purge", _purge, "data retain-list store")
     job("stream", _stream, "landing store", "data every").add_argument("name", choices=_STREAMS)

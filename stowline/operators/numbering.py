@@ -15,7 +15,8 @@ from stowline.sources.scratch import materialize, materialize_counted
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
-_OUT_OF_REACH = 2**62
+# Generated keys never get this far.
+OUT_OF_REACH = 2**62
 
 
 class Numbered(NamedTuple):
@@ -56,7 +57,7 @@ def highest_mentioned(pointers: Iterable[DataFrame]) -> int:
     Absurdly high ones are ignored: new keys never get that far, and couldn't start above them.
     """
     ids = stack(table.toDF("id") for table in pointers)
-    return highest(ids.where(F.col("id") < _OUT_OF_REACH), "id")[0]
+    return highest(ids.where(F.col("id") < OUT_OF_REACH), "id")[0]
 
 
 def store_in_stretches(rows: DataFrame, order: str) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from stowline.functions import json_records, json_text
 from stowline.functions.times import to_epoch_millis
@@ -41,17 +41,21 @@ SINGLE_OBJECT_FILES = {
 ROLES_TYPE = "array<struct<name string, description string, organization_id bigint, orgid string>>"
 KEYS_TYPE = "array<struct<api_key string, generated_count int, jwt_token string, status string>>"
 
-# A user with more roles, keys or setting groups than this continues on further lines.
-ITEMS_PER_LINE = 10_000
-
 _SETTING_LABELS = ("resource_type", "description")
 
+Tables = Mapping[str, DataFrame]
+
 
-def back_up(retain_list: str | DataFrame, tables: Mapping[str, DataFrame], folder: str) -> None:
+def back_up(
+    retain_list: str | DataFrame, tables: Tables, folder: str, items_per_line: int | None = None
+) -> None:
     """Export the users on a retain list (a text file, or a table of ``line``) to a new folder.
 
     Each dataset is written even when empty. The folder counts as a backup only once
     :data:`COMPLETE_MARK` is there, which is written last.
+
+    A user has one line per dataset. Set ``items_per_line`` if a user's roles, keys or setting
+    groups could be too many for one row; they then continue on further lines.
     """
     users = tables["app_users"]
     spark = users.sparkSession
@@ -59,41 +63,44 @@ def back_up(retain_list: str | DataFrame, tables: Mapping[str, DataFrame], folde
     selected = materialize(listed_users(lines, users))
 
     def export(dataset: str) -> None:
-        keyed_json.write_entries(EXPORTS[dataset](selected, tables), f"{folder}/{dataset}")
+        paging = {} if dataset == "users" else {"per_line": items_per_line}
+        entries = EXPORTS[dataset](selected, tables, **paging)
+        keyed_json.write_entries(entries, f"{folder}/{dataset}")
 
     run_together(spark, [partial(export, dataset) for dataset in DATASETS])
     _mark_complete(spark, folder, DATASETS)
 
 
-def user_entries(selected: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each user's columns and organization code, times as epoch milliseconds.
+def user_entries(selected: DataFrame, tables: Tables) -> DataFrame:
+    """Each user's organization code, and every column that the table has besides ``id``.
 
     A user whose organization doesn't exist is left out.
     """
-    times = {name: to_epoch_millis(F.col(name)) for name in _time_columns()}
-    located = lookup(selected, _organization_codes(tables), "organization_id", "inner")
-    body = json_text.document(*user_record_type().names)
-    return located.withColumns(times).select("id", body.alias("body"))
+    users = selected.drop("orgid")
+    located = lookup(users, _organization_codes(tables), "organization_id", "inner")
+    body = json_text.document("orgid", *_exported_columns(users.drop("id")))
+    return located.select("id", body.alias("body"))
 
 
-def role_entries(selected: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def role_entries(selected: DataFrame, tables: Tables, per_line: int | None = None) -> DataFrame:
     """Each user's list of roles, by ascending role id, each with its organization's code."""
     links = _belonging_to(selected, tables["roles_users"], "user_id").distinct()
     roles = tables["org_roles"].withColumnRenamed("id", "role_id")
     located = lookup(roles, _organization_codes(tables), "organization_id", "inner")
     role = json_text.document("name", "description", "organization_id", "orgid")
     held = lookup(links, located, "role_id", "inner")
-    return _entries(held, F.col("role_id"), role, json_text.array_of)
+    return _entries(held, F.col("role_id"), role, json_text.array_of, per_line)
 
 
-def key_entries(selected: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each user's list of distinct API keys."""
-    keys = _belonging_to(selected, tables["users_keys"], "user_id").distinct()
-    key = json_text.document("api_key", "generated_count", "jwt_token", "status")
-    return _entries(keys, F.xxhash64(*keys.columns), key, json_text.array_of)
+def key_entries(selected: DataFrame, tables: Tables, per_line: int | None = None) -> DataFrame:
+    """Each user's list of distinct API keys, with every column besides ``user_id``."""
+    keys = tables["users_keys"]
+    record = json_text.document(*_exported_columns(keys.drop("user_id"))).alias("record")
+    held = _belonging_to(selected, keys.select("user_id", record), "user_id").distinct()
+    return _entries(held, F.xxhash64("record"), F.col("record"), json_text.array_of, per_line)
 
 
-def setting_entries(selected: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def setting_entries(selected: DataFrame, tables: Tables, per_line: int | None = None) -> DataFrame:
     """Each user's map from setting group to its latest value.
 
     Settings are nested as JSON. Text that isn't JSON is kept, as a JSON string.
@@ -108,22 +115,27 @@ def setting_entries(selected: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
     )
     member = json_text.member("setting_group", value)
     latest = latest_settings(selected, tables["resource_settings"])
-    return _entries(latest, F.col("setting_group"), member, json_text.object_of)
+    return _entries(latest, F.col("setting_group"), member, json_text.object_of, per_line)
 
 
 EXPORTS = dict(zip(DATASETS, (user_entries, role_entries, key_entries, setting_entries)))
 
 
 def latest_settings(selected: DataFrame, settings: DataFrame) -> DataFrame:
-    """The newest row per user ``id`` and setting group. A null group is called ``'null'``."""
+    """The newest row per user ``id`` and setting group. A null group is called ``'null'``.
+
+    A table without ``seq`` has no newest row; of several, one is then picked by its content.
+    """
+    if "seq" not in settings.columns:
+        settings = settings.withColumn("seq", F.xxhash64("settings", "description"))
     own = _belonging_to(selected, settings.where("resource_type = 'USER'"), "resource_id")
     return keep_last(own.fillna("null", "setting_group"), ["id", "setting_group"], "seq")
 
 
 def unfold_settings(entries: DataFrame) -> DataFrame:
-    """One row per setting group of readable ``settings`` entries, its value as JSON text."""
-    kept = entries.drop("body").columns
-    groups = F.explode(json_text.members("body")).alias("setting_group", "_text")
+    """One row per setting group, its value as JSON text, from the ``members`` of each entry."""
+    kept = entries.drop("members").columns
+    groups = F.explode("members").alias("setting_group", "_text")
     value = F.col("_value")
     strings = (json_records.read(value[key], "string").alias(key) for key in _SETTING_LABELS)
     return (
@@ -222,7 +234,18 @@ def _time_columns() -> list[str]:
     return [field.name for field in columns if isinstance(field.dataType, TimestampNTZType)]
 
 
-def _organization_codes(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _exported_columns(rows: DataFrame) -> list[Column]:
+    """All columns, whatever they are called, with times as epoch milliseconds."""
+    encoders = {TimestampNTZType(): to_epoch_millis, TimestampType(): F.unix_millis}
+    columns = []
+    for field in rows.schema:
+        column = F.col(f"`{field.name.replace('`', '``')}`")
+        encode = encoders.get(field.dataType)
+        columns.append(encode(column).alias(field.name) if encode else column)
+    return columns
+
+
+def _organization_codes(tables: Tables) -> DataFrame:
     return tables["organizations"].selectExpr("id AS organization_id", "orgid")
 
 
@@ -231,7 +254,11 @@ def _belonging_to(selected: DataFrame, rows: DataFrame, owner: str) -> DataFrame
 
 
 def _entries(
-    rows: DataFrame, order: Column, item: Column, enclose: Callable[[str], Column]
+    rows: DataFrame,
+    order: Column,
+    item: Column,
+    enclose: Callable[[str], Column],
+    per_line: int | None,
 ) -> DataFrame:
-    pages = gather(rows, "id", order, item, ITEMS_PER_LINE)
+    pages = gather(rows, "id", order, item, per_line)
     return pages.select("id", "offset", enclose("items").alias("body"))

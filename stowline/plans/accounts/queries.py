@@ -61,7 +61,8 @@ def backup_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 def backup_settings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the listed users' latest settings and read them back, one row per group."""
     path = _export(spark, sf_dir, "settings", "resource_settings")
-    groups = backup.unfold_settings(keyed_json.read_entries(spark, path))
+    members = json_text.members("body").alias("members")
+    groups = backup.unfold_settings(keyed_json.read_entries(spark, path).select("id", members))
     sources = backup.latest_settings(
         _selected(spark, sf_dir),
         read_table(spark, sf_dir, "resource_settings").drop("settings", "description"),
@@ -145,8 +146,9 @@ def backup_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def restore_classify(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Dry run: the outcome that a restore would give each backed-up user."""
     target = read_tables(spark, sf_dir, ["organizations", "app_users"])
-    outcomes, _ = restore.plan_users(read_table(spark, sf_dir, "backup_entries"), target)
-    return outcomes.drop("new_id")
+    saved = entries.parse(read_table(spark, sf_dir, "backup_entries").where("dataset = 'users'"))
+    planned = restore.plan_users(saved, target, restore.above_highest(target))
+    return planned[restore.OUTCOMES].drop("new_id")
 
 
 def restore_subset(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -154,6 +156,14 @@ def restore_subset(spark: SparkSession, sf_dir: str) -> DataFrame:
     return restore.report(_restored(spark, sf_dir, restore.DEPENDENTS), _RUN)
 
 
+def restore_remap_inviters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Restore the backup with each inviter as an id of the target; show how each was found."""
+    target = _restored(spark, sf_dir, restore.DEPENDENTS, remap_inviters=True)
+    stored = target.read("app_users").selectExpr("id AS new_id", "invited_by_id")
+    inviters = target.read(restore.INVITERS)
+    return inviters.join(stored, "new_id").select(*inviters.columns, "invited_by_id")
+
+
 def restore_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The user rows that a restore adds, with their old ids."""
     added = _added_with_old_id(_restored(spark, sf_dir, []), "app_users")
@@ -263,12 +273,13 @@ def _export(spark: SparkSession, sf_dir: str, dataset: str, *tables: str) -> str
     return path
 
 
-def _restored(spark: SparkSession, sf_dir: str, dependents: Collection[str]) -> TableStore:
+def _restored(
+    spark: SparkSession, sf_dir: str, dependents: Collection[str], remap_inviters: bool = False
+) -> TableStore:
     tables = read_tables(spark, sf_dir, restore.tables_needed(dependents))
     target = TableStore.temporary(spark, tables)
-    restore.restore(
-        read_table(spark, sf_dir, "backup_entries"), target, _RUN, dependents=dependents
-    )
+    saved = read_table(spark, sf_dir, "backup_entries", spread=True)
+    restore.restore(saved, target, _RUN, dependents=dependents, remap_inviters=remap_inviters)
     return target
 
 

@@ -21,17 +21,33 @@ _READ_OPTIONS = {
     "pushDownPredicate": "false",
 }
 _FILL_ATTEMPTS = 3
+_TABLE_OPTION = "table."
+
+# By JDBC scheme: how to ask a column's counter for its next value, and how to make it go on later.
+_COUNTERS = {
+    "derby": (
+        "VALUES SYSCS_UTIL.SYSCS_PEEK_AT_IDENTITY('{schema}', '{name}')",
+        'ALTER TABLE {table} ALTER COLUMN "{column}" RESTART WITH {next}',
+    ),
+    "postgresql": (
+        "SELECT nextval(pg_get_serial_sequence('{table}', '{column}'))",
+        "SELECT setval(pg_get_serial_sequence('{table}', '{column}'), {next}, false)",
+    ),
+}
 
 
 class Database:
     """A database, described by Spark's JDBC options: ``url``, ``user``, ``password`` and so on.
 
-    ``numPartitions`` limits the connections per table. The options are never printed.
+    ``numPartitions`` limits the connections per table. An option such as ``table.app_users``
+    gives the name that a table has in this database. The options are never printed.
     """
 
     def __init__(self, spark: SparkSession, options: Mapping[str, str]):
         self.spark = spark
-        self._options = {"numPartitions": "8", "batchsize": "10000", **options}
+        self._names = {k: v for k, v in options.items() if k.startswith(_TABLE_OPTION)}
+        connection = {k: v for k, v in options.items() if k not in self._names}
+        self._options = {"numPartitions": "8", "batchsize": "10000", **connection}
 
     @classmethod
     def from_settings(cls, spark: SparkSession, prefix: str = SETTINGS_PREFIX) -> Database:
@@ -45,16 +61,50 @@ class Database:
             raise KeyError(f"{prefix}url is not set")
         return cls(spark, options)
 
+    def name(self, table: str) -> str:
+        """What a table is called here."""
+        return self._names.get(_TABLE_OPTION + table, table)
+
+    def columns(self, table: str) -> list[str]:
+        return self._load(table).columns
+
+    def extremes(self, table: str, column: str, below: int | None = None) -> tuple[int, int]:
+        """The lowest and highest value of an integer column, found by the database; 0 if none."""
+        query = f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {self.name(table)}'
+        limit = "" if below is None else f' WHERE "{column}" < {below}'
+        with self.transaction() as statement:
+            found = statement.executeQuery(query + limit)
+            found.next()
+            return found.getLong(1), found.getLong(2)
+
     def read(self, table: str, split_by: str) -> DataFrame:
         """A table, read in parallel by ranges of an integer column. Null keys are read too."""
-        extremes = f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}'
+        low, high = self.extremes(table, split_by)
+        return self._load(table, partitionColumn=split_by, lowerBound=low, upperBound=high)
+
+    def reserve(self, table: str, column: str, count: int, above: int) -> int:
+        """Take ``count`` successive ids, all ``above`` a bound, and return the one before them.
+
+        If the column has a counter, they come from it, and it goes on after them. The table is
+        locked for that moment, so the application's own inserts never get one of these ids.
+        """
+        name = self.name(table)
         with self.transaction() as statement:
-            found = statement.executeQuery(extremes)
+            kind = statement.executeQuery(f'SELECT "{column}" FROM {name} WHERE 1 = 0').getMetaData()
+            if not kind.isAutoIncrement(1):
+                return above
+            scheme = self._options["url"].split(":")[1]
+            if scheme not in _COUNTERS:
+                raise NotImplementedError(f"Can't reserve ids from a counter of {scheme}")
+            peek, restart = _COUNTERS[scheme]
+            place = {"table": name, "column": column}
+            stored = {"schema": kind.getSchemaName(1), "name": kind.getTableName(1)}
+            statement.execute(f"LOCK TABLE {name} IN EXCLUSIVE MODE")
+            found = statement.executeQuery(peek.format(**place, **stored))
             found.next()
-            low, high = found.getLong(1), found.getLong(2)
-        ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
-        options = _READ_OPTIONS | self._options | ranges
-        return self.spark.read.format("jdbc").options(**options, dbtable=table).load()
+            last = max(found.getLong(1) - 1, above)
+            statement.execute(restart.format(**place, next=last + count + 1))
+            return last
 
     def create(self, tables: Mapping[str, DataFrame]) -> None:
         """Create tables that don't exist yet, and fill them."""
@@ -71,14 +121,14 @@ class Database:
         stages = {table: f"stage_{uuid.uuid4().hex}" for table in tables}
         columns = {table: _column_list(rows) for table, rows in tables.items()}
         self._execute(
-            f"CREATE TABLE {stages[table]} AS SELECT {columns[table]} FROM {table} WITH NO DATA"
-            for table in tables
+            f"CREATE TABLE {stages[table]} AS SELECT {listed} FROM {self.name(table)} WITH NO DATA"
+            for table, listed in columns.items()
         )
         try:
             loads = [partial(self._fill, stages[table], rows) for table, rows in tables.items()]
             run_together(self.spark, loads)
             self._execute(
-                f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {stages[table]}"
+                f"INSERT INTO {self.name(table)} ({listed}) SELECT {listed} FROM {stages[table]}"
                 for table, listed in columns.items()
             )
         finally:
@@ -87,7 +137,7 @@ class Database:
     def count(self, table: str) -> int:
         """The number of rows in a table, counted by the database."""
         with self.transaction() as statement:
-            found = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
+            found = statement.executeQuery(f"SELECT COUNT(*) FROM {self.name(table)}")
             found.next()
             return found.getLong(1)
 
@@ -123,11 +173,16 @@ class Database:
             self._write(stored, new_table, "append")
             if self.count(new_table) == expected:
                 return
-            self._execute([f"DELETE FROM {new_table}"])
+            self._execute([f"DELETE FROM {self.name(new_table)}"])
         raise RuntimeError(f"Could not write exactly {expected} rows to {new_table}")
 
+    def _load(self, table: str, **ranges: object) -> DataFrame:
+        options = _READ_OPTIONS | self._options | ranges
+        return self.spark.read.format("jdbc").options(**options, dbtable=self.name(table)).load()
+
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        rows.write.format("jdbc").options(**self._options, dbtable=table).mode(mode).save()
+        writer = rows.write.format("jdbc").mode(mode)
+        writer.options(**self._options, dbtable=self.name(table)).save()
 
 
 def _column_list(rows: DataFrame) -> str:

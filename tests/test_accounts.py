@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from stowline.plans.accounts import backup, queries, relational, restore, retain, users
 from stowline.sources.database import SETTINGS_PREFIX, Database
@@ -22,6 +23,7 @@ from tests.support import (
     records,
     settings,
     tuples,
+    write_folder,
 )
 
 LOAD_TIME = datetime(2024, 2, 1)
@@ -74,17 +76,15 @@ def database(spark, tmp_path):
     """An embedded database inside Spark's own process."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    with settings(spark, {f"{SETTINGS_PREFIX}url": url}):
+    options = {"url": url, "table.app_users": "users", "table.org_roles": "roles"}
+    with settings(spark, {SETTINGS_PREFIX + name: value for name, value in options.items()}):
         return Database.from_settings(spark)
 
 
-@pytest.mark.parametrize("items_per_line", [backup.ITEMS_PER_LINE, 1])
-def test_users_move_to_a_new_installation(
-    spark, retain_file, tmp_path, monkeypatch, items_per_line
-):
-    monkeypatch.setattr(backup, "ITEMS_PER_LINE", items_per_line)
+@pytest.mark.parametrize("items_per_line", [None, 1])
+def test_users_move_to_a_new_installation(spark, retain_file, tmp_path, items_per_line):
     folder = str(tmp_path / "backup")
-    backup.back_up(retain_file, tables_of(spark, SOURCE), folder)
+    backup.back_up(retain_file, tables_of(spark, SOURCE), folder, items_per_line)
     held = backup.contents(spark, folder)
     assert tuples(held) == [(2, 1, 1, 2, 2), (3, 0, 0, 1, 0), (2**40, 1, 3, 0, 0)]
 
@@ -111,6 +111,14 @@ def test_users_move_to_a_new_installation(
     ]
 
 
+def test_a_user_has_one_entry_however_many_keys(spark, retain_file, tmp_path):
+    keys = [(2, f"fake-{number}") for number in range(10_001)]
+    backup.back_up(retain_file, tables_of(spark, {**SOURCE, "users_keys": keys}), str(tmp_path))
+    parts = (tmp_path / "keys").glob("part-*")
+    (line,) = [line for part in parts for line in part.read_text().splitlines()]
+    assert len(json.loads(line)["body"]) == 10_001
+
+
 def test_an_empty_backup_is_complete_and_an_unfinished_one_is_refused(spark, tmp_path):
     folder = tmp_path / "backup"
     backup.back_up(frame(spark, "retain_list"), tables_of(spark, SOURCE), str(folder))
@@ -234,6 +242,65 @@ def test_backup_and_restore_through_a_database(spark, database, retain_file, tmp
     ]
 
 
+def test_an_applications_own_columns_and_counters_are_respected(
+    spark, database, retain_file, tmp_path
+):
+    source = tables_of(spark, {**SOURCE, "app_users": SOURCE["app_users"][1:], "roles_users": []})
+    users = source.pop("app_users").withColumns(
+        {"Display.Name": F.col("email"), "seen": F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:01'")}
+    )
+    source["users_keys"] = source["users_keys"].withColumn("id", F.lit(7))
+    source["resource_settings"] = source["resource_settings"].drop("seq")
+    database.create({**source, "app_users": users.drop("id").limit(0)})
+    with database.transaction() as statement:
+        counter = "INT NOT NULL GENERATED BY DEFAULT AS IDENTITY (START WITH 500)"
+        statement.execute(f'ALTER TABLE users ADD COLUMN "id" {counter}')
+    database.append({"app_users": users})
+
+    relational.back_up_from(database, retain_file, str(tmp_path / "backup"))
+    saved = backup.read_backup(spark, str(tmp_path / "backup")).where("old_id = 2 AND item = 0")
+    bodies = {name: json.loads(body) for name, body in by_key(saved, "dataset", "body").items()}
+    assert (bodies["users"]["Display.Name"], bodies["users"]["seen"]) == ("plain@x.example", 1000)
+    assert bodies["keys"]["id"] == 7 and bodies["settings"].keys() == {"view", "null"}
+
+    restored = relational.restore_into(database, frame(spark, "backup_entries", ENTRIES))
+    new_ids = tuples(restored.outcomes.dropna(subset="new_id"), "old_id", "new_id")
+    assert new_ids == [(2, 500), (5, 501), (6, 502)]
+    with database.transaction() as statement:
+        statement.execute('INSERT INTO users ("id") VALUES (DEFAULT)')
+    assert database.extremes("app_users", "id") == (2, 503)
+
+
+def test_inviters_are_pointed_at_the_targets_ids(spark, tmp_path):
+    def user(old_id, email, inviter, orgid="K1"):
+        return entry(old_id, "users", email=email, invited_by_id=inviter, orgid=orgid)
+
+    folder = write_folder(
+        tmp_path,
+        organizations=[(1, "K1")],
+        app_users=[(20, 1, "here@x"), (10, 1, "here@x")],
+        backup_entries=[
+            user(1, "here@x", None),
+            user(2, "a@x", 1),
+            user(3, "a@x", None),
+            user(4, "b@x", 3),
+            user(5, None, 5),
+            user(6, "c@x", 10),
+            user(7, "d@x", 8),
+            user(8, "e@x", 2, orgid="unknown"),
+            user(9, "f@x", None),
+        ],
+    )
+    assert tuples(queries.restore_remap_inviters(spark, folder)) == [
+        (2, 21, 1, "existing", 10, None, 10),
+        (4, 22, 3, "restored", None, 2, 21),
+        (5, 23, 5, "restored", None, 5, 23),
+        (6, 24, 10, "missing", None, None, None),
+        (7, 25, 8, "missing", None, None, None),
+        (9, 26, None, "none", None, None, None),
+    ]
+
+
 def test_a_refused_row_undoes_the_whole_database_append(spark, database):
     rows = frame(spark, "id bigint", [(1,)])
     database.create({"free": rows, "keyed": rows})
