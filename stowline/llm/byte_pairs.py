@@ -86,7 +86,8 @@ class BytePairEncoder:
             else self._exact.encode(word, add_special_tokens=False).ids
             for word, is_plain in zip(words.filter(~together).to_pylist(), plain[~together])
         ]
-        in_bulk = np.searchsorted(offsets_of(self._token_bytes[bulk]), offsets_of(lengths[together]))
+        token_starts = offsets_of(self._token_bytes[bulk])
+        in_bulk = np.searchsorted(token_starts, offsets_of(lengths[together]))
         starts, sizes = np.empty((2, len(words)), np.int64)
         starts[together], sizes[together] = in_bulk[:-1], np.diff(in_bulk)
         sizes[~together] = [len(ids) for ids in singly]
@@ -106,7 +107,7 @@ class BytePairEncoder:
 
 
 def _opens_word(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The spaces right before something visible in the same row. The tokenizer always cuts there."""
+    """The spaces right before something visible in their row, where the tokenizer always cuts."""
     opens = data == 0x20
     opens[:-1] &= ~_MAY_BE_BLANK[data[1:]]
     opens[bounds[bounds > 0] - 1] = False

@@ -11,6 +11,7 @@ against the content in its bucket, so the filter's false positives never lose a
 from __future__ import annotations
 
 import hashlib
+import heapq
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -42,6 +43,7 @@ _DOCUMENTS_PER_SHARD = 200_000
 _BUCKETS_PER_SHARD = 256
 _DIGEST_BYTES = 32
 _ROWS_PER_BATCH = 512
+_HELD_BACK = 16
 
 _FILTER = "shard long, slots binary, keys binary"
 _OFFER = "digest binary, content binary, keep_id long, group_size long"
@@ -82,9 +84,10 @@ class TextIndex:
         store.commit(replace=tables, counters={"shards": self.shards}, based_on=based_on)
 
     def insert(self, docs: DataFrame) -> TextIndex:
-        """Add the rows of ``docs``. Copies within a batch travel as one row, however many."""
+        """Add the rows of ``docs``. Their copies are counted up before they are shuffled."""
         rows = docs.selectExpr("bigint(doc_id)", "text")
-        offers = self._addressed(map_portions(rows, "text", _fold_copies, _OFFER))
+        declared = arrow_schema(_OFFER)
+        offers = self._addressed(rows.mapInArrow(lambda own: _fold_copies(own, declared), _OFFER))
         hits = self.hits(digests(docs))
         known = self.entries.join(hits, "digest", "left_semi")
         changed = self._by_shard(_insert, known.withColumn("stored", F.lit(True)), offers)
@@ -242,16 +245,20 @@ def _contents(texts: pa.Array) -> list[bytes]:
     return pc.ascii_lower(texts).fill_null("").cast(pa.binary()).to_pylist()
 
 
-def _fold_copies(batch: pa.RecordBatch) -> Columns:
+def _fold_copies(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """One row per text and batch. The most copied texts are held back, and so leave a task once."""
     groups: dict[bytes, Row] = {}
-    for doc_id, content in zip(batch["doc_id"].to_pylist(), _contents(batch["text"])):
-        _absorb(groups.setdefault(content, {"keep_id": None, "group_size": 0}), doc_id, 1)
-    return {
-        "digest": [hashlib.sha256(content).digest() for content in groups],
-        "content": list(groups),
-        "keep_id": [group["keep_id"] for group in groups.values()],
-        "group_size": [group["group_size"] for group in groups.values()],
-    }
+    for batch in batches:
+        for doc_id, content in zip(batch["doc_id"].to_pylist(), _contents(batch["text"])):
+            if content not in groups:
+                digest = hashlib.sha256(content).digest()
+                groups[content] = dict(digest=digest, content=content, keep_id=None, group_size=0)
+            _absorb(groups[content], doc_id, 1)
+        most = heapq.nlargest(_HELD_BACK, groups.values(), itemgetter("group_size"))
+        held = {group["content"]: groups.pop(group["content"]) for group in most}
+        yield pa.RecordBatch.from_pylist(list(groups.values()), schema)
+        groups = held
+    yield pa.RecordBatch.from_pylist(list(groups.values()), schema)
 
 
 def _absorb(group: Row, highest_id: int | None, rows: int) -> None:

@@ -174,7 +174,7 @@ def _most_accurate(labelled: DataFrame, candidates: Sequence[Weights]) -> Weight
         for read, region in _main_regions(batch):
             for number, weights in enumerate(candidates):
                 wrong = (read[at] for at in set(region) ^ set(range(*_region(read, weights))))
-                errors[number] += sum(_size(token) for token in wrong if token.kind in (PROSE, LINK))
+                errors[number] += sum(_size(run) for run in wrong if run.kind in (PROSE, LINK))
         return {"number": range(len(candidates)), "errors": errors}
 
     counted = map_portions(labelled, "html", apply, "number long, errors long")

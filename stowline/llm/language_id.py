@@ -5,7 +5,8 @@ likelihood in a language is the sum, by the forward algorithm, over all the ways
 pieces. The probabilities are learned by expectation-maximisation from labelled documents.
 
 Texts are lower-cased, and each word is led by one space. No piece spans two words, so the sum is a
-product over the words, and a word that occurs many times in a batch is worked out once.
+product over the words, and a word that occurs many times in a batch is worked out once. A run of
+more than 1,024 bytes without white space is read as several words.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ MAX_LANGUAGES = 256
 
 # The share of a language's probability that is spread evenly over all pieces.
 _SMOOTHING = 0.01
+_WORD_BYTES = 1024
 # The bytes of different words in one lattice, times the number of languages.
 _LATTICE_BYTES = 1 << 18
 
@@ -150,10 +152,10 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
 
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The different words, the place among them of each occurrence, and the words per text."""
-    words = Words(pc.utf8_lower(texts))
-    coded = words.spellings().dictionary_encode()
+    words, counts = Words(pc.utf8_lower(texts)).spellings(_WORD_BYTES)
+    coded = words.dictionary_encode()
     spaced = pc.binary_join_element_wise(b"", coded.dictionary, b" ")
-    return spaced, coded.indices.to_numpy(), words.counts
+    return spaced, coded.indices.to_numpy(), counts
 
 
 def _per_language(function: Callable[[pa.RecordBatch], Columns], batch: pa.RecordBatch) -> Columns:

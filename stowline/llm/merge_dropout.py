@@ -53,7 +53,7 @@ def piece_spellings(processor: sentencepiece.SentencePieceProcessor) -> list[byt
 def encode(
     docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0, verify: bool = False
 ) -> DataFrame:
-    """``(doc_id, ids)`` for each row. ``verify`` adds ``lossless``: whether they decode to its text.
+    """``(doc_id, ids)`` for each row. ``verify`` adds ``lossless``: if they decode to its text.
 
     A null text gives null and an empty one no ids. Texts and words of any length are encoded
     whole. Repeated rows get the same ids, and rows without a ``doc_id`` share one key. Of equally

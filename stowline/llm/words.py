@@ -30,9 +30,13 @@ class Words:
         counts = np.diff(line_ends, prepend=0)
         return counts[counts > 0]
 
-    def spellings(self) -> pa.Array:
-        """Each word's bytes."""
-        return binary_rows(self.data[~self._blank], offsets_of(self.ends - self.starts))
+    def spellings(self, longest: int) -> tuple[pa.Array, np.ndarray]:
+        """Each word's bytes, in parts of at most ``longest``, and the number of parts per text."""
+        lengths = self.ends - self.starts
+        parts, offsets = (lengths + longest - 1) // longest, offsets_of(lengths)
+        starts = np.repeat(offsets[:-1], parts) + longest * ranges(0, parts)
+        spelled = binary_rows(self.data[~self._blank], np.append(starts, offsets[-1]))
+        return spelled, row_sums(parts, self.counts)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, taken eight bytes at a time."""

@@ -61,7 +61,7 @@ def test_odd_rows(spark, piece_model):
     profiles = language_id.fit(documents(spark, labelled, clashing=True), piece_model)
     assert profiles.languages == ["de", "en"]
     assert profiles.probabilities.sum(axis=0) == pytest.approx([1, 1])
-    mostly_german = " ".join([ENGLISH] * 2000 + [GERMAN] * 20_000)
+    mostly_german = " ".join([ENGLISH] * 2000 + [GERMAN] * 20_000 + ["schön" * 100_000])
     rows = [(1, "THE FIELDS"), (1, "THE FIELDS"), (None, "über die"), (2, mostly_german)]
     docs = documents(spark, [*rows, (3, None), (4, ""), (5, "12 + 3 = 15 🙂")], clashing=True)
     assert set(tuples(language_id.identify(docs, profiles), "doc_id", "lang_pred")) == {

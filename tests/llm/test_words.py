@@ -17,7 +17,13 @@ def test_words_are_split_at_ascii_white_space_only():
     words = Words(pa.array(["cut off", *texts])[1:])
     assert words.counts.tolist() == [len(words_of(text)) for text in texts]
     expected = [word.encode() for text in texts for word in words_of(text)]
-    assert words.spellings().to_pylist() == expected
+    assert words.spellings(longest=1000)[0].to_pylist() == expected
+
+
+def test_long_words_are_spelled_in_parts():
+    parts, counts = Words(pa.array(["abcdefg abc", "", "d"])).spellings(longest=3)
+    assert parts.to_pylist() == [b"abc", b"def", b"g", b"abc", b"d"]
+    assert counts.tolist() == [4, 0, 1]
 
 
 def test_hashes_tell_words_apart_by_any_byte():
