@@ -61,7 +61,8 @@ def test_query_finds_the_notices_in_the_sample(spark, data_dir, texts):
     assert found.keys() == texts.keys() and any(found.values())
     for doc_id, text in texts.items():
         spaced = " ".join((text or "").lower().split())
-        assert found[doc_id] == [name for line, name in ONE_LINERS.items() if line.lower() in spaced]
+        declared = [name for line, name in ONE_LINERS.items() if line.lower() in spaced]
+        assert found[doc_id] == declared
 
 
 def test_sentences_count_only_whole_close_together_and_in_order(spark):

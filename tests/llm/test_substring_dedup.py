@@ -105,6 +105,6 @@ def test_bands_reach_their_recall_at_the_threshold():
     assert banding == Banding(bands=18, rows=5) and banding.recall(0.3) < 0.05
     members = np.random.default_rng(0).integers(0, 2**64, (20_000, 100), dtype=np.uint64)
     sizes = np.full(len(members), 90)
-    ours, theirs = (banding.keys(part.ravel(), sizes) for part in (members[:, :90], members[:, 10:]))
+    ours, theirs = (banding.keys(members[:, at : at + 90].ravel(), sizes) for at in (0, 10))
     assert (ours == theirs).mean() == pytest.approx(0.8**5, abs=0.005)
     assert (ours == theirs).any(axis=1).mean() > 0.998
