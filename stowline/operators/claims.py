@@ -82,7 +82,8 @@ def _settle_many(contested: DataFrame, block_rows: int) -> Iterator[DataFrame]:
     )
     yield materialize(_settle(sized.where("NOT oversized").repartition("rivals")))
     if oversized_rows:
-        yield from _settle_in_order(sized.where("oversized"), math.ceil(oversized_rows / block_rows))
+        blocks = math.ceil(oversized_rows / block_rows)
+        yield from _settle_in_order(sized.where("oversized"), blocks)
 
 
 def _settle_in_order(bids: DataFrame, blocks: int) -> Iterator[DataFrame]:

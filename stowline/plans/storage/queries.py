@@ -118,7 +118,7 @@ def inventory_after_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     children = store.read(merge_split.OUTCOMES).selectExpr(
         "storage_action AS origin", "request_id", "posexplode(entity_ids) AS (child_pos, entity_id)"
     )
-    uploads = store.read(ingest.OUTCOMES).selectExpr("'upload' AS origin", "request_id", "entity_id")
+    uploads = store.read(ingest.OUTCOMES).selectExpr("'upload' origin", "request_id", "entity_id")
     return (
         store.read("storage_inventory")
         .join(stack([children, uploads]), "entity_id", "left")

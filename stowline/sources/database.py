@@ -90,7 +90,8 @@ class Database:
         """
         name = self.name(table)
         with self.transaction() as statement:
-            kind = statement.executeQuery(f'SELECT "{column}" FROM {name} WHERE 1 = 0').getMetaData()
+            no_rows = statement.executeQuery(f'SELECT "{column}" FROM {name} WHERE 1 = 0')
+            kind = no_rows.getMetaData()
             if not kind.isAutoIncrement(1):
                 return above
             scheme = self._options["url"].split(":")[1]

@@ -7,7 +7,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stowline.operators import bloom, changes, claims, comparison, constraints, groups, labels, numbering
+from stowline.operators import (
+    bloom,
+    changes,
+    claims,
+    comparison,
+    constraints,
+    groups,
+    labels,
+    numbering,
+)
 from stowline.operators.claims import refused_in_turn
 from stowline.operators.components import connected_components
 from stowline.operators.columns import nan_to_null
