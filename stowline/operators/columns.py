@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark takes literally, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, such as parsed documents, so that each is evaluated once per row.
 
@@ -31,7 +36,7 @@ def nan_to_null(rows: DataFrame, count_as: str | None = None) -> DataFrame:
     ``count_as`` names an extra column that says how many of the row's values were replaced.
     """
     floats = {
-        field.name: rows[f"`{field.name}`"]
+        field.name: rows[quoted(field.name)]
         for field in rows.schema
         if isinstance(field.dataType, (DoubleType, FloatType))
     }

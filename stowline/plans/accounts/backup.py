@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from stowline.functions import json_records, json_text
 from stowline.functions.times import to_epoch_millis
-from stowline.operators.columns import computed_once, stack
+from stowline.operators.columns import computed_once, quoted, stack
 from stowline.operators.groups import gather, keep_last
 from stowline.operators.joins import lookup
 from stowline.plans.accounts.retain import listed_users
@@ -239,7 +239,7 @@ def _exported_columns(rows: DataFrame) -> list[Column]:
     encoders = {TimestampNTZType(): to_epoch_millis, TimestampType(): F.unix_millis}
     columns = []
     for field in rows.schema:
-        column = F.col(f"`{field.name.replace('`', '``')}`")
+        column = F.col(quoted(field.name))
         encode = encoders.get(field.dataType)
         columns.append(encode(column).alias(field.name) if encode else column)
     return columns

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stowline.functions.text import strip
 from stowline.operators import graph
+from stowline.operators.columns import quoted
 from stowline.operators.joins import lookup
 from stowline.sources.scratch import materialize
 from stowline.sources.store import TableStore
@@ -29,7 +30,8 @@ def listed_emails(lines: DataFrame) -> DataFrame:
 
 def listed_users(lines: DataFrame, users: DataFrame) -> DataFrame:
     """The users whose stored email is exactly a listed one."""
-    return lookup(users, listed_emails(lines), "email", "left_semi").select(*users.columns)
+    listed = lookup(users, listed_emails(lines), "email", "left_semi")
+    return listed.select(*map(quoted, users.columns))
 
 
 def audit(lines: DataFrame, users: DataFrame) -> DataFrame:
