@@ -246,10 +246,9 @@ def test_an_applications_own_columns_and_counters_are_respected(
     spark, database, retain_file, tmp_path
 ):
     source = tables_of(spark, {**SOURCE, "app_users": SOURCE["app_users"][1:], "roles_users": []})
-    users = source.pop("app_users").withColumns(
-        {"Display.Name": F.col("email"), "seen": F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:01'")}
-    )
-    source["users_keys"] = source["users_keys"].withColumn("id", F.lit(7))
+    seen = F.expr("if(id = 2, TIMESTAMP_NTZ '1970-01-01 00:00:01', NULL)")
+    users = source.pop("app_users").withColumns({"Display.Name": F.col("email"), "seen": seen})
+    source["users_keys"] = source["users_keys"].withColumn("id", F.col("user_id") + 5)
     source["resource_settings"] = source["resource_settings"].drop("seq")
     database.create({**source, "app_users": users.drop("id").limit(0)})
     with database.transaction() as statement:
