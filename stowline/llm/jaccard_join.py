@@ -12,7 +12,7 @@ thousands of documents hold comes too late in the order to pair them.
 from __future__ import annotations
 
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ from stowline.llm.batches import LARGE_ROWS, Columns, arrow_schema
 from stowline.llm.blocks import Block, Tallied, WordBlocks
 from stowline.llm.words import shingles
 from stowline.operators.joins import lookup
-from stowline.sources.scratch import materialize_outcome
+from stowline.sources.scratch import materialize, materialize_outcome
 
 # An n-gram's place in the order is a positive 64-bit number: the binary logarithm of its
 # frequency, then its hash. A fragment is half of the n-grams of one such frequency class.
@@ -34,6 +34,15 @@ _FRAGMENT_BITS = _HASH_BITS - 1
 _SETS = f"doc_id long, {linking.SET_COLUMNS}, segments array<array<long>>"
 
 
+class Links(NamedTuple):
+    """The whole join. Documents with identical sets are one class, named by its lowest id."""
+
+    members: DataFrame
+    """``(doc_id, n_shingles, class_id, n_links)``: ``n_links`` other documents link with it."""
+    pairs: DataFrame
+    """``(left_id, right_id, overlap, jaccard)``: each two linked classes, the lower id first."""
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for each row of ``docs``.
 
@@ -46,8 +55,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     same result. Rows without a ``doc_id`` are left out, other columns are ignored, and an empty
     table gives an empty result.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and percent between 1 and 100")
+    _check_settings(width, percent)
     return materialize_outcome(docs.sparkSession, lambda: _components(docs, width, percent))
 
 
@@ -57,6 +65,61 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "left_semi")
 
 
+def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 80) -> Links:
+    """Every link that :func:`similar_documents` defines, with its exact similarity.
+
+    Copies are not expanded into pairs, but ``n`` different texts that are all alike have
+    ``n * (n - 1) / 2`` links, and each is returned. To deduplicate, components are far cheaper.
+
+    Null and empty texts are classes of their own, without links. Repeated rows each get the same
+    result and count as one document; rows that share an id but not a set take part separately.
+    Rows without a ``doc_id`` are left out, other columns are ignored, and an empty table gives
+    empty results.
+    """
+    _check_settings(width, percent)
+    both = materialize_outcome(docs.sparkSession, lambda: _members_and_pairs(docs, width, percent))
+    return Links(
+        both.where("doc_id IS NOT NULL").select("doc_id", "n_shingles", "class_id", "n_links"),
+        both.where("doc_id IS NULL").select("left_id", "right_id", "overlap", "jaccard"),
+    )
+
+
+def _check_settings(width: int, percent: int) -> None:
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive, and percent between 1 and 100")
+
+
+def _members_and_pairs(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    sets = materialize_outcome(docs.sparkSession, lambda: _sets(docs, width, percent), LARGE_ROWS)
+    linkable = sets.where("digest IS NOT NULL")
+    classes, links = linking.all_links(linkable, partial(_sum_partial_overlaps, linkable), percent)
+    copies = linkable.groupBy("digest", "size").agg(F.count_distinct("doc_id").alias("copies"))
+    classes = materialize(classes.join(copies, "digest"))
+    ends = classes.select("node", F.struct("first_doc", "size", "copies"))
+    links = lookup(lookup(links, ends.toDF("src", "a"), "src"), ends.toDF("dst", "b"), "dst")
+    pairs = links.selectExpr(
+        "least(a.first_doc, b.first_doc) AS left_id",
+        "greatest(a.first_doc, b.first_doc) AS right_id",
+        "overlap",
+        "overlap / (a.size + b.size - overlap) AS jaccard",
+    )
+    partners = (
+        links.selectExpr("stack(2, src, b.copies, dst, a.copies) AS (node, partners)")
+        .groupBy("node")
+        .agg(F.sum("partners").alias("partners"))
+    )
+    counted = classes.join(partners, "node", "left").selectExpr(
+        "digest", "first_doc", "copies - 1 + nvl(partners, 0) AS n_links"
+    )
+    members = lookup(sets, counted, "digest").selectExpr(
+        "doc_id",
+        "size AS n_shingles",
+        "nvl(first_doc, doc_id) AS class_id",
+        "nvl(n_links, 0) AS n_links",
+    )
+    return members.unionByName(pairs, allowMissingColumns=True)
+
+
 def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
     sets = materialize_outcome(docs.sparkSession, lambda: _sets(docs, width, percent), LARGE_ROWS)
     linkable = sets.where("digest IS NOT NULL")

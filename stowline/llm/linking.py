@@ -10,7 +10,8 @@ wanted, and a pair that is already connected can't change them:
    size. An upper bound on their overlap drops nearly all of them inside the join, and the others
    are compared exactly.
 
-The components are therefore the same as if all pairs in every bucket had been compared.
+The components are therefore the same as if all pairs in every bucket had been compared. Where the
+links themselves are wanted, :func:`all_links` sends connected members through the tiles too.
 """
 
 from __future__ import annotations
@@ -63,11 +64,7 @@ def first_documents(sets: DataFrame, verify: Verify, percent: int) -> DataFrame:
 
     Candidates are linked if their Jaccard similarity is at least ``percent`` in a hundred.
     """
-    classes = materialize(
-        sets.groupBy("digest").agg(F.min("item").alias("node"), F.min("doc_id").alias("first_doc"))
-    )
-    distinct = sets.join(classes.selectExpr("node AS item"), "item", "left_semi")
-    members = materialize(_bucket_members(distinct))
+    classes, members = _classes_and_members(sets)
     components = connected_components(verify(_anchor_pairs(members, percent)))
     unsettled, any_unsettled = materialize_counted(_unsettled(members, components))
     if any_unsettled:
@@ -80,6 +77,31 @@ def first_documents(sets: DataFrame, verify: Verify, percent: int) -> DataFrame:
     return lookup(sets, by_digest, "digest", "inner").select("item", "first_doc")
 
 
+def all_links(sets: DataFrame, verify: Verify, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The classes of identical sets, ``(digest, node, first_doc)``, and every link between two.
+
+    A link is a row of ``verify``, whose ``src`` and ``dst`` are the classes' nodes.
+    """
+    classes, members = _classes_and_members(sets)
+    apart = members.where("n > 2").selectExpr(
+        "bucket", "item", "leads", "item AS component", "false AS inside"
+    )
+    others = _plausible_pairs(apart, sets, percent)
+    pairs = _anchor_pairs(members, percent).union(
+        others.selectExpr("least(src, dst)", "greatest(src, dst)", "needed")
+    )
+    return classes, materialize(verify(materialize(pairs.distinct())))
+
+
+def _classes_and_members(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One item, the ``node``, stands for all identical sets, and only it enters the buckets."""
+    classes = materialize(
+        sets.groupBy("digest").agg(F.min("item").alias("node"), F.min("doc_id").alias("first_doc"))
+    )
+    distinct = sets.join(classes.selectExpr("node AS item"), "item", "left_semi")
+    return classes, materialize(_bucket_members(distinct))
+
+
 def _bucket_members(sets: DataFrame) -> DataFrame:
     """Each member of a bucket, apart from the anchor, beside that anchor."""
     postings = sets.select(

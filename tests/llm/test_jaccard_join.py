@@ -1,11 +1,13 @@
 """The Jaccard join, against all pairs compared one by one."""
 
+from collections import Counter
+from itertools import combinations
 from random import Random
 
 import pytest
 
 from stowline.llm import linking, queries, sql
-from stowline.llm.jaccard_join import drop_near_duplicates, similar_documents
+from stowline.llm.jaccard_join import drop_near_duplicates, similar_documents, similar_pairs
 from tests.llm.support import (
     documents,
     drifting_copies,
@@ -77,5 +79,55 @@ def test_one_of_a_hot_group_stays_with_all_its_columns(spark):
     assert sorted(by_key(kept, "doc_id")) == [0, *range(3000, 3500)]
 
 
+def test_every_link_is_listed_once_and_counted(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_TILE", 7)
+    texts = drifting_copies(Random(7), families=4, size=120, length=60)
+    sets = {doc_id: shingle_set(lowered_words(text), 5) for doc_id, text in texts.items()}
+    class_of = {members: doc_id for doc_id, members in reversed(sets.items())}
+    links = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sets, 2)
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    ]
+    between_classes = [link for link in links if set(link[:2]) <= set(class_of.values())]
+    assert 100 < len(between_classes) < len(links)
+    n_links = Counter(doc_id for link in links for doc_id in link[:2])
+    members, pairs = similar_pairs(documents(spark, texts).repartition(3))
+    assert tuples(pairs) == between_classes
+    assert tuples(members) == [
+        (doc_id, len(own), class_of[own], n_links[doc_id]) for doc_id, own in sets.items()
+    ]
+
+
+def test_links_of_odd_rows(spark):
+    long = numbered("long", 50_003)
+    rows = [
+        (1, numbered("a", 16 + 4)),
+        (2, numbered("a", 20 + 4)),
+        (3, None),
+        (4, ""),
+        (5, "Two Words"),
+        (5, "Two Words"),
+        (6, "two words"),
+        (None, "two words"),
+        (7, long),
+        (8, long + " more"),
+    ]
+    members, pairs = similar_pairs(documents(spark, rows, clashing=True))
+    assert tuples(pairs) == [(1, 2, 16, 0.8), (7, 8, 49_999, 49_999 / 50_000)]
+    assert tuples(members.drop("n_shingles")) == [
+        (1, 1, 1),
+        (2, 2, 1),
+        (3, 3, 0),
+        (4, 4, 0),
+        (5, 5, 1),
+        (5, 5, 1),
+        (6, 5, 1),
+        (7, 7, 1),
+        (8, 8, 1),
+    ]
+
+
 def test_empty_table(spark):
     assert similar_documents(documents(spark)).isEmpty()
+    assert all(table.isEmpty() for table in similar_pairs(documents(spark)))
