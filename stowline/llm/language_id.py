@@ -4,6 +4,9 @@ Each language has a probability for every piece of one fixed, public vocabulary.
 likelihood in a language is the sum, by the forward algorithm, over all the ways to cut it into
 pieces. The probabilities are learned by expectation-maximisation from labelled documents.
 
+A stand-in for all the languages that weren't learned competes with them, so a text in an unknown
+script gets a low score instead of being given, with certainty, to the least bad language.
+
 Texts are lower-cased, and each word is led by one space. No piece spans two words, so the sum is a
 product over the words, and a word that occurs many times in a batch is worked out once. A run of
 more than 1,024 bytes without white space is read as several words.
@@ -37,6 +40,8 @@ MAX_LANGUAGES = 256
 
 # The share of a language's probability that is spread evenly over all pieces.
 _SMOOTHING = 0.01
+# The stand-in's weights: on the pieces that all learned languages use, and on all pieces evenly.
+_OTHER_COMMON, _OTHER_EVEN = 0.1, 0.05
 _WORD_BYTES = 1024
 # The bytes of different words in one lattice, times the number of languages.
 _LATTICE_BYTES = 1 << 18
@@ -44,19 +49,23 @@ _LATTICE_BYTES = 1 << 18
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """``probabilities`` has a row for each piece of ``vocabulary`` and a column per language."""
+    """``probabilities`` has a row for each piece of ``vocabulary`` and a column per language.
+
+    ``other`` is one more such column, for the stand-in.
+    """
 
     languages: list[str]
     vocabulary: Vocabulary
     probabilities: np.ndarray
+    other: np.ndarray
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """The natural logarithm of each text's likelihood, with a column per language."""
+        """The natural logarithm of each text's likelihood, per language and then the stand-in."""
+        models = np.column_stack([self.probabilities, self.other])
         words, codes, counts = _distinct_words(texts)
-        by_word = np.empty((len(self.languages), len(words)))
-        for some in portions(words, _LATTICE_BYTES // len(self.languages)):
-            lattice = Lattice(self.vocabulary, words[some])
-            by_word[:, some] = lattice.log_likelihoods(self.probabilities).T
+        by_word = np.empty((models.shape[1], len(words)))
+        for some in portions(words, _LATTICE_BYTES // len(by_word)):
+            by_word[:, some] = Lattice(self.vocabulary, words[some]).log_likelihoods(models).T
         return np.column_stack([row_sums(language[codes], counts) for language in by_word])
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
@@ -67,8 +76,9 @@ class LanguageProfiles:
         if self.languages and judged.any():
             parts = [self.log_likelihoods(texts[some]) for some in portions(texts, PORTION_BYTES)]
             logs = np.concatenate(parts)[judged]
-            best[judged] = logs.argmax(axis=1)
-            score[judged] = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
+            odds = np.exp(logs - logs.max(axis=1, keepdims=True))
+            best[judged] = logs[:, :-1].argmax(axis=1)
+            score[judged] = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
 
@@ -92,12 +102,14 @@ def fit(
         count = partial(_per_language, _count_words)
         counted = map_portions(sample, "text", count, "lang string, word binary, n long")
         words = materialize(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")))
-        languages = sorted(row.lang for row in words.select("lang").distinct().collect())
+        words_seen = dict(words.groupBy("lang").sum("n").collect())
+        languages = sorted(words_seen)
         models = {language: np.full(size, 1 / size) for language in languages}
         for _ in range(iterations):
             models = _improve(words, shared_vocabulary, models)
     probabilities = np.array([models[language] for language in languages]).reshape(-1, size)
-    return LanguageProfiles(languages, vocabulary, probabilities.T.copy())
+    other = _stand_in(probabilities, min(words_seen.values(), default=0))
+    return LanguageProfiles(languages, vocabulary, probabilities.T.copy(), other)
 
 
 def prediction(spark: SparkSession, profiles: LanguageProfiles, text: str = "text") -> Column:
@@ -105,7 +117,8 @@ def prediction(spark: SparkSession, profiles: LanguageProfiles, text: str = "tex
 
     All languages are equally likely beforehand, and a tie goes to the first by name. A text of
     any length is read whole. One that is null or has no letter is ``und`` with score 0, and so is
-    every text if the profiles have no languages.
+    every text if the profiles have no languages. One that mostly consists of pieces never seen in
+    training keeps its likeliest language, with a low score.
     """
     prepare_workers(spark)
     shared = spark.sparkContext.broadcast(profiles)
@@ -150,6 +163,17 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     return labelled.select("lang", "text")
 
 
+def _stand_in(models: np.ndarray, fewest_words: int) -> np.ndarray:
+    """Weights that beat every language on unseen pieces, and lose to it on its own.
+
+    An unseen piece says little about a language of which little was seen, so the stand-in gains
+    its strength as the words learned from outnumber the pieces.
+    """
+    size = models.shape[1]
+    strength = fewest_words / (fewest_words + size)
+    return strength * (_OTHER_COMMON * models.min(axis=0, initial=1) + _OTHER_EVEN / size)
+
+
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The different words, the place among them of each occurrence, and the words per text."""
     words, counts = Words(pc.utf8_lower(texts)).spellings(_WORD_BYTES)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from stowline.llm import language_id, queries
+from stowline.llm.inputs import read_corpus_table
 from stowline.llm.lattice import Lattice, Vocabulary
 from tests.llm.support import documents
 from tests.support import by_key, tuples
@@ -56,6 +57,21 @@ def test_query_is_accurate_on_held_out_documents(spark, data_dir, sample):
     assert np.mean([rows[doc_id]["lang_pred"] == labels[doc_id] for doc_id in tested]) > 0.98
 
 
+def test_texts_in_scripts_that_were_not_learned_are_rejected(spark, data_dir, piece_model, texts):
+    profiles = language_id.fit(read_corpus_table(spark, data_dir), piece_model)
+    foreign = [
+        "Сегодня хорошая погода и мы гуляем по полям",
+        "Σήμερα ο καιρός είναι καλός και περπατάμε στα χωράφια",
+        "今天天气很好，我们在田野里散步。",
+    ]
+    quoting = f"{max(filter(None, texts.values()), key=len)} {foreign[0]}"
+    docs = documents(spark, dict(enumerate([*foreign, quoting])))
+    rows = by_key(language_id.identify(docs, profiles), "doc_id")
+    assert all(rows[doc_id]["score"] < 0.5 for doc_id in range(3)) and rows[3]["score"] > 0.99
+    assert all(row["lang_pred"] in profiles.languages for row in rows.values())
+    assert tuples(language_id.keep_identified(docs, profiles), "doc_id") == [(3,)]
+
+
 def test_odd_rows(spark, piece_model):
     labelled = [(1, ENGLISH, "en"), (2, GERMAN, "de"), (3, None, "fr"), (4, "words", None)]
     profiles = language_id.fit(documents(spark, labelled, clashing=True), piece_model)
