@@ -96,7 +96,7 @@ def main_text(page: str, weights: Weights) -> str:
 
     Furniture inside the region, such as an advert between two paragraphs, is left out.
     """
-    read = list(tokens(page))
+    read = tokens(page)
     start, end = _region(read, weights)
     return "\n".join(text for text, first, last in _blocks(read) if first < end and start < last)
 
@@ -141,7 +141,7 @@ def _blocks(read: Sequence[Token]) -> Iterator[_Block]:
 
 def _main_regions(batch: pa.RecordBatch) -> Iterator[tuple[list[Token], range]]:
     for page, text in zip(batch["html"].to_pylist(), batch["text"].to_pylist()):
-        read = list(tokens(page or ""))
+        read = tokens(page or "")
         lines = {" ".join(line.split()) for line in (text or "").split("\n")}
         if main := [block for block in _blocks(read) if block.text in lines]:
             yield read, range(main[0].first, main[-1].end)

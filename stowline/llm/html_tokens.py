@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Set
 from typing import NamedTuple
 
 # The kinds of text: ordinary, inside a link, and inside page furniture such as menus and adverts.
@@ -38,6 +38,7 @@ _FURNITURE_NAMES = frozenset(
     breadcrumbs pagination masthead footer contentinfo complementary""".split()
 )
 _MAIN_ELEMENTS = frozenset(["article", "main"])
+_BOXES = frozenset(["div", "form", "section"])
 # Classes such as "has-sidebar" say what lies beside an element, not what it is.
 _LAYOUT_CLASS = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
 
@@ -66,50 +67,80 @@ class _Element(NamedTuple):
     name: str = ""
     text_kind: str = PROSE
     in_main: bool = False
+    start: int = 0
+    text_before: int = 0
 
 
-def tokens(page: str) -> Iterator[Token]:
+def tokens(page: str) -> list[Token]:
     """The page's tokens in order, with character references decoded.
 
     Comments, scripts, styles and the tags inside furniture are left out.
+
+    Some sites wrap a whole page in a form, or in a box named like "content-sidebar". If no headline
+    or main content lies outside furniture, a box that holds a headline, a paragraph and most of
+    the page's text is therefore not furniture itself.
     """
-    stack, depths, position = [_Element()], Counter(), 0
+    read, boxes = _read(page, frozenset())
+    if boxes and not any(not tag.text and (tag.in_main or tag.kind == "h1") for tag in read):
+        half = sum(len(token.text) for token in read) / 2
+        read, _ = _read(page, {start for start, size in boxes.items() if size > half})
+    return read
+
+
+def _read(page: str, wrappers: Set[int]) -> tuple[list[Token], dict[int, int]]:
+    """The tokens, and the characters in each box that might be a wrapper, by where it starts."""
+    read, boxes, latest = [], {}, {"h1": -1, "p": -1}
+    stack, depths, position, characters = [_Element()], Counter(), 0, 0
+
+    def close_innermost() -> str:
+        name, text_kind, _, start, text_before = stack.pop()
+        depths[name] -= 1
+        if text_kind == FURNITURE and name in _BOXES and start < min(latest["h1"], latest["p"]):
+            boxes[start] = characters - text_before
+        return name
+
     while position < len(page):
         found, inside = _MARKUP.search(page, position), stack[-1]
         if text := page[position : found.start() if found else None]:
-            decoded = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
-            yield Token(inside.text_kind, decoded or " ", inside.in_main)
+            decoded = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) or " "
+            read.append(Token(inside.text_kind, decoded, inside.in_main))
+            characters += len(decoded)
         if not found:
-            return
+            break
         closing, name, attributes = found.groups("")
         name, position = name.lower(), found.end()
         if name in _RAW_ENDS and not closing:
             position = _RAW_ENDS[name].search(page, position).end()
         elif name:
             if depths[name] and (closing or (name == inside.name and name in _ENDED_BY_SIBLING)):
-                while stack[-1].name != name:
-                    depths[stack.pop().name] -= 1
-                depths[stack.pop().name] -= 1
+                while close_innermost() != name:
+                    pass
             outer = stack[-1]
             if not (closing or name in _VOID or attributes.endswith((" /", '"/', "'/"))):
-                stack.append(_opened(name, attributes, outer))
+                content = _content(name, attributes, outer, position in wrappers)
+                stack.append(_Element(name, *content, position, characters))
                 depths[name] += 1
+                latest[name] = position
             if outer.text_kind != FURNITURE:
                 kind = name if name in BLOCKS or name in INLINE else "other"
-                yield Token(closing + kind, "", outer.in_main)
+                read.append(Token(closing + kind, "", outer.in_main))
+    while stack:
+        close_innermost()
+    return read, boxes
 
 
-def _opened(name: str, attributes: str, parent: _Element) -> _Element:
+def _content(name: str, attributes: str, parent: _Element, is_wrapper: bool) -> tuple[str, bool]:
+    """The kind of an element's text, and whether it is in the main content."""
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     if "main" in (name, values.get("role")):
-        return _Element(name, PROSE, True)
-    if parent.text_kind == FURNITURE or _is_furniture(name, values, parent):
+        return PROSE, True
+    if parent.text_kind == FURNITURE or (not is_wrapper and _is_furniture(name, values, parent)):
         text_kind = FURNITURE
     elif name == "a":
         text_kind = LINK
     else:
         text_kind = PROSE if name == "p" else parent.text_kind
-    return _Element(name, text_kind, parent.in_main or name in _MAIN_ELEMENTS)
+    return text_kind, parent.in_main or name in _MAIN_ELEMENTS
 
 
 def _is_furniture(name: str, values: dict[str, str], parent: _Element) -> bool:

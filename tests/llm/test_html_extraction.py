@@ -83,6 +83,23 @@ def test_furniture_is_left_out_in_unseen_layouts(weights, container):
     assert main_text(page, weights) == f"A &amp; B!\n{first} inline link\n{second} 1 < 2\nend"
 
 
+@pytest.mark.parametrize("wrapper", ["<form>", '<form><div class="content-sidebar-wrap">'])
+@pytest.mark.parametrize("end", ["</form>", ""])
+def test_a_wrapper_that_looks_like_furniture_does_not_hide_the_article(weights, wrapper, end):
+    story, chatter = numbered("a", 40), numbered("chatter", 300)
+    page = f"""{wrapper}<div class="header"><h1>Site</h1><p>Its motto</p></div>
+        <article><h1>Headline</h1><p>{story}</p></article>
+        <div class="comments"><p>{chatter}</p></div>{end}"""
+    assert main_text(page, weights) == f"Headline\n{story}"
+
+
+def test_large_furniture_is_no_wrapper(weights):
+    chatter = numbered("chatter", 300)
+    notice = f'<div class="modal"><h1>Subscribe</h1><p>{chatter}</p></div>'
+    assert main_text(f"{notice}<article><p>Short news</p></article>", weights) == "Short news"
+    assert main_text(f"<form><p>{chatter}</p></form>", weights) == ""
+
+
 def test_odd_rows(spark, weights):
     long = numbered("w", 200_000)
     cases = [
