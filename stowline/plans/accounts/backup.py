@@ -57,10 +57,21 @@ def back_up(
     A user has one line per dataset. Set ``items_per_line`` if a user's roles, keys or setting
     groups could be too many for one row; they then continue on further lines.
     """
-    users = tables["app_users"]
+    export_users(select_users(retain_list, tables["app_users"]), tables, folder, items_per_line)
+
+
+def select_users(retain_list: str | DataFrame, users: DataFrame) -> DataFrame:
+    """The listed users, stored so that all four datasets are about the same ones."""
     spark = users.sparkSession
     lines = read_lines(spark, retain_list) if isinstance(retain_list, str) else retain_list
-    selected = materialize(listed_users(lines, users))
+    return materialize(listed_users(lines, users))
+
+
+def export_users(
+    selected: DataFrame, tables: Tables, folder: str, items_per_line: int | None = None
+) -> None:
+    """Write the backup of users who have already been selected, as :func:`back_up` describes."""
+    spark = selected.sparkSession
 
     def export(dataset: str) -> None:
         paging = {} if dataset == "users" else {"per_line": items_per_line}

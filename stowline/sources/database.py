@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stowline.operators.columns import quoted
 from stowline.session import run_together
 from stowline.sources.scratch import materialize_counted
 
@@ -77,10 +78,29 @@ class Database:
             found.next()
             return found.getLong(1), found.getLong(2)
 
-    def read(self, table: str, split_by: str) -> DataFrame:
-        """A table, read in parallel by ranges of an integer column. Null keys are read too."""
+    def read(
+        self,
+        table: str,
+        split_by: str,
+        between: Mapping[str, tuple[int, int]] | None = None,
+        equal: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """A table, read in parallel by ranges of an integer column. Null keys are read too.
+
+        The database sends only rows whose integers lie ``between`` two inclusive bounds. It also
+        narrows them to texts that ``equal`` a value, if that has just letters and digits and so
+        is safe in SQL. Its collation may let more through, so Spark compares the texts again.
+        """
+        between, equal = between or {}, equal or {}
+        conditions = [f'"{c}" BETWEEN {low:d} AND {high:d}' for c, (low, high) in between.items()]
+        conditions += [f"\"{c}\" LIKE '{text}'" for c, text in equal.items() if _is_plain(text)]
+        if conditions:
+            table = f"(SELECT * FROM {self.name(table)} WHERE {' AND '.join(conditions)}) narrowed"
         low, high = self.extremes(table, split_by)
-        return self._load(table, partitionColumn=split_by, lowerBound=low, upperBound=high)
+        rows = self._load(table, partitionColumn=split_by, lowerBound=low, upperBound=high)
+        for column, text in equal.items():
+            rows = rows.where(rows[quoted(column)] == text)
+        return rows
 
     def reserve(self, table: str, column: str, count: int, above: int) -> int:
         """Take ``count`` successive ids, all ``above`` a bound, and return the one before them.
@@ -186,5 +206,9 @@ class Database:
         writer.options(**self._options, dbtable=self.name(table)).save()
 
 
+def _is_plain(text: str) -> bool:
+    return text.isascii() and text.isalnum()
+
+
 def _column_list(rows: DataFrame) -> str:
     return ", ".join(f'"{column}"' for column in rows.columns)

@@ -300,6 +300,19 @@ def test_inviters_are_pointed_at_the_targets_ids(spark, tmp_path):
     ]
 
 
+def test_the_database_narrows_a_read_and_text_still_compares_exactly(spark, database, monkeypatch):
+    kinds = ["USER", "USER", "USER ", "user", None, "ORG", "x' OR '%", "USER", "USER"]
+    database.create({"things": frame(spark, "id bigint, kind string", list(enumerate(kinds)))})
+    load, sent = database._load, []
+    monkeypatch.setattr(
+        database, "_load", lambda *table, **ranges: sent.append(load(*table, **ranges)) or sent[-1]
+    )
+    narrowed = database.read("things", "id", between={"id": (1, 7)}, equal={"kind": "USER"})
+    assert tuples(narrowed) == tuples(sent[0]) == [(1, "USER"), (7, "USER")]
+    assert tuples(database.read("things", "id", equal={"kind": kinds[6]}), "id") == [(6,)]
+    assert database.read("things", "id", between={"id": (1, 0)}).isEmpty()
+
+
 def test_a_refused_row_undoes_the_whole_database_append(spark, database):
     rows = frame(spark, "id bigint", [(1,)])
     database.create({"free": rows, "keyed": rows})
