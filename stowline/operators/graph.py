@@ -2,7 +2,8 @@
 
 None has a depth limit. Paths are halved in each pass, so a chain of length n takes about log n
 passes rather than n. Every pass is joins and partial aggregates, stored before the next begins;
-no node's neighbours are ever collected, so a node may have any number of them.
+no node's neighbours are ever collected, so a node may have any number of them. A pass's tables are
+removed once later passes have superseded them.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from stowline.operators.columns import stack
 from stowline.operators.joins import lookup
 from stowline.session import run_together
-from stowline.sources.scratch import materialize, materialize_counted, materialize_measured
+from stowline.sources.scratch import Passes, materialize, materialize_counted, materialize_measured
 
 Best = Callable[[Column | str], Column]
 
@@ -47,10 +48,12 @@ def longest_depths(edges: DataFrame) -> DataFrame:
     """``(node, depth)``: the longest path leaving each node; null if it can reach a cycle."""
     links = edges.selectExpr("src", "dst", "1L AS length")
     depths = nodes_of(edges).selectExpr("node", "0 AS goal", "0L AS distance")
-    open_before = None
+    passes, open_before = Passes(edges.sparkSession, kept=1), None
     while True:
         steps = _learn(depths, links, F.max).drop("improved"), _skip_neighbours(links, F.max)
-        depths, links = run_together(edges.sparkSession, [partial(materialize, s) for s in steps])
+        writes = [partial(materialize, step) for step in steps]
+        with passes.next():
+            depths, links = run_together(edges.sparkSession, writes)
         unfinished = links.selectExpr("src AS node", "true AS unfinished").distinct()
         open_now = unfinished.count()
         # Until only cycles hold nodes open, every pass closes at least the shallowest one.
@@ -102,7 +105,7 @@ def _lowest_ranks_around(edges: DataFrame, rank: Column) -> DataFrame:
 
 
 def _spread_lowest(links: DataFrame, distances: DataFrame) -> DataFrame:
-    """A node without links is finished: its rows are read by later passes but not written again.
+    """A node without links is finished: its rows are set aside, and later passes only read them.
 
     The links don't depend on the distances, so they are worked out one pass ahead.
     """
@@ -111,14 +114,19 @@ def _spread_lowest(links: DataFrame, distances: DataFrame) -> DataFrame:
         return materialize_counted(_skip_neighbours(current, F.min))
 
     finished: list[DataFrame] = []
-    following, any_following = skip(links)
+    passes = Passes(links.sparkSession, kept=2)
+    with passes.next():
+        following, any_following = skip(links)
     while any_following:
         linked = following.selectExpr("src AS node", "true AS linked").distinct()
         marked = lookup(_learn(distances, links, F.min, finished), linked, "node")
         learn = partial(materialize_measured, marked, F.count_if("improved"))
-        (learned, improved), ahead = run_together(
-            links.sparkSession, [learn, partial(skip, following)]
-        )
+        set_aside = [partial(passes.retain, rows) for rows in finished[-1:]]
+        with passes.next():
+            (learned, improved), ahead, *retained = run_together(
+                links.sparkSession, [learn, partial(skip, following), *set_aside]
+            )
+        finished[-1:] = retained
         finished.append(learned.where("linked IS NULL").select(distances.columns))
         distances = learned.where("linked").select(distances.columns)
         if not improved:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -61,11 +61,16 @@ class SharedPath:
     @contextmanager
     def temporary_child(self, prefix: str) -> Iterator[str]:
         """Create a uniquely named folder in this one, which goes when the ``with`` block ends."""
-        child = self._make_child(prefix)
+        child, remove = self.make_removable_child(prefix)
         try:
-            yield child._text
+            yield child
         finally:
-            self._system.delete(child._path, True)
+            remove()
+
+    def make_removable_child(self, prefix: str) -> tuple[str, Callable[[], object]]:
+        """Create a uniquely named folder in this one. Returns it and a function that removes it."""
+        child = self._make_child(prefix)
+        return child._text, lambda: self._system.delete(child._path, True)
 
     def _make_child(self, prefix: str) -> SharedPath:
         child = SharedPath(self._spark, f"{self._text.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -33,11 +34,33 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Discard the intermediate tables of a ``with`` block at its end; for long-running jobs."""
     with SharedPath(spark, application_folder(spark)).temporary_child("step") as folder:
-        outer = _step_folder.set(folder)
-        try:
+        with _writing_to(folder):
             yield
-        finally:
-            _step_folder.reset(outer)
+
+
+class Passes:
+    """Scratch space for an iterative job, which holds the tables of its latest ``kept`` passes."""
+
+    def __init__(self, spark: SparkSession, kept: int):
+        self._spark = spark
+        self._kept = kept
+        self._folder = scratch_path(spark, "passes")
+        self._removals: deque[Callable[[], object]] = deque()
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """One pass. When it has ended well, the tables of the pass that it supersedes go."""
+        folder, remove = SharedPath(self._spark, self._folder).make_removable_child("pass")
+        with _writing_to(folder):
+            yield
+        self._removals.append(remove)
+        if len(self._removals) > self._kept:
+            self._removals.popleft()()
+
+    def retain(self, rows: DataFrame) -> DataFrame:
+        """Store rows that must outlast the pass that found them."""
+        with _writing_to(self._folder):
+            return materialize(rows)
 
 
 def materialize(
@@ -101,3 +124,12 @@ def application_folder(spark: SparkSession) -> str:
         parent = SharedPath(spark, shared or tempfile.gettempdir())
         _application_folders[owner] = parent.make_temporary_child("stowline")
     return _application_folders[owner]
+
+
+@contextmanager
+def _writing_to(folder: str) -> Iterator[None]:
+    outer = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)

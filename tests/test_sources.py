@@ -12,6 +12,7 @@ from stowline.session import run_together
 from stowline.sources import catalog, keyed_json, large_objects, tables
 from stowline.sources.files import SharedPath
 from stowline.sources.scratch import (
+    Passes,
     materialize,
     materialize_counted,
     materialize_outcome,
@@ -154,6 +155,18 @@ def test_short_lived_scratch_goes_with_its_block(spark):
     assert tuples(kept) == [(1,)]
 
 
+def test_only_the_latest_passes_and_retained_rows_stay(spark):
+    passes, made = Passes(spark, kept=2), [numbers(spark, 0)]
+    for number in range(4):
+        with passes.next():
+            made.append(materialize(made[-1].selectExpr("n + 1 AS n")))
+            if number == 0:
+                retained = passes.retain(made[-1])
+    present = [SharedPath(spark, rows.inputFiles()[0]).exists() for rows in made[1:]]
+    assert present == [False, False, True, True]
+    assert tuples(retained.union(made[-1])) == [(1,), (4,)]
+
+
 def test_a_view_is_gone_afterwards_and_its_table_is_not(spark):
     rows = numbers(spark, 1, 2)
     with catalog.temporary_view("evens", rows.where("n % 2 = 0")):
