@@ -25,6 +25,10 @@ from stowline.llm.license_catalog import KEYWORDS, RULES, SENTENCES, LicenseRule
 _SENTENCE_END = r"""[.!?:;](?<!\bv\.)["')\]]*\s|\n[^\p{L}\p{N}\n]*\n|,(?=\W{1,9}either\W+version)"""
 _GAP = "?"
 
+_SPDX_TAG = "spdx-license-identifier:"
+# A name and the operator after it, either behind the tag or right behind the previous such match.
+_SPDX_OPERAND = rf"({_SPDX_TAG}|\G(?!\A))[ (]*([\w.+-]+)[ )]+(?:or|and|with) "
+
 
 def scan(
     docs: DataFrame,
@@ -38,16 +42,18 @@ def scan(
     ``licenses`` lists all that match, in the order of ``rules``; ``license`` and ``category`` are
     those of the first, or null. ``sentence_ids`` are the known sentences found, as evidence. Up to
     ``max_gap`` unknown sentences may lie between those of a rule. Only texts with one of the
-    ``keywords`` are cut into sentences, so each rule needs a sentence that holds one.
+    ``keywords`` are cut into sentences, so each rule needs a sentence that holds one; with no
+    keywords, all are. An SPDX tag such as "MIT OR Apache-2.0" declares every licence that it names.
 
     A null or empty text has no licence. Texts of any length are read whole. Repeated rows get the
     same result, and a null ``doc_id`` passes through. Other columns are ignored, and an empty
     table gives an empty result.
     """
     text = F.col("text")
-    readings = F.array(*(F.split(text, end) for end in (_SENTENCE_END, _SENTENCE_END + r"|\n")))
+    tagged = _one_name_per_tag(text)
+    readings = F.array(*(F.split(tagged, end) for end in (_SENTENCE_END, _SENTENCE_END + r"|\n")))
     identified = F.transform(readings, lambda reading: _identify(reading, sentences))
-    worth_reading = reduce(or_, (text.contains(keyword) for keyword in keywords))
+    worth_reading = reduce(or_, map(text.contains, keywords), F.lit(not keywords))
     read = docs.select("doc_id", F.lower("text").alias("text")).select(
         "doc_id", F.when(worth_reading, identified).otherwise(F.array()).alias("readings")
     )
@@ -67,6 +73,12 @@ def scan(
     )
 
 
+def _one_name_per_tag(text: Column) -> Column:
+    """Spell out an SPDX expression as a line for each name in it, so that each is a sentence."""
+    spelled_out = F.regexp_replace(text, _SPDX_OPERAND, f"$1 $2\n{_SPDX_TAG} ")
+    return F.when(text.contains(_SPDX_TAG), spelled_out).otherwise(text)
+
+
 def _identify(reading: Column, sentences: Mapping[str, str]) -> Column:
     """The identifier of each sentence that has a letter. A list's "1." is no sentence."""
     any_known = "|".join(sentences.values())

@@ -1,7 +1,7 @@
 """Licence recognition. The notices follow the public licence texts; their holders are made up."""
 
 from stowline.llm import licenses, queries
-from stowline.llm.license_catalog import KEYWORDS, RULES, SENTENCES
+from stowline.llm.license_catalog import KEYWORDS, RULES, SENTENCES, LicenseRule
 from tests.llm.support import documents, numbered
 from tests.support import by_key, tuples
 
@@ -46,6 +46,13 @@ CASES = {
         "MPL-2.0"
     ],
     "// SPDX-License-Identifier: GPL-3.0-or-later\nint x": ["GPL-3.0"],
+    "// SPDX-License-Identifier: MIT OR Apache-2.0\nint x": ["Apache-2.0", "MIT"],
+    "/* SPDX-License-Identifier: ((GPL-2.0+ WITH Linux-syscall-note) OR MIT) AND ISC */": [
+        "GPL-2.0",
+        "MIT",
+        "ISC",
+    ],
+    "ISC or MIT\nSPDX-License-Identifier: MPL-2.0\nISC or MIT": ["MPL-2.0"],
     "a heading\nRELEASED UNDER THE MIT LICENCE\nmore": ["MIT"],
     "Released under the MIT License. Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC", "MIT"],
     "This is not released under the MIT License.": [],
@@ -77,6 +84,13 @@ def test_odd_rows(spark):
     assert licenses.scan(documents(spark)).isEmpty()
 
 
+def test_a_catalog_without_keywords_reads_every_text(spark):
+    docs = documents(spark, {1: "Hello. For staff only.", 2: "Hello.", 3: None})
+    rules = [LicenseRule("Staff", "reserved", ("staff",))]
+    result = licenses.scan(docs, {"staff": "for staff only"}, rules, keywords=())
+    assert by_key(result, "doc_id", "license") == {1: "Staff", 2: None, 3: None}
+
+
 def test_the_keywords_hide_no_rule():
     for rule in RULES:
         assert any(word in SENTENCES[name] for name in rule.sentences for word in KEYWORDS)
