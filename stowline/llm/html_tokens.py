@@ -40,7 +40,9 @@ _FURNITURE_NAMES = frozenset(
 _MAIN_ELEMENTS = frozenset(["article", "main"])
 _BOXES = frozenset(["div", "form", "section"])
 # Classes such as "has-sidebar" say what lies beside an element, not what it is.
-_LAYOUT_CLASS = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
+_LAYOUT_CLASS = re.compile(r"\b(?i:has|with|without|no)(?:[-_]|(?<=[a-z])[A-Z])\S+")
+# Where a word starts inside a name such as "cookieBanner".
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z][a-z]{2})")
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
@@ -131,8 +133,8 @@ def _read(page: str, wrappers: Set[int]) -> tuple[list[Token], dict[int, int]]:
 
 def _content(name: str, attributes: str, parent: _Element, is_wrapper: bool) -> tuple[str, bool]:
     """The kind of an element's text, and whether it is in the main content."""
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-    if "main" in (name, values.get("role")):
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    if "main" in (name, values.get("role", "").lower()):
         return PROSE, True
     if parent.text_kind == FURNITURE or (not is_wrapper and _is_furniture(name, values, parent)):
         text_kind = FURNITURE
@@ -149,10 +151,15 @@ def _is_furniture(name: str, values: dict[str, str], parent: _Element) -> bool:
         return True
     if not values or name in ("html", "body"):
         return False
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+    if "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""):
         return True
-    naming = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-    words = set(re.findall("[a-z0-9]+", _LAYOUT_CLASS.sub("", naming)))
+    words = _name_words(" ".join(values.get(key, "") for key in ("class", "id", "role")))
     if name == "article":
         return "comment" in words
     return bool(words & _FURNITURE_NAMES) or ("header" in words and not parent.in_main)
+
+
+def _name_words(names: str) -> set[str]:
+    """The words in an element's names, in lower case. "sideBar" is read as one and as two."""
+    names = _LAYOUT_CLASS.sub("", names)
+    return set(re.findall("[a-z0-9]+", f"{names} {_CAMEL_HUMP.sub(' ', names)}".lower()))

@@ -93,6 +93,14 @@ def test_a_wrapper_that_looks_like_furniture_does_not_hide_the_article(weights,
     assert main_text(page, weights) == f"Headline\n{story}"
 
 
+@pytest.mark.parametrize("name", ["cookieBanner", "AdSlot", "sideBar", "userComments", "NOTICE"])
+def test_furniture_names_are_read_in_any_case(weights, name):
+    first, second = numbered("a", 40), numbered("b", 40)
+    page = f"""<div class="storyBody hasSidebar css-kAdXyz"><p>{first}</p>
+        <div CLASS="{name}"><p>{numbered("chatter", 300)}</p></div><p>{second}</p></div>"""
+    assert main_text(page, weights) == f"{first}\n{second}"
+
+
 def test_large_furniture_is_no_wrapper(weights):
     chatter = numbered("chatter", 300)
     notice = f'<div class="modal"><h1>Subscribe</h1><p>{chatter}</p></div>'
