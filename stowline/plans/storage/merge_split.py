@@ -51,7 +51,11 @@ def apply(
         return None
     decision = decide(fresh, inventory, labels, store)
     accepted, outcomes = run_together(
-        store.spark, [partial(materialize, rows) for rows in (decision.accepted, decision.outcomes)]
+        store.spark,
+        [
+            partial(warehouse.store_accepted, decision.accepted),
+            partial(materialize, decision.outcomes),
+        ],
     )
     failed = outcomes.where("rule IS NOT NULL").select("request_id", "rule")
     tables = {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stowline.operators import labels, sketches
 from stowline.operators.columns import stack
-from stowline.operators.joins import lookup
+from stowline.operators.joins import lookup, lookup_in_range
 from stowline.plans.storage import (
     ingest,
     inspection,
@@ -119,16 +119,13 @@ def inventory_after_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
         "storage_action AS origin", "request_id", "posexplode(entity_ids) AS (child_pos, entity_id)"
     )
     uploads = store.read(ingest.OUTCOMES).selectExpr("'upload' origin", "request_id", "entity_id")
-    return (
-        store.read("storage_inventory")
-        .join(stack([children, uploads]), "entity_id", "left")
-        .selectExpr(
-            "coalesce(origin, 'existing') AS origin",
-            "if(request_id IS NULL, entity_id, NULL) AS old_entity_id",
-            "request_id",
-            "child_pos",
-            *current.columns,
-        )
+    origins = stack([children, uploads])
+    return lookup_in_range(store.read("storage_inventory"), origins, "entity_id").selectExpr(
+        "coalesce(origin, 'existing') AS origin",
+        "if(request_id IS NULL, entity_id, NULL) AS old_entity_id",
+        "request_id",
+        "child_pos",
+        *current.columns,
     )
 
 

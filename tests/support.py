@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from stowline.sources.store import TableStore
 from stowline.sources.tables import SCHEMAS, table_path
 
+# Makes small tables take the joins that large ones do.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 class Interrupted(Exception):
     """Stands in for a job being killed."""
@@ -126,6 +129,24 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_values(rows, column):
+    """Compute ``rows``, and count the values of a column that go through a shuffle on the way."""
+
+    def count(step):
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return count(step.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return count(step.plan())
+        below = sum(count(step.children().apply(at)) for at in range(step.children().size()))
+        if kind == "ShuffleExchangeExec" and column in step.schema().fieldNames():
+            return below + step.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
 def _tolerant(value):
     return pytest.approx(value, rel=1e-9, nan_ok=True) if isinstance(value, float) else value
 

@@ -7,7 +7,18 @@ import pytest
 
 from stowline.plans.storage import ingest, names, payloads, queries, warehouse
 from tests import serial
-from tests.support import Interrupted, assert_same, by_key, frame, interrupted_at, records, tuples
+from tests.support import (
+    NO_BROADCAST,
+    Interrupted,
+    assert_same,
+    by_key,
+    frame,
+    interrupted_at,
+    records,
+    settings,
+    shuffled_values,
+    tuples,
+)
 
 
 def record(identifier, **fields):
@@ -65,7 +76,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("broadcast_rows", [names.BROADCAST_ROWS, 0])
+@pytest.mark.parametrize("broadcast_rows", [names.BROADCAST_ROWS, 4, 0])
 def test_each_rule_alone_and_in_turn(spark, inventory, store, monkeypatch, broadcast_rows):
     monkeypatch.setattr(names, "BROADCAST_ROWS", broadcast_rows)
     rows = [(number, *case[:2]) for number, case in enumerate(CASES)]
@@ -80,6 +91,27 @@ def test_each_rule_alone_and_in_turn(spark, inventory, store, monkeypatch, broad
     ]
 
 
+def test_only_rejected_payloads_are_shuffled(spark, inventory):
+    rows = [(at, record(f"new{at}")) for at in range(100)] + [(100, record("new7")), (101, "{")] * 2
+    with settings(spark, NO_BROADCAST):
+        decision = ingest.decide(requests_of(spark, rows), inventory)
+        assert shuffled_values(decision.accepted, "payload") == 0
+        assert shuffled_values(decision.rejected, "payload") == 2
+    assert decision.accepted.count() == 100
+    assert tuples(decision.rejected, "request_id", "rule") == [(100, "A3"), (101, "A0")]
+
+
+@pytest.mark.parametrize(("broadcast_rows", "most_kept"), [(400, 400), (100, 500), (25, 3500)])
+def test_a_large_batch_still_narrows_the_names(spark, monkeypatch, broadcast_rows, most_kept):
+    monkeypatch.setattr(names, "BROADCAST_ROWS", broadcast_rows)
+    held = spark.range(10_000).selectExpr("id", "'A' organization_id", "string(id) identifier")
+    batch = held.where("id % 25 = 0")
+    kept = names.narrow_to_batch(held, batch, 400)
+    assert shuffled_values(kept, "identifier") == 0
+    assert set(tuples(batch)) <= set(tuples(kept))
+    assert kept.count() <= most_kept
+
+
 def test_fields_keep_their_spelling_and_the_first_offender_is_named(spark):
     rows = [
         (1, '{"capacity_gb": 1.50, "LUN": 7, "lun": 8, "pool": [1, {"a": 2}], "mean_iops": " 3 "}'),

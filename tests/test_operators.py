@@ -20,12 +20,20 @@ from stowline.operators import (
 from stowline.operators.claims import refused_in_turn
 from stowline.operators.components import connected_components
 from stowline.operators.columns import nan_to_null
-from stowline.operators.joins import lookup, salted_join
+from stowline.operators.joins import lookup, lookup_in_range, salted_join
 from tests.support import by_key, frame, physical_plan, records, settings, tuples
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+@pytest.mark.parametrize("known", [[], [None], [0], [3, 5, 5, None], [-(2**63), 2**63 - 1]])
+def test_a_lookup_in_range_equals_a_left_join(spark, known):
+    keys = [None, -1, 0, 1, 3, 3, 4, 5, 6, 6, 2**63 - 1]
+    rows = frame(spark, "place int, id bigint", list(enumerate(keys)))
+    table = frame(spark, "found int, id bigint", list(enumerate(known)))
+    assert tuples(lookup_in_range(rows, table, "id")) == tuples(rows.join(table, "id", "left"))
+
+
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_numbers_are_dense_and_ordered_under_any_partitioning(spark, partitions):
     values = spark.range(0, 3000, 3, partitions).orderBy(F.desc("id"))

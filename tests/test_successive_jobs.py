@@ -13,7 +13,15 @@ from stowline.plans.inventory import upkeep
 from stowline.plans.storage import ingest, merge_split, queries, warehouse
 from stowline.sources.store import ConcurrentChange, TableStore
 from stowline.streaming import requests, runner
-from tests.support import by_key, frame, tuples, write_folder
+from tests.support import (
+    NO_BROADCAST,
+    by_key,
+    frame,
+    settings,
+    shuffled_values,
+    tuples,
+    write_folder,
+)
 
 INVENTORY = [(5, "A", "old", False, None, 8), (4, "A", "parent", False)]
 
@@ -69,6 +77,20 @@ def test_the_inventory_after_uploads_and_splits_has_every_column(spark, tmp_path
     assert tuples(repeat, "rule") == [("A3",)]
 
 
+def test_existing_storages_are_not_shuffled_to_find_their_origin(spark, tmp_path):
+    folder = write_folder(
+        tmp_path,
+        storage_inventory=[(at, "A", f"old{at}", False) for at in range(200)],
+        storage_requests=[upload(1, "new"), upload(2, "old7")],
+        merge_split_requests=[change(1, "split", "left", "right")],
+    )
+    with settings(spark, NO_BROADCAST):
+        result = queries.inventory_after_requests(spark, folder)
+        assert shuffled_values(result, "usage_values") == 3
+    counts = by_key(result.groupBy("origin").count(), "origin", "count")
+    assert counts == {"existing": 200, "upload": 1, "split": 2}
+
+
 def test_a_revert_takes_back_only_what_it_names(spark, store):
     inventory = frame(spark, "storage_inventory", INVENTORY)
     merge_split.load_lineage(frame(spark, warehouse.LINEAGE, [(5, 4)]), store)
